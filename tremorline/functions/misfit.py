@@ -5,6 +5,7 @@ surfaces ``(events, nodes)``.
 """
 
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -24,10 +25,10 @@ class Grid:
     reach: int = 10
     step_km: float = 1.0
 
-    @property
-    def axis(self) -> np.ndarray:
-        """The nodes' offsets in km along either direction."""
-        return np.arange(-self.reach, self.reach + 1) * float(self.step_km)
+    @cached_property
+    def _nodes(self) -> np.ndarray:
+        row, column = np.divmod(np.arange(self.size), 2 * self.reach + 1)
+        return (np.stack([column, row]) - self.reach) * float(self.step_km)
 
     @property
     def size(self) -> int:
@@ -41,9 +42,7 @@ class Grid:
 
     def offsets(self, nodes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
         """``x`` and ``y`` in km of numbered nodes, by default of all."""
-        nodes = np.arange(self.size) if nodes is None else nodes
-        row, column = np.divmod(nodes, 2 * self.reach + 1)
-        return self.axis[column], self.axis[row]
+        return tuple(self._nodes if nodes is None else self._nodes[:, nodes])
 
     def on_edge(self, nodes: np.ndarray | None = None) -> np.ndarray:
         """Whether numbered nodes lie on the grid's border."""
@@ -51,8 +50,8 @@ class Grid:
 
     def squared_distances(self, x: np.ndarray, y: np.ndarray) -> np.ndarray:
         """From stations at ``(x, y)`` to every node, along a new last axis."""
-        east, north = (self.axis - x[..., None]) ** 2, (self.axis - y[..., None]) ** 2
-        return (north[..., :, None] + east[..., None, :]).reshape(*x.shape, self.size)
+        east, north = x[..., None] - self._nodes[0], y[..., None] - self._nodes[1]
+        return np.add(np.square(east, out=east), np.square(north, out=north), out=east)
 
     def residuals(
         self, x: np.ndarray, y: np.ndarray, travel_time: np.ndarray, speed: float | np.ndarray
@@ -60,7 +59,7 @@ class Grid:
         """Observed minus modelled travel time of every pick at every node."""
         values = self.squared_distances(x, y)
         np.sqrt(values, out=values)
-        values /= -speed
+        values *= -1 / speed
         values += travel_time[..., None]
         return values
 

@@ -44,7 +44,9 @@ def audit_catalog(quakes: DataFrame) -> DataFrame:
         "repeated_pick": F.array_size(F.array_distinct("slots")) < F.array_size("slots"),
     }
     found = F.array(*(F.when(applies, issue) for issue, applies in issues.items()))
-    rows = prepared.select("event_id", F.explode(found).alias("issue"), "n_picks")
+    rows = prepared.select("event_id", "n_picks", found.alias("issues")).select(
+        "event_id", F.explode_outer("issues").alias("issue"), "n_picks"
+    )
     return rows.where(F.col("issue").isNotNull())
 
 

@@ -40,9 +40,13 @@ def unnest_picks(events: DataFrame, *fields: str, keep_empty: bool = False) -> D
     ``keep_empty`` asks for one row of nulls for each.
     """
     pruned = F.arrays_zip(*(F.col(f"observations.{name}").alias(name) for name in fields))
-    explode = F.posexplode_outer if keep_empty else F.posexplode
     header = [name for name in events.columns if name != "observations"]
-    rows = events.select(*header, explode(pruned).alias("_index", "_pick"))
+    # For a plain explode Catalyst adds a filter on the array's size, which would build it twice.
+    rows = events.select(*header, pruned.alias("_picks")).select(
+        *header, F.posexplode_outer("_picks").alias("_index", "_pick")
+    )
+    if not keep_empty:
+        rows = rows.where(F.col("_index").isNotNull())
     values = (
         (finite if name in _NUMERIC_FIELDS else F.col)(f"_pick.{name}").alias(name)
         for name in fields

@@ -15,8 +15,8 @@ from pyspark.sql.types import StructType
 
 from tremorline.functions.misfit import Grid
 
-# Values per temporary array: about a megabyte, which stays in the processor's cache.
-_BLOCK_VALUES = 2**17
+# Values per temporary array: a quarter of a megabyte, which stays in the processor's cache.
+_BLOCK_VALUES = 2**15
 
 Solver = Callable[..., tuple[np.ndarray, ...]]
 

@@ -26,7 +26,9 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """
     folder = Folder(spark, path)
     filled = spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True)
-    files = describe_files(filled, folder).unionByName(_empty_files(folder))
+    # Spark reckons with megabytes per file and would start a task for every few dozen of them.
+    tasks = max(spark.sparkContext.defaultParallelism, filled.rdd.getNumPartitions() // 64)
+    files = describe_files(filled, folder).coalesce(tasks).unionByName(_empty_files(folder))
     if (folder / _ESCAPED_NOTE).exists():
         name = F.regexp_replace("file_path", r"^\d+/|/|\.txt$", "")
         return files.withColumn("file_path", F.url_decode(name))
