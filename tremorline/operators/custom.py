@@ -36,9 +36,9 @@ def locate_with(
         for events in _whole_events(batches):
             rows = [
                 _checked(row, locator)
-                for event in events
                 for locator in locators
-                for row in _rows_of(locator(event.copy(), read_only), locator)
+                for event in _split_by_event(events)
+                for row in _rows_of(locator(event, read_only), locator)
             ]
             if rows:
                 kinds = (pa.int64(), pa.float64(), pa.float64(), pa.int32())
@@ -70,27 +70,26 @@ def earliest_stations(picks: pd.DataFrame, parameters: Mapping) -> LocationRows:
     return [(picks["event_id"].iat[0], sum(longitudes) / k, sum(latitudes) / k, 3)]
 
 
-def _whole_events(batches: Iterator[pa.RecordBatch]) -> Iterator[Iterator[pd.DataFrame]]:
+def _whole_events(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Regroup batches sorted by event, holding back the last event until it is complete."""
     held = []
     for batch in filter(len, batches):
         ids = batch["event_id"].to_numpy()
         last_start = int(np.searchsorted(ids, ids[-1]))
         if last_start or (held and held[-1]["event_id"][0].as_py() != ids[0]):
-            yield _split_by_event([*held, batch.slice(0, last_start)])
+            yield pa.Table.from_batches([*held, batch.slice(0, last_start)])
             held = []
         held.append(batch.slice(last_start))
     if held:
-        yield _split_by_event(held)
+        yield pa.Table.from_batches(held)
 
 
-def _split_by_event(batches: list[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-    frame = pa.Table.from_batches(batches).to_pandas()
+def _split_by_event(events: pa.Table) -> Iterator[pd.DataFrame]:
+    """Each event as a frame of its own, which a locator is free to change."""
+    frame = events.to_pandas()
     cuts = [0, *(np.flatnonzero(np.diff(frame["event_id"])) + 1), len(frame)]
     for start, end in zip(cuts, cuts[1:]):
-        event = frame.iloc[start:end]
-        event.index = pd.RangeIndex(end - start)
-        yield event
+        yield frame.iloc[start:end].reset_index(drop=True)
 
 
 def _frozen(value: object) -> object:

@@ -50,16 +50,21 @@ def locate_weighted_3d(
 
     def best_node(x, y, travel_time, speed, weight):
         share = weight / weight.sum(axis=1, keepdims=True)
-        level_squared = grid.squared_distances(x, y)
-        variance, shift = np.empty((2, len(x), len(depths), grid.size))
-        for layer, depth in enumerate(depths):
-            residuals = np.sqrt(level_squared + depth**2)
-            residuals *= -1 / speed[..., None]
-            residuals += travel_time[..., None]
-            variance[:, layer], shift[:, layer] = misfit.least_squares(residuals, share)
+        mean_time = (share * travel_time).sum(axis=1, keepdims=True)
+        # The variance, less a constant, is expanded into sums over the picks, so that each pick
+        # and node costs one square root and its part of one matrix product.
+        factors = np.stack([share / speed, share / speed * (travel_time - mean_time)], axis=1)
+        level = grid.squared_distances(x, y)
+        sums = np.stack([factors @ np.sqrt(level + depth**2) for depth in depths], axis=2)
+        modelled, covariance = sums[:, 0], sums[:, 1]
+        per_km2 = share / speed**2
+        squares = misfit.weighted_sum(level, per_km2)[:, None, :]
+        squares = squares + np.outer(per_km2.sum(axis=1), depths**2)[..., None]
+        variance = squares - modelled**2 - 2 * covariance
         best = misfit.first_minimum(variance.reshape(len(x), -1), _VARIANCE_TOLERANCE)
         layer, node = np.divmod(best, grid.size)
-        return *grid.offsets(node), depths[layer], misfit.value_at(shift.reshape(len(x), -1), best)
+        shift = mean_time[:, 0] - misfit.value_at(modelled.reshape(len(x), -1), best)
+        return *grid.offsets(node), depths[layer], shift
 
     stated = F.coalesce("uncertainty", F.lit(UNREADABLE_UNCERTAINTY))
     deviation = F.greatest(stated, F.lit(LEAST_UNCERTAINTY_S))
@@ -68,7 +73,7 @@ def locate_weighted_3d(
     )
     events = gather_picks(picks, MIN_STATIONS, "speed", "weight")
     schema = "x double, y double, depth double, origin_shift double"
-    located = solve_events(events, best_node, schema, grid.size)
+    located = solve_events(events, best_node, schema, 3 * grid.size)
     return located.select("event_id", *geo.moved_epicentre("x", "y"), "depth", "origin_shift")
 
 

@@ -7,7 +7,7 @@ from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline import schemas
@@ -25,7 +25,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     ``file_path`` is relative to the folder. Names that start with ``_`` or ``.`` are hidden.
     """
     folder = Folder(spark, path)
-    filled = spark.read.text(folder.path, wholetext=True, recursiveFileLookup=True)
+    filled = spark.read.load(folder.path, format="binaryFile", recursiveFileLookup=True)
     # Spark reckons with megabytes per file and would start a task for every few dozen of them.
     tasks = max(spark.sparkContext.defaultParallelism, filled.rdd.getNumPartitions() // 64)
     files = describe_files(filled, folder).coalesce(tasks).unionByName(_empty_files(folder))
@@ -35,12 +35,16 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     return files
 
 
-def describe_files(texts: DataFrame, folder: Folder) -> DataFrame:
-    """Give the rows of a whole-file text scan, batch or streaming, their path and time."""
-    return texts.select(
-        _relative_path(F.col("_metadata.file_path"), folder).alias("file_path"),
-        F.col("value").alias("file_text"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
+def describe_files(files: DataFrame, folder: Folder) -> DataFrame:
+    """Turn a ``binaryFile`` scan, batch or streaming, into relative paths and UTF-8 text.
+
+    That source opens a small file several times faster than the text source does.
+    """
+    path = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
+    return files.select(
+        F.substr(path, F.lit(len(folder.absolute.rstrip("/")) + 2)).alias("file_path"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
+        F.col("modificationTime").alias("modified_at"),
     )
 
 
@@ -78,12 +82,6 @@ def _escaped(file_path: str) -> str:
     return "/".join([str(zlib.crc32(name.encode()) % _SHARDS), *pieces]) + ".txt"
 
 
-def _relative_path(uri: Column, folder: Folder) -> Column:
-    path = F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")
-    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(path, F.lit(len(folder.absolute.rstrip("/")) + 2))
-
-
 def _open_file_system(address: str) -> tuple[arrow_fs.FileSystem, str]:
     scheme, host, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", address).groups("")
     scheme = "s3" if scheme == "s3a" else scheme

@@ -23,8 +23,9 @@ def watch_table(
 
 def watch_pickfiles(spark: SparkSession, inbox: str) -> DataFrame:
     """Raw pick files as they land, as ``file_path, file_text, modified_at``."""
-    texts = spark.readStream.text(inbox, wholetext=True, recursiveFileLookup=True)
-    return describe_files(texts, Folder(spark, inbox))
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.load(inbox, "binaryFile", schema, recursiveFileLookup=True)
+    return describe_files(files, Folder(spark, inbox))
 
 
 def watch_archive(spark: SparkSession, root: str) -> DataFrame:
