@@ -256,10 +256,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Parse the arguments, and only then start Spark and run the command."""
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Parse the arguments, and only then start Spark, if no session is given, and run the job."""
     arguments = vars(build_parser().parse_args(argv))
     command = COMMANDS[arguments.pop("command")]
     if "spark" in inspect.signature(command).parameters:
-        arguments["spark"] = build_session()
+        arguments["spark"] = spark or build_session()
     command(**arguments)

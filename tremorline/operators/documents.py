@@ -33,6 +33,7 @@ OBSERVATION_KEYS: _Fields = {
     "residual": ("Residual", read_number),
 }
 _WRITTEN_IN_QUOTES = ("ref_time", "arrival_time")
+_PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "doubtful"}
 
 
 def parse_documents(
@@ -54,20 +55,22 @@ def parse_documents(
     if picks:
         fields.append(f"Observations array<struct<{', '.join(_as_text(picks))}>>")
 
-    # Spark's parser ignores whatever follows the first value and may return part of a broken
-    # object. It reaches the key after the document only if the document was whole and alone.
-    wrapped = F.concat(F.lit('{"document":'), F.col(text_column), F.lit(',"whole":true}'))
-    schema = f"document struct<{', '.join(fields)}>, whole boolean"
-    parsed = evaluate_once(rows, _json=F.from_json(wrapped, schema, {"allowSingleQuotes": "false"}))
+    # Spark's parser ignores whatever follows the first value. Inside this envelope, it reaches
+    # the second key only if the document ends where the text does.
+    wrapped = F.concat(F.lit('{"document":'), F.col(text_column), F.lit(',"ended":true}'))
+    schema = f"document struct<{', '.join(fields)}>, ended boolean, doubtful string"
+    parsed = evaluate_once(rows, _json=F.from_json(wrapped, schema, _PARSER_OPTIONS))
 
-    document = F.col("_json.document")
+    document, doubtful = F.col("_json.document"), F.col("_json.doubtful")
     columns = [document["Event_id"].alias("event_id"), *_typed(document, header)]
     if picks:
         typed = F.transform(document["Observations"], lambda pick: F.struct(*_typed(pick, picks)))
         columns.append(typed.alias("observations"))
-    reason = F.when(F.col("_json.whole").isNull() | document.isNull(), "not_a_document").when(
-        document["Event_id"].isNull(), "bad_id"
-    )
+    # The parser carries on after a value of the wrong type, but also after some syntax errors.
+    # The few texts that made it stumble are therefore checked again, for their syntax alone.
+    malformed = doubtful.isNotNull() & F.json_object_keys(doubtful).isNull()
+    no_document = F.col("_json.ended").isNull() | document.isNull() | malformed
+    reason = F.when(no_document, "not_a_document").when(document["Event_id"].isNull(), "bad_id")
     return parsed.select(*rows.columns, *columns, reason.alias("reason"))
 
 

@@ -1,6 +1,7 @@
 """Joins and per-key reductions that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -107,3 +108,17 @@ def number_copies(rows: DataFrame) -> DataFrame:
     )
     numbers = F.sequence("_start", F.least(F.col("_start") + (_COPIES_PER_TASK - 1), last))
     return slices.select(*rows.columns, F.explode(numbers).alias("copy_no"))
+
+
+def number_in_order(rows: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Number all rows from 0 in a total ``order``, without bringing them into one partition.
+
+    The rows are sorted into ranges and checkpointed. Only each range's size is collected.
+    """
+    numbered = checkpointed(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    # Such an id is the number of the partition, shifted left, plus the row's place in it.
+    partition = F.shiftright(name, 33)
+    sizes = dict(numbered.groupBy(partition).count().collect())
+    starts = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0))), initial=0)
+    start = F.get(F.lit(list(starts)), partition.cast("int"))
+    return numbered.withColumn(name, start + F.col(name) - F.shiftleft(partition, 33))

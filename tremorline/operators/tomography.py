@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions import geo
+from tremorline.functions.linear import conjugate_gradients
 from tremorline.operators.gram import gram_matrix
 from tremorline.operators.keyed import has_at_most, join_lookup
 from tremorline.operators.picks import catalog_residual, timed_picks
@@ -59,10 +60,12 @@ def invert_for_speed(
     cells = cells.toArrow().sort_by("key")
     keys = cells["key"].to_numpy()
     multiply = _multiplier(products.where(F.col("other_key") < _RESIDUAL_KEY), keys, local_limit)
-    slowness = _conjugate_gradients(
+    diagonal = cells["diagonal"].to_numpy() + damping
+    slowness = conjugate_gradients(
         lambda vector: multiply(vector) + damping * vector,
         cells["target"].to_numpy(),
-        cells["diagonal"].to_numpy() + damping,
+        lambda vector: vector / diagonal,
+        tolerance=1e-9,
     )
     solved = quakes.sparkSession.createDataFrame(cells.append_column("change", pa.array(slowness)))
     cell_x = F.shiftright(F.col("key") + 2 ** (_KEY_BITS - 1), _KEY_BITS)
@@ -118,19 +121,3 @@ def _multiplier(
         return sums.toArrow().sort_by("key")["sum"].to_numpy()
 
     return on_the_cluster
-
-
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray], target: np.ndarray, diagonal: np.ndarray
-) -> np.ndarray:
-    """Solve a positive definite system, preconditioned by its diagonal."""
-    solution, left = np.zeros_like(target), target
-    direction = left / diagonal
-    size = first_size = left @ direction
-    while size > 1e-18 * first_size:
-        image = multiply(direction)
-        step = size / (direction @ image)
-        solution, left = solution + step * direction, left - step * image
-        size, previous = left @ (left / diagonal), size
-        direction = left / diagonal + size / previous * direction
-    return solution

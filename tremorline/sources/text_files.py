@@ -30,7 +30,7 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     tasks = max(spark.sparkContext.defaultParallelism, filled.rdd.getNumPartitions() // 64)
     files = describe_files(filled, folder).coalesce(tasks).unionByName(_empty_files(folder))
     if (folder / _ESCAPED_NOTE).exists():
-        name = F.regexp_replace("file_path", r"^\d+/|/|\.txt$", "")
+        name = F.regexp_replace("file_path", r"^\d+/file-|/|\.txt$", "")
         return files.withColumn("file_path", F.url_decode(name))
     return files
 
@@ -77,7 +77,7 @@ def write_text_files(files: DataFrame, text_column: str, path: str) -> None:
 
 
 def _escaped(file_path: str) -> str:
-    name = quote(file_path, safe="").replace(".", "%2E").replace("_", "%5F")
+    name = "file-" + quote(file_path, safe="").replace(".", "%2E").replace("_", "%5F")
     pieces = [name[at : at + _LONGEST_NAME] for at in range(0, len(name), _LONGEST_NAME)]
     return "/".join([str(zlib.crc32(name.encode()) % _SHARDS), *pieces]) + ".txt"
 
