@@ -6,10 +6,10 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.builders import degrees_at, frame, message, quake, rows_of
+from tests.builders import START, degrees_at, frame, message, quake, rows_of
 from tests.comparing import assert_same_rows, run_sql
 from tremorline import schemas
-from tremorline.operators.association import associate_picks
+from tremorline.operators.association import associate_picks, uncatalogued_quakes
 from tremorline.operators.catalog import natural_epicentres
 from tremorline.operators.double_difference import relocate_by_double_difference
 from tremorline.operators.seismicity import bootstrap_b_values
@@ -109,7 +109,8 @@ def test_association_separates_overlapping_quakes_from_noise(spark):
     noise = [message(n, None, f"S{n}", 500.0 + 300 * n) for n in range(10)]
     noise += [message(10, None, "UNLISTED", 3.0), message(11, None, "S1", 0.0, arrived_at=None)]
     messages = frame(spark, [*rows, *rows[:5], *noise], schemas.FEED_PICK)
-    found = associate_picks(messages, stations).collect()
+    associated = associate_picks(messages, stations)
+    found = associated.collect()
     assert len(found) == len(rows) + len(noise)
     for pick in found:
         assert pick.group_id == (pick.pick_id // 100 * 100 or None)
@@ -117,6 +118,11 @@ def test_association_separates_overlapping_quakes_from_noise(spark):
             place = degrees_at(*sources[pick.group_id][0])
             assert (pick.longitude, pick.latitude) == pytest.approx(place, abs=0.03)
 
+    start = START.timestamp()
+    catalog = [quake(1, ref_time=start - 10), quake(2, ref_time=start + 4000, longitude=-110.0)]
+    missed = uncatalogued_quakes(associated, frame(spark, catalog, schemas.QUAKE))
+    assert rows_of(missed.select("group_id", "n_picks")) == [(200, 20), (300, 20)]
+
 
 def test_association_recovers_the_feeds_own_events(spark, medium_dir):
     labels = run_sql("SELECT DISTINCT pick_id, event_id FROM pick_feed", medium_dir).to_pandas()

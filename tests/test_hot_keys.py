@@ -1,11 +1,13 @@
 """The ways around hot keys and oversized lookups, forced on small data by low limits."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import by_key, frame, rows_of
-from tremorline.operators import keyed
+from tremorline.operators import joins, keyed
 from tremorline.operators.gram import gram_matrix
 from tremorline.operators.quantiles import summarise_with_quantiles
 
@@ -20,25 +22,30 @@ def lookup(spark):
     return spark.range(60).selectExpr("nullif(id % 40, 9) AS k", "id AS label")
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
-def test_oversized_lookup_is_salted_instead_of_broadcast(facts, lookup, how, monkeypatch, capsys):
-    monkeypatch.setattr(keyed, "BROADCAST_ROW_LIMIT", 59)
-    joined = keyed.join_lookup(facts, lookup, "k", how)
-    joined.explain("extended")
-    plan = capsys.readouterr().out
-    assert "_salt" in plan and "strategy=broadcast" not in plan
-    assert rows_of(joined) == rows_of(facts.join(lookup, "k", how))
+@pytest.mark.parametrize("limit", [59, 60])
+def test_lookup_is_broadcast_only_within_the_limit(facts, lookup, limit, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", limit)
+    joined = joins.join_lookup(facts, lookup, "k", "left")
+    joined.explain()
+    assert ("Broadcast" in capsys.readouterr().out) == (limit == 60)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "k", "left"))
 
 
-def test_row_limit_is_inclusive(lookup):
-    assert keyed.has_at_most(lookup, 60) and not keyed.has_at_most(lookup, 59)
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("limit", [0, 1000])
+def test_splitting_hot_keys_loses_and_doubles_nothing(facts, lookup, how, limit, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", limit)
+    joined = joins.join_splitting_hot_keys(facts, lookup, "k", how, piece_rows=30)
+    joined.explain()
+    assert re.search(r"hashpartitioning\(k#\w+, _piece", capsys.readouterr().out)
+    assert rows_of(joined) == rows_of(facts.join(lookup, "k", how))
 
 
-def test_only_hot_keys_are_split_and_no_pair_is_lost(facts, lookup):
-    hot = keyed.find_hot_keys(facts, "k", piece_rows=100)
-    assert rows_of(hot) == [(0, 11)]
-    joined = keyed.join_splitting_hot_keys(facts, lookup, "k", "event_id", hot)
-    assert rows_of(joined) == rows_of(facts.join(lookup, "k"))
+def test_rows_are_numbered_across_partitions(spark):
+    shuffled = spark.range(400_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    numbered = keyed.number_in_order(shuffled.repartition(5), "place", F.desc("id"))
+    assert numbered.select(F.spark_partition_id()).distinct().count() > 1
+    assert numbered.where("place + id <> 399999").isEmpty()
 
 
 def test_copies_are_numbered_across_slices(spark):

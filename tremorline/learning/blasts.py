@@ -15,7 +15,7 @@ from tremorline.functions.columns import length_or_zero
 from tremorline.functions.numbers import known
 from tremorline.learning.models import Model, apply_linear, bounded, fit_linear
 from tremorline.operators.catalog import QUARRY_BLAST
-from tremorline.operators.keyed import join_lookup
+from tremorline.operators.joins import join_lookup
 from tremorline.runtime import checkpointed
 
 _SITE = ("cell_x", "cell_y")

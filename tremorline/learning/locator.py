@@ -13,7 +13,7 @@ from tremorline.functions import geo
 from tremorline.functions.columns import all_present
 from tremorline.functions.misfit import Grid
 from tremorline.learning.models import Model, bounded, fit_group_terms, fit_linear
-from tremorline.operators.keyed import join_lookup
+from tremorline.operators.joins import join_lookup
 from tremorline.operators.picks import attach_positions, unnest_picks, with_station_offsets
 from tremorline.operators.relocation import MIN_STATIONS
 from tremorline.operators.solving import solve_events

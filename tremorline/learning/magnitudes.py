@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tremorline.functions import geo
 from tremorline.functions.numbers import known
 from tremorline.learning.models import Model, apply_linear, bounded, fit_group_terms, fit_linear
-from tremorline.operators.keyed import join_lookup
+from tremorline.operators.joins import join_lookup
 from tremorline.operators.picks import attach_positions, unnest_picks, with_station_offsets
 
 # The same quake is seen by more stations where the network is dense, hence a term per region.

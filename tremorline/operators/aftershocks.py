@@ -8,7 +8,7 @@ from tremorline.functions.columns import all_present
 from tremorline.functions.times import SECONDS_PER_DAY
 from tremorline.operators.covering import CROWD_LIMIT, best_covering_window
 from tremorline.operators.graphs import follow_to_roots
-from tremorline.operators.keyed import join_lookup, join_splitting_hot_keys
+from tremorline.operators.joins import join_lookup, join_splitting_hot_keys
 from tremorline.operators.picks import ORIGIN
 from tremorline.operators.proximity import AXES, sphere_axes
 from tremorline.runtime import checkpointed
@@ -58,7 +58,7 @@ def trace_families(quakes: DataFrame, crowd_limit: int = CROWD_LIMIT) -> DataFra
     )
     members = checkpointed(follow_to_roots(links, near_by="time").join(links, "node"))
     sizes = checkpointed(members.groupBy("root").count())
-    return join_lookup(members, sizes, "root", spread_by=["node"]).select(
+    return join_lookup(members, sizes, "root", spread_by="node").select(
         F.col("node").alias("event_id"),
         F.col("parent").alias("parent_id"),
         F.col("root").alias("root_id"),
@@ -90,5 +90,5 @@ def _best_covers(shocks: DataFrame, crowd_limit: int) -> DataFrame:
     parents = shocks.select(
         "rank", F.col("event_id").alias("parent_id"), F.col("magnitude").alias("parent_magnitude")
     )
-    named = join_splitting_hot_keys(covered, parents, "rank", "event_id").drop("rank")
+    named = join_splitting_hot_keys(covered, parents, "rank").drop("rank")
     return shocks.join(named, "event_id", "left")

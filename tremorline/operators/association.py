@@ -16,7 +16,8 @@ from tremorline.functions import geo, misfit
 from tremorline.functions.columns import all_present
 from tremorline.functions.misfit import Grid
 from tremorline.functions.times import epoch_seconds
-from tremorline.operators.keyed import join_lookup, join_splitting_hot_keys, latest_per_key
+from tremorline.operators.joins import join_lookup, join_splitting_hot_keys
+from tremorline.operators.keyed import latest_per_key
 from tremorline.operators.picks import attach_positions, with_station_offsets
 from tremorline.operators.solving import solve_events
 from tremorline.runtime import checkpointed
@@ -31,6 +32,7 @@ _GRID_REACH = 7
 _SLACK_KM, _SLACK_PER_KM = 9.0, 0.03
 
 _PLACED = ("station", "station_longitude", "station_latitude", "speed")
+_QUAKE = ("group_id", "origin_at", "longitude", "latitude", "n_stations")
 
 
 def associate_picks(feed: DataFrame, stations: DataFrame, min_stations: int = 4) -> DataFrame:
@@ -53,6 +55,33 @@ def associate_picks(feed: DataFrame, stations: DataFrame, min_stations: int = 4)
     return picks.join(_assign(placed, origins, min_stations), "pick_id", "left")
 
 
+def uncatalogued_quakes(
+    associated: DataFrame, quakes: DataFrame, within_s: int = 20, within_km: float = 100.0
+) -> DataFrame:
+    """The earthquakes of :func:`associate_picks` that have no catalog entry near them."""
+    found = checkpointed(
+        associated.where(all_present("group_id"))
+        .groupBy(*_QUAKE)
+        .agg(F.count("*").alias("n_picks"))
+        .withColumn("earliest", epoch_seconds("origin_at") - within_s)
+    )
+    entries = quakes.where(all_present("ref_time")).select(
+        "event_id",
+        "ref_time",
+        F.struct("longitude", "latitude").alias("entry"),
+        F.floor(F.col("ref_time") / (2 * within_s)).alias("slot"),
+    )
+    distance = geo.length(*geo.offset_km(F.col("entry.longitude"), F.col("entry.latitude")))
+    known = (
+        join_splitting_hot_keys(
+            entries, found.withColumn("slot", _slots_from("earliest", 2 * within_s)), "slot"
+        )
+        .where((F.col("ref_time") - F.col("earliest")).between(0, 2 * within_s))
+        .where(distance.isNull() | (distance <= within_km))
+    )
+    return found.join(known.select("group_id").distinct(), "group_id", "left_anti").drop("earliest")
+
+
 def _slots_from(time: str, seconds: int) -> Column:
     """The two slots of ``seconds`` each that the stretch of that length from ``time`` touches."""
     first = F.floor(F.col(time) / seconds)
@@ -61,7 +90,8 @@ def _slots_from(time: str, seconds: int) -> Column:
 
 def _propose_origins(placed: DataFrame, min_stations: int) -> DataFrame:
     onsets = checkpointed(
-        placed.groupBy(*_PLACED, F.floor("time")).agg(F.min("time").alias("time"))
+        placed.groupBy(*_PLACED, F.floor("time"))
+        .agg(F.min("time").alias("time"))
         .select(*_PLACED, "time")
     )
     first = F.struct(
@@ -148,12 +178,11 @@ def _assign(placed: DataFrame, origins: DataFrame, min_stations: int) -> DataFra
         F.count_distinct("station").cast("int").alias("n_stations"),
     )
     origin_at = F.timestamp_millis(F.round(F.col("origin_time") * 1000).cast("bigint"))
-    described = ["group_id", "origin_at", "longitude", "latitude", "n_stations"]
     quakes = checkpointed(
         kept.join(fitting.groupBy("origin_id").count(), "origin_id")
         .where((F.col("n_stations") >= min_stations) & (2 * F.col("n_won") > F.col("count")))
         .join(origins.withColumn("origin_at", origin_at), "origin_id")
-        .select("origin_id", *described)
+        .select("origin_id", *_QUAKE)
     )
-    members = join_lookup(won, quakes, "origin_id", spread_by=["pick_id"])
-    return members.select("pick_id", *described, "residual")
+    members = join_lookup(won, quakes, "origin_id", spread_by="pick_id")
+    return members.select("pick_id", *_QUAKE, "residual")

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.functions.batches import fits_in_batch, id_in_batch
+from tremorline.functions.batches import id_in_batch
 from tremorline.functions.randomness import DEFAULT_SEED, standard_normal, uniform
 
 
@@ -28,12 +28,6 @@ class Perturbation:
 EXACT_COPY = Perturbation(drop_pick=False, noise_s=0.0)
 
 
-def flag_ids_out_of_range(rows: DataFrame) -> DataFrame:
-    """Give a ``reason`` to events whose copies would take the ids of another batch."""
-    out_of_range = F.when(~fits_in_batch(F.col("event_id")), "id_out_of_range")
-    return rows.withColumn("reason", F.coalesce("reason", out_of_range))
-
-
 def copy_into_batches(
     events: DataFrame, batches: Sequence[int], perturbation: Perturbation = Perturbation()
 ) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tremorline.functions import geo
 from tremorline.operators import proximity
 from tremorline.operators.graphs import connected_components
-from tremorline.operators.keyed import join_lookup, join_splitting_hot_keys
+from tremorline.operators.joins import join_lookup, join_splitting_hot_keys
 from tremorline.operators.proximity import AXES
 from tremorline.runtime import checkpointed
 
@@ -137,13 +137,13 @@ def _compare_points(pairs: DataFrame, points: DataFrame, squared_reach: Column)
     a, b = F.col("a"), F.col("b")
     smaller_first = F.when(a.n_points <= b.n_points, F.array(a.box, b.box))
     boxes = smaller_first.otherwise(F.array(b.box, a.box))
-    probes = (
-        pairs.select("link", boxes[0].alias("box"), boxes[1].alias("larger"))
-        .join(points, "box")
-        .select("link", F.col("larger").alias("box"), F.struct(*AXES).alias("probe"))
+    wanted = checkpointed(pairs.select("link", boxes[0].alias("box"), boxes[1].alias("larger")))
+    points = points.select("event_id", "box", *AXES)
+    probes = join_lookup(points, wanted, "box").select(
+        "link", F.col("larger").alias("box"), F.struct(*AXES).alias("probe")
     )
     return (
-        join_splitting_hot_keys(points.select("event_id", "box", *AXES), probes, "box", "event_id")
+        join_splitting_hot_keys(points, probes, "box")
         .where(proximity.squared_chord(F.struct(*AXES), F.col("probe")) <= squared_reach)
         .select("link")
     )

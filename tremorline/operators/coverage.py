@@ -9,7 +9,7 @@ from tremorline.functions import geo
 from tremorline.functions.columns import all_present
 from tremorline.functions.numbers import known
 from tremorline.operators.gram import gram_matrix
-from tremorline.operators.keyed import join_lookup
+from tremorline.operators.joins import join_lookup
 from tremorline.operators.network import recording_codes
 from tremorline.operators.picks import attach_positions, station_positions, with_station_offsets
 from tremorline.runtime import checkpointed
@@ -99,9 +99,9 @@ def closest_partners(quakes: DataFrame, places: int = 5) -> DataFrame:
     is_own = F.col("station") == F.col("partner")
     own = shared.where(is_own).select("station", "n_shared")
     pairs = join_lookup(
-        shared.where(~is_own), own.toDF("station", "n_station"), "station", spread_by=["partner"]
+        shared.where(~is_own), own.toDF("station", "n_station"), "station", spread_by="partner"
     )
-    pairs = join_lookup(pairs, own.toDF("partner", "n_partner"), "partner", spread_by=["station"])
+    pairs = join_lookup(pairs, own.toDF("partner", "n_partner"), "partner", spread_by="station")
     n_either = F.col("n_station") + F.col("n_partner") - F.col("n_shared")
     best_first = Window.partitionBy("station").orderBy(F.desc("overlap"), "partner")
     return (

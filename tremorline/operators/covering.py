@@ -3,11 +3,11 @@
 A window is a ball in space that lasts for a while after its start. Listing all covering pairs
 would be quadratic in a swarm, so space and time are cut into blocks instead:
 
-* A block with few points compares them with every window that reaches into it.
+* A block with few points compares them with every window that reaches into it (its *claims*).
 * In a crowded block, a window that covers the whole block rules out all that rank behind it.
-* If many windows are left even then, the block is cut up and the parts are treated alike.
+* If many claims are left even then, the block is cut up and the parts are treated alike.
 
-Whenever points and windows are compared, one of the two sides is therefore small.
+Whenever points and claims are compared, one of the two sides is therefore small.
 """
 
 from functools import reduce
@@ -18,21 +18,39 @@ from pyspark.sql import functions as F
 from tremorline.functions import geo
 from tremorline.functions.times import SECONDS_PER_DAY
 from tremorline.operators import proximity
-from tremorline.operators.keyed import join_lookup, join_splitting_hot_keys
+from tremorline.operators.joins import fits_broadcast, join_lookup, join_splitting_hot_keys
 from tremorline.operators.proximity import AXES
 from tremorline.runtime import checkpointed
 
 # The most comparisons that a single point or window takes part in within one block.
-CROWD_LIMIT = 512
+CROWD_LIMIT = 384
 
 _BLOCK_KM = 64.0
 _BLOCK_SECONDS = 8.0 * SECONDS_PER_DAY
+_MOST_TIME_SLOTS = 512
 _TIME_CUTS = 8
 _SPACE_CUTS = 2
 _MARGIN_S = 0.001
 _DIMENSIONS = (*AXES, "time")
 
 
+class _Blocks:
+    """A checkpointed table with one row per ``block``, whose size is checked once for all joins."""
+
+    def __init__(self, rows: DataFrame):
+        self.rows = checkpointed(rows)
+        self.is_empty = self.rows.isEmpty()
+        self._small = self.is_empty or fits_broadcast(self.rows)
+
+    def attach(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Points or claims with the columns of their block."""
+        return join_lookup(rows, self.rows, "block", how, spread_by=rows.columns, small=self._small)
+
+    def outside(self, rows: DataFrame) -> DataFrame:
+        """The points or claims of all other blocks."""
+        return rows if self.is_empty else self.attach(rows, "left_anti")
+
+
 def best_covering_window(
     points: DataFrame, windows: DataFrame, crowd_limit: int = CROWD_LIMIT
 ) -> DataFrame:
@@ -43,33 +61,36 @@ def best_covering_window(
     strictly later by at most ``duration`` seconds. Both are read several times.
     """
     points, claims = _first_blocks(points, windows)
-    matches = []
+    with_few_points, with_few_claims = [], []
     while True:
-        crowded = checkpointed(
+        crowded = _Blocks(
             points.groupBy("block")
             .agg(F.count("*").alias("n_points"), *proximity.bounding_box(_DIMENSIONS))
             .where(F.col("n_points") > crowd_limit)
         )
-        if crowded.isEmpty():
-            matches.append(join_splitting_hot_keys(claims, points, "block", "window"))
+        with_few_points.append((crowded.outside(claims), crowded.outside(points)))
+        if crowded.is_empty:
             break
-        roomy = [_outside(rows, crowded) for rows in (claims, points)]
-        matches.append(join_splitting_hot_keys(*roomy, "block", "window"))
-
         live = _claims_that_may_win(claims, crowded)
         to_cut = _blocks_to_cut(live, crowded, crowd_limit)
-        few = _outside(live.select("block", "window"), to_cut)
-        matches.append(join_lookup(points, few, "block"))
-        if to_cut.isEmpty():
+        with_few_claims.append((points, to_cut.outside(live.drop("lasts"))))
+        if to_cut.is_empty:
             break
-        points, claims = _cut(points, live.select("block", "window"), to_cut)
+        points, claims = _cut(points, live.drop("lasts"), to_cut)
 
-    window, point = F.col("window"), F.struct(*AXES)
+    pairs = join_splitting_hot_keys(*_all_levels(with_few_points), "block", spread_by="window")
+    if with_few_claims:
+        pairs = pairs.unionByName(join_lookup(*_all_levels(with_few_claims), "block"))
+    window = F.col("window")
     later_by = F.col("time") - window.time
-    in_time = (later_by > 0) & (later_by <= window.duration)
-    in_reach = proximity.squared_chord(point, window) <= window.reach * window.reach
-    covering = (pairs.where(in_time & in_reach).select("event_id", "window.rank") for pairs in matches)
-    return reduce(DataFrame.union, covering).groupBy("event_id").agg(F.min("rank").alias("rank"))
+    in_reach = proximity.squared_chord(F.struct(*AXES), window) <= window.reach * window.reach
+    covering = pairs.where((later_by > 0) & (later_by <= window.duration) & in_reach)
+    return covering.groupBy("event_id").agg(F.min("window.rank").alias("rank"))
+
+
+def _all_levels(levels: list[tuple[DataFrame, DataFrame]]) -> list[DataFrame]:
+    """Both sides of a join, united over the levels of cutting, whose block keys all differ."""
+    return [reduce(DataFrame.unionByName, side) for side in zip(*levels)]
 
 
 def _first_blocks(points: DataFrame, windows: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -81,7 +102,7 @@ def _first_blocks(points: DataFrame, windows: DataFrame) -> tuple[DataFrame, Dat
     extremes = windows.agg(F.max("reach"), F.max("duration"), F.min("time")).select("*", latest)
     widest, longest, first_time, last_time = (value or 0.0 for value in extremes.first())
     size = F.lit(max(_BLOCK_KM, widest))
-    slot_s = max(_BLOCK_SECONDS, min(longest, last_time - first_time) / 512)
+    slot_s = max(_BLOCK_SECONDS, min(longest, last_time - first_time) / _MOST_TIME_SLOTS)
 
     time = F.col("time")
     end = F.least(time + F.col("duration") + _MARGIN_S, F.lit(last_time))
@@ -94,43 +115,41 @@ def _first_blocks(points: DataFrame, windows: DataFrame) -> tuple[DataFrame, Dat
     )
 
 
-def _outside(rows: DataFrame, blocks: DataFrame) -> DataFrame:
-    return join_lookup(rows, blocks.select("block"), "block", "left_anti", spread_by=rows.columns)
+def _claims_that_may_win(claims: DataFrame, crowded: _Blocks) -> DataFrame:
+    """Claims on crowded blocks that touch their points' box and are not ruled out.
 
-
-def _claims_that_may_win(claims: DataFrame, crowded: DataFrame) -> DataFrame:
-    """Claims on crowded blocks that touch their points' box and are not ruled out."""
+    ``lasts`` tells whether a claim's window is open for the whole time span of those points.
+    """
     window, low, high = F.col("window"), F.col("low"), F.col("high")
     gaps = (F.greatest(low[a] - window[a], window[a] - high[a], F.lit(0.0)) for a in AXES)
     spans = (F.greatest(window[a] - low[a], high[a] - window[a]) for a in AXES)
     squared_reach = window.reach * window.reach
     first, last = low.time - window.time, high.time - window.time
     touching = (
-        join_lookup(claims, crowded, "block", spread_by=["window"])
-        .where((geo.squared_length(*gaps) <= squared_reach) & (last > 0) & (first <= window.duration))
+        crowded.attach(claims)
+        .where((last > 0) & (first <= window.duration))
+        .where(geo.squared_length(*gaps) <= squared_reach)
         .withColumn("lasts", (first > 0) & (last <= window.duration))
     )
-    best_whole = checkpointed(
+    bars = _Blocks(
         touching.where(F.col("lasts") & (geo.squared_length(*spans) <= squared_reach))
         .groupBy("block")
-        .agg(F.min(window["rank"]).alias("bar"))
-    )
-    return checkpointed(
-        join_lookup(touching, best_whole, "block", "left", spread_by=["window"])
-        .where(F.col("bar").isNull() | (window["rank"] <= F.col("bar")))
-        .select("block", "window", "lasts")
+        .agg(F.min("window.rank").alias("bar"))
     )
+    barred = bars.attach(touching.select("block", "window", "lasts"), "left")
+    may_win = F.col("bar").isNull() | (F.col("window.rank") <= F.col("bar"))
+    return checkpointed(barred.where(may_win).drop("bar"))
 
 
-def _blocks_to_cut(live: DataFrame, crowded: DataFrame, crowd_limit: int) -> DataFrame:
+def _blocks_to_cut(live: DataFrame, crowded: _Blocks, crowd_limit: int) -> _Blocks:
     """Blocks with many live claims. If most last throughout, only a cut ``in_space`` helps."""
     counts = live.groupBy("block").agg(
         F.count("*").alias("n_claims"), (2 * F.count_if("lasts") > F.count("*")).alias("in_space")
     )
-    return checkpointed(counts.where(F.col("n_claims") > crowd_limit).join(crowded, "block"))
+    return _Blocks(crowded.attach(counts.where(F.col("n_claims") > crowd_limit)))
 
 
-def _cut(points: DataFrame, claims: DataFrame, blocks: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _cut(points: DataFrame, claims: DataFrame, blocks: _Blocks) -> tuple[DataFrame, DataFrame]:
     """The points and claims of ``blocks``, moved to equal parts of each block's bounding box."""
 
     def part(dimension: str, value: Column) -> Column:
@@ -140,16 +159,16 @@ def _cut(points: DataFrame, claims: DataFrame, blocks: DataFrame) -> tuple[DataF
         index = F.floor(F.try_divide(value - low, high - low) * cuts)
         return F.least(F.greatest(index, F.lit(0)), cuts - 1)
 
-    own_parts = (part(dimension, F.col(dimension)) for dimension in _DIMENSIONS)
-    moved = join_lookup(points, blocks, "block").withColumn("block", F.xxhash64("block", *own_parts))
+    own_part = F.xxhash64("block", *(part(name, F.col(name)) for name in _DIMENSIONS))
+    moved = blocks.attach(points).withColumn("block", own_part).select(*points.columns)
 
     window = F.col("window")
     reach = window.reach + proximity.ROUNDING_MARGIN_KM
     extent = {axis: (window[axis] - reach, window[axis] + reach) for axis in AXES}
     extent["time"] = (window.time, window.time + window.duration + _MARGIN_S)
-    spread = join_lookup(claims, blocks, "block", spread_by=["window"])
+    spread = blocks.attach(claims)
     for dimension, ends in extent.items():
         parts = F.sequence(*(part(dimension, end) for end in ends))
         spread = spread.withColumn(f"part_{dimension}", F.explode(parts))
     block = F.xxhash64("block", *(f"part_{dimension}" for dimension in _DIMENSIONS))
-    return checkpointed(moved.select(*points.columns)), spread.select(block.alias("block"), "window")
+    return checkpointed(moved), spread.select(block.alias("block"), "window")

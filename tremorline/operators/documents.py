@@ -74,6 +74,11 @@ def parse_documents(
     return parsed.select(*rows.columns, *columns, reason.alias("reason"))
 
 
+def reject_where(parsed: DataFrame, fault: Column, reason: str) -> DataFrame:
+    """Give a ``reason`` to the rows with a further fault, unless they have one already."""
+    return parsed.withColumn("reason", F.coalesce("reason", F.when(fault, reason)))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     """The rows of :func:`parse_documents` that are events."""
     return parsed.where(F.col("reason").isNull()).drop("reason")

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.columns import all_present
 from tremorline.functions.times import MICROS_PER_DAY, epoch_seconds, utc_date, whole_millis
-from tremorline.operators.keyed import join_lookup, latest_per_key
+from tremorline.operators.joins import join_lookup
+from tremorline.operators.keyed import latest_per_key
 from tremorline.operators.picks import unnest_picks
 from tremorline.runtime import checkpointed
 from tremorline.schemas import EVENT_COLUMNS
@@ -152,7 +153,7 @@ def _count_times_between(outages: DataFrame, times: DataFrame) -> DataFrame:
     )
     end_days = outages.withColumn("day", F.explode(F.array(first_day, last_day)))
     at_ends = (
-        join_lookup(times, end_days, "day", spread_by=["at"])
+        join_lookup(times, end_days, "day", spread_by="at")
         .where((F.col("at") > F.col("since")) & (F.col("at") < F.col("until")))
         .select(*outages.columns, F.lit(1).alias("count"))
     )

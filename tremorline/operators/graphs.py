@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.operators.keyed import has_at_most, join_lookup
+from tremorline.operators.joins import has_at_most, join_lookup
 from tremorline.runtime import checkpointed
 
 # A graph that has shrunk to this many edges (32 MB) is finished in one task.
@@ -58,7 +58,7 @@ def connected_components(edges: DataFrame, local_limit: int = LOCAL_EDGE_LIMIT)
 
 def _jump(chains: DataFrame, hubs: DataFrame) -> DataFrame:
     ahead = hubs.select(F.col("node").alias("root"), F.struct("root", "steps", "done").alias("next"))
-    return join_lookup(chains, ahead, "root", "left", spread_by=["node"]).select(
+    return join_lookup(chains, ahead, "root", "left", spread_by="node").select(
         "node",
         F.coalesce("next.root", "root").alias("root"),
         (F.col("steps") + F.coalesce("next.steps", F.lit(0))).alias("steps"),

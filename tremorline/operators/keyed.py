@@ -1,4 +1,4 @@
-"""Joins and per-key reductions that stay balanced when one key holds much of the data."""
+"""Per-key reductions and row numbering that stay balanced when one key holds much of the data."""
 
 from collections.abc import Sequence
 from itertools import accumulate
@@ -6,72 +6,12 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tremorline.operators.joins import join_splitting_hot_keys
 from tremorline.runtime import checkpointed
 
-# Rows of a narrow table that may be copied to every executor: some tens of megabytes.
-BROADCAST_ROW_LIMIT = 500_000
-# Rows of one key that a task of a large join should get.
-PIECE_ROWS = 20_000
-_SALTS = 64
 _COPIES_PER_TASK = 100_000
 
 
-def has_at_most(rows: DataFrame, limit: int) -> bool:
-    """Whether a table is within a row limit. Reading stops just past the limit."""
-    return rows.select().offset(limit).isEmpty()
-
-
-def join_lookup(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "inner",
-    *,
-    spread_by: Sequence[str] = ("event_id",),
-    small: bool | None = None,
-) -> DataFrame:
-    """Join a large table, whose keys may be hot, to a lookup table with few rows per key.
-
-    The lookup is broadcast if it is within :data:`BROADCAST_ROW_LIMIT`, which is checked here
-    unless the caller has already done so and passes ``small``. A larger one is shuffled, with each
-    key's facts split over many tasks by a hash of their ``spread_by`` columns.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    if has_at_most(lookup, BROADCAST_ROW_LIMIT) if small is None else small:
-        return facts.join(F.broadcast(lookup), keys, how)
-    salted = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(_SALTS - 1))))
-    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def find_hot_keys(rows: DataFrame, key: str, piece_rows: int = PIECE_ROWS) -> DataFrame:
-    """The keys with more than ``piece_rows`` rows, and into how many pieces each must be cut."""
-    pieces = F.ceil(F.count("*") / piece_rows).alias("_pieces")
-    return checkpointed(rows.groupBy(key).agg(pieces).where(F.col("_pieces") > 1))
-
-
-def join_splitting_hot_keys(
-    rows: DataFrame, partners: DataFrame, key: str, spread_by: str, hot: DataFrame | None = None
-) -> DataFrame:
-    """Inner join of two large tables in which no key brings too many of ``rows`` to one task.
-
-    The ``hot`` keys, by default those of :func:`find_hot_keys`, are cut into pieces by a hash of
-    ``spread_by``, and only their partners are copied. Neither table is ever broadcast, because
-    size estimates know nothing of rows made by ``explode``.
-    """
-    hot = find_hot_keys(rows, key) if hot is None else hot
-    if hot.isEmpty():
-        return rows.hint("merge").join(partners, key)
-    count = F.coalesce("_pieces", F.lit(1))
-    cut = join_lookup(rows, hot, key, "left", spread_by=[spread_by]).select(
-        *rows.columns, F.pmod(F.hash(spread_by), count).alias("_piece")
-    )
-    copied = join_lookup(partners, hot, key, "left", spread_by=partners.columns).select(
-        *partners.columns, F.explode(F.sequence(F.lit(0), count - 1)).alias("_piece")
-    )
-    return cut.hint("merge").join(copied, [key, "_piece"]).drop("_piece")
-
-
 def latest_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *aggregates: Column
 ) -> DataFrame:
@@ -90,8 +30,10 @@ def replace_by_key(stored: DataFrame, fresh: DataFrame, keys: Sequence[str]) ->
     """Upsert: a fresh row replaces all stored rows of its key. Adds the column ``action``."""
     known_keys = stored.select(*keys).distinct().withColumn("action", F.lit("updated"))
     upserted = fresh.join(known_keys, list(keys), "left").fillna("inserted", ["action"])
-    kept = stored.join(fresh, list(keys), "left_anti").withColumn("action", F.lit("kept"))
-    return kept.unionByName(upserted).select(*stored.columns, "action")
+    # Copies of a stored row differ in nothing but the partition that they were read in.
+    spread = stored.withColumn("_read_in", F.spark_partition_id())
+    kept = join_splitting_hot_keys(spread, fresh, keys, "left_anti", spread_by="_read_in")
+    return kept.select(*stored.columns, F.lit("kept").alias("action")).unionByName(upserted)
 
 
 def number_copies(rows: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions.columns import all_present
-from tremorline.operators.keyed import join_lookup, latest_per_key, replace_by_key
+from tremorline.operators.joins import join_lookup
+from tremorline.operators.keyed import latest_per_key, replace_by_key
 from tremorline.operators.picks import unnest_picks
 from tremorline.runtime import checkpointed
 from tremorline.schemas import STATION_COLUMNS

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tremorline.functions import geo
 from tremorline.functions.columns import all_present
 from tremorline.functions.numbers import finite
-from tremorline.operators.keyed import BROADCAST_ROW_LIMIT, has_at_most, join_lookup
+from tremorline.operators.joins import fits_broadcast, join_lookup
 
 ORIGIN = ("ref_time", "latitude", "longitude")
 
@@ -78,9 +78,9 @@ def attach_positions(
     picks: DataFrame, stations: DataFrame, how: str = "inner", spread_by: str = "event_id"
 ) -> DataFrame:
     """Give each pick the one position of its station, so that no pick is doubled."""
-    small = has_at_most(stations, BROADCAST_ROW_LIMIT)
+    small = fits_broadcast(stations)
     positions = station_positions(stations)
-    return join_lookup(picks, positions, "station", how, spread_by=[spread_by], small=small)
+    return join_lookup(picks, positions, "station", how, spread_by=spread_by, small=small)
 
 
 def with_station_offsets(picks: DataFrame) -> DataFrame:

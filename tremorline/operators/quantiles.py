@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tremorline.operators.keyed import join_lookup
+from tremorline.operators.joins import join_lookup
 from tremorline.runtime import checkpointed
 
 # The most values of one group that are ever sorted together.
@@ -60,7 +60,7 @@ def _quantiles_by_narrowing(
     )
 
     def narrow(ranges: DataFrame, slot: Column) -> DataFrame:
-        inside = join_lookup(values, ranges, [*keys, "_bin"], spread_by=["_value"])
+        inside = join_lookup(values, ranges, [*keys, "_bin"], spread_by="_value")
         wanted = [*keys, "_total", "_rank", "_bin", "_skip"]
         return _slot_holding_rank(_histogram(inside.where(value.between(low, high)), wanted, slot))
 

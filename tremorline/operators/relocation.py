@@ -53,18 +53,17 @@ def locate_weighted_3d(
         mean_time = (share * travel_time).sum(axis=1, keepdims=True)
         # The variance, less a constant, is expanded into sums over the picks, so that each pick
         # and node costs one square root and its part of one matrix product.
-        factors = np.stack([share / speed, share / speed * (travel_time - mean_time)], axis=1)
-        level = grid.squared_distances(x, y)
-        sums = np.stack([factors @ np.sqrt(level + depth**2) for depth in depths], axis=2)
-        modelled, covariance = sums[:, 0], sums[:, 1]
-        per_km2 = share / speed**2
-        squares = misfit.weighted_sum(level, per_km2)[:, None, :]
-        squares = squares + np.outer(per_km2.sum(axis=1), depths**2)[..., None]
-        variance = squares - modelled**2 - 2 * covariance
+        factors = np.stack([share / speed, 2 * share / speed * (travel_time - mean_time)], axis=1)
+        level, per_km2 = grid.squared_distances(x, y), share / speed**2
+        squares, per_depth2 = misfit.weighted_sum(level, per_km2), per_km2.sum(axis=1)[:, None]
+        variance, km = np.empty((len(x), len(depths), grid.size)), np.empty_like(level)
+        for layer, depth in enumerate(depths):
+            sums = factors @ np.sqrt(np.add(level, depth**2, out=km), out=km)
+            variance[:, layer] = squares + per_depth2 * depth**2 - sums[:, 0] ** 2 - sums[:, 1]
         best = misfit.first_minimum(variance.reshape(len(x), -1), _VARIANCE_TOLERANCE)
         layer, node = np.divmod(best, grid.size)
-        shift = mean_time[:, 0] - misfit.value_at(modelled.reshape(len(x), -1), best)
-        return *grid.offsets(node), depths[layer], shift
+        km = np.sqrt(level[np.arange(len(x)), :, node] + depths[layer, None] ** 2)
+        return *grid.offsets(node), depths[layer], (share * (travel_time - km / speed)).sum(axis=1)
 
     stated = F.coalesce("uncertainty", F.lit(UNREADABLE_UNCERTAINTY))
     deviation = F.greatest(stated, F.lit(LEAST_UNCERTAINTY_S))
@@ -73,7 +72,7 @@ def locate_weighted_3d(
     )
     events = gather_picks(picks, MIN_STATIONS, "speed", "weight")
     schema = "x double, y double, depth double, origin_shift double"
-    located = solve_events(events, best_node, schema, 3 * grid.size)
+    located = solve_events(events, best_node, schema, grid.size)
     return located.select("event_id", *geo.moved_epicentre("x", "y"), "depth", "origin_shift")
 
 

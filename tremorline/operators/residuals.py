@@ -7,7 +7,7 @@ from tremorline.functions import geo, misfit
 from tremorline.functions.columns import all_present
 from tremorline.functions.misfit import Grid
 from tremorline.functions.times import utc_date
-from tremorline.operators.keyed import join_lookup
+from tremorline.operators.joins import join_lookup
 from tremorline.operators.picks import catalog_residual, gather_picks, timed_picks, unnest_picks
 from tremorline.operators.quantiles import summarise_with_quantiles
 from tremorline.operators.solving import solve_events
@@ -24,6 +24,30 @@ def flag_outlying_picks(quakes: DataFrame, stations: DataFrame, limit_s: float =
     return picks.select("event_id", "pick_no", "station", "phase", "distance_km", "residual", outlier)
 
 
+def calibrate_pick_quality(quakes: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per phase and quality code: the uncertainty that picks state, and the error that they show.
+
+    A pick's error is its residual's distance from the median of its quake's picks of that phase,
+    taken where there are at least four. This tells whether weighting by uncertainty is justified.
+    """
+    peers = Window.partitionBy("event_id", "phase")
+    errors = (
+        timed_picks(quakes, stations, BODY_WAVES, "pick_quality", "uncertainty")
+        .withColumn("residual", catalog_residual())
+        .withColumn("error", F.abs(F.col("residual") - F.median("residual").over(peers)))
+        .withColumn("n_peers", F.count("*").over(peers))
+        .where((F.col("n_peers") >= 4) & all_present("pick_quality"))
+    )
+    return summarise_with_quantiles(
+        checkpointed(errors.select("phase", "pick_quality", "uncertainty", "error")),
+        ["phase", "pick_quality"],
+        "error",
+        {"median_error_s": 0.5, "p90_error_s": 0.9},
+        F.count("*").alias("n_picks"),
+        F.avg("uncertainty").alias("mean_stated_s"),
+    )
+
+
 def find_clock_drift(
     quakes: DataFrame, stations: DataFrame, limit_s: float = 0.75, min_picks: int = 3
 ) -> DataFrame:

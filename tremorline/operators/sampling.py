@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions.randomness import DEFAULT_SEED, random_bits, uniform
-from tremorline.operators.keyed import join_lookup, number_copies
+from tremorline.operators.joins import join_lookup
+from tremorline.operators.keyed import number_copies
 from tremorline.runtime import checkpointed
 
 _BUCKET_BITS = 14
@@ -33,7 +34,7 @@ def sample_exact_share(
     )
     in_bucket = Window.partitionBy(group, "_bucket").orderBy("_ticket", *rows.columns)
     return (
-        join_lookup(tickets, open_buckets, [group, "_bucket"], spread_by=["_ticket"])
+        join_lookup(tickets, open_buckets, [group, "_bucket"], spread_by="_ticket")
         .withColumn("_place", F.row_number().over(in_bucket))
         .where(F.col("_place") <= F.col("_places"))
         .select(*rows.columns)

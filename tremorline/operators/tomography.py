@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tremorline.functions import geo
 from tremorline.functions.linear import conjugate_gradients
 from tremorline.operators.gram import gram_matrix
-from tremorline.operators.keyed import has_at_most, join_lookup
+from tremorline.operators.joins import has_at_most, join_lookup
 from tremorline.operators.picks import catalog_residual, timed_picks
 from tremorline.runtime import checkpointed
 
@@ -116,7 +116,7 @@ def _multiplier(
 
     def on_the_cluster(vector: np.ndarray) -> np.ndarray:
         factors = matrix.sparkSession.createDataFrame(pa.table({"other_key": keys, "by": vector}))
-        terms = join_lookup(matrix, factors, "other_key", spread_by=["key"])
+        terms = join_lookup(matrix, factors, "other_key", spread_by="key")
         sums = terms.groupBy("key").agg(F.sum(F.col("total") * F.col("by")).alias("sum"))
         return sums.toArrow().sort_by("key")["sum"].to_numpy()
 

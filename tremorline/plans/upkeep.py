@@ -20,7 +20,7 @@ from tremorline.plans.ingest import decode_and_quarantine
 from tremorline.runtime import checkpointed, run_side_by_side
 from tremorline.sources.quarantine import set_aside
 from tremorline.sources.stations import parse_station_lines
-from tremorline.sources.versioned import VersionedTable, with_id_block
+from tremorline.sources.versioned import MergeResult, VersionedTable, with_id_block
 
 
 def store_catalog(quakes: DataFrame, path: str) -> None:
@@ -33,7 +33,7 @@ def merge_pickfiles(files: DataFrame, path: str, quarantine: str) -> DataFrame:
     newest = catalog.newest_versions(decode_and_quarantine(files, quarantine))
     delivered = with_id_block(catalog.as_catalog_rows(newest))
     merged = _catalog_table(files.sparkSession, path).merge(delivered, catalog.upsert_newer)
-    return merged.drop("id_block").fillna("kept", ["action"])
+    return _with_actions(merged).drop("id_block")
 
 
 def store_locations(locations: DataFrame, path: str) -> None:
@@ -46,7 +46,7 @@ def merge_locations(fresh: DataFrame, path: str) -> DataFrame:
     merged = _location_table(fresh.sparkSession, path).merge(
         checkpointed(_with_batch_year(fresh)), partial(replace_by_key, keys=["event_id", "method"])
     )
-    return merged.drop("batch_year").fillna("kept", ["action"])
+    return _with_actions(merged).drop("batch_year")
 
 
 def store_stations(stations: DataFrame, path: str) -> None:
@@ -60,7 +60,7 @@ def merge_station_lists(lines: DataFrame, path: str, quarantine: str) -> DataFra
     reason = F.when(F.col("sta").isNull(), "no_code").otherwise("bad_position").alias("reason")
     set_aside(parsed.where(~F.col("valid")).select(*lines.columns, reason), quarantine)
     table = VersionedTable(lines.sparkSession, path)
-    return table.merge(network.latest_corrections(parsed), network.apply_corrections)
+    return _with_actions(table.merge(network.latest_corrections(parsed), network.apply_corrections))
 
 
 def compact_archive(lines: DataFrame, path: str, quarantine: str) -> VersionedTable:
@@ -80,6 +80,10 @@ def compact_archive(lines: DataFrame, path: str, quarantine: str) -> VersionedTa
     return table
 
 
+def _with_actions(merged: MergeResult) -> DataFrame:
+    return merged.rewritten.unionByName(merged.untouched.withColumn("action", F.lit("kept")))
+
+
 def _catalog_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, partition_by=["id_block"])
 

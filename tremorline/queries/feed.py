@@ -50,5 +50,11 @@ def associate_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return association.associate_picks(picks, stations)
 
 
+def uncatalogued_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The earthquakes found in the raw feed that the catalog has no entry for: a review list."""
+    quakes = load_table(spark, data_dir, "quakes")
+    return association.uncatalogued_quakes(associate_picks(spark, data_dir), quakes)
+
+
 def _feed_and_quakes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return load_table(spark, data_dir, "pick_feed"), load_table(spark, data_dir, "quakes")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tremorline.functions.columns import length_or_zero
 from tremorline.operators.documents import parse_documents
 from tremorline.operators.pickfiles import (
+    HeaderRules,
     broken_files,
     decode_pickfiles,
     flatten_picks,
@@ -34,6 +35,13 @@ def pickfile_picks(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_picks(sound_files(decode_pickfiles(files)))
 
 
+def pickfile_headers_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sound file's header as it was meant: with true hundredths and hemispheres."""
+    files = load_table(spark, data_dir, "pickfiles", spread=True)
+    decoded = decode_pickfiles(files, HeaderRules(fraction_divisor=100, hemispheres=True))
+    return sound_files(decoded).select("file_path", *EVENT_HEADER_COLUMNS)
+
+
 def pickfile_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the files that cannot be decoded, and list each with its first fault."""
     files = load_table(spark, data_dir, "pickfiles", spread=True)

@@ -8,7 +8,7 @@ lines AS (
     FROM (SELECT *, regexp_split_to_array(file_text, '\r?\n') AS all_lines FROM pickfiles)
 ),
 headers AS (
-    SELECT file_path, n_headers, header_no, h[2] AS event_type,
+    SELECT file_path, n_headers, header_no, h, h[2] AS event_type,
            CASE WHEN regexp_full_match(h[3:14], '[0-9]{{12}}') AND h[3:6] <> '0000'
                 THEN epoch(try_strptime(h[3:14], '%Y%m%d%H%M')) END AS header_minute,
            header_minute + {integer("h[16:17]")} + {integer("h[19:20]")} / 1000 AS ref_time,
@@ -86,6 +86,15 @@ SELECT file_path, pick_no, event_id, station, channel, phase, first_motion,
 FROM packets JOIN sound USING (file_path)
 """
 
+PICKFILE_HEADERS_CORRECTED = f"""
+WITH {DECODED}
+SELECT file_path, event_id, event_type,
+       header_minute + h[16:17]::INT + h[19:20]::INT / 100 AS ref_time,
+       if(h[24] = 'S', -latitude, latitude) AS latitude,
+       if(h[33] = 'E', -longitude, longitude) AS longitude, depth, magnitude, n_sta, n_phase
+FROM sound
+"""
+
 PICKFILE_REJECTS = f"WITH {DECODED} SELECT file_path, reason FROM judged WHERE reason IS NOT NULL"
 
 PICKFILES_TO_LOCATIONS = f"""

@@ -16,6 +16,11 @@ def residual_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return residuals.sketch_residual_quantiles(*load_catalog(spark, data_dir))
 
 
+def pick_quality_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stated uncertainty beside the real timing error, per phase and quality code."""
+    return residuals.calibrate_pick_quality(*load_catalog(spark, data_dir, spread=True))
+
+
 def station_clock_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's median residual per month, marking the months when its clock was off."""
     return residuals.find_clock_drift(*load_catalog(spark, data_dir))

@@ -9,6 +9,15 @@ SELECT event_id, pick_no, station, phase, d AS distance_km, t - d / v AS residua
 FROM timed
 """
 
+PICK_QUALITY_CALIBRATION = f"""
+WITH {TIMED}
+SELECT phase, pick_quality, count(*) AS n_picks, avg(uncertainty) AS mean_stated_s,
+       median(off) AS median_error_s, quantile_cont(off, 0.9) AS p90_error_s
+FROM (SELECT *, abs(t - d / v - median(t - d / v) OVER peers) AS off FROM timed
+      WINDOW peers AS (PARTITION BY event_id, phase) QUALIFY count(*) OVER peers >= 4)
+WHERE pick_quality IS NOT NULL GROUP BY phase, pick_quality
+"""
+
 STATION_CLOCK_DRIFT = f"""
 WITH {TIMED},
 errors AS (

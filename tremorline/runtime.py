@@ -21,6 +21,12 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Sketches and lists of a few hundred stations should be kept by hash, not by sorting.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Iterations and micro-batches should find their generated code again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording Python call sites makes building each column expression ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -2,20 +2,21 @@
 
 import os
 import re
+import uuid
 from abc import ABC, abstractmethod
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline.runtime import new_work_folder, runs_in_one_process
+from tremorline.runtime import checkpointed, new_work_folder, runs_in_one_process
 from tremorline.sources.folders import Folder
 
 ADDRESS_VARIABLE = "TREMORLINE_DB_URL"
 USER_VARIABLE = "TREMORLINE_DB_USER"
 PASSWORD_VARIABLE = "TREMORLINE_DB_PASSWORD"
 
+_JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+
 
 class TableExistsError(Exception):
     """A job was asked to create a table that is already there."""
@@ -88,30 +89,38 @@ class JdbcDatabase(Database):
             "password": password or os.environ.get(PASSWORD_VARIABLE),
         }
         self._login = {key: value for key, value in login.items() if value is not None}
+        self._catalog = f"database_{uuid.uuid4().hex}"
+        spark.conf.set(f"spark.sql.catalog.{self._catalog}", _JDBC_CATALOG)
+        for key, value in {**self._login, "batchsize": "10000", "fetchsize": "10000"}.items():
+            spark.conf.set(f"spark.sql.catalog.{self._catalog}.{key}", value)
 
     def has_table(self, name: str) -> bool:
-        table = _checked(name)
-        try:
-            return bool(self._read(dbtable=table).columns)
-        except (PySparkException, Py4JJavaError):
-            # Databases report a missing table in many ways. Any other trouble, and a table that
-            # does exist after all, will stop the write.
-            return False
+        return self.spark.catalog.tableExists(self._qualified(name))
 
     def create_table(self, name: str, rows: DataFrame) -> None:
+        """Load a staging table, count it, and only then give it its name.
+
+        Each task commits on its own, so a failed job would otherwise leave part of a table, and a
+        task repeated after its commit would double rows.
+        """
         self.require_free(name)
-        writer = rows.write.format("jdbc").options(
-            **self._login, dbtable=_checked(name), numPartitions=self.connections, batchsize=10_000
-        )
+        # Without this checkpoint the limit on connections would throttle the computation as well.
+        rows = checkpointed(rows)
+        staging = f"staging_{uuid.uuid4().hex}"
         # Left to itself Spark picks large-object types, which some databases cannot compare.
-        texts = [f"{column} VARCHAR(1024)" for column, kind in rows.dtypes if kind == "string"]
-        if texts:
-            writer = writer.option("createTableColumnTypes", ", ".join(texts))
-        writer.mode("errorifexists").save()
+        columns = (f"`{c}` {'varchar(1024)' if kind == 'string' else kind}" for c, kind in rows.dtypes)
+        self.spark.sql(f"CREATE TABLE {self._qualified(staging)} ({', '.join(columns)})")
+        try:
+            rows.coalesce(self.connections).writeTo(self._qualified(staging)).append()
+            if self._read(staging).count() != rows.count():
+                raise OSError(f"a repeated task doubled rows of {name}; run the job again")
+            self.spark.sql(f"ALTER TABLE {self._qualified(staging)} RENAME TO `{name}`")
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(staging)}")
 
     def read_table(self, name: str) -> DataFrame:
         """A whole table, fetched in parallel id ranges if it has an ``event_id``."""
-        table = self._read(dbtable=_checked(name))
+        table = self._read(name)
         if "event_id" not in table.columns or self.connections == 1:
             return table
         first_id, last_id = table.agg(F.min("event_id"), F.max("event_id")).first()
@@ -123,19 +132,19 @@ class JdbcDatabase(Database):
 
     def read_query(self, sql: str) -> DataFrame:
         """The result of a query in the database's own SQL."""
-        return self._read(query=sql)
+        return self.spark.read.load(format="jdbc", query=sql, **self._login)
 
     def _read_in_ranges(self, name: str, first_id: int, last_id: int) -> DataFrame:
-        return self._read(
-            dbtable=_checked(name),
-            partitionColumn="event_id",
-            lowerBound=first_id,
-            upperBound=last_id,
-            numPartitions=self.connections,
-        )
-
-    def _read(self, **options: object) -> DataFrame:
-        return self.spark.read.load(format="jdbc", fetchsize=10_000, **self._login, **options)
+        bounds = {"lowerBound": first_id, "upperBound": last_id}
+        return self._read(name, partitionColumn="event_id", numPartitions=self.connections, **bounds)
+
+    def _read(self, name: str, **options: object) -> DataFrame:
+        return self.spark.read.options(**options).table(self._qualified(name))
+
+    def _qualified(self, name: str) -> str:
+        # Derby turns the name of a renamed table into upper case.
+        in_derby = self._login["url"].startswith("jdbc:derby:")
+        return f"{self._catalog}.`{_checked(name.upper() if in_derby else name)}`"
 
 
 def open_database(spark: SparkSession, address: str | None = None) -> Database:

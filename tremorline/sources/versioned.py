@@ -7,6 +7,7 @@ job leaves the table as it was. Nothing is overwritten or deleted.
 
 import json
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,13 @@ def with_id_block(rows: DataFrame) -> DataFrame:
     return rows.withColumn("id_block", block)
 
 
+class MergeResult(NamedTuple):
+    """A table after a merge, in two parts."""
+
+    rewritten: DataFrame
+    untouched: DataFrame
+
+
 class VersionedTable:
     """A folder of committed versions. Readers need only its path; one job writes at a time."""
 
@@ -68,21 +76,21 @@ class VersionedTable:
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> DataFrame:
+    ) -> MergeResult:
         """Rewrite the partitions that ``changes`` touch as ``combine(stored, changes)``.
 
-        Other partitions are neither read nor written. Returns the whole merged table. Columns that
-        ``combine`` adds, such as what it did to a row, appear only in this result and are null for
-        untouched partitions. ``changes`` is evaluated more than once.
+        Other partitions are neither read nor written. Columns that ``combine`` adds, such as what
+        it did to a row, appear in the result but do not become part of the table. ``changes`` is
+        evaluated more than once.
         """
         manifest = self._manifest() if self.version() else self._describe(changes.schema, {})
-        stored, touched = self._read(manifest), self.partitions_touched_by(changes)
+        stored, touched = self._read(manifest), self._partitions_touched_by(changes)
         merged = combine(stored.where(touched), changes)
         written = self._commit(merged, stored.schema, manifest["partitions"])
         rewritten = self._read(self._describe(merged.schema, written))
-        return rewritten.unionByName(stored.where(~touched), allowMissingColumns=True)
+        return MergeResult(rewritten, stored.where(~touched))
 
-    def partitions_touched_by(self, changes: DataFrame) -> Column:
+    def _partitions_touched_by(self, changes: DataFrame) -> Column:
         """A filter that prunes a scan to the partitions in which ``changes`` belong."""
         touched = F.lit(True)
         if self.partition_by:

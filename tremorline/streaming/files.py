@@ -35,7 +35,7 @@ def relocate_lines(lines: DataFrame, stations: DataFrame, target: StreamTarget)
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         # The checkpoint pins the line numbers, which a recomputed task might deal out differently.
         numbered = batch.withColumn("line_no", F.monotonically_increasing_id())
-        parsed = parse_lines_once(numbered, GRID_HEADER, GRID_PICKS)
+        parsed = parse_lines_once(numbered, GRID_HEADER, GRID_PICKS, needs_origin=True)
         append_batch(rejected(parsed, *batch.columns), target.quarantine, batch_id)
         located = locate_on_grid(accepted(parsed), stations, "line_no", "archive_month")
         append_batch(located.drop("line_no"), target.table, batch_id)

@@ -22,7 +22,10 @@ def watch_table(
 
 
 def watch_pickfiles(spark: SparkSession, inbox: str) -> DataFrame:
-    """Raw pick files as they land, as ``file_path, file_text, modified_at``."""
+    """Raw pick files as they land, as ``file_path, file_text, modified_at``.
+
+    Spark's file streams pass over empty files, so only the batch job can quarantine those.
+    """
     schema = "path string, modificationTime timestamp, length bigint, content binary"
     files = spark.readStream.load(inbox, "binaryFile", schema, recursiveFileLookup=True)
     return describe_files(files, Folder(spark, inbox))

@@ -9,7 +9,7 @@ from tremorline.functions.columns import all_present
 from tremorline.functions.numbers import finite
 from tremorline.functions.times import epoch_seconds, utc_date, whole_millis
 from tremorline.operators.feed import assigned_picks, current_picks
-from tremorline.operators.keyed import join_lookup
+from tremorline.operators.joins import join_lookup
 from tremorline.operators.picks import attach_positions
 from tremorline.runtime import checkpointed
 from tremorline.sources.versioned import VersionedTable, with_id_block
@@ -151,24 +151,20 @@ def announce_events(
 ) -> StreamingQuery:
     """Keep a versioned table of the events that enough stations have reported, with centroids.
 
-    Any pick may come at any time, so the picks are kept in a table of their own, partitioned like
-    the result. A micro-batch revises only the events that it names, from only their partitions.
+    A pick may come at any time and even move the alert, so the picks are kept in a table of their
+    own, partitioned like the result. A micro-batch revises only the blocks of ids that it names.
     """
 
     def on_batch(batch: DataFrame, _: int) -> None:
         spark = batch.sparkSession
-        picks = batch.where(all_present("event_id")).select(
+        picks = batch.where(all_present("event_id", "station")).select(
             "event_id", "station", "received_at", "pick_id"
         )
         history = VersionedTable(spark, f"{target.folder}/picks", ["id_block"])
-        fresh = with_id_block(picks)
-        reduce_batch(fresh, history, DataFrame.distinct)
-        named = checkpointed(picks.select("event_id").distinct())
-        touched = history.read().where(history.partitions_touched_by(fresh))
-        known = join_lookup(touched, named, "event_id", spread_by=["pick_id"])
-        events = summarise_alerts(attach_positions(known, stations, spread_by="pick_id"), min_stations)
-        table = VersionedTable(spark, target.table, ["id_block"])
-        upsert_batch(with_id_block(events), table, ["event_id"])
+        known = reduce_batch(with_id_block(picks), history, DataFrame.distinct)
+        placed = attach_positions(known, stations, spread_by="pick_id")
+        events = with_id_block(summarise_alerts(placed, min_stations))
+        VersionedTable(spark, target.table, ["id_block"]).replace_partitions(events)
 
     return start_stream(feed, target, on_batch)
 
@@ -188,7 +184,7 @@ def summarise_alerts(picks: DataFrame, min_stations: int) -> DataFrame:
     )
     axes, by_alert = ("longitude", "latitude"), F.col("turn") <= F.col("alert")
     return (
-        join_lookup(picks, alerts, "event_id", spread_by=["pick_id"])
+        join_lookup(picks, alerts, "event_id", spread_by="pick_id")
         .groupBy("event_id", F.col("alert.received_at").alias("alert_at"))
         .agg(
             *(F.avg(F.when(by_alert, F.col(f"station_{a}"))).alias(f"alert_{a}") for a in axes),

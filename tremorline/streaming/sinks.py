@@ -4,6 +4,7 @@ After a failure Spark delivers the unfinished micro-batch again under the same n
 a number that they already hold, and upserts arrive at the same rows a second time.
 """
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from tremorline.runtime import checkpointed, runs_in_one_process
 from tremorline.sources.folders import Folder
 from tremorline.sources.versioned import VersionedTable
 
+_SETTINGS_LOCK = threading.Lock()
+
 
 @dataclass(frozen=True)
 class StreamTarget:
@@ -50,10 +53,8 @@ def start_stream(
     spark = rows.sparkSession
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
-    # Adaptive execution cannot merge state partitions, and one machine gains nothing from more of
-    # them than it has cores. A stream keeps the settings that it was started with.
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    with _settings(spark, cores if runs_in_one_process(spark) else {}):
+    # A stream keeps the settings that were in force when it was started.
+    with _settings(spark, _one_machine_settings(spark)):
         return writer.start(checkpointLocation=f"{target.folder}/checkpoint")
 
 
@@ -83,18 +84,40 @@ def upsert_batch(rows: DataFrame, table: VersionedTable, keys: Sequence[str]) ->
 
 def reduce_batch(
     rows: DataFrame, table: VersionedTable, reduce: Callable[[DataFrame], DataFrame]
-) -> None:
-    """Merge ``rows`` into a table by a reduction that repeats do not affect, like "newest wins"."""
-    table.merge(rows, lambda stored, fresh: reduce(stored.unionByName(fresh)))
+) -> DataFrame:
+    """Merge ``rows`` into a table by a reduction that repeats do not affect, like "newest wins".
+
+    Returns what the partitions of ``rows`` hold afterwards.
+    """
+    return table.merge(rows, lambda stored, fresh: reduce(stored.unionByName(fresh))).rewritten
+
+
+def _one_machine_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings that spare a local session needless work. A cluster keeps its own."""
+    if not runs_in_one_process(spark):
+        return {}
+    return {
+        # Adaptive execution cannot merge state partitions, and more of them than cores only cost.
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        # The default manager starts several processes for each local file that it renames.
+        "spark.sql.streaming.checkpointFileManagerClass": (
+            "org.apache.spark.sql.execution.streaming.checkpointing"
+            ".FileSystemBasedCheckpointFileManager"
+        ),
+    }
 
 
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
