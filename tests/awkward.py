@@ -40,7 +40,9 @@ _PICKFILES = {
     "_hidden/.file": pickfile(1, lines=()),
     "/rooted: odd [name]*%41+é": pickfile(2).replace("\n", "\r\n"),
     "raw": pickfile(3, lines=[".AAA.EHZ (D 45.0)"]),
-    "long/" + "n" * 400: pickfile("+4", lines=[". AAA . EHZ\t(  P  Pn  U  -3  1  1e-1  nan extra)"]),
+    "long/" + "n" * 400: pickfile(
+        "+4", lines=[". AAA . EHZ\t(  P  Pn  U  -3  1  1e-1  nan extra)"]
+    ),
     "big-id": pickfile(123456789012),
     "negative-id": pickfile(-5),
     "huge-id": pickfile(2**63),

@@ -44,7 +44,7 @@ def _normalised(table: pa.Table) -> pa.Table:
             column = column.cast(pa.string())
         columns[name] = column
         if pa.types.is_floating(column.type):
-            # An irrational scale keeps round decimal values away from the steps of the floor.
+            # An irrational scale keeps short decimal values away from the steps of the floor.
             rounded_keys[name] = pc.floor(pc.add(pc.multiply(column, np.pi * 1e5), 0.37))
         else:
             exact_keys[name] = column

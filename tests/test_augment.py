@@ -29,7 +29,8 @@ def test_one_pick_is_dropped_uniformly_and_the_rest_get_normal_noise(events):
     assert sorted(kept) == ["ABC", "ABD", "ACD", "BCD"]
     assert all(abs(count - 500) < 80 for count in kept.values())
 
-    noise = np.array([[p.arrival_time for p in c.observations] for c in copies.values()]) - ORIGIN_TIME
+    times = [[pick.arrival_time for pick in copy.observations] for copy in copies.values()]
+    noise = np.array(times) - ORIGIN_TIME
     assert abs(noise.mean()) < 0.015 and abs(noise.std() - 0.25) < 0.01
     assert np.mean(np.abs(noise) < 0.25) == pytest.approx(0.683, abs=0.025)
     assert abs(np.corrcoef(noise[:, 0], noise[:, 1])[0, 1]) < 0.08
@@ -58,8 +59,10 @@ def test_written_batch_accounts_for_every_source_observation(spark, awkward_dir)
     traced = archive.augment_batch(spark, awkward_dir).toArrow()
     sources = f"""
         WITH {shared_sql.documents("event_docs", "json_text")}
-        SELECT {FIRST_ID} + event_id AS event_id, generate_subscripts(observations, 1)::INT AS pick_no,
-               unnest(observations).station AS station, unnest(observations).arrival_time AS source_time
+        SELECT {FIRST_ID} + event_id AS event_id,
+               generate_subscripts(observations, 1)::INT AS pick_no,
+               unnest(observations).station AS station,
+               unnest(observations).arrival_time AS source_time
         FROM (FROM documents WHERE event_id BETWEEN 0 AND 99999999
               QUALIFY file_path = max(file_path) OVER (PARTITION BY event_id))"""
     assert_same_rows(traced.drop(["kept", "arrival_time"]), run_sql(sources, awkward_dir))

@@ -4,10 +4,15 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.builders import by_key, document, frame, quake, rows_of
+from tests.builders import by_key, document, frame, observation, quake, rows_of
 from tremorline import schemas
 from tremorline.functions.numbers import read_integer, read_number
-from tremorline.operators.documents import parse_documents, to_documents
+from tremorline.operators.documents import (
+    fill_templates,
+    parse_documents,
+    to_documents,
+    to_templates,
+)
 from tremorline.sources.documents import read_documents, write_documents
 
 
@@ -47,15 +52,38 @@ def test_events_survive_a_round_trip_with_quoted_times(spark, tmp_path):
     write_documents(to_documents(events), str(tmp_path))
     written = read_documents(spark, str(tmp_path))
     assert rows_of(parse_documents(written, "json_text").select(*events.columns)) == rows_of(events)
-    first = min((json.loads(row.json_text) for row in written.collect()), key=lambda d: d["Event_id"])
+    first = min(
+        (json.loads(row.json_text) for row in written.collect()), key=lambda d: d["Event_id"]
+    )
     assert type(first["RefTime"]) is type(first["Observations"][0]["Arrival_time"]) is str
 
 
+def test_templates_fill_to_the_same_events(spark):
+    odd_picks = [observation('"},', None, None), observation("é", "P", 1e-7)]
+    rows = [quake(1), quake(2, []), quake(3, observations=odd_picks), {"event_id": 4}]
+    events = frame(spark, rows, schemas.EVENT)
+    parsed = parse_documents(fill_templates(to_templates(events)))
+    assert rows_of(parsed.select(*events.columns)) == rows_of(events)
+
+
 def test_readable_numbers(spark):
     readable = {" +7 ": 7.0, "-1.5e2": -150.0, ".5": 0.5, "5.": 5.0, "007": 7.0}
-    unreadable = ["", "NaN", "Infinity", "1e999", "9" * 400 + ".0", "1d", "0x1p2", "٣", "1 2", "1\n"]
+    unreadable = [
+        "",
+        "NaN",
+        "Infinity",
+        "1e999",
+        "9" * 400 + ".0",
+        "1d",
+        "0x1p2",
+        "٣",
+        "1 2",
+        "1\n",
+    ]
     texts = frame(spark, [(text,) for text in [*readable, *unreadable]], "text string")
     text = F.col("text")
-    rows = by_key(texts.select(text, read_number(text).alias("x"), read_integer(text).alias("n")), "text")
+    rows = by_key(
+        texts.select(text, read_number(text).alias("x"), read_integer(text).alias("n")), "text"
+    )
     assert {key: row.x for key, row in rows.items() if row.x is not None} == readable
     assert {key: row.n for key, row in rows.items() if row.n is not None} == {" +7 ": 7, "007": 7}

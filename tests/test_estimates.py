@@ -40,9 +40,12 @@ def test_least_squares_ends_in_a_minimum_that_no_node_beats(spark, awkward_dir):
         row, first = found.loc[key], event.iloc[0]
         x = 111.1 * np.cos(np.radians(first.latitude)) * (row.longitude - first.longitude)
         y = 111.1 * (row.latitude - first.latitude)
-        points = np.vstack([[x, y] + 0.01 * np.array([[0, 0], [1, 0], [-1, 0], [0, 1], [0, -1]]), nodes])
+        points = np.vstack(
+            [[x, y] + 0.01 * np.array([[0, 0], [1, 0], [-1, 0], [0, 1], [0, -1]]), nodes]
+        )
         km = np.linalg.norm(points[:, None] - event[["sx", "sy"]].to_numpy(), axis=2)
-        cost = (event.t.to_numpy() - km / 6).var(axis=1) * len(event) + 0.001 * (points**2).sum(axis=1)
+        cost = (event.t.to_numpy() - km / 6).var(axis=1) * len(event)
+        cost += 0.001 * (points**2).sum(axis=1)
         assert (row.n_picks, row.cost) == (len(event), pytest.approx(cost[0]))
         assert cost.min() >= cost[0] - 1e-8 * (1 + cost[0])
 
@@ -84,7 +87,9 @@ def test_double_differences_sharpen_a_cloud_into_its_fault(spark):
     times += random.normal(0, 0.02, times.shape) + 60 * (random.random(times.shape) < 0.01)
     catalog = truth + random.normal(0, 1.2, truth.shape)
     rows = [
-        quake(n, [(f"S{s}", "P", t) for s, t in enumerate(times[n])], longitude=east, latitude=north)
+        quake(
+            n, [(f"S{s}", "P", t) for s, t in enumerate(times[n])], longitude=east, latitude=north
+        )
         for n, (east, north) in enumerate(zip(*degrees_at(*catalog.T)))
     ]
     rows += [quake(200, [], depth=None), quake(201, latitude=None)]
@@ -139,7 +144,8 @@ def test_sketched_usage_is_close_to_the_exact_count(spark, awkward_dir):
     exact = run_sql(
         """SELECT station, period, count(DISTINCT event_id) AS exact
            FROM (SELECT *, unnest([day[1:7], day[1:4], 'all']) AS period
-                 FROM (SELECT *, make_timestamp(epoch_us(arrived_at))::VARCHAR AS day FROM pick_feed))
+                 FROM (SELECT *, make_timestamp(epoch_us(arrived_at))::VARCHAR AS day
+                       FROM pick_feed))
            WHERE event_id IS NOT NULL AND station IS NOT NULL AND day IS NOT NULL GROUP BY ALL""",
         awkward_dir,
     ).to_pandas()

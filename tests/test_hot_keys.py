@@ -14,7 +14,9 @@ from tremorline.operators.quantiles import summarise_with_quantiles
 
 @pytest.fixture(scope="module")
 def facts(spark):
-    return spark.range(3000).selectExpr("id AS event_id", "nullif(if(id % 3 = 0, 0, id % 50), 7) AS k")
+    return spark.range(3000).selectExpr(
+        "id AS event_id", "nullif(if(id % 3 = 0, 0, id % 50), 7) AS k"
+    )
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +35,9 @@ def test_lookup_is_broadcast_only_within_the_limit(facts, lookup, limit, monkeyp
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
 @pytest.mark.parametrize("limit", [0, 1000])
-def test_splitting_hot_keys_loses_and_doubles_nothing(facts, lookup, how, limit, monkeypatch, capsys):
+def test_splitting_hot_keys_loses_and_doubles_nothing(
+    facts, lookup, how, limit, monkeypatch, capsys
+):
     monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", limit)
     joined = joins.join_splitting_hot_keys(facts, lookup, "k", how, piece_rows=30)
     joined.explain()
@@ -42,7 +46,9 @@ def test_splitting_hot_keys_loses_and_doubles_nothing(facts, lookup, how, limit,
 
 
 def test_rows_are_numbered_across_partitions(spark):
-    shuffled = spark.range(400_000).select("id", F.sha2(F.col("id").cast("string"), 256).alias("pad"))
+    shuffled = spark.range(400_000).select(
+        "id", F.sha2(F.col("id").cast("string"), 256).alias("pad")
+    )
     numbered = keyed.number_in_order(shuffled.repartition(5), "place", F.desc("id"))
     assert numbered.select(F.spark_partition_id()).distinct().count() > 1
     assert numbered.where("place + id <> 399999").isEmpty()
@@ -81,7 +87,9 @@ def test_gram_matrix_with_more_keys_than_one_block_holds(spark):
     random = np.random.default_rng(2)
     matrix = np.where(random.random((150, 2500)) < 0.008, random.integers(1, 9, (150, 2500)), 0)
     rows = [([{"key": k, "value": float(row[k])} for k in np.flatnonzero(row)],) for row in matrix]
-    entries = frame(spark, [*rows, ([],), (None,)], "entries array<struct<key bigint, value double>>")
+    entries = frame(
+        spark, [*rows, ([],), (None,)], "entries array<struct<key bigint, value double>>"
+    )
     product = gram_matrix(entries.coalesce(1)).toArrow()
     found = np.zeros((2500, 2500))
     found[product["key"], product["other_key"]] = product["total"]

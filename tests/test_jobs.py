@@ -20,7 +20,12 @@ ID = 1980010100000000
 
 @pytest.fixture
 def pickfiles(tmp_path):
-    texts = {"a/1": pickfile(1, lines=[]), "b/1": pickfile(1), "2": pickfile(2), "3": pickfile(10**8)}
+    texts = {
+        "a/1": pickfile(1, lines=[]),
+        "b/1": pickfile(1),
+        "2": pickfile(2),
+        "3": pickfile(10**8),
+    }
     return write_files(tmp_path / "raw", texts | {"empty": "", "pending": pickfile("pending")})
 
 
@@ -50,8 +55,11 @@ def reasons(spark, path) -> list[str]:
 def test_ingest_writes_one_document_per_id_however_often_it_runs(spark, pickfiles, tmp_path):
     for _ in range(2):
         ingest.ingest_pickfiles(spark, pickfiles, f"{tmp_path}/out", f"{tmp_path}/bad")
-    written = [json.loads(row.json_text) for row in read_documents(spark, f"{tmp_path}/out").collect()]
-    assert sorted((d["Event_id"], len(d["Observations"])) for d in written) == [(1, 4), (2, 4), (10**8, 4)]
+    written = [
+        json.loads(row.json_text) for row in read_documents(spark, f"{tmp_path}/out").collect()
+    ]
+    pick_counts = sorted((event["Event_id"], len(event["Observations"])) for event in written)
+    assert pick_counts == [(1, 4), (2, 4), (10**8, 4)]
     assert rows_of(read_quarantine(spark, f"{tmp_path}/bad")) == [
         ("empty", "no_header", ""),
         ("pending", "bad_id", pickfile("pending")),
@@ -59,7 +67,12 @@ def test_ingest_writes_one_document_per_id_however_often_it_runs(spark, pickfile
 
 
 def test_archive_build_adds_only_missing_months(spark, tmp_path):
-    texts = {"1.json": document(1), "2.json": document(10**8), "3.json": document("placeholder"), "4": "{"}
+    texts = {
+        "1.json": document(1),
+        "2.json": document(10**8),
+        "3.json": document("placeholder"),
+        "4": "{",
+    }
     paths = (write_files(tmp_path / "docs", texts), f"{tmp_path}/out", f"{tmp_path}/bad")
     assert augment.build_monthly_archive(spark, *paths, 12, 13, copies=2) == [19810101]
     before = files_in(paths[1])
@@ -67,7 +80,8 @@ def test_archive_build_adds_only_missing_months(spark, tmp_path):
     assert augment.build_monthly_archive(spark, *paths, 11, 13, copies=2) == []
     assert before.items() <= files_in(paths[1]).items()
     counts = [row[:4] for row in rows_of(count_batches(read_archive(spark, paths[1])))]
-    assert counts == [(month + day, month, 1, 3) for month in (19801201, 19810101) for day in (0, 1)]
+    months = (19801201, 19810101)
+    assert counts == [(month + day, month, 1, 3) for month in months for day in (0, 1)]
     assert reasons(spark, paths[2]) == ["bad_id", "id_out_of_range", "not_a_document"]
 
 
@@ -75,7 +89,8 @@ def test_relocation_refuses_bad_requests_before_writing(spark, archive, station_
     database, quarantine = FolderDatabase(spark, f"{tmp_path}/db"), f"{tmp_path}/bad"
     relocate.relocate(spark, archive, station_csv, database, "first", 1, quarantine, [19800101])
     assert rows_of(database.read_table("first")) == [(ID + 1, -122.0, 46.0, 1)]
-    assert rows_of(read_quarantine(spark, quarantine)) == [(19800101, "copy interrupted", "not_a_document")]
+    skipped = rows_of(read_quarantine(spark, quarantine))
+    assert skipped == [(19800101, "copy interrupted", "not_a_document")]
     before = files_in(tmp_path)
     with pytest.raises(TableExistsError):
         relocate.relocate(spark, archive, station_csv, database, "first", 0, quarantine)
@@ -113,37 +128,46 @@ def test_chain_restarts_at_the_stage_that_failed(spark, pickfiles, station_csv,
     assert files_in(output) == complete
 
 
-def assert_repeatable(spark, path, job):
-    job()
-    once = rows_of(VersionedTable(spark, path).read())
-    job()
-    assert rows_of(VersionedTable(spark, path).read()) == once
-    return once
+def rows_after_running_twice(job, changes, path, *quarantine) -> int:
+    """Apply the same changes twice, check that the second time changes nothing, count the rows."""
+    table = VersionedTable(changes.sparkSession, path)
+    job(changes, path, *quarantine)
+    once = rows_of(table.read())
+    job(changes, path, *quarantine)
+    assert rows_of(table.read()) == once
+    return len(once)
 
 
-def test_merges_and_compaction_change_nothing_the_second_time(spark, archive, tmp_path):
+def test_catalog_merge_is_repeatable(spark, tmp_path):
     path, bad = f"{tmp_path}/catalog", f"{tmp_path}/bad"
     upkeep.store_catalog(frame(spark, [quake(1), quake(10**6)], schemas.QUAKE), path)
     later = START.replace(year=2002)
     files = frame(spark, [(str(n), pickfile(n), later) for n in (1, 2, "x")], schemas.PICKFILE)
-    assert len(assert_repeatable(spark, path, lambda: upkeep.merge_pickfiles(files, path, bad))) == 3
+    assert rows_after_running_twice(upkeep.merge_pickfiles, files, path, bad) == 3
     assert reasons(spark, bad) == ["bad_id"]
 
-    path = f"{tmp_path}/locations"
-    upkeep.store_locations(frame(spark, [(ID, 0.0, 0.0, m) for m in (0, 1, 1)], schemas.LOCATION), path)
+
+def test_location_merge_is_repeatable_and_leaves_other_methods_alone(spark, tmp_path):
+    stored = frame(spark, [(ID, 0.0, 0.0, method) for method in (0, 1, 1)], schemas.LOCATION)
+    upkeep.store_locations(stored, str(tmp_path))
     fresh = frame(spark, [(ID, None, 1.0, 1), (ID + 1, 1.0, 1.0, 1)], schemas.LOCATION)
-    assert len(assert_repeatable(spark, path, lambda: upkeep.merge_locations(fresh, path))) == 3
-    assert not list(Path(path).glob("version=2/method=0"))
+    assert rows_after_running_twice(upkeep.merge_locations, fresh, str(tmp_path)) == 3
+    assert not list(tmp_path.glob("version=2/method=0"))
+
 
-    path = f"{tmp_path}/stations"
+def test_station_merge_is_repeatable(spark, tmp_path):
+    path, bad = f"{tmp_path}/stations", f"{tmp_path}/bad"
     upkeep.store_stations(frame(spark, STATIONS[:2], schemas.STATION), path)
     texts = ["AAA,1,2", "NEW,1,2", "BBB,1,200", ",1,2"]
     lines = frame(spark, [("list", n, text) for n, text in enumerate(texts)], schemas.STATION_LINE)
-    assert len(assert_repeatable(spark, path, lambda: upkeep.merge_station_lists(lines, path, bad))) == 3
+    assert rows_after_running_twice(upkeep.merge_station_lists, lines, path, bad) == 3
     assert reasons(spark, bad) == ["bad_position", "no_code"]
 
-    path, lines = f"{tmp_path}/compact", read_archive(spark, archive)
-    assert len(assert_repeatable(spark, path, lambda: upkeep.compact_archive(lines, path, bad))) == 3
+
+def test_compaction_is_repeatable(spark, archive, tmp_path):
+    lines, path, bad = read_archive(spark, archive), f"{tmp_path}/compact", f"{tmp_path}/bad"
+    assert rows_after_running_twice(upkeep.compact_archive, lines, path, bad) == 3
+    assert reasons(spark, bad) == ["not_a_document"] * 3
 
 
 def test_command_line_goes_from_pick_files_to_the_map(spark, pickfiles, station_csv, tmp_path):
@@ -153,11 +177,29 @@ def test_command_line_goes_from_pick_files_to_the_map(spark, pickfiles, station_
 
     docs, archive, database, bad = (tmp_path / name for name in ("docs", "months", "db", "bad"))
     run("ingest", pickfiles=pickfiles, output=docs, quarantine=bad, fraction_divisor=100)
-    run("build-archive", documents=docs, output=archive, quarantine=bad, end_month=1, compression="gzip")
+    run(
+        "build-archive",
+        documents=docs,
+        output=archive,
+        quarantine=bad,
+        end_month=1,
+        compression="gzip",
+    )
     inputs = {"archive": archive, "stations": station_csv, "database": database}
     for method in range(3):
-        run("relocate", **inputs, table=publish.location_table(method), method=method, quarantine=bad)
-    run("relocate-with", **inputs, table="own", locator="tremorline.operators.custom:station_centroid")
+        run(
+            "relocate",
+            **inputs,
+            table=publish.location_table(method),
+            method=method,
+            quarantine=bad,
+        )
+    run(
+        "relocate-with",
+        **inputs,
+        table="own",
+        locator="tremorline.operators.custom:station_centroid",
+    )
     run("station-usage", **inputs)
     run("map", database=database, period=0, output=tmp_path / "map")
     assert spark.read.parquet(f"{database}/own").count() == 20

@@ -25,7 +25,9 @@ def matched(result, expected):
 
 
 def test_travel_time_model_beats_constant_speeds(spark, medium_dir):
-    held_out = select("SELECT event_id, pick_no, t, d, v FROM timed WHERE event_id % 5 = 0", medium_dir)
+    held_out = select(
+        "SELECT event_id, pick_no, t, d, v FROM timed WHERE event_id % 5 = 0", medium_dir
+    )
     picks = matched(models.travel_time_model(spark, medium_dir), held_out)
     assert (picks.observed_s == picks.t).all()
     baseline = (picks.t - picks.d / picks.v).abs().median()
@@ -78,8 +80,11 @@ def test_zones_are_a_settled_partition_tighter_than_regular_boxes(spark, medium_
     assert list(centres.index) == list(range(20))
     squared = np.square(points.to_numpy()[:, None] - centres.to_numpy()).sum(axis=2)
     assert (squared.argmin(axis=1) == quakes.zone).all()
-    assert np.hypot(*(points.groupby(quakes.zone).mean().to_numpy() - centres.to_numpy()).T).max() < 1
-    boxes = np.minimum((points - points.min()) / (points.max() - points.min()) * [5, 4] // 1, [4, 3])
+    means = points.groupby(quakes.zone).mean().to_numpy()
+    assert np.linalg.norm(means - centres.to_numpy(), axis=1).max() < 1
+    boxes = np.minimum(
+        (points - points.min()) / (points.max() - points.min()) * [5, 4] // 1, [4, 3]
+    )
     about_boxes = points - points.groupby([boxes.longitude, boxes.latitude]).transform("mean")
     assert squared.min(axis=1).sum() < np.square(about_boxes.to_numpy()).sum()
 
@@ -95,7 +100,9 @@ def test_few_positions_give_one_zone_each(spark, positions):
         assert row.center_longitude == pytest.approx(longitudes[row.event_id % positions], abs=1e-9)
 
 
-def test_predictions_are_finite_for_odd_rows_and_ignore_what_they_predict(spark, small_dir, awkward_dir):
+def test_predictions_are_finite_for_odd_rows_and_ignore_what_they_predict(
+    spark, small_dir, awkward_dir
+):
     training = load_catalog(spark, small_dir)
     quakes, stations = load_catalog(spark, awkward_dir)
 
@@ -109,7 +116,11 @@ def test_predictions_are_finite_for_odd_rows_and_ignore_what_they_predict(spark,
 
     model = travel_times.fit_travel_times(*training)
     late = F.transform("observations", lambda o: o.withField("arrival_time", o.arrival_time + 9))
-    check(lambda q: travel_times.predict_travel_times(model, q, stations), "predicted_s", observations=late)
+    check(
+        lambda q: travel_times.predict_travel_times(model, q, stations),
+        "predicted_s",
+        observations=late,
+    )
 
     model = locator.fit_locator(*training)
     header = dict.fromkeys(("ref_time", "longitude", "latitude", "depth"), F.lit(0.0))
@@ -120,7 +131,9 @@ def test_predictions_are_finite_for_odd_rows_and_ignore_what_they_predict(spark,
 
     model = magnitudes.fit_magnitudes(magnitudes.summarise_recording(*training))
     check(
-        lambda q: magnitudes.estimate_magnitudes(model, magnitudes.summarise_recording(q, stations)),
+        lambda q: magnitudes.estimate_magnitudes(
+            model, magnitudes.summarise_recording(q, stations)
+        ),
         "estimate",
         magnitude=F.lit(7.0),
     )

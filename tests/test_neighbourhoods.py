@@ -79,9 +79,13 @@ def sequence(spark):
     random = np.random.default_rng(5)
     places = crowded_map(random)
     count = len(places)
-    time = np.where(random.random(count) < 0.6, random.random(count) * 4, random.random(count) * 400)
+    time = np.where(
+        random.random(count) < 0.6, random.random(count) * 4, random.random(count) * 400
+    )
     time = np.round(time * DAY / 600) * 600
-    magnitude = np.where(random.random(count) < 0.7, 1.0, 0.55 + np.round(random.exponential(0.6, count), 1))
+    magnitude = np.where(
+        random.random(count) < 0.7, 1.0, 0.55 + np.round(random.exponential(0.6, count), 1)
+    )
     rows = [(n, *places[n], time[n], magnitude[n]) for n in range(count)]
     rows += [(count, -122.0, 46.0, None, 5.0), (count + 1, -122.0, 46.0, -1.0, 0.0)]
     schema = "event_id bigint, longitude double, latitude double, ref_time double, magnitude double"

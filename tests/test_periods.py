@@ -58,7 +58,9 @@ def test_identical_rows_are_drawn_one_by_one(spark):
 
 def test_overlay_has_the_used_stations_and_three_percent_of_each_method(spark, awkward_dir):
     points = Counter(rows_of(dashboard.map_overlay(spark, awkward_dir)))
-    used = Counter(("Stations", *row[:3]) for row in stations.station_usage(spark, awkward_dir).collect())
+    used = Counter(
+        ("Stations", *row[:3]) for row in stations.station_usage(spark, awkward_dir).collect()
+    )
     stored = Counter(
         (f"Algorithm {row.method}", str(row.event_id), row.longitude, row.latitude)
         for row in dashboard.period_lookup(spark, awkward_dir).collect()

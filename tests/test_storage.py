@@ -31,11 +31,14 @@ def test_unpacked_paths_cannot_escape_and_come_back_unchanged(spark, tmp_path):
     files = frame(spark, rows, "file_path string, file_text string")
     write_text_files(files, "file_text", f"{tmp_path}/in/files")
     assert [entry.name for entry in (tmp_path / "in").iterdir()] == ["files"]
-    assert rows_of(read_text_files(spark, f"{tmp_path}/in/files").drop("modified_at")) == rows_of(files)
+    restored = read_text_files(spark, f"{tmp_path}/in/files").drop("modified_at")
+    assert rows_of(restored) == rows_of(files)
 
 
 def test_archive_scan_touches_only_the_chosen_months(spark, tmp_path):
-    root = write_files(tmp_path, {"19800101/19800101.json": "a\nb\n", "19800201/19800201.json": "c"})
+    root = write_files(
+        tmp_path, {"19800101/19800101.json": "a\nb\n", "19800201/19800201.json": "c"}
+    )
     january = archive.read_archive(spark, root, [19800101, 19900101])
     assert rows_of(january) == [(19800101, "a"), (19800101, "b")]
     assert len(january.inputFiles()) == 1
@@ -46,7 +49,9 @@ def test_archive_scan_touches_only_the_chosen_months(spark, tmp_path):
 
 
 def test_station_list_has_longitude_first_and_forgives_bad_numbers(spark, tmp_path):
-    folder = write_files(tmp_path, {"list.csv": 'AAA,-122.5,46,0.1\r\n" B,b",NaN, 4e1 \n,x,1,2,3\n'})
+    folder = write_files(
+        tmp_path, {"list.csv": 'AAA,-122.5,46,0.1\r\n" B,b",NaN, 4e1 \n,x,1,2,3\n'}
+    )
     expected = [(" B,b", None, 40.0, None), ("AAA", -122.5, 46.0, 0.1), (None, None, 1.0, 2.0)]
     assert rows_of(stations.read_station_list(spark, f"{folder}/list.csv")) == expected
     parsed = stations.parse_station_lines(stations.read_station_lines(spark, folder))
@@ -82,12 +87,18 @@ def test_merge_rewrites_only_touched_partitions_and_survives_failure(spark, tmp_
 
 @pytest.fixture(params=["folder", "jdbc"])
 def database(request, spark, tmp_path):
-    return embedded_database(spark) if request.param == "jdbc" else FolderDatabase(spark, str(tmp_path))
+    if request.param == "jdbc":
+        return embedded_database(spark)
+    return FolderDatabase(spark, str(tmp_path))
 
 
 def test_published_locations_keep_every_digit_repeat_and_null(spark, database):
     first = 1980010100000000
-    rows = [(first + 1, None, 46.0, 0), *[(first + 10**8, -1.5, 2.5, 2)] * 2, (2**62 + 1, 0.0, 0.0, 1)]
+    rows = [
+        (first + 1, None, 46.0, 0),
+        *[(first + 10**8, -1.5, 2.5, 2)] * 2,
+        (2**62 + 1, 0.0, 0.0, 1),
+    ]
     locations = frame(spark, [*rows, (first, 0.0, 0.0, 3)], schemas.LOCATION)
     publish.publish_locations(locations, database)
     assert rows_of(publish.read_locations(database)) == rows

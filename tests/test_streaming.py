@@ -5,7 +5,17 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import START, STATIONS, document, frame, message, pickfile, quake, rows_of, write_files
+from tests.builders import (
+    START,
+    STATIONS,
+    document,
+    frame,
+    message,
+    pickfile,
+    quake,
+    rows_of,
+    write_files,
+)
 from tests.comparing import assert_same_rows, run_sql
 from tremorline import schemas
 from tremorline.queries import streams_sql
@@ -74,7 +84,9 @@ def test_other_cuts_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, tar
 
     feed, quakes = stream("pick_feed", "received_at"), stream("quakes", "loaded_at")
     appends, start_job, inputs = {
-        "archive_relocation": (True, files.relocate_lines, lambda: [stream("archive_lines"), stations]),
+        "archive_relocation": (
+            True, files.relocate_lines, lambda: [stream("archive_lines"), stations]
+        ),
         "pick_upsert": (False, picks.keep_current_picks, lambda: [stream("pick_feed")]),
         "station_activity": (False, picks.track_station_activity, lambda: [feed]),
         "event_centroid": (False, picks.announce_events, lambda: [feed, stations]),
@@ -85,7 +97,8 @@ def test_other_cuts_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, tar
     arguments = inputs()
     replay.run(crashing(lambda: start_job(*arguments, target)))
 
-    stored = read_appended(spark, target.table) if appends else VersionedTable(spark, target.table).read()
+    table = target.table
+    stored = read_appended(spark, table) if appends else VersionedTable(spark, table).read()
     expected = run_sql(getattr(streams_sql, f"STREAM_{job.upper()}"), awkward_dir)
     assert_same_rows(stored.select(*expected.column_names).toArrow(), expected)
 
@@ -123,11 +136,16 @@ def test_real_folders_are_watched(spark, tmp_path):
     target = StreamTarget(f"{tmp_path}/events")
     files.ingest_pickfiles(inboxes.watch_pickfiles(spark, raw), target).awaitTermination()
     assert rows_of(VersionedTable(spark, target.table).read().select("file_path")) == [("desk/1",)]
-    assert [row[:2] for row in rows_of(read_appended(spark, target.quarantine))] == [("desk/2", "bad_id")]
+    broken = read_appended(spark, target.quarantine)
+    assert rows_of(broken.select("file_path", "reason")) == [("desk/2", "bad_id")]
 
-    months = {"19800201/a.json": f"{document(1)}\n{document(1)}\njunk", "_staging/content/b": document(2)}
+    months = {
+        "19800201/a.json": f"{document(1)}\n{document(1)}\njunk",
+        "_staging/content/b": document(2),
+    }
     lines = inboxes.watch_archive(spark, write_files(tmp_path / "archive", months))
     target = StreamTarget(f"{tmp_path}/locations")
     files.relocate_lines(lines, frame(spark, STATIONS, schemas.STATION), target).awaitTermination()
     assert [row[:2] for row in rows_of(read_appended(spark, target.table))] == [(19800201, 1)] * 2
-    assert rows_of(read_appended(spark, target.quarantine)) == [(19800201, "junk", "not_a_document")]
+    skipped = read_appended(spark, target.quarantine)
+    assert rows_of(skipped) == [(19800201, "junk", "not_a_document")]

@@ -7,7 +7,6 @@ the id ``batch * 10^8 + source id`` and are filed under the month ``yyyyMM01``.
 from typing import NamedTuple
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 from tremorline.functions.numbers import quotient
 

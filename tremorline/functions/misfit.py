@@ -53,6 +53,10 @@ class Grid:
         east, north = x[..., None] - self._nodes[0], y[..., None] - self._nodes[1]
         return np.add(np.square(east, out=east), np.square(north, out=north), out=east)
 
+    def ray_lengths(self, x: np.ndarray, y: np.ndarray, depth_km: float) -> np.ndarray:
+        """From stations at ``(x, y)`` straight to a source at some depth below every node."""
+        return np.sqrt(self.squared_distances(x, y) + depth_km**2)
+
     def residuals(
         self, x: np.ndarray, y: np.ndarray, travel_time: np.ndarray, speed: float | np.ndarray
     ) -> np.ndarray:

@@ -39,7 +39,9 @@ def fit_blast_classifier(quakes: DataFrame) -> Model:
         )
     )
     sites = checkpointed(
-        examples.groupBy(*_SITE).agg(F.sum("label").alias("n_blasts"), F.count("*").alias("n_events"))
+        examples.groupBy(*_SITE).agg(
+            F.sum("label").alias("n_blasts"), F.count("*").alias("n_events")
+        )
     )
     # An example's own label is left out of its site's record, as a new event's would be.
     record = _site_odds(F.col("n_blasts") - F.col("label"), F.col("n_events") - 1)

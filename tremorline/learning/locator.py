@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tremorline.functions import geo
 from tremorline.functions.columns import all_present
 from tremorline.functions.misfit import Grid
-from tremorline.learning.models import Model, bounded, fit_group_terms, fit_linear
+from tremorline.learning.models import Model, fit_group_terms, fit_linear
 from tremorline.operators.joins import join_lookup
 from tremorline.operators.picks import attach_positions, unnest_picks, with_station_offsets
 from tremorline.operators.relocation import MIN_STATIONS
@@ -40,7 +40,8 @@ def fit_locator(quakes: DataFrame, stations: DataFrame) -> Model:
         )
         .where(F.abs("late_s") <= _BLUNDER_S)
     )
-    trend = fit_linear(examples, {"per_km": F.col("farther_km")}, F.col("late_s")).get("per_km", 0.0)
+    line = fit_linear(examples, {"per_km": F.col("farther_km")}, F.col("late_s"))
+    trend = line.get("per_km", 0.0)
     error = F.col("late_s") - trend * F.col("farther_km")
     noise_s, start_error_km = examples.agg(F.avg(F.abs(error)), F.avg("start_km")).first()
     parameters = {
@@ -59,7 +60,7 @@ def predict_epicentres(model: Model, quakes: DataFrame, stations: DataFrame) ->
     def posterior_mean(x, y, delay):
         east, north = np.zeros((2, len(x), 1))
         for grid in _GRIDS:
-            rays = np.sqrt(grid.squared_distances(x - east, y - north) + geo.TYPICAL_DEPTH_KM**2)
+            rays = grid.ray_lengths(x - east, y - north, geo.TYPICAL_DEPTH_KM)
             error = np.sort((delay[..., None] - slowness * rays).transpose(0, 2, 1), axis=2)
             error -= error[..., x.shape[1] // 2, None].copy()
             # Heavy tails forgive blunders. A coarse grid adds error of its own.

@@ -16,7 +16,9 @@ _REGIONS_PER_DEGREE = 2
 
 def summarise_recording(quakes: DataFrame, stations: DataFrame) -> DataFrame:
     """One row per quake with observations: its known ``magnitude`` and how widely it was seen."""
-    picks = with_station_offsets(attach_positions(unnest_picks(quakes, "station"), stations, "left"))
+    picks = with_station_offsets(
+        attach_positions(unnest_picks(quakes, "station"), stations, "left")
+    )
     log_km = F.log1p(F.when(F.col("distance_km") < 20_000, F.col("distance_km")))
     header = (known(name).alias(name) for name in ("magnitude", "depth"))
     return picks.groupBy("event_id", *header, *geo.map_cell(_REGIONS_PER_DEGREE)).agg(

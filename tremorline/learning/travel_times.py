@@ -38,12 +38,17 @@ def predict_travel_times(model: Model, quakes: DataFrame, stations: DataFrame) -
     curve = apply_linear(model.parameters["curve"], _curve_features())
     predicted = F.col("straight_s") + curve + F.coalesce("delay", F.lit(0.0))
     return picks.select(
-        "event_id", "pick_no", F.col("travel_time").alias("observed_s"), predicted.alias("predicted_s")
+        "event_id",
+        "pick_no",
+        F.col("travel_time").alias("observed_s"),
+        predicted.alias("predicted_s"),
     )
 
 
 def _rays(quakes: DataFrame, stations: DataFrame) -> DataFrame:
-    surface_km = geo.great_circle_km("longitude", "latitude", "station_longitude", "station_latitude")
+    surface_km = geo.great_circle_km(
+        "longitude", "latitude", "station_longitude", "station_latitude"
+    )
     return (
         timed_picks(quakes, stations, ("P", "S"))
         .withColumn("depth", bounded(known("depth"), 0.0, 700.0, geo.TYPICAL_DEPTH_KM))

@@ -41,7 +41,9 @@ def fit_zones(epicentres: DataFrame, columns: int = 5, rows: int = 4) -> Model:
         return F.least(F.floor((F.col(name) - low) / (high - low or 1.0) * cells), F.lit(cells - 1))
 
     summary = (
-        points.groupBy(raster("longitude", west, east, columns), raster("latitude", south, north, rows))
+        points.groupBy(
+            raster("longitude", west, east, columns), raster("latitude", south, north, rows)
+        )
         .agg(F.count("*"), F.avg("x"), F.avg("y"))
         .collect()
     )

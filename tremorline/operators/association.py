@@ -143,9 +143,9 @@ def _back_project(x, y, delay, speed):
     east, north = np.zeros((2, len(x), 1))
     for step_km, tolerance_s in _SEARCHES:
         grid = Grid(_GRID_REACH, step_km)
-        squared = grid.squared_distances(x - east, y - north)
-        lead = np.sqrt(grid.squared_distances(-east, -north) + geo.TYPICAL_DEPTH_KM**2) / geo.P_SPEED
-        error = delay[..., None] + lead - np.sqrt(squared + geo.TYPICAL_DEPTH_KM**2) / speed[..., None]
+        rays = grid.ray_lengths(x - east, y - north, geo.TYPICAL_DEPTH_KM)
+        lead = grid.ray_lengths(-east, -north, geo.TYPICAL_DEPTH_KM) / geo.P_SPEED
+        error = delay[..., None] + lead - rays / speed[..., None]
         fit = np.maximum(1 - (error * (speed / (geo.P_SPEED * tolerance_s))[..., None]) ** 2, 0)
         # Of nodes that fit alike, those near the first station are the likelier.
         node = (fit.sum(axis=1) - 0.03 * lead[:, 0]).argmax(axis=1)

@@ -63,7 +63,10 @@ def cluster_epicentres(
     )
     sparse_links = checkpointed(
         near.groupBy("probe.event_id")
-        .agg((F.count("*") > min_neighbours).alias("is_core"), F.collect_set("target.node").alias("to"))
+        .agg(
+            (F.count("*") > min_neighbours).alias("is_core"),
+            F.collect_set("target.node").alias("to"),
+        )
         .select("event_id", "is_core", F.explode("to").alias("node"))
     )
     # Every point finds itself, so the links of a point to itself list the sparse points.
@@ -85,7 +88,9 @@ def cluster_epicentres(
         .agg(F.min(F.coalesce("root", "node")).alias("cluster_id"))
     )
     sizes = checkpointed(members.groupBy("cluster_id").agg(F.count("*").alias("cluster_size")))
-    return join_lookup(members, sizes, "cluster_id", "left").select(*members.columns, "cluster_size")
+    return join_lookup(members, sizes, "cluster_id", "left").select(
+        *members.columns, "cluster_size"
+    )
 
 
 def _box_summary() -> list[Column]:
@@ -93,7 +98,9 @@ def _box_summary() -> list[Column]:
     return [F.count("*").alias("n_points"), *proximity.bounding_box(), sample.alias("sample")]
 
 
-def _link_dense_cells(points: DataFrame, cells: DataFrame, reach: Column, small_box: int) -> DataFrame:
+def _link_dense_cells(
+    points: DataFrame, cells: DataFrame, reach: Column, small_box: int
+) -> DataFrame:
     """Edges ``a, b`` between the nodes of dense cells that hold a pair of neighbours.
 
     Most pairs of cells are settled by their bounding boxes (too far) or by one sample point of each

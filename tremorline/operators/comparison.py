@@ -63,7 +63,7 @@ def score_methods(events: DataFrame, stations: DataFrame, min_picks: int = 4) ->
 
 
 def report_grid_edges(events: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per batch: how many grid searches had no basis, hit the edge, or hinge on the origin shift."""
+    """Per batch: how many searches had no basis, hit the edge, or hinge on the origin shift."""
     pooled = pool_picks(events, stations).select("event_id", "status", "picks")
     searched = F.col("status") == "searched"
 

@@ -85,7 +85,7 @@ def detection_rates(quakes: DataFrame, stations: DataFrame, radius_km: float = 5
 
 
 def closest_partners(quakes: DataFrame, places: int = 5) -> DataFrame:
-    """Each station's partners with the greatest ``overlap``: shared events over events of either."""
+    """Each station's partners of greatest ``overlap``: shared events over events of either."""
     entries = F.transform(
         recording_codes(), lambda code: F.struct(code.alias("key"), F.lit(1.0).alias("value"))
     )

@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tremorline.operators.picks import LOCATOR_COLUMNS
+from tremorline.runtime import task_count
 from tremorline.schemas import LOCATION, LOCATION_COLUMNS
 
 LocationRows = pd.DataFrame | Iterable[Sequence] | None
@@ -45,7 +46,8 @@ def locate_with(
                 columns = [pa.array(values, kind) for values, kind in zip(zip(*rows), kinds)]
                 yield pa.record_batch(columns, names=LOCATION_COLUMNS)
 
-    ordered = picks.select(*LOCATOR_COLUMNS).repartition("event_id")
+    # The work per byte is large, so adaptive execution must not merge small partitions.
+    ordered = picks.select(*LOCATOR_COLUMNS).repartition(task_count(picks.sparkSession), "event_id")
     return ordered.sortWithinPartitions("event_id").mapInArrow(run, LOCATION)
 
 
@@ -117,7 +119,9 @@ def _rows_of(result: LocationRows, locator: Locator) -> Iterable[Sequence]:
 
 def _checked(row: Sequence, locator: Locator) -> tuple:
     match row:
-        case (int() | np.integer() as event_id, longitude, latitude, int() | np.integer() as method):
+        case (
+            int() | np.integer() as event_id, longitude, latitude, int() | np.integer() as method
+        ):
             position = [None if pd.isna(value) else value for value in (longitude, latitude)]
             if all(value is None or isinstance(value, Real) for value in position):
                 return event_id, *position, method

@@ -110,6 +110,49 @@ def to_documents(events: DataFrame) -> DataFrame:
     )
 
 
+def to_templates(events: DataFrame) -> DataFrame:
+    """Events with everything but their id and arrival times already rendered as JSON.
+
+    Copies of an event differ in nothing else, so a job that writes many renders the rest once.
+    Templates can be perturbed like events, and :func:`fill_templates` completes them.
+    """
+
+    def rest_of(value_of: Callable[[str], Column], fields: _Fields) -> Column:
+        text = F.to_json(F.struct(*_keyed(value_of, fields)), {"ignoreNullFields": "false"})
+        return F.substr(text, F.lit(2)).alias("rest")
+
+    fixed = {name: key for name, key in OBSERVATION_KEYS.items() if name != "arrival_time"}
+    observations = F.transform(
+        "observations",
+        lambda pick: F.struct(
+            pick.obs_type.alias("obs_type"),
+            pick.arrival_time.alias("arrival_time"),
+            rest_of(pick.getField, fixed),
+        ),
+    )
+    return events.select(
+        "event_id", rest_of(F.col, HEADER_KEYS), observations.alias("observations")
+    )
+
+
+def fill_templates(templates: DataFrame) -> DataFrame:
+    """The ``json_line`` of each row of :func:`to_templates`."""
+
+    def member(opening: str, value: Column, closing: str) -> Column:
+        return F.coalesce(F.concat(F.lit(opening), value.cast("string"), F.lit(closing)), F.lit(""))
+
+    picks = F.transform(
+        "observations",
+        lambda p: F.concat(F.lit("{"), member('"Arrival_time":"', p.arrival_time, '",'), p.rest),
+    )
+    line = F.concat(
+        member('{"Event_id":', F.col("event_id"), ","),
+        member('"Observations":[', F.array_join(picks, ","), "],"),
+        "rest",
+    )
+    return templates.select(line.alias("json_line"))
+
+
 def _as_text(fields: _Fields) -> list[str]:
     return [f"{key} string" for key, _ in fields.values()]
 

@@ -46,7 +46,9 @@ def nest_feed_picks(feed: DataFrame, quakes: DataFrame) -> DataFrame:
         "uncertainty",
         F.lit(None).cast("double").alias("residual"),
     )
-    in_order = F.sort_array(F.collect_list(F.struct("arrived_at", "pick_id", observation.alias("o"))))
+    in_order = F.sort_array(
+        F.collect_list(F.struct("arrived_at", "pick_id", observation.alias("o")))
+    )
     nested = picks.groupBy("event_id").agg(in_order["o"].alias("observations"))
     counts = {
         "n_sta": F.size(F.array_distinct("observations.station")),

@@ -57,7 +57,9 @@ def connected_components(edges: DataFrame, local_limit: int = LOCAL_EDGE_LIMIT)
 
 
 def _jump(chains: DataFrame, hubs: DataFrame) -> DataFrame:
-    ahead = hubs.select(F.col("node").alias("root"), F.struct("root", "steps", "done").alias("next"))
+    ahead = hubs.select(
+        F.col("node").alias("root"), F.struct("root", "steps", "done").alias("next")
+    )
     return join_lookup(chains, ahead, "root", "left", spread_by="node").select(
         "node",
         F.coalesce("next.root", "root").alias("root"),

@@ -56,7 +56,7 @@ def join_splitting_hot_keys(
     spread_by: _Names = "event_id",
     piece_rows: int = PIECE_ROWS,
 ) -> DataFrame:
-    """An inner or left join of two large tables, with at most about ``piece_rows`` per key and task.
+    """An inner or left join of two large tables, with about ``piece_rows`` per key and task.
 
     A first pass counts the keys of ``rows``. Hot ones, null included, are cut into pieces by a hash
     of ``spread_by``, and only their partners are copied. Neither table is ever broadcast, because

@@ -32,7 +32,9 @@ def station_usage(
     events: DataFrame, stations: DataFrame, include_unused: bool = False
 ) -> DataFrame:
     """The station rows that recorded anything, or all of them, with ``n_events``."""
-    usage = stations.join(count_station_events(events), "sta", "left" if include_unused else "inner")
+    usage = stations.join(
+        count_station_events(events), "sta", "left" if include_unused else "inner"
+    )
     return usage.fillna(0, ["n_events"]) if include_unused else usage
 
 

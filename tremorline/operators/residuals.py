@@ -21,7 +21,9 @@ def flag_outlying_picks(quakes: DataFrame, stations: DataFrame, limit_s: float =
     picks = timed_picks(quakes, stations, BODY_WAVES).withColumn("residual", catalog_residual())
     typical = F.median("residual").over(Window.partitionBy("event_id"))
     outlier = (F.abs(F.col("residual") - typical) > limit_s).alias("outlier")
-    return picks.select("event_id", "pick_no", "station", "phase", "distance_km", "residual", outlier)
+    return picks.select(
+        "event_id", "pick_no", "station", "phase", "distance_km", "residual", outlier
+    )
 
 
 def calibrate_pick_quality(quakes: DataFrame, stations: DataFrame) -> DataFrame:

@@ -137,7 +137,9 @@ def find_rate_anomalies(
     week_start = times.date_of_day(F.col("monday")).alias("week_start")
     return (
         weeks.select(*CELL, week_start, "n_events", baseline.alias("baseline"))
-        .withColumn("score", (F.col("n_events") - F.col("baseline")) / F.sqrt(F.col("baseline") + 1))
+        .withColumn(
+            "score", (F.col("n_events") - F.col("baseline")) / F.sqrt(F.col("baseline") + 1)
+        )
         .where(F.col("score") >= min_score)
     )
 
@@ -171,7 +173,10 @@ def fit_fault_orientations(epicentres: DataFrame, min_events: int = 10) -> DataF
 
 
 def smooth_density(
-    epicentres: DataFrame, sigma_km: float = 10.0, cutoff_km: float = 30.0, nodes_per_degree: int = 10
+    epicentres: DataFrame,
+    sigma_km: float = 10.0,
+    cutoff_km: float = 30.0,
+    nodes_per_degree: int = 10,
 ) -> DataFrame:
     """Events per km² at map nodes, each quake spread by a Gaussian over the nodes near it."""
 
@@ -186,7 +191,9 @@ def smooth_density(
     )
     two_variances = 2 * sigma_km**2
     return (
-        epicentres.select("longitude", "latitude", geo.km_per_degree_east("latitude").alias("km_east"))
+        epicentres.select(
+            "longitude", "latitude", geo.km_per_degree_east("latitude").alias("km_east")
+        )
         .withColumn("node_y", nodes_near("latitude", F.lit(geo.KM_PER_DEGREE)))
         .withColumn("node_x", nodes_near("longitude", F.col("km_east")))
         .where(F.sqrt(squared) <= cutoff_km)

@@ -17,7 +17,7 @@ _RMS_TOLERANCE = 1e-9
 
 
 def misfit_surfaces(events: DataFrame, reach_km: int = Grid().reach) -> DataFrame:
-    """One row per gathered event and whole-km node: ``origin_shift``, ``misfit`` and ``is_best``."""
+    """Per gathered event and whole-km node: ``origin_shift``, ``misfit`` and ``is_best``."""
     axis = F.sequence(F.lit(-reach_km), F.lit(reach_km))
     nodes = (
         events.select("event_id", F.explode("picks").alias("pick"))

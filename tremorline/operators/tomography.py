@@ -35,7 +35,7 @@ def invert_for_speed(
     max_residual_s: float = 5.0,
     local_limit: int = LOCAL_ENTRY_LIMIT,
 ) -> DataFrame:
-    """``cell_x, cell_y, path_km, speed`` for the half-degree cells that rays cross for 1 km or more.
+    """``cell_x, cell_y, path_km, speed`` for the half-degree cells with at least 1 km of rays.
 
     Solves for the change of slowness per cell by damped least squares. One pass over the rays
     reduces them to normal equations, whose size depends on the mapped area alone. The solver
@@ -101,7 +101,9 @@ def _trace(rays: DataFrame) -> DataFrame:
         F.concat(F.lit([0.0]), F.col("cuts")), F.concat(F.col("cuts"), F.lit([1.0])), segment
     )
     extra = [entry(F.lit(_RESIDUAL_KEY), F.col("residual")), entry(F.lit(_ONES_KEY), F.lit(1.0))]
-    return rays.withColumn("cuts", cuts).select(F.concat(segments, F.array(*extra)).alias("entries"))
+    return rays.withColumn("cuts", cuts).select(
+        F.concat(segments, F.array(*extra)).alias("entries")
+    )
 
 
 def _multiplier(

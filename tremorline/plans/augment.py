@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorline.functions import batches
 from tremorline.operators.augment import Perturbation, copy_into_batches, trace_perturbation
-from tremorline.operators.documents import parse_documents, to_documents
+from tremorline.operators.documents import (
+    fill_templates,
+    parse_documents,
+    to_documents,
+    to_templates,
+)
 from tremorline.plans.screening import screen_source_documents
 from tremorline.runtime import checkpointed, run_side_by_side
 from tremorline.sources import archive
@@ -54,11 +59,11 @@ def build_monthly_archive(
     missing = sorted(set(calendar).difference(archive.list_months(spark, output)))
     if not missing:
         return []
-    sources = checkpointed(screen_source_documents(spark, documents, quarantine))
+    sources = checkpointed(to_templates(screen_source_documents(spark, documents, quarantine)))
 
     def write(month: int) -> None:
-        events = copy_into_batches(sources, calendar[month], perturbation)
-        archive.write_month(to_documents(events), output, month, compression)
+        lines = fill_templates(copy_into_batches(sources, calendar[month], perturbation))
+        archive.write_month(lines, output, month, compression)
 
     run_side_by_side(spark, [partial(write, month) for month in missing], at_once=12)
     return missing

@@ -19,7 +19,8 @@ calendar AS (
 SELECT period, calendar.method, label, day::INT AS batch, count(event_id) AS n_rows,
        count(DISTINCT event_id) AS n_events
 FROM calendar LEFT JOIN stored
-    ON stored.method = calendar.method AND event_id BETWEEN day * 100000000 AND (day + 1) * 100000000
+    ON stored.method = calendar.method
+    AND event_id BETWEEN day * 100000000 AND (day + 1) * 100000000
 GROUP BY period, calendar.method, label, day
 """
 

@@ -16,7 +16,9 @@ from tremorline.sources.versioned import VersionedTable
 def assemble_feed_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nest the feed into event documents that the location jobs can read; one row per document."""
     with workspace(spark, data_dir, "assemble") as work:
-        ingest.assemble_feed_events(*_feed_and_quakes(spark, data_dir), work.output, work.quarantine)
+        ingest.assemble_feed_events(
+            *_feed_and_quakes(spark, data_dir), work.output, work.quarantine
+        )
     header = ("ref_time", "latitude", "longitude", "n_sta", "n_phase")
     documents = read_documents(spark, work.output)
     return parse_documents(documents, "json_text", header, ["station", "arrival_time"]).select(

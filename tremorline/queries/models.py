@@ -13,7 +13,9 @@ from tremorline.sources.tables import load_catalog, load_table
 def travel_time_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learned and observed travel times of the held-out quakes' picks."""
     quakes, stations = load_catalog(spark, data_dir)
-    model = _saved_copy(spark, travel_times.fit_travel_times(quakes.where(~is_held_out()), stations))
+    model = _saved_copy(
+        spark, travel_times.fit_travel_times(quakes.where(~is_held_out()), stations)
+    )
     return travel_times.predict_travel_times(model, quakes.where(is_held_out()), stations)
 
 

@@ -64,7 +64,8 @@ judged AS (
 ),
 sound AS (SELECT * FROM judged WHERE reason IS NULL),
 by_path AS (
-    SELECT * FROM sound QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY file_path DESC) = 1
+    SELECT * FROM sound
+    QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY file_path DESC) = 1
 ),
 newest AS (
     SELECT * FROM sound QUALIFY row_number()

@@ -4,7 +4,10 @@ from tremorline.queries.shared_sql import ARCHIVE, NODE_DISTANCE, PAIRS, STORED,
 
 _SEARCHED = f"{ARCHIVE}, {PAIRS}, {archive_search()}"
 
-RELOCATE_CATALOG = f"WITH {ARCHIVE} SELECT event_id, longitude, latitude, 0 AS method FROM documents"
+RELOCATE_CATALOG = f"""
+WITH {ARCHIVE}
+SELECT event_id, longitude, latitude, 0 AS method FROM documents
+"""
 
 RELOCATE_CENTROID = f"WITH {ARCHIVE}, {PAIRS} SELECT * FROM centroids"
 

@@ -90,7 +90,8 @@ peaks AS (
 SELECT cell_x, cell_y, count(*) AS n_events, completeness,
        count(*) FILTER (m >= completeness) AS n_complete,
        CASE WHEN n_complete >= 20 THEN
-           log10(exp(1)) / (avg(m) FILTER (m >= completeness) - completeness + 0.05e0) END AS b_value,
+           log10(exp(1)) / (avg(m) FILTER (m >= completeness) - completeness + 0.05e0)
+       END AS b_value,
        log10(n_complete) + b_value * completeness AS a_value
 FROM sized JOIN peaks USING (cell_x, cell_y) GROUP BY cell_x, cell_y, completeness
 """
@@ -123,12 +124,14 @@ centred AS (
 moments AS (
     SELECT cell_x, cell_y, count(*) AS n_events, avg(longitude) AS mean_longitude,
            avg(latitude) AS mean_latitude, avg(x * x) AS xx, avg(y * y) AS yy, avg(x * y) AS xy,
-           (xx + yy + sqrt(pow(xx - yy, 2) + 4 * xy * xy)) / 2 AS larger, xx + yy - larger AS smaller
+           (xx + yy + sqrt(pow(xx - yy, 2) + 4 * xy * xy)) / 2 AS larger,
+           xx + yy - larger AS smaller
     FROM centred GROUP BY cell_x, cell_y
     HAVING count(*) >= 10 AND count(DISTINCT (longitude, latitude)) > 1
 )
 SELECT cell_x, cell_y, n_events, mean_longitude AS longitude, mean_latitude AS latitude,
-       sqrt(larger) AS length_km, CASE WHEN smaller < 1e-6 THEN 0 ELSE sqrt(smaller) END AS width_km,
+       sqrt(larger) AS length_km,
+       CASE WHEN smaller < 1e-6 THEN 0 ELSE sqrt(smaller) END AS width_km,
        CASE WHEN length_km >= 1.2e0 * width_km
             THEN (90 - degrees(atan2(2 * xy, xx - yy)) / 2) % 180 END AS strike
 FROM moments
@@ -177,7 +180,8 @@ parents AS MATERIALIZED (
     FROM covers GROUP BY event_id
 ),
 family(event_id, parent_id, root_id, generation) AS (
-    SELECT event_id, NULL::BIGINT, event_id, 0::BIGINT FROM shocks ANTI JOIN parents USING (event_id)
+    SELECT event_id, NULL::BIGINT, event_id, 0::BIGINT
+    FROM shocks ANTI JOIN parents USING (event_id)
     UNION ALL
     SELECT child.event_id, child.parent_id, root_id, generation + 1
     FROM family JOIN parents child ON child.parent_id = family.event_id

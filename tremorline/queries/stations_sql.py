@@ -44,11 +44,13 @@ STATION_USAGE = f"WITH {ARCHIVE}, {PAIRS} SELECT * FROM station_counts"
 STATION_RANKING = f"""
 WITH {ARCHIVE}, {PAIRS}
 SELECT 'most' AS ranking, (row_number() OVER (
-    ORDER BY n_events DESC, sta, station_longitude, station_latitude, station_depth))::INT AS place, *
+    ORDER BY n_events DESC, sta, station_longitude, station_latitude, station_depth
+))::INT AS place, *
 FROM station_counts QUALIFY place <= 5
 UNION ALL
 SELECT 'least', (row_number() OVER (
-    ORDER BY n_events, sta DESC, station_longitude, station_latitude, station_depth))::INT AS place, *
+    ORDER BY n_events, sta DESC, station_longitude, station_latitude, station_depth
+))::INT AS place, *
 FROM station_counts QUALIFY place <= 5
 """
 

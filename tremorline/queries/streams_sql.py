@@ -45,7 +45,8 @@ running AS (
     SELECT event_id, received_us, pick_id, count(DISTINCT station) OVER so_far AS n_codes,
            avg(station_longitude) OVER so_far AS alert_longitude,
            avg(station_latitude) OVER so_far AS alert_latitude, count(*) OVER whole AS n_picks,
-           avg(station_longitude) OVER whole AS longitude, avg(station_latitude) OVER whole AS latitude
+           avg(station_longitude) OVER whole AS longitude,
+           avg(station_latitude) OVER whole AS latitude
     FROM messages JOIN positions USING (station) WHERE event_id IS NOT NULL
     WINDOW whole AS (PARTITION BY event_id),
            so_far AS (PARTITION BY event_id ORDER BY received_us, pick_id)

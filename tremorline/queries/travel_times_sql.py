@@ -22,7 +22,8 @@ STATION_CLOCK_DRIFT = f"""
 WITH {TIMED},
 errors AS (
     SELECT station, t - d / 6 AS r, median(r) OVER (PARTITION BY station) AS station_median,
-           date_trunc('month', DATE '1970-01-01' + floor(ref_time / 86400)::INT)::DATE AS month_start
+           date_trunc('month', DATE '1970-01-01' + floor(ref_time / 86400)::INT)::DATE
+               AS month_start
     FROM timed WHERE phase = 'P'
 )
 SELECT station, month_start, count(*) AS n_picks, median(r) AS month_median, station_median,

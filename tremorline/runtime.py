@@ -46,6 +46,13 @@ def runs_in_one_process(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many partitions to give a shuffle whose number adaptive execution cannot choose."""
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if runs_in_one_process(spark) else max(cores, configured)
+
+
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 

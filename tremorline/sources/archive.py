@@ -38,10 +38,10 @@ def label_months(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_month(documents: DataFrame, root: str, month: int, compression: str = "none") -> None:
-    """Add one month of documents to the archive, completely or not at all."""
-    with (Folder(documents.sparkSession, root) / month).publishing() as staging:
-        documents.write.json(staging.path, compression=compression)
+def write_month(lines: DataFrame, root: str, month: int, compression: str = "none") -> None:
+    """Add one month of ``json_line`` rows to the archive, completely or not at all."""
+    with (Folder(lines.sparkSession, root) / month).publishing() as staging:
+        lines.select("json_line").write.text(staging.path, compression=compression)
 
 
 def write_archive(lines: DataFrame, root: str) -> None:

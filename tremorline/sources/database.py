@@ -108,7 +108,9 @@ class JdbcDatabase(Database):
         rows = checkpointed(rows)
         staging = f"staging_{uuid.uuid4().hex}"
         # Left to itself Spark picks large-object types, which some databases cannot compare.
-        columns = (f"`{c}` {'varchar(1024)' if kind == 'string' else kind}" for c, kind in rows.dtypes)
+        columns = (
+            f"`{c}` {'varchar(1024)' if kind == 'string' else kind}" for c, kind in rows.dtypes
+        )
         self.spark.sql(f"CREATE TABLE {self._qualified(staging)} ({', '.join(columns)})")
         try:
             rows.coalesce(self.connections).writeTo(self._qualified(staging)).append()
@@ -136,7 +138,9 @@ class JdbcDatabase(Database):
 
     def _read_in_ranges(self, name: str, first_id: int, last_id: int) -> DataFrame:
         bounds = {"lowerBound": first_id, "upperBound": last_id}
-        return self._read(name, partitionColumn="event_id", numPartitions=self.connections, **bounds)
+        return self._read(
+            name, partitionColumn="event_id", numPartitions=self.connections, **bounds
+        )
 
     def _read(self, name: str, **options: object) -> DataFrame:
         return self.spark.read.options(**options).table(self._qualified(name))

@@ -23,6 +23,8 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """
     collection = VersionedTable(spark, path)
     if not collection.version():
-        return read_text_files(spark, path).select("file_path", F.col("file_text").alias("json_text"))
+        return read_text_files(spark, path).select(
+            "file_path", F.col("file_text").alias("json_text")
+        )
     lines = spark.read.text(collection.current_folders(), lineSep="\n")
     return lines.select("_metadata.file_path", F.col("value").alias("json_text"))

@@ -42,7 +42,9 @@ def watch_heartbeats(spark: SparkSession, inbox: str) -> DataFrame:
     return watch_table(spark, inbox, "complete_until timestamp")
 
 
-def send_heartbeat(spark: SparkSession, inbox: str, complete_until: datetime = _END_OF_TIME) -> None:
+def send_heartbeat(
+    spark: SparkSession, inbox: str, complete_until: datetime = _END_OF_TIME
+) -> None:
     """Announce that everything up to a time has been delivered; by default, that the feed is over.
 
     Event time advances only with data, so a job holds back its last windows and unmatched rows
@@ -61,4 +63,6 @@ def with_heartbeats(rows: DataFrame, heartbeats: DataFrame, time: str, **fill: o
         F.lit(True).alias("is_heartbeat"),
         *(F.lit(value).cast(types[name]).alias(name) for name, value in fill.items()),
     )
-    return rows.withColumn("is_heartbeat", F.lit(False)).unionByName(beats, allowMissingColumns=True)
+    return rows.withColumn("is_heartbeat", F.lit(False)).unionByName(
+        beats, allowMissingColumns=True
+    )

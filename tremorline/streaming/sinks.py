@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorline.runtime import checkpointed, runs_in_one_process
+from tremorline.runtime import checkpointed, runs_in_one_process, task_count
 from tremorline.sources.folders import Folder
 from tremorline.sources.versioned import VersionedTable
 
@@ -98,7 +98,7 @@ def _one_machine_settings(spark: SparkSession) -> dict[str, str]:
         return {}
     return {
         # Adaptive execution cannot merge state partitions, and more of them than cores only cost.
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        "spark.sql.shuffle.partitions": str(task_count(spark)),
         # The default manager starts several processes for each local file that it renames.
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing"
