@@ -1,5 +1,7 @@
 """Estimate magnitude from how many stations recorded a quake, and how far away they are."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,10 @@ from tremorline.operators.picks import attach_positions, unnest_picks, with_stat
 # The same quake is seen by more stations where the network is dense, hence a term per region.
 _REGION = ("cell_x", "cell_y")
 _REGIONS_PER_DEGREE = 2
+# Magnitude is a broken line in the logarithm of the station count. It bends early, because a record
+# of one or two stations is more often an incomplete record than a tiny quake.
+_BENDS_AT_STATIONS = (2, 3, 5, 12)
+_USUAL_DISTANCE_KM = 30.0
 
 
 def summarise_recording(quakes: DataFrame, stations: DataFrame) -> DataFrame:
@@ -26,7 +32,6 @@ def summarise_recording(quakes: DataFrame, stations: DataFrame) -> DataFrame:
         F.size(F.collect_set("station")).alias("n_stations"),
         F.min(log_km).alias("log_nearest"),
         F.avg(log_km).alias("log_mean"),
-        F.median(log_km).alias("log_median"),
         F.max(log_km).alias("log_farthest"),
     )
 
@@ -36,7 +41,7 @@ def fit_magnitudes(recordings: DataFrame) -> Model:
     examples, features = recordings.where(F.col("magnitude").isNotNull()), _features()
     weights = fit_linear(examples, features, F.col("magnitude"))
     error = F.col("magnitude") - apply_linear(weights, features)
-    regions = fit_group_terms(examples, _REGION, error, "region_term")
+    regions = fit_group_terms(examples, _REGION, error, "region_term", caution=20.0)
     return Model({"weights": weights}, {"regions": regions})
 
 
@@ -50,16 +55,18 @@ def estimate_magnitudes(model: Model, recordings: DataFrame) -> DataFrame:
 
 def _features() -> dict[str, Column]:
     log_stations = F.log1p("n_stations")
+    bends = {
+        f"beyond_{count}_stations": F.greatest(log_stations - math.log1p(count), F.lit(0.0))
+        for count in _BENDS_AT_STATIONS
+    }
     distances = {
-        name: F.coalesce(name, F.lit(3.5))
-        for name in ("log_nearest", "log_mean", "log_median", "log_farthest")
+        name: F.coalesce(name, F.lit(math.log1p(_USUAL_DISTANCE_KM)))
+        for name in ("log_nearest", "log_mean", "log_farthest")
     }
     return {
+        "log_stations": log_stations,
+        **bends,
         **distances,
-        "unplaced": F.col("log_mean").isNull(),
         "log_picks": F.log1p("n_picks"),
-        "log_stations": log_stations,
-        "log_stations_squared": log_stations * log_stations,
-        "stations_by_distance": log_stations * distances["log_median"],
         "log_depth": F.log1p(bounded(F.col("depth"), 0.0, 700.0, geo.TYPICAL_DEPTH_KM)),
     }

@@ -161,7 +161,7 @@ def _assign(placed: DataFrame, origins: DataFrame, min_stations: int) -> DataFra
         placed.withColumn("slot", F.floor(F.col("time") / _LONGEST_TRAVEL_S)),
         origins.withColumn("slot", _slots_from("origin_time", _LONGEST_TRAVEL_S)),
         "slot",
-        "pick_id",
+        spread_by="pick_id",
     )
     distance, travel_time = F.col("distance_km"), F.col("time") - F.col("origin_time")
     residual = travel_time - F.hypot(distance, F.lit(geo.TYPICAL_DEPTH_KM)) / F.col("speed")
