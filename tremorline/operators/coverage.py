@@ -62,9 +62,9 @@ def detection_rates(quakes: DataFrame, stations: DataFrame, radius_km: float = 5
         quakes.where(all_present("longitude", "latitude"))
         .withColumn("band", F.floor(F.col("latitude") / band_height))
         .withColumn("column", column_in_band("longitude"))
-        .withColumn("codes", F.coalesce("observations.station", F.array()))
+        .withColumn("codes", F.col("observations.station"))
     )
-    recorded = F.array_position("codes", F.col("station")) > 0
+    recorded = F.coalesce(F.array_contains("codes", F.col("station")), F.lit(False))
     counts = (
         with_station_offsets(join_lookup(epicentres, filed, ["band", "column"]))
         .where(F.col("distance_km") <= radius_km)

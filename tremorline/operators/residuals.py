@@ -111,6 +111,7 @@ def fit_velocity_ratio(quakes: DataFrame, min_stations: int = 3) -> DataFrame:
     arrivals = (
         unnest_picks(quakes, "station", "phase", "arrival_time")
         .where(all_present("station") & F.col("phase").isin(*BODY_WAVES))
+        .repartition("event_id")
         .groupBy("event_id", "station")
         .agg(
             F.min(F.when(F.col("phase") == "P", time)).alias("p"),

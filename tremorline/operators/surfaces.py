@@ -101,10 +101,10 @@ def jackknife_stations(quakes: DataFrame, stations: DataFrame, grid: Grid = Grid
         km = np.sqrt((part_x - full_x) ** 2 + (part_y - full_y) ** 2)
         return km.mean(axis=1), km.max(axis=1), km.argmax(axis=1)
 
-    epicentre = ("event_id", "longitude", "latitude")
     by_station = (
         timed_picks(quakes, stations)
-        .groupBy(*epicentre, "station", "x", "y")
+        .repartition("event_id")
+        .groupBy("event_id", "station", "x", "y")
         .agg(F.avg("travel_time").alias("travel_time"), F.sum(F.lit(1.0)).alias("weight"))
     )
     in_code_order = F.sort_array(

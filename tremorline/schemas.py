@@ -24,7 +24,8 @@ EVENT_HEADER_COLUMNS = (
 EVENT_COLUMNS = (*EVENT_HEADER_COLUMNS, "observations")
 
 STATION = "sta string, station_longitude double, station_latitude double, station_depth double"
-STATION_COLUMNS = ("sta", "station_longitude", "station_latitude", "station_depth")
+STATION_POSITION = ("station_longitude", "station_latitude")
+STATION_COLUMNS = ("sta", *STATION_POSITION, "station_depth")
 
 LOCATION = "event_id bigint, longitude double, latitude double, method int"
 LOCATION_COLUMNS = ("event_id", "longitude", "latitude", "method")
