@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
+from tests.builders import STATIONS, document, pickfile, write_files
 from tremorline.queries.index import all_queries
 from tremorline.runtime import build_session
 
@@ -66,3 +67,31 @@ def run_ahead(spark, request) -> Iterator[Callable[[str], Callable[[str], pa.Tab
     pool = ThreadPoolExecutor(max_workers=4)
     yield start
     pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def pickfiles(tmp_path):
+    """A folder of made-up pick files, two of them broken on purpose."""
+    texts = {
+        "a/1": pickfile(1, lines=[]),
+        "b/1": pickfile(1),
+        "2": pickfile(2),
+        "3": pickfile(10**8),
+    }
+    return write_files(tmp_path / "raw", texts | {"empty": "", "pending": pickfile("pending")})
+
+
+@pytest.fixture
+def station_csv(tmp_path):
+    lines = (",".join("" if value is None else str(value) for value in row) for row in STATIONS)
+    return write_files(tmp_path / "lists", {"stations.csv": "\n".join(lines)}) + "/stations.csv"
+
+
+@pytest.fixture
+def archive(tmp_path):
+    """Three made-up months, each with one event and one junk line."""
+    months = {
+        f"{month}/{month}.json": f"{document(month * 10**8 + 1)}\ncopy interrupted\n"
+        for month in (19800101, 19800201, 19800301)
+    }
+    return write_files(tmp_path / "archive", months)

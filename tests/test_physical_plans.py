@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tremorline.operators import network, periods, relocation
+from tremorline.operators import coverage, network, periods, relocation
 from tremorline.operators.augment import copy_into_batches
 from tremorline.operators.catalog import audit_catalog
 from tremorline.operators.documents import archive_events
@@ -57,6 +57,16 @@ def test_catalog_locators_read_only_the_pick_fields_that_they_use(table, plan_of
     assert plan_of(located).count("Exchange hashpartitioning(event_id") == 1
 
 
+def test_audits_read_only_the_pick_fields_that_they_use(table, plan_of):
+    quakes, stations = table("quakes"), table("stations")
+    for result in (
+        audit_catalog(quakes),
+        network.audit_stations(quakes, stations),
+        coverage.detection_rates(quakes, stations),
+    ):
+        assert "first_motion" not in plan_of(result, "formatted")
+
+
 def test_period_lookup_is_pushed_down(table, plan_of):
     plan = plan_of(periods.locations_of_period(table("stored_locations"), 0), "formatted")
     assert "GreaterThanOrEqual(event_id,1980010100000000)" in plan

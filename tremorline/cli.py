@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,7 @@ from tremorline.sources.archive import read_archive
 from tremorline.sources.database import ADDRESS_VARIABLE, open_database
 from tremorline.sources.stations import read_station_lines, read_station_list
 from tremorline.sources.text_files import read_text_files
+from tremorline.sources.versioned import VersionedTable
 from tremorline.streaming import files, inboxes, picks, swarms
 from tremorline.streaming.sinks import StreamTarget
 
@@ -31,6 +33,9 @@ _PATHS = {
     "stations": "headerless station CSV",
     "lists": "folder of later station lists",
     "inbox": "folder in which the stream's files land",
+    "origins": "folder in which catalog rows land",
+    "heartbeats": "folder in which heartbeats land",
+    "locations": "location store that merge-locations keeps",
     "data_dir": "folder of the landing tables",
     "output": "where the result is kept",
     "quarantine": "where unusable input is set aside",
@@ -58,6 +63,7 @@ _OPTIONS = {
     "include_unused": {"action": "store_true", "help": "list stations without events too"},
     "locator": {"metavar": "MODULE:FUNCTION", "help": "must be importable on the executors"},
     "interval": {"help": "such as '1 minute' (default: catch up and stop)"},
+    "until": {"type": datetime.fromisoformat, "help": "ISO time, in UTC unless it says otherwise"},
     "name": {"help": "see the command 'queries'"},
 }
 
@@ -161,6 +167,13 @@ def _merge_stations(spark, lists, output, quarantine):
     _count_actions(upkeep.merge_station_lists(read_station_lines(spark, lists), output, quarantine))
 
 
+def _publish(spark, locations, database=None):
+    """Copy a location store into one new database table per method."""
+    publish.publish_locations(
+        VersionedTable(spark, locations).read(), open_database(spark, database)
+    )
+
+
 def _map(spark, period, output, database=None, seed=0):
     """Write a period's map points, the map's frame and the station ranking as JSON."""
     store = open_database(spark, database)
@@ -188,6 +201,44 @@ def _watch_picks(spark, inbox, output, interval=None):
     picks.keep_current_picks(feed, StreamTarget(output, interval)).awaitTermination()
 
 
+def _watch_activity(spark, inbox, output, interval=None):
+    """Stream: keep each station's daily health figures."""
+    feed = inboxes.watch_table(spark, inbox, schemas.FEED_PICK)
+    picks.track_station_activity(feed, StreamTarget(output, interval)).awaitTermination()
+
+
+def _watch_alerts(spark, inbox, stations, output, interval=None):
+    """Stream: announce events at their fourth station and keep their centroids."""
+    feed = inboxes.watch_table(spark, inbox, schemas.FEED_PICK)
+    target = StreamTarget(output, interval)
+    picks.announce_events(feed, read_station_list(spark, stations), target).awaitTermination()
+
+
+def _watch_triggers(spark, inbox, heartbeats, stations, output, interval=None):
+    """Stream: detect coinciding P picks at nearby stations."""
+    picks.detect_network_triggers(
+        inboxes.watch_table(spark, inbox, schemas.FEED_PICK),
+        inboxes.watch_heartbeats(spark, heartbeats),
+        read_station_list(spark, stations),
+        StreamTarget(output, interval),
+    ).awaitTermination()
+
+
+def _watch_origins(spark, inbox, origins, heartbeats, output, interval=None):
+    """Stream: join automatic picks to reviewed origins."""
+    picks.join_picks_to_origins(
+        inboxes.watch_table(spark, inbox, schemas.FEED_PICK),
+        inboxes.watch_table(spark, origins, schemas.QUAKE),
+        inboxes.watch_heartbeats(spark, heartbeats),
+        StreamTarget(output, interval),
+    ).awaitTermination()
+
+
+def _heartbeat(spark, heartbeats, until):
+    """Tell streams that a quiet feed is complete up to some time."""
+    inboxes.send_heartbeat(spark, heartbeats, until if until.tzinfo else until.replace(tzinfo=UTC))
+
+
 def _watch_swarms(spark, inbox, output, interval=None):
     """Stream: track swarms in catalog rows that land as Parquet files."""
     quakes = inboxes.watch_table(spark, inbox, schemas.QUAKE)
@@ -228,11 +279,17 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "merge-pickfiles": _merge_pickfiles,
     "merge-locations": _merge_locations,
     "merge-stations": _merge_stations,
+    "publish": _publish,
     "map": _map,
     "watch-pickfiles": _watch_pickfiles,
     "watch-archive": _watch_archive,
     "watch-picks": _watch_picks,
+    "watch-activity": _watch_activity,
+    "watch-alerts": _watch_alerts,
+    "watch-triggers": _watch_triggers,
+    "watch-origins": _watch_origins,
     "watch-swarms": _watch_swarms,
+    "heartbeat": _heartbeat,
     "query": _query,
     "queries": _queries,
 }

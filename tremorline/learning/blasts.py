@@ -16,6 +16,7 @@ from tremorline.functions.numbers import known
 from tremorline.learning.models import Model, apply_linear, bounded, fit_linear
 from tremorline.operators.catalog import QUARRY_BLAST
 from tremorline.operators.joins import join_lookup
+from tremorline.operators.picks import only_pick_fields
 from tremorline.runtime import checkpointed
 
 _SITE = ("cell_x", "cell_y")
@@ -30,8 +31,9 @@ def is_blast() -> Column:
 def fit_blast_classifier(quakes: DataFrame) -> Model:
     """Logistic regression over the quakes that have an ``event_type``."""
     traits = _traits()
+    labelled = quakes.where(F.col("event_type").isNotNull())
     examples = checkpointed(
-        quakes.where(F.col("event_type").isNotNull()).select(
+        only_pick_fields(labelled, "phase", "first_motion").select(
             "event_id",
             is_blast().cast("int").alias("label"),
             *geo.map_cell(_SITES_PER_DEGREE),

@@ -18,8 +18,9 @@ from tremorline.learning.models import Model
 from tremorline.runtime import checkpointed
 
 # Each box of the regular division is summed on this many raster cells along either side.
-_CELLS_PER_BOX = 24
-_SETTLED_KM = 0.5
+_CELLS_PER_BOX = 48
+# Zones are settled when no centre is farther than this from the mean of its quakes.
+_SETTLED_KM = 0.9
 
 # For given centres: the means of the non-empty zones, and the point farthest from its centre.
 _Assignment = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -48,11 +49,11 @@ def fit_zones(epicentres: DataFrame, columns: int = 5, rows: int = 4) -> Model:
         .collect()
     )
     cells = np.array(sorted(summary))
-    box = (cells[:, :2] // _CELLS_PER_BOX) @ [rows, 1]
+    box = (cells[:, :2].astype(int) // _CELLS_PER_BOX) @ [rows, 1]
     weight, means = cells[:, 2], cells[:, 3:]
 
     centres = _weighted_means(means, weight, box)
-    centres = _lloyd(centres, columns * rows, partial(_assign_summary, means, weight), 1e-3)
+    centres = _lloyd(centres, columns * rows, partial(_assign_summary, means, weight), 0.01)
     centres = _lloyd(centres, columns * rows, partial(_assign_points, points), _SETTLED_KM)
     return Model({"km_east": km_east, "centres_km": centres.tolist()})
 
@@ -60,7 +61,7 @@ def fit_zones(epicentres: DataFrame, columns: int = 5, rows: int = 4) -> Model:
 def assign_zones(model: Model, epicentres: DataFrame) -> DataFrame:
     """Each quake's nearest ``zone``, with that zone's centre in degrees."""
     km_east, centres = model.parameters["km_east"], np.array(model.parameters["centres_km"])
-    longitudes, latitudes = (centres / [km_east, geo.KM_PER_DEGREE]).T.tolist()
+    longitudes, latitudes = (centres / [km_east, geo.KM_PER_DEGREE]).T
     return _with_nearest(_on_plane(epicentres, km_east), centres).select(
         "event_id",
         "zone",
@@ -82,11 +83,13 @@ def _lloyd(centres: np.ndarray, wanted: int, assign: _Assignment, settled_km: fl
 
 
 def _weighted_means(points: np.ndarray, weight: np.ndarray, zone: np.ndarray) -> np.ndarray:
-    return np.array([np.average(points[zone == z], 0, weight[zone == z]) for z in np.unique(zone)])
+    totals = np.column_stack([np.bincount(zone, weight * value) for value in (1, *points.T)])
+    totals = totals[totals[:, 0] > 0]
+    return totals[:, 1:] / totals[:, :1]
 
 
 def _assign_summary(points: np.ndarray, weight: np.ndarray, centres: np.ndarray):
-    squared = np.square(points[:, None] - centres).sum(axis=2)
+    squared = sum(np.subtract.outer(points[:, axis], centres[:, axis]) ** 2 for axis in (0, 1))
     farthest = points[squared.min(axis=1).argmax()]
     return _weighted_means(points, weight, squared.argmin(axis=1)), farthest
 
@@ -108,11 +111,12 @@ def _on_plane(epicentres: DataFrame, km_east: float) -> DataFrame:
 
 
 def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    x, y = F.col("x"), F.col("y")
-    squares = F.array(*(geo.squared_length(x - cx, y - cy) for cx, cy in centres.tolist()))
-    zone = (F.array_position("squares", F.col("squared")) - 1).cast("int")
+    """Add the number of the nearest centre as ``zone``, and the ``squared`` distance to it."""
+    squares = F.zip_with(
+        *map(F.lit, centres.T), lambda x, y: geo.squared_length(F.col("x") - x, F.col("y") - y)
+    )
     return (
         points.withColumn("squares", squares)
         .withColumn("squared", F.array_min("squares"))
-        .withColumn("zone", zone)
+        .withColumn("zone", (F.array_position("squares", F.col("squared")) - 1).cast("int"))
     )

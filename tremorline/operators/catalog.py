@@ -23,25 +23,25 @@ def audit_catalog(quakes: DataFrame) -> DataFrame:
     """One row per quake and ``issue`` in its header or picks. Needs no shuffle."""
     names = ("station", "channel", "phase")
     slots = F.arrays_zip(*(F.col(f"observations.{name}").alias(name) for name in names))
-    prepared = quakes.withColumns(
-        {
-            "n_picks": length_or_zero("observations.station"),
-            "times": F.transform("observations.arrival_time", lambda time: finite(time)),
-            "slots": F.filter(slots, lambda slot: F.concat(*map(slot.getField, names)).isNotNull()),
-        }
+    prepared = quakes.select(
+        "event_id",
+        *ORIGIN,
+        "n_sta",
+        "n_phase",
+        length_or_zero("observations.station").alias("n_picks"),
+        length_or_zero(recording_codes()).alias("n_codes"),
+        F.filter("observations.arrival_time", lambda time: finite(time).isNotNull()).alias("times"),
+        F.filter(slots, lambda slot: F.concat(slot.station, slot.phase).isNotNull()).alias("named"),
     )
+    complete = F.filter("named", lambda slot: slot.channel.isNotNull())
     issues = {
         "no_origin": ~all_present(*ORIGIN),
         "no_picks": F.col("n_picks") == 0,
-        "station_count": F.col("n_sta") != length_or_zero(recording_codes()),
+        "station_count": F.col("n_sta") != F.col("n_codes"),
         "phase_count": F.col("n_phase") != F.col("n_picks"),
-        "incomplete_pick": (
-            F.exists("observations.station", lambda code: code.isNull())
-            | F.exists("observations.phase", lambda phase: phase.isNull())
-            | F.exists("times", lambda time: time.isNull())
-        ),
+        "incomplete_pick": F.least(F.array_size("named"), F.array_size("times")) < F.col("n_picks"),
         "early_arrival": F.array_min("times") < F.col("ref_time"),
-        "repeated_pick": F.array_size(F.array_distinct("slots")) < F.array_size("slots"),
+        "repeated_pick": F.array_size(F.array_distinct(complete)) < F.array_size(complete),
     }
     found = F.array(*(F.when(applies, issue) for issue, applies in issues.items()))
     rows = prepared.select("event_id", "n_picks", found.alias("issues")).select(

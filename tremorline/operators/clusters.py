@@ -22,7 +22,7 @@ from tremorline.operators.proximity import AXES
 from tremorline.runtime import checkpointed
 
 # Two boxes are compared point by point only if one of them holds at most this many.
-SMALL_BOX = 64
+SMALL_BOX = 128
 
 # A cell's three indexes are packed into one number, with this factor for each axis.
 _PACKING = (2**42, 2**21, 1)

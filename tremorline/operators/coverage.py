@@ -58,11 +58,12 @@ def detection_rates(quakes: DataFrame, stations: DataFrame, radius_km: float = 5
     filed = positions.withColumn(
         "band", and_adjacent(F.floor(F.col("station_latitude") / band_height))
     ).withColumn("column", and_adjacent(column_in_band("station_longitude")))
+    header = ("event_id", "longitude", "latitude", "magnitude")
     epicentres = (
         quakes.where(all_present("longitude", "latitude"))
+        .select(*header, F.col("observations.station").alias("codes"))
         .withColumn("band", F.floor(F.col("latitude") / band_height))
         .withColumn("column", column_in_band("longitude"))
-        .withColumn("codes", F.col("observations.station"))
     )
     recorded = F.coalesce(F.array_contains("codes", F.col("station")), F.lit(False))
     counts = (

@@ -34,7 +34,7 @@ def nest_feed_picks(feed: DataFrame, quakes: DataFrame) -> DataFrame:
     Station and pick counts are taken afresh. An event becomes one row, as its document needs;
     redeliveries and the picks of unassigned or uncatalogued events are dropped before that.
     """
-    picks = assigned_picks(feed).distinct().join(quakes, "event_id", "left_semi")
+    picks = _join_catalog_ids(feed, quakes, "left_semi")
     observation = F.struct(
         "station",
         "channel",
@@ -60,7 +60,7 @@ def nest_feed_picks(feed: DataFrame, quakes: DataFrame) -> DataFrame:
 
 def uncatalogued_picks(feed: DataFrame, quakes: DataFrame) -> DataFrame:
     """The picks, each once, of events that the catalog does not hold."""
-    return assigned_picks(feed).join(quakes, "event_id", "left_anti").distinct()
+    return _join_catalog_ids(feed, quakes, "left_anti")
 
 
 def compare_with_catalog(feed: DataFrame, quakes: DataFrame, close_ms: int = 250) -> DataFrame:
@@ -140,6 +140,12 @@ def estimate_station_usage(sketches: DataFrame) -> DataFrame:
     )
 
 
+def _join_catalog_ids(feed: DataFrame, quakes: DataFrame, how: str) -> DataFrame:
+    ids = quakes.select("event_id")
+    picks = join_lookup(assigned_picks(feed), ids, "event_id", how, spread_by="pick_id")
+    return picks.select(*feed.columns).distinct()
+
+
 def _day_of(micros: Column) -> Column:
     return ((micros - F.pmod(micros, F.lit(MICROS_PER_DAY))) / MICROS_PER_DAY).cast("bigint")
 

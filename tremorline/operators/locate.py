@@ -14,7 +14,7 @@ from tremorline.operators.grid_search import (
     pool_picks,
     search_grid,
 )
-from tremorline.operators.picks import attach_stations, unnest_picks
+from tremorline.operators.picks import attach_station_rows, unnest_picks
 
 
 class Method(IntEnum):
@@ -53,12 +53,13 @@ def locate_at_catalog(events: DataFrame) -> DataFrame:
 
 def locate_at_centroid(events: DataFrame, stations: DataFrame) -> DataFrame:
     """Method 1: the mean position of the recording stations, each counted once per pick."""
-    pairs = attach_stations(unnest_picks(events, "station"), stations)
-    return pairs.groupBy("event_id").agg(
-        F.avg("station_longitude").alias("longitude"),
-        F.avg("station_latitude").alias("latitude"),
-        _label(Method.CENTROID),
-    )
+
+    def mean(axis: str) -> Column:
+        value, weight = F.col(f"station_{axis}"), F.col("n_rows")
+        return (F.sum(weight * value) / F.sum(F.when(value.isNotNull(), weight))).alias(axis)
+
+    pairs = attach_station_rows(unnest_picks(events, "station"), stations).groupBy("event_id")
+    return pairs.agg(mean("longitude"), mean("latitude"), _label(Method.CENTROID))
 
 
 def locate_on_grid(

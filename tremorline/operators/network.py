@@ -10,7 +10,7 @@ from tremorline.operators.joins import join_lookup
 from tremorline.operators.keyed import latest_per_key, replace_by_key
 from tremorline.operators.picks import unnest_picks
 from tremorline.runtime import checkpointed
-from tremorline.schemas import STATION_COLUMNS
+from tremorline.schemas import STATION_COLUMNS, STATION_POSITION
 
 # The margin of the map about the outermost stations, in degrees.
 LONGITUDE_MARGIN = 0.6
@@ -78,11 +78,10 @@ def audit_stations(quakes: DataFrame, stations: DataFrame) -> DataFrame:
     Relocation silently drops picks at ``unlisted`` codes and doubles those at ``repeated`` or
     ``conflict`` ones. ``likely_code`` names a listed code that differs only in case or padding.
     """
-    position = ("station_longitude", "station_latitude")
     listed = (
         stations.where(all_present("sta"))
         .groupBy("sta")
-        .agg(F.count("*").alias("n_rows"), F.count_distinct(*position).alias("n_positions"))
+        .agg(F.count("*").alias("n_rows"), F.count_distinct(*STATION_POSITION).alias("n_positions"))
     )
     # Ids are unique, so a code's first pick within a row stands for one distinct event.
     codes = quakes.select(F.col("observations.station").alias("codes"))

@@ -9,6 +9,7 @@ from tremorline.functions import geo
 from tremorline.functions.columns import all_present
 from tremorline.functions.numbers import finite
 from tremorline.operators.joins import fits_broadcast, join_lookup
+from tremorline.schemas import STATION_POSITION
 
 ORIGIN = ("ref_time", "latitude", "longitude")
 
@@ -33,17 +34,24 @@ LOCATOR_PICKS = ("station", "phase", "arrival_time")
 _NUMERIC_FIELDS = ("arrival_time", "uncertainty", "residual")
 
 
+def only_pick_fields(events: DataFrame, *fields: str) -> DataFrame:
+    """Narrow ``observations`` to the named fields, so that a Parquet scan reads no others.
+
+    Catalyst does this by itself only for the simplest plans, and not through an ``explode``.
+    """
+    narrow = F.arrays_zip(*(F.col(f"observations.{name}").alias(name) for name in fields))
+    return events.withColumn("observations", narrow)
+
+
 def unnest_picks(events: DataFrame, *fields: str, keep_empty: bool = False) -> DataFrame:
     """One row per observation: the event's columns, ``pick_no`` from 1, and the named fields.
 
-    Only those fields are read from Parquet. Events without observations vanish unless
-    ``keep_empty`` asks for one row of nulls for each.
+    Events without observations vanish, unless ``keep_empty`` asks for one row of nulls for each.
     """
-    pruned = F.arrays_zip(*(F.col(f"observations.{name}").alias(name) for name in fields))
     header = [name for name in events.columns if name != "observations"]
     # For a plain explode Catalyst adds a filter on the array's size, which would build it twice.
-    rows = events.select(*header, pruned.alias("_picks")).select(
-        *header, F.posexplode_outer("_picks").alias("_index", "_pick")
+    rows = only_pick_fields(events, *fields).select(
+        *header, F.posexplode_outer("observations").alias("_index", "_pick")
     )
     if not keep_empty:
         rows = rows.where(F.col("_index").isNotNull())
@@ -54,23 +62,31 @@ def unnest_picks(events: DataFrame, *fields: str, keep_empty: bool = False) -> D
     return rows.select(*header, (F.col("_index") + 1).alias("pick_no"), *values)
 
 
-def attach_stations(picks: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
-    """Pair each pick with every row of the station list that has exactly its code."""
-    return join_lookup(picks, stations.withColumn("station", F.col("sta")), "station", how)
+def locator_input(events: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row of :data:`LOCATOR_COLUMNS` per pick and station row with exactly its code."""
+    picks = unnest_picks(events, *LOCATOR_PICKS).withColumnRenamed("station", "sta")
+    return join_lookup(picks, stations, "sta").select(*LOCATOR_COLUMNS)
 
 
-def locator_input(events: DataFrame, stations: DataFrame) -> DataFrame:
-    """The pick table that location functions start from, with :data:`LOCATOR_COLUMNS`."""
-    picks = unnest_picks(events, *LOCATOR_PICKS)
-    return attach_stations(picks, stations).select(*LOCATOR_COLUMNS)
+def attach_station_rows(picks: DataFrame, stations: DataFrame, how: str = "inner") -> DataFrame:
+    """Pair each pick with every position listed for its code, and the ``n_rows`` that list it.
+
+    This is the join of :func:`locator_input`, with repeated station rows as a weight instead of as
+    repeated picks.
+    """
+    stations, small = _sized(stations)
+    listed = stations.groupBy(F.col("sta").alias("station"), *STATION_POSITION).agg(
+        F.count("*").alias("n_rows")
+    )
+    return join_lookup(picks, listed, "station", how, small=small)
 
 
 def station_positions(stations: DataFrame) -> DataFrame:
     """One position per ``station`` code: the mean of its rows that have both coordinates."""
     return (
-        stations.where(all_present("sta", "station_longitude", "station_latitude"))
+        stations.where(all_present("sta", *STATION_POSITION))
         .groupBy(F.col("sta").alias("station"))
-        .agg(*(F.avg(name).alias(name) for name in ("station_longitude", "station_latitude")))
+        .agg(*(F.avg(name).alias(name) for name in STATION_POSITION))
     )
 
 
@@ -78,7 +94,7 @@ def attach_positions(
     picks: DataFrame, stations: DataFrame, how: str = "inner", spread_by: str = "event_id"
 ) -> DataFrame:
     """Give each pick the one position of its station, so that no pick is doubled."""
-    small = fits_broadcast(stations)
+    stations, small = _sized(stations)
     positions = station_positions(stations)
     return join_lookup(picks, positions, "station", how, spread_by=spread_by, small=small)
 
@@ -121,3 +137,9 @@ def gather_picks(picks: DataFrame, min_stations: int, *fields: str) -> DataFrame
         F.collect_list(F.struct("x", "y", "travel_time", *fields)).alias("picks"),
     )
     return events.where(F.col("n_stations") >= min_stations).withColumn("n_picks", F.size("picks"))
+
+
+def _sized(stations: DataFrame) -> tuple[DataFrame, bool]:
+    """The list and whether it may be broadcast. If so, it is grouped without a shuffle."""
+    small = fits_broadcast(stations)
+    return stations.coalesce(1) if small else stations, small

@@ -66,7 +66,8 @@ def merge_station_lists(lines: DataFrame, path: str, quarantine: str) -> DataFra
 def compact_archive(lines: DataFrame, path: str, quarantine: str) -> VersionedTable:
     """Rewrite archive lines as a typed Parquet table with one version of each event.
 
-    The table is split by ``batch_month``. The months that ``lines`` hold events of are replaced.
+    The table is split by ``batch_month``, and every month that an event of ``lines`` belongs in is
+    replaced. Lines may be filed under the wrong month, so pass the whole archive.
     """
     table = VersionedTable(lines.sparkSession, path, partition_by=["batch_month"])
     skipped = rejected(parse_documents(lines, header=(), picks=()), *lines.columns)

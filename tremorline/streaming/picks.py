@@ -26,8 +26,6 @@ from tremorline.streaming.sinks import (
 ALLOWED_DISORDER = "1 day"
 # A pick that takes longer than this from the station to the log is late.
 PROMPT_SECONDS = 60
-# The picks of one event are spread over this many partitions of a join's state.
-_JOIN_SALTS = 4
 
 
 def keep_current_picks(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -98,12 +96,13 @@ def detect_network_triggers(
 
 
 def join_picks_to_origins(
-    feed: DataFrame, quakes: DataFrame, heartbeats: DataFrame, target: StreamTarget
+    feed: DataFrame, quakes: DataFrame, heartbeats: DataFrame, target: StreamTarget, salts: int = 8
 ) -> StreamingQuery:
     """Append every assigned pick once: with its reviewed origin, or unmatched after a day.
 
     An origin matches if it is loaded from an hour before to a day after the pick is received.
-    That range and the watermarks bound the state of both sides.
+    That range and the watermarks bound the state of both sides. One event's picks are spread over
+    ``salts`` state partitions, each with a copy of the origin; a checkpoint fixes their number.
     """
     assigned = feed.where(all_present("event_id")).select(
         "pick_id", "event_id", "station", "arrived_at", "received_at"
@@ -118,7 +117,7 @@ def join_picks_to_origins(
         F.col("event_id").alias("origin_id"),
         "loaded_at",
         *(finite(name).alias(name) for name in ("ref_time", "magnitude")),
-        F.explode(F.sequence(F.lit(0), F.lit(_JOIN_SALTS - 1))).alias("salt"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
     )
     origins = (
         with_heartbeats(headers, heartbeats, "loaded_at", origin_id=0, salt=-1)
@@ -127,7 +126,7 @@ def join_picks_to_origins(
     )
     matches = (
         (F.col("event_id") == F.col("origin_id"))
-        & (F.pmod(F.hash("pick_id"), F.lit(_JOIN_SALTS)) == F.col("salt"))
+        & (F.pmod(F.hash("pick_id"), F.lit(salts)) == F.col("salt"))
         & (F.col("loaded_at") >= F.col("received_at") - F.expr("INTERVAL 1 HOUR"))
         & (F.col("loaded_at") <= F.col("received_at") + F.expr("INTERVAL 24 HOURS"))
     )
