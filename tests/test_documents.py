@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import by_key, document, frame, observation, quake, rows_of
 from tremorline import schemas
-from tremorline.functions.numbers import read_integer, read_number
+from tremorline.functions.numbers import read_integer, read_number, write_number
 from tremorline.operators.documents import (
     fill_templates,
     parse_documents,
@@ -55,7 +55,15 @@ def test_events_survive_a_round_trip_with_quoted_times(spark, tmp_path):
     first = min(
         (json.loads(row.json_text) for row in written.collect()), key=lambda d: d["Event_id"]
     )
-    assert type(first["RefTime"]) is type(first["Observations"][0]["Arrival_time"]) is str
+    assert first["RefTime"] == "327511920"
+    assert first["Observations"][0]["Arrival_time"] == "327511926.47"
+
+
+def test_written_numbers_read_back_exactly(spark):
+    values = spark.range(20_000).select(
+        ((F.rand(1) - 0.5) * F.pow(10, F.col("id") % 20)).alias("x")
+    )
+    assert values.where(~read_number(write_number(F.col("x"))).eqNullSafe(F.col("x"))).isEmpty()
 
 
 def test_templates_fill_to_the_same_events(spark):

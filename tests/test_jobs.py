@@ -54,6 +54,7 @@ def test_archive_build_adds_only_missing_months(spark, tmp_path):
     assert augment.build_monthly_archive(spark, *paths, 11, 13, copies=2) == []
     assert before.items() <= files_in(paths[1]).items()
     counts = [row[:4] for row in rows_of(count_batches(read_archive(spark, paths[1])))]
+    assert {path.suffix for path in Path(paths[1]).glob("*/part-*")} == {".json"}
     months = (19801201, 19810101)
     assert counts == [(month + day, month, 1, 3) for month in months for day in (0, 1)]
     assert reasons(spark, paths[2]) == ["bad_id", "id_out_of_range", "not_a_document"]

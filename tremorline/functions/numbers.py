@@ -28,6 +28,13 @@ def read_integer(text: Column, data_type: str = "int") -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast(data_type))
 
 
+def write_number(value: Column) -> Column:
+    """A double as text that reads back exactly, without the exponent that epoch times would get."""
+    digits = value.try_cast("decimal(27, 9)").cast("string")
+    plain = F.rtrim(F.rtrim(digits, F.lit("0")), F.lit("."))
+    return F.when(F.abs(value).between(1e8, 1e15), plain).otherwise(value.cast("string"))
+
+
 def known(name: str) -> Column:
     """A depth or magnitude, with the 0 that stands for "unreadable" turned into null."""
     return F.when(F.col(name) != 0, F.col(name))

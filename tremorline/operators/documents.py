@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.columns import evaluate_once
-from tremorline.functions.numbers import read_integer, read_number
+from tremorline.functions.numbers import read_integer, read_number, write_number
 
 _Fields = Mapping[str, tuple[str, Callable[[Column], Column] | None]]
 
@@ -141,13 +141,13 @@ def fill_templates(templates: DataFrame) -> DataFrame:
     def member(opening: str, value: Column, closing: str) -> Column:
         return F.coalesce(F.concat(F.lit(opening), value.cast("string"), F.lit(closing)), F.lit(""))
 
-    picks = F.transform(
-        "observations",
-        lambda p: F.concat(F.lit("{"), member('"Arrival_time":"', p.arrival_time, '",'), p.rest),
-    )
+    def rendered(pick: Column) -> Column:
+        time = member('"Arrival_time":"', write_number(pick.arrival_time), '",')
+        return F.concat(F.lit("{"), time, pick.rest)
+
     line = F.concat(
         member('{"Event_id":', F.col("event_id"), ","),
-        member('"Observations":[', F.array_join(picks, ","), "],"),
+        member('"Observations":[', F.array_join(F.transform("observations", rendered), ","), "],"),
         "rest",
     )
     return templates.select(line.alias("json_line"))
@@ -166,6 +166,6 @@ def _typed(record: Column, fields: _Fields) -> list[Column]:
 
 def _keyed(value_of: Callable[[str], Column], fields: _Fields) -> list[Column]:
     return [
-        (value_of(name).cast("string") if name in _WRITTEN_IN_QUOTES else value_of(name)).alias(key)
+        (write_number(value_of(name)) if name in _WRITTEN_IN_QUOTES else value_of(name)).alias(key)
         for name, (key, _) in fields.items()
     ]

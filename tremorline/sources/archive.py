@@ -42,6 +42,8 @@ def write_month(lines: DataFrame, root: str, month: int, compression: str = "non
     """Add one month of ``json_line`` rows to the archive, completely or not at all."""
     with (Folder(lines.sparkSession, root) / month).publishing() as staging:
         lines.select("json_line").write.text(staging.path, compression=compression)
+        for name in staging.names():
+            (staging / name).move_to(staging / name.replace(".txt", ".json"))
 
 
 def write_archive(lines: DataFrame, root: str) -> None:

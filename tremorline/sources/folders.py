@@ -78,7 +78,7 @@ class Folder:
             stream.close()
 
     def move_to(self, target: Folder) -> None:
-        """Rename this folder to a path that is still free."""
+        """Rename this folder or file to a path that is still free."""
         if target.exists():
             raise FileExistsError(target.path)
         if not self._files.rename(self._location, target._location):
