@@ -50,24 +50,30 @@ def test_least_squares_ends_in_a_minimum_that_no_node_beats(spark, awkward_dir):
         assert cost.min() >= cost[0] - 1e-8 * (1 + cost[0])
 
 
-def test_tomography_matches_a_dense_solution_of_finely_sampled_rays(spark, awkward_dir):
-    rays = select("FROM timed WHERE phase = 'P' AND d >= 20 AND abs(t - d / 6) <= 5", awkward_dir)
-    along = (np.arange(20_000) + 0.5) / 20_000
-    lengths = []
-    for ray in rays.itertuples():
-        x = np.floor(2 * (ray.longitude + along * (ray.station_longitude - ray.longitude)))
-        y = np.floor(2 * (ray.latitude + along * (ray.station_latitude - ray.latitude)))
-        cells, samples = np.unique(x * 1000 + y, return_counts=True)
-        lengths.append(dict(zip(cells, samples * ray.d / len(along))))
-    matrix = pd.DataFrame(lengths).fillna(0).sort_index(axis=1)
+def test_tomography_matches_a_dense_solution_over_every_cell(spark, medium_dir):
+    rays = select("FROM timed WHERE phase = 'P' AND d >= 20 AND abs(t - d / 6) <= 5", medium_dir)
+
+    def strips(axis):
+        """Each strip of cells along an axis, and the shares of each ray at its two borders."""
+        start, end = 2 * rays[axis].to_numpy(), 2 * rays[f"station_{axis}"].to_numpy()
+        lines = np.arange(np.floor(np.min([start, end])), np.max([start, end]))
+        return [(n, np.sort(([[n], [n + 1]] - start) / (end - start), 0).clip(0, 1)) for n in lines]
+
+    matrix = pd.DataFrame(
+        {
+            (x, y): rays.d * (np.minimum(east[1], north[1]) - np.maximum(east[0], north[0])).clip(0)
+            for x, east in strips("longitude")
+            for y, north in strips("latitude")
+        }
+    )
     normal = matrix.T @ matrix + 10_000 * np.eye(matrix.shape[1])
     speed = 1 / (1 / 6 + np.linalg.solve(normal, matrix.T @ (rays.t - rays.d / 6)))
     crossed = (matrix.sum() >= 1).to_numpy()
 
-    found = travel_times.velocity_tomography(spark, awkward_dir).sort("cell_x", "cell_y").toPandas()
-    assert list(found.cell_x * 1000 + found.cell_y) == list(matrix.columns[crossed])
-    assert found.path_km.to_numpy() == pytest.approx(matrix.sum()[crossed].to_numpy(), abs=0.1)
-    assert found.speed.to_numpy() == pytest.approx(speed[crossed], abs=1e-3)
+    found = travel_times.velocity_tomography(spark, medium_dir).sort("cell_x", "cell_y").toPandas()
+    assert list(zip(found.cell_x, found.cell_y)) == list(matrix.columns[crossed])
+    assert found.path_km.to_numpy() == pytest.approx(matrix.sum()[crossed].to_numpy(), abs=1e-6)
+    assert found.speed.to_numpy() == pytest.approx(speed[crossed], abs=1e-6)
 
 
 def test_tomography_gives_the_same_with_its_matrix_left_on_the_cluster(spark, awkward_dir):

@@ -1,7 +1,8 @@
 """Group automatic picks into earthquakes from their times and stations alone.
 
 1. Picks are thinned to one *onset* per station, wave and second, which bounds any time window.
-2. The first P onset of each map cell and short time slot is a *seed*: perhaps a first arrival.
+2. The first P onset of each map cell and short time slot is a *seed*, perhaps a quake's first
+   arrival, if P onsets at nearby stations follow it.
 3. The onsets that could stem from the same source as a seed are gathered, and a grid search about
    the seed's station finds the origin that explains most of them.
 4. Every pick joins the best-supported origin that explains it. Origins that lose most of their
@@ -21,9 +22,14 @@ from tremorline.operators.keyed import latest_per_key
 from tremorline.operators.picks import attach_positions, with_station_offsets
 from tremorline.operators.solving import solve_events
 from tremorline.runtime import checkpointed
+from tremorline.schemas import STATION_POSITION
 
 _SEED_SLOT_S = 10
+# A seed needs this many P onsets, its own included, within this distance.
+_NEARBY_ONSETS, _NEARBY_KM = 3, 100.0
 _GATHER_S = 45
+# How much later than the seed a P or S wave may reach the seed's own station.
+_P_SLACK_S, _S_SLACK_S = 1.5, 10.0
 _LONGEST_TRAVEL_S = 120
 # The grid step in km and the tolerated P residual in seconds of each search, coarse to fine.
 _SEARCHES = ((10.0, 2.2), (2.0, 1.0))
@@ -31,7 +37,8 @@ _GRID_REACH = 7
 # A pick fits an origin if its wavefront is at most this far off: km, plus km per km of distance.
 _SLACK_KM, _SLACK_PER_KM = 9.0, 0.03
 
-_PLACED = ("station", "station_longitude", "station_latitude", "speed")
+_PLACED = ("station", *STATION_POSITION, "speed")
+_SEED = ("seed_time", "longitude", "latitude")
 _QUAKE = ("group_id", "origin_at", "longitude", "latitude", "n_stations")
 
 
@@ -94,35 +101,10 @@ def _propose_origins(placed: DataFrame, min_stations: int) -> DataFrame:
         .agg(F.min("time").alias("time"))
         .select(*_PLACED, "time")
     )
-    first = F.struct(
-        F.col("time").alias("seed_time"),
-        F.col("station_longitude").alias("longitude"),
-        F.col("station_latitude").alias("latitude"),
-    )
-    seed = ("seed_time", "longitude", "latitude")
-    seeds = (
-        onsets.where(F.col("speed") == geo.P_SPEED)
-        .groupBy(
-            *geo.map_cell(1, "station_longitude", "station_latitude"),
-            F.floor(F.col("time") / _SEED_SLOT_S),
-        )
-        .agg(F.min(first).alias("seed"))
-        .select("seed.*")
-        .withColumn("slot", _slots_from("seed_time", _GATHER_S))
-    )
-    delay = F.col("time") - F.col("seed_time")
-    # No P wave can trail the seed's by more than it takes from one station to the other.
-    longest_delay = F.col("distance_km") / F.col("speed") + F.when(
-        F.col("speed") == geo.P_SPEED, 1.5
-    ).otherwise(10.0)
-    following = seeds.hint("merge").join(
-        onsets.withColumn("slot", F.floor(F.col("time") / _GATHER_S)), "slot"
-    )
-    onset = F.struct(delay.alias("delay"), "x", "y", "speed")
+    onset = F.struct("delay", "x", "y", "speed")
     gathered = (
-        with_station_offsets(following)
-        .where(delay.between(0, F.least(longest_delay, F.lit(_GATHER_S))))
-        .groupBy(*seed)
+        _followers(_find_seeds(onsets), onsets)
+        .groupBy(*_SEED)
         .agg(F.sort_array(F.collect_list(onset)).alias("picks"))
         .where(F.size(F.array_distinct(F.arrays_zip("picks.x", "picks.y"))) >= min_stations)
     )
@@ -130,7 +112,7 @@ def _propose_origins(placed: DataFrame, min_stations: int) -> DataFrame:
     solved = solve_events(gathered, _back_project, schema, Grid(_GRID_REACH).size)
     return checkpointed(
         solved.where(F.col("support") >= min_stations - 1).select(
-            F.xxhash64(*seed).alias("origin_id"),
+            F.xxhash64(*_SEED).alias("origin_id"),
             (F.col("seed_time") - F.col("lead_s")).alias("origin_time"),
             *geo.moved_epicentre("x", "y"),
             "support",
@@ -138,6 +120,34 @@ def _propose_origins(placed: DataFrame, min_stations: int) -> DataFrame:
     )
 
 
+def _find_seeds(onsets: DataFrame) -> DataFrame:
+    """First P onsets that nearby stations confirm, which false triggers almost never are."""
+    p_onsets = onsets.where(F.col("speed") == geo.P_SPEED)
+    firsts = (
+        p_onsets.groupBy(*geo.map_cell(1, *STATION_POSITION), F.floor(F.col("time") / _SEED_SLOT_S))
+        .agg(F.min(F.struct("time", *STATION_POSITION)).alias("seed"))
+        .select("seed.*")
+        .toDF(*_SEED)
+    )
+    nearby = _followers(firsts, p_onsets).where(F.col("distance_km") <= _NEARBY_KM)
+    return nearby.groupBy(*_SEED).count().where(F.col("count") >= _NEARBY_ONSETS).drop("count")
+
+
+def _followers(seeds: DataFrame, onsets: DataFrame) -> DataFrame:
+    """Each seed with the onsets, its own included, that could come from the same source."""
+    pairs = seeds.withColumn("slot", _slots_from("seed_time", _GATHER_S)).join(
+        onsets.withColumn("slot", F.floor(F.col("time") / _GATHER_S)).hint("merge"), "slot"
+    )
+    # A wave trails its own arrival at the seed's station by at most the time between the two.
+    slack = F.when(F.col("speed") == geo.P_SPEED, _P_SLACK_S).otherwise(_S_SLACK_S)
+    longest_delay = F.least(F.col("distance_km") / F.col("speed") + slack, F.lit(_GATHER_S))
+    return (
+        with_station_offsets(pairs)
+        .withColumn("delay", F.col("time") - F.col("seed_time"))
+        .where(F.col("delay").between(0, longest_delay))
+    )
+
+
 def _back_project(x, y, delay, speed):
     """The node, and time before the seed, at which most onsets agree on an origin."""
     east, north = np.zeros((2, len(x), 1))
