@@ -1,13 +1,16 @@
 """Neighbour searches, clusters and chains against brute force, on made-up crowded catalogs."""
 
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from tests.builders import by_key, degrees_at, distance_matrix, frame, rows_of
+from tests.builders import by_key, degrees_at, distance_matrix, frame, quake, rows_of
+from tremorline import schemas
 from tremorline.operators.aftershocks import decluster, trace_families
 from tremorline.operators.clusters import cluster_epicentres
+from tremorline.operators.event_pairs import find_duplicates
 from tremorline.operators.graphs import connected_components, follow_to_roots
 from tremorline.operators.proximity import nearest_neighbours
 
@@ -55,6 +58,19 @@ def test_nearest_neighbours_match_brute_force(spark):
     assert sorted(rows_of(found)) == sorted(expected)
 
 
+def test_duplicates_match_brute_force_in_one_hot_block(spark):
+    random = np.random.default_rng(10)
+    sizes = random.choice([0, 1, 3, 8, 150], 600, p=[0.05, 0.2, 0.3, 0.43, 0.02])
+    codes = [{f"S{n}" for n in random.integers(0, 200, size)} for size in sizes]
+    rows = [quake(n, [(code, "P", 1.0) for code in own]) for n, own in enumerate(codes)]
+    expected = [
+        (a, b, 0.0, 0.0, shared)
+        for a, b in combinations(range(len(codes)), 2)
+        if (shared := len(codes[a] & codes[b])) and 2 * shared >= min(len(codes[a]), len(codes[b]))
+    ]
+    assert sorted(rows_of(find_duplicates(frame(spark, rows, schemas.QUAKE)))) == expected
+
+
 def test_clusters_match_brute_force_when_boxes_must_be_halved(spark):
     random = np.random.default_rng(4)
     along = np.linspace(0, 3, 120)

@@ -1,6 +1,7 @@
 """Streams give the same tables however they are cut, stopped or made to repeat a micro-batch."""
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -63,38 +64,32 @@ def crashing(monkeypatch):
     assert crashed
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        "archive_relocation",
-        "pick_upsert",
-        "station_activity",
-        "event_centroid",
-        "pick_origin_join",
-        "network_triggers",
-        "swarms",
-    ],
-)
+# Each job's inputs, and whether it appends to its table instead of keeping versions.
+JOBS = {
+    "archive_relocation": (files.relocate_lines, ["lines", "stations"], True),
+    "pick_upsert": (picks.keep_current_picks, ["shuffled feed"], False),
+    "station_activity": (picks.track_station_activity, ["feed"], False),
+    "event_centroid": (picks.announce_events, ["feed", "stations"], False),
+    "pick_origin_join": (picks.join_picks_to_origins, ["feed", "quakes", "heartbeats"], True),
+    "network_triggers": (picks.detect_network_triggers, ["feed", "heartbeats", "stations"], True),
+    "swarms": (swarms.track_swarms, ["quakes"], False),
+}
+
+
+@pytest.mark.parametrize("job", JOBS)
 def test_other_cuts_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, target, crashing, job):
     replay = Replay(spark, f"{tmp_path}/replay", deliveries=3)
-    stations, beats = load_table(spark, awkward_dir, "stations"), replay.heartbeats()
-
-    def stream(table, order=None):
-        return replay.stream(load_table(spark, awkward_dir, table), order)
-
-    feed, quakes = stream("pick_feed", "received_at"), stream("quakes", "loaded_at")
-    appends, start_job, inputs = {
-        "archive_relocation": (
-            True, files.relocate_lines, lambda: [stream("archive_lines"), stations]
-        ),
-        "pick_upsert": (False, picks.keep_current_picks, lambda: [stream("pick_feed")]),
-        "station_activity": (False, picks.track_station_activity, lambda: [feed]),
-        "event_centroid": (False, picks.announce_events, lambda: [feed, stations]),
-        "pick_origin_join": (True, picks.join_picks_to_origins, lambda: [feed, quakes, beats]),
-        "network_triggers": (True, picks.detect_network_triggers, lambda: [feed, beats, stations]),
-        "swarms": (False, swarms.track_swarms, lambda: [quakes]),
-    }[job]
-    arguments = inputs()
+    load = partial(load_table, spark, awkward_dir)
+    sources = {
+        "lines": lambda: replay.stream(load("archive_lines")),
+        "shuffled feed": lambda: replay.stream(load("pick_feed")),
+        "feed": lambda: replay.stream(load("pick_feed"), "received_at"),
+        "quakes": lambda: replay.stream(load("quakes"), "loaded_at"),
+        "stations": lambda: load("stations"),
+        "heartbeats": replay.heartbeats,
+    }
+    start_job, inputs, appends = JOBS[job]
+    arguments = [sources[name]() for name in inputs]
     replay.run(crashing(lambda: start_job(*arguments, target)))
 
     table = target.table

@@ -24,7 +24,8 @@ def locate_with(
 
     A locator gets one event's picks as a pandas frame with :data:`LOCATOR_COLUMNS`, and the
     read-only ``parameters``. It returns any number of ``(event_id, longitude, latitude, method)``
-    rows, as tuples or as a frame with those columns. Anything else fails the job.
+    rows, as tuples or as a frame with those columns. Anything else fails the job. Parameters may be
+    large: they reach each executor once, with the task's code.
 
     Picks are sorted by event and streamed through Python in large batches, which costs far less
     than one exchange per event. As a locator sees its event whole, that one event must fit in a

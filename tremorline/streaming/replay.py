@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -21,7 +21,7 @@ class Replay:
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.deliveries = deliveries
-        self._tables: list[Folder] = []
+        self._tables: list[tuple[DataFrame, Column, Folder]] = []
         self._time_span: tuple[int, int] | None = None
 
     def stream(self, rows: DataFrame, in_order_of: str | None = None) -> DataFrame:
@@ -37,14 +37,10 @@ class Replay:
             first, last = (end or 0 for end in self._time_span)
             part = F.floor((time - first) / (last - first + 1) * self.deliveries)
             delivery = F.least(F.greatest(part, F.lit(0)), F.lit(self.deliveries - 1))
-        table = self.folder / f"table-{len(self._tables)}"
-        waiting = table / "waiting"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
-        if not waiting.names():
-            rows.write.parquet((waiting / "delivery=0").path)
-        (table / "inbox").create()
-        self._tables.append(table)
-        return watch_table(self.spark, (table / "inbox").path, rows.schema.toDDL())
+        inbox = self.folder / f"inbox-{len(self._tables)}"
+        inbox.create()
+        self._tables.append((rows, delivery, inbox))
+        return watch_table(self.spark, inbox.path, rows.schema.toDDL())
 
     def heartbeats(self) -> DataFrame:
         """A stream on which the end of the replay is announced with its last delivery."""
@@ -52,11 +48,10 @@ class Replay:
 
     def run(self, start_job: Callable[[], StreamingQuery]) -> None:
         """Land each delivery and run the job, which must stop when it has caught up."""
-        for delivery in range(self.deliveries):
-            for table in self._tables:
-                waiting = table / "waiting" / f"delivery={delivery}"
-                if waiting.exists():
-                    waiting.move_to(table / "inbox" / f"delivery-{delivery}")
-            if delivery == self.deliveries - 1 and (self.folder / "heartbeats").exists():
+        for number in range(self.deliveries):
+            for rows, delivery, inbox in self._tables:
+                with (inbox / f"delivery-{number}").publishing() as staging:
+                    rows.where(delivery == number).write.parquet(staging.path)
+            if number == self.deliveries - 1 and (self.folder / "heartbeats").exists():
                 send_heartbeat(self.spark, (self.folder / "heartbeats").path)
             start_job().awaitTermination()
