@@ -56,6 +56,19 @@ def connected_components(edges: DataFrame, local_limit: int = LOCAL_EDGE_LIMIT)
     return roots
 
 
+def spanning_stars(ends: np.ndarray) -> np.ndarray:
+    """For edges that a task holds as two rows of ids: each node over the least of its component."""
+    nodes, ends = np.unique(ends, return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return np.stack([nodes, nodes[root]])
+
+
 def _jump(chains: DataFrame, hubs: DataFrame) -> DataFrame:
     ahead = hubs.select(
         F.col("node").alias("root"), F.struct("root", "steps", "done").alias("next")
@@ -92,14 +105,5 @@ def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 def _label_small_graph(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     ends = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-    if not ends:
-        return
-    nodes, ends = np.unique(np.hstack(ends), return_inverse=True)
-    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-    while ends.size:
-        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-        while (root != root[root]).any():
-            root = root[root]
-        ends = root[ends]
-        ends = ends[:, ends[0] != ends[1]]
-    yield pa.record_batch([nodes, nodes[root]], names=["node", "root"])
+    if ends:
+        yield pa.record_batch(list(spanning_stars(np.hstack(ends))), names=["node", "root"])
