@@ -28,8 +28,8 @@ ODD_DOCS: list[Doc] = [
 CLASHING = (
     "row row_key key_0 read_in _key _piece start end window width words scan data firsts anchor "
     "ranges position rank place content term terms idf whole digest sketch set_id group kept count "
-    "leader held verdict secrets redacted shard slot fingerprint n_tokens ids decoded score accepted "
-    "lang_pred n_bytes n_hit n_shingles component_id section part rendered formatted a.b"
+    "leader held verdict secrets redacted shard slot fingerprint n_tokens ids decoded score "
+    "accepted lang_pred n_bytes n_hit n_shingles component_id section part rendered formatted a.b"
 ).split()
 
 

@@ -56,10 +56,14 @@ def test_order_case_repeats_and_terms_outside_the_band_change_nothing(spark, lex
 
 def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
     def changed(seed, count):
-        return " ".join(article(seed).split()[: 204 - count] + article(seed + 50).split()[4:][:count])
+        return " ".join(
+            article(seed).split()[: 204 - count] + article(seed + 50).split()[4:][:count]
+        )
 
     counts = (0, 2, 20, 100, 200)
-    prints = fingerprints(spark, lexicon, [changed(s, count) for count in counts for s in range(40)])
+    prints = fingerprints(
+        spark, lexicon, [changed(s, count) for count in counts for s in range(40)]
+    )
     pairs = [(n // 40, prints[n % 40], other) for n, other in enumerate(prints)]
     frame = spark.createDataFrame(pairs, "edit int, a string, b string")
     means = frame.groupBy("edit").agg(F.avg(likeness(F.col("a"), F.col("b")))).collect()

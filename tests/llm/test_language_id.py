@@ -93,12 +93,16 @@ def test_the_model_keeps_within_its_bound(spark, small_dir, sample_of):
     small = train_identifier(load(spark, small_dir, "documents"), max_grams=2000)
     assert 1000 < sum(len(levels[-1].grams) for levels in small.models.values()) <= 2000
     docs = documents(spark, enumerate(map(sample_of, small.models)))
-    assert [r.lang_pred for r in sorted(identify_languages(docs, small).collect())] == [*small.models]
+    assert [
+        r.lang_pred for r in sorted(identify_languages(docs, small).collect())
+    ] == [*small.models]
 
 
 def test_equal_models_tie_towards_the_first_name(spark):
     docs = documents(spark, [(1, "same words")]).withColumn("lang", F.explode(F.lit(["b", "a"])))
-    assert {r.lang_pred for r in identify_languages(docs, train_identifier(docs)).collect()} == {"a"}
+    assert {
+        r.lang_pred for r in identify_languages(docs, train_identifier(docs)).collect()
+    } == {"a"}
 
 
 @pytest.mark.parametrize("docs", [[], ODD_DOCS])

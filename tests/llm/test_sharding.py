@@ -37,7 +37,9 @@ def test_odd_rows_and_a_hot_key_are_balanced_whatever_their_layout(spark):
 
 @pytest.mark.parametrize(("slack", "most_moved"), [(0.0, 0.11), (0.05, 0.08)])
 def test_one_more_shard_moves_few_rows(spark, slack, most_moved):
-    before, after = (assign_shards(numbered(spark, 20_000), n, slack=slack).collect() for n in (16, 17))
+    before, after = (
+        assign_shards(numbered(spark, 20_000), n, slack=slack).collect() for n in (16, 17)
+    )
     assert max(loads_of(after).values()) <= math.ceil(20_000 / 17 * (1 + slack))
     moved = {row[:2] for row in after} - {row[:2] for row in before}
     assert len(moved) / 20_000 < most_moved

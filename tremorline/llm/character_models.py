@@ -47,7 +47,9 @@ def symbol_table() -> np.ndarray:
 def character_grams(texts: pa.Array, table: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each letter and word end of the texts, and how many each text has."""
     lead = ORDER - 1
-    decoded = (text.decode(errors="replace") for text in texts.cast("binary").fill_null(b"").to_pylist())
+    decoded = (
+        text.decode(errors="replace") for text in texts.cast("binary").fill_null(b"").to_pylist()
+    )
     padded = [f"{' ' * lead}{text} " for text in decoded]
     symbols = table[np.frombuffer("".join(padded).encode("utf-32-le"), "<u4")]
     is_lead = np.zeros(len(symbols), bool)
@@ -69,10 +71,14 @@ def smooth(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
     order = np.argsort(grams)
     grams, counts, levels = grams[order], counts[order], []
     for length in range(ORDER, 0, -1):
-        contexts, own, kinds = np.unique(_context(grams, length), return_inverse=True, return_counts=True)
+        contexts, own, kinds = np.unique(
+            _context(grams, length), return_inverse=True, return_counts=True
+        )
         totals = np.bincount(own, counts)
         shares, backoffs = (counts - DISCOUNT) / totals[own], DISCOUNT * kinds / totals
-        levels.append(Level(grams, shares.astype(np.float32), contexts, backoffs.astype(np.float32)))
+        levels.append(
+            Level(grams, shares.astype(np.float32), contexts, backoffs.astype(np.float32))
+        )
         grams, counts = np.unique(grams >> SYMBOL_BITS, return_counts=True)
     return levels[::-1]
 
@@ -91,6 +97,8 @@ def _context(grams: np.ndarray, length: int) -> np.ndarray:
     return grams & (2 ** (SYMBOL_BITS * (length - 1)) - 1)
 
 
-def _look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _look_up(
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
+) -> np.ndarray:
     at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
     return np.where(keys[at] == wanted, values[at], default)

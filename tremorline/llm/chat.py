@@ -4,9 +4,10 @@ A conversation is rendered whole and encoded once, so its ids are exactly those
 see. The mask comes from the tokenizer's offsets: each assistant span is located among the sorted
 token spans by binary search.
 
-A turn reads ``<|im_start|>role<|im_sep|>text<|im_end|>``. The three markers are tokens of their own,
-so no token lies across the edge of a text. Inside roles and texts, every ``<`` that is followed by
-``|`` after any number of backslashes gets one backslash more, so no text can forge a marker.
+A turn reads ``<|im_start|>role<|im_sep|>text<|im_end|>``. The three markers are tokens of their
+own, so no token lies across the edge of a text. Inside roles and texts, every ``<`` that is
+followed by ``|`` after any number of backslashes gets one backslash more, so no text can forge a
+marker.
 """
 
 import re
@@ -62,8 +63,9 @@ def format_conversations(
     ``section_turns`` turn numbers form a section, which any task may take, and a new part begins
     with the first turn after ``part_chars``. The markers make the ids the same as without the cuts.
 
-    A null role or text is empty. A null turn number comes before turn 0, ties are ordered by role and
-    text, and a repeated row is a repeated turn. Rows with a null ``conv_id`` are one conversation.
+    A null role or text is empty. A null turn number comes before turn 0, ties are ordered by role
+    and text, and a repeated row is a repeated turn. Rows with a null ``conv_id`` are one
+    conversation.
     """
     head = F.concat(F.lit(START), escape(F.coalesce("role", F.lit(""))), F.lit(SEPARATOR))
     body = escape(F.coalesce("text", F.lit("")))
@@ -82,7 +84,9 @@ def format_conversations(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     tokenizer = per_worker(turns.sparkSession, partial(chat_tokenizer, definition))
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_EXAMPLE_FIELDS)])
-    kernel = partial(_examples, tokenizer=tokenizer, limit=part_chars, schema=to_arrow_schema(schema))
+    kernel = partial(
+        _examples, tokenizer=tokenizer, limit=part_chars, schema=to_arrow_schema(schema)
+    )
     return rendered.mapInArrow(kernel, schema)
 
 
@@ -109,7 +113,9 @@ def parse_turns(formatted: Column) -> Column:
 
 def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
     """The texts that a model would be trained to write, as they were before escaping."""
-    return F.transform(loss_spans, lambda span: unescape(cut(formatted, span["start"], span["end"])))
+    return F.transform(
+        loss_spans, lambda span: unescape(cut(formatted, span["start"], span["end"]))
+    )
 
 
 def _examples(
@@ -155,4 +161,9 @@ def _encode(turns: list[dict], tokenizer: Tokenizer) -> dict:
         if first < last:
             mask[first:last] = True
             spans.append({"start": token_starts[first], "end": token_ends[last - 1]})
-    return {"formatted": formatted, "input_ids": encoding.ids, "loss_mask": mask, "loss_spans": spans}
+    return {
+        "formatted": formatted,
+        "input_ids": encoding.ids,
+        "loss_mask": mask,
+        "loss_spans": spans,
+    }

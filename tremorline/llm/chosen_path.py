@@ -76,7 +76,8 @@ def grow_leaves(sets: DataFrame, forest: Forest, stage: Stage) -> DataFrame:
         sizes = paths.groupBy("node").agg(
             F.count("*").alias("size"), F.min("set_id").alias("least_id")
         )
-        members = stage(join_lookup(paths, stage(sizes.where("size > 1")), "node", spread_by="set_id"))
+        shared = stage(sizes.where(F.col("size") > 1))
+        members = stage(join_lookup(paths, shared, "node", spread_by="set_id"))
         is_leaf = (F.col("size") <= forest.leaf_size) | F.lit(level == counted[-1])
         leaves.append(members.where(is_leaf).select("set_id", "node", "size", "least_id"))
         paths = members.where(~is_leaf).drop("node", "size", "least_id")

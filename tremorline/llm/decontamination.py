@@ -156,7 +156,9 @@ def _scan_items(texts: pa.Array, window: int, gram: int) -> pa.Array:
     return _as_scan(words, [part[widths[part["text"]] == part["width"]] for part in parts])
 
 
-def _scan_documents(texts: pa.Array, widths: Sequence[int], gram: int, known: np.ndarray) -> pa.Array:
+def _scan_documents(
+    texts: pa.Array, widths: Sequence[int], gram: int, known: np.ndarray
+) -> pa.Array:
     words = split_words(texts, _SEPARATORS)
     parts = []
     for width in widths:

@@ -36,7 +36,9 @@ def build_lexicon(
     idf = F.log(F.lit(float(docs.count())) / F.col("count"))
     terms = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
     counted = terms.groupBy(F.xxhash64("term").alias("term")).count()
-    return checkpointed(counted.select("term", idf.alias("idf")).where(idf.between(min_idf, max_idf)))
+    return checkpointed(
+        counted.select("term", idf.alias("idf")).where(idf.between(min_idf, max_idf))
+    )
 
 
 def fingerprint_texts(
@@ -119,7 +121,9 @@ def _signature(terms: Column, subset: int, share: float) -> Column:
     greatest_draw = round(share * 2**64) - 2**63 - 1
     members = F.filter(terms, lambda term: F.xxhash64(term, F.lit(subset)) <= greatest_draw)
     return let(
-        members, lambda kept: F.when(F.size(kept) > 0, _as_hex(F.xxhash64(kept))).otherwise(_NO_TERMS)
+        members, lambda kept: F.when(
+            F.size(kept) > 0, _as_hex(F.xxhash64(kept))
+        ).otherwise(_NO_TERMS)
     )
 
 

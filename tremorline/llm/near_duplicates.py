@@ -43,13 +43,15 @@ class Similarity:
 DEFAULT_SIMILARITY = Similarity()
 
 
-def near_duplicate_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY) -> DataFrame:
+def near_duplicate_classes(
+    docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
+) -> DataFrame:
     """``doc_id, row_key, n_shingles, component_id, kept`` for every row.
 
-    A class is all that links reach. Its document with the least ``row_key`` is kept and gives its id
-    to the class; a null id sorts first. A text of fewer words than a shingle is one shingle. A null
-    text, or one without words, is linked with nothing and kept. Rows equal in id and text are one
-    document, and each gets its result.
+    A class is all that links reach. Its document with the least ``row_key`` is kept and gives its
+    id to the class; a null id sorts first. A text of fewer words than a shingle is one shingle. A
+    null text, or one without words, is linked with nothing and kept. Rows equal in id and text are
+    one document, and each gets its result.
     """
     with staging(docs.sparkSession) as stage:
         summary = set_summary("text", similarity.shingle_words).alias("summary")
@@ -113,7 +115,9 @@ def _neighbourhoods(
     groups = _components(likely_links(leaves, sets, forest), stage)
     # The text that the others were copied from shares its leaves with most of them.
     centrality = leaves.groupBy("set_id").agg(F.sum("size").alias("centrality"))
-    wanted = stage(groups.join(centrality, "set_id").join(sets.select("set_id", "row_key"), "set_id"))
+    wanted = stage(
+        groups.join(centrality, "set_id").join(sets.select("set_id", "row_key"), "set_id")
+    )
     texts = join_by_row_key(docs.select(row_key(), "text"), wanted, "inner")
     return texts.dropDuplicates(["set_id"]).select(
         "group",

@@ -20,7 +20,8 @@ SHARDS = 16
 
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in ten-word benchmark passages, and from which items."""
-    found = find_contamination(load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark"))
+    docs, benchmark = load(spark, data_dir, "documents"), load(spark, data_dir, "benchmark")
+    found = find_contamination(docs, benchmark)
     as_text = F.sort_array(F.col("item_ids").cast("array<string>"))
     return found.select(
         "doc_id",
@@ -65,8 +66,8 @@ def repeated_span_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's size, checksum and place in sixteen shards of equal row counts.
 
-    ``law`` names what the layout promises. Balanced shards depend on all rows, not on the key alone,
-    so no ``grown_shard`` for one more shard is promised.
+    ``law`` names what the layout promises. Balanced shards depend on all rows, not on the key
+    alone, so no ``grown_shard`` for one more shard is promised.
     """
     data = _text().cast("binary")
     described = load(spark, data_dir, "documents").select(

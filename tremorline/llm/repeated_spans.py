@@ -57,7 +57,8 @@ def remove_repeated_spans(
     texts = docs.select(row_key(), F.coalesce("text", F.lit("")).cast("binary").alias("data"))
     with staging(docs.sparkSession) as stage:
         alone = stage(_first_windows(_alone_by_anchor(texts, window)))
-        rest = _pieces(texts.join(alone, "row_key", "left"), F.coalesce("firsts", F.array()), window)
+        settled = F.coalesce("firsts", F.array())
+        rest = _pieces(texts.join(alone, "row_key", "left"), settled, window)
         stretches = stage(_earliest(_stretches(rest, window, with_bytes=True)))
         leaders = (
             _in_bounded_buckets(stretches, window, bucket_stretches, stage)
@@ -223,7 +224,7 @@ def _anchor_runs(data: bytes, offsets: np.ndarray, window: int) -> tuple[np.ndar
 
 
 def _choose_anchors(blocks: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the short strings, and per window the leftmost least one's place in the low half."""
+    """Hashes of the short strings, and per window the first least one's place in the low half."""
     length, multiplier = min(window, 8), GOLDEN
     grams = mix(blocks << (64 - 8 * length))
     while 4 * length <= window:
@@ -259,7 +260,7 @@ def _sort_buckets(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
 
 
 def _later_equals(data: bytes, suffixes: np.ndarray, heads: np.ndarray, depth: int) -> np.ndarray:
-    """Radix-sort groups of suffixes through ``depth`` bytes; return all but the first of equal ones.
+    """Radix-sort groups of suffixes ``depth`` bytes deep; return those equal to an earlier one.
 
     ``heads`` marks where groups begin. Passes are stable, so a group keeps its earliest in front.
     """

@@ -205,7 +205,7 @@ def _by_entropy(
 
 
 def _matches(text: Column, regex: str, group: int, measure: _Measure) -> Column:
-    """``value, end`` of every match. Ends are running sums over the matches and the gaps between."""
+    """``value, end`` of every match. Ends are running sums over the matches and their gaps."""
 
     def located(found: Column) -> Column:
         before = F.slice(F.split(text, regex), 1, F.size(found))

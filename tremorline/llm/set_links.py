@@ -36,7 +36,9 @@ def confirmed_links(
     """
     centre = F.max_by(F.struct("set_id", "shingles"), F.struct("centrality", "set_id"))
     centres = stage(members.groupBy("group").agg(centre.alias("centre")))
-    beside = join_splitting_hot_keys(members, centres, "group", spread_by="set_id", piece_rows=_BLOCK_SETS)
+    beside = join_splitting_hot_keys(
+        members, centres, "group", spread_by="set_id", piece_rows=_BLOCK_SETS
+    )
     shared = F.size(F.array_intersect("shingles", "centre.shingles")).cast("bigint")
     sizes = F.size("shingles").cast("bigint") + F.size("centre.shingles")
     judged = stage(
@@ -74,15 +76,12 @@ def _tiles(judged: DataFrame, block_shingles: int, stage: Stage) -> DataFrame:
     # With two members, the comparison with the centre was the only one to make.
     undecided = stage(counts.where((n_open > 0) & (F.col("n_sets") > 2)))
     draw, block, partner = F.xxhash64("set_id"), F.col("block"), F.col("partner")
+    own_block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
+    n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
     return (
         join_lookup(judged, undecided, "group", spread_by="set_id")
-        .withColumn(
-            "block", F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
-        )
-        .withColumn(
-            "partner",
-            F.explode(F.sequence(F.lit(0), F.when(settled, n_open).otherwise(n_open + n_settled) - 1)),
-        )
+        .withColumn("block", own_block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(
             F.xxhash64("group", F.least(block, partner), F.greatest(block, partner)).alias("tile"),
             (block <= partner).alias("is_left"),

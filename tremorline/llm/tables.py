@@ -34,7 +34,7 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def join_by_row_key(rows: DataFrame, lookup: DataFrame, how: str) -> DataFrame:
-    """Join to a narrow table of at most one row per ``row_key``, however often a row is repeated."""
+    """Join to a narrow table of one row per ``row_key``, however often a row is repeated."""
     spread = rows.withColumn("read_in", F.spark_partition_id())
     return join_lookup(spread, lookup, "row_key", how, spread_by="read_in").drop("read_in")
 
