@@ -1,8 +1,8 @@
-"""Turn a raw corpus into token ids for training: filter, deduplicate, decontaminate, redact, encode.
+"""Turn a raw corpus into token ids: filter, deduplicate, decontaminate, redact, encode.
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` holds the corpus tables. All
-but the last return the columns that they were given, whatever their names, and each accepts an empty
-table. Usage: ``spark-submit corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER``.
+but the last return the columns that they were given, whatever their names, and each accepts an
+empty table. Usage: ``spark-submit corpus_pipeline.py TABLE_FOLDER OUTPUT_FOLDER``.
 """
 
 import argparse
@@ -47,7 +47,9 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, with checksums of them and of their decoding. Null text has no ids."""
-    return bpe.round_trip(docs, tokenizer_file(ENCODING_TOKENIZER)).select(*encoding_digests(), "ids")
+    return bpe.round_trip(
+        docs, tokenizer_file(ENCODING_TOKENIZER)
+    ).select(*encoding_digests(), "ids")
 
 
 STAGES = [
