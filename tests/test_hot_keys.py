@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import by_key, frame, rows_of
+from tremorline.functions.linear import conjugate_gradients
 from tremorline.operators import joins, keyed
 from tremorline.operators.gram import gram_matrix
 from tremorline.operators.quantiles import summarise_with_quantiles
@@ -69,6 +70,7 @@ def test_quantiles_are_exact_for_any_distribution(spark, sort_limit):
         "clumped": np.concatenate([1 + random.random(500) * 1e-9, [1.001, 1e300, -1e300]]),
         "repeats": random.integers(-2, 3, 1000).astype(float),
         "single": np.array([4.0]),
+        None: np.arange(10.0),
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
     quantiles = {"least": 0.0, "p10": 0.1, "median": 0.5, "most": 1.0}
@@ -83,6 +85,11 @@ def test_quantiles_are_exact_for_any_distribution(spark, sort_limit):
         assert found[name][2:] == pytest.approx(tuple(expected), rel=1e-15)
 
 
+def test_a_system_with_a_nan_is_an_error_and_not_a_solution():
+    with pytest.raises(FloatingPointError):
+        conjugate_gradients(lambda x: x * np.nan, np.ones(3), lambda x: x, 1e-9)
+
+
 def test_gram_matrix_with_more_keys_than_one_block_holds(spark):
     random = np.random.default_rng(2)
     matrix = np.where(random.random((150, 2500)) < 0.008, random.integers(1, 9, (150, 2500)), 0)

@@ -22,7 +22,7 @@ def summarise_with_quantiles(
     *aggregates: Column,
     sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
-    """One row per group of non-null ``keys``, with ``aggregates`` and named quantiles of ``value``.
+    """One row per group of ``keys``, null too, with ``aggregates`` and quantiles of ``value``.
 
     Quantile ``q`` is interpolated at position ``q * (n - 1)`` of the sorted non-null values.
     Spark's ``percentile`` gathers a whole group in memory, so it is used only when no group has
@@ -34,9 +34,11 @@ def summarise_with_quantiles(
     if sizes.where(F.col("_size") > sort_limit).isEmpty():
         found = F.percentile(value, list(quantiles.values()))
         return groups.agg(*aggregates, *(found[i].alias(name) for i, name in enumerate(quantiles)))
-    values = rows.select(*keys, F.col(value).alias("_value")).where(F.col("_value").isNotNull())
-    found = _quantiles_by_narrowing(values, list(keys), quantiles, sort_limit)
-    return sizes.drop("_size").join(found, list(keys), "left")
+    # Structs are equal even where their fields are null, so a null key finds its partners.
+    group = F.struct(*keys).alias("_group")
+    values = rows.select(group, F.col(value).alias("_value")).where(F.col("_value").isNotNull())
+    found = _quantiles_by_narrowing(values, ["_group"], quantiles, sort_limit)
+    return sizes.select("*", group).join(found, "_group", "left").drop("_size", "_group")
 
 
 def _quantiles_by_narrowing(
