@@ -1,6 +1,8 @@
 """Sessions, the cluster's shared folder, and ways to keep intermediate results."""
 
+import atexit
 import re
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -56,7 +58,8 @@ def task_count(spark: SparkSession) -> int:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Only a local session may leave the setting out; it then gets a new temporary folder, which is
+    removed when the process ends.
     """
     context = spark.sparkContext
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -64,6 +67,7 @@ def shared_folder(spark: SparkSession) -> Folder:
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder on shared storage")
         path = tempfile.mkdtemp(prefix="tremorline-")
+        atexit.register(shutil.rmtree, path, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(path)
     return Folder(spark, path)
