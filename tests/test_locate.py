@@ -9,7 +9,7 @@ from tests.builders import BASE_PICKS, STATIONS, by_key, degrees_at, document, f
 from tests.comparing import assert_same_rows
 from tremorline import schemas
 from tremorline.functions.misfit import Grid
-from tremorline.operators import custom, network
+from tremorline.operators import custom, joins, network
 from tremorline.operators.documents import archive_events
 from tremorline.operators.grid_search import OriginShift, SearchModel, pool_picks
 from tremorline.operators.locate import locate, locate_on_grid
@@ -87,7 +87,15 @@ def test_a_much_repeated_id_shrinks_to_one_exact_entry_per_station(spark, statio
     repeated = once.selectExpr("*", "explode(sequence(1, 50000))")
     single, pooled = (pool_picks(rows, stations).first().picks for rows in (once, repeated))
     assert [pick.weight for pick in pooled] == [50_000] * 4
-    assert [pick.travel_time for pick in pooled] == [pick.travel_time for pick in single]
+    assert sorted(pick[:3] for pick in pooled) == sorted(pick[:3] for pick in single)
+
+
+def test_hot_ids_and_long_station_lists_change_no_location(events, stations, monkeypatch):
+    repeated = checkpointed(events.selectExpr("*", "explode(sequence(1, 3000))"))
+    located = positions(locate(repeated, stations, 2, OriginShift.MEAN))
+    assert located == at_nodes(NODES)
+    monkeypatch.setattr(joins, "INLINE_ROW_LIMIT", 2)
+    assert positions(locate(events, stations, 2, OriginShift.MEAN)) == at_nodes(NODES)
 
 
 def test_usage_ranking_and_extent(events, stations):

@@ -8,7 +8,7 @@ from tremorline.operators import coverage, network, periods, relocation
 from tremorline.operators.augment import copy_into_batches
 from tremorline.operators.catalog import audit_catalog
 from tremorline.operators.documents import archive_events
-from tremorline.operators.locate import FIELDS_READ, locate
+from tremorline.operators.locate import FIELDS_READ, locate, locate_on_grid
 from tremorline.operators.pickfiles import decode_pickfiles, flatten_picks, sound_files
 from tremorline.sources.tables import load_table
 
@@ -46,15 +46,20 @@ def test_methods_parse_each_line_once_and_never_shuffle_by_station(table, plan_o
     events = archive_events(table("archive_lines"), *FIELDS_READ[method])
     plan = plan_of(locate(events, table("stations"), method))
     assert plan.count("from_json") == 1
-    assert shuffles(plan) == plan.count("Exchange hashpartitioning(event_id") == method
-    assert plan.count("BroadcastHashJoin") == min(method, 1)
+    assert shuffles(plan) == plan.count("Exchange hashpartitioning(event_id") == min(method, 1)
+    assert not re.search("Sort|Window", plan)
+
+
+def test_lines_that_are_located_on_their_own_are_not_shuffled(table, plan_of):
+    events = archive_events(table("archive_lines"), *FIELDS_READ[2])
+    assert "Exchange" not in plan_of(locate_on_grid(events, table("stations"), each_row=True))
 
 
 def test_catalog_locators_read_only_the_pick_fields_that_they_use(table, plan_of):
     located = relocation.locate_robust(table("quakes"), table("stations"))
     picks = "observations:array<struct<station:string,phase:string,arrival_time:double>>>"
     assert f"longitude:double,{picks}" in plan_of(located, "formatted")
-    assert plan_of(located).count("Exchange hashpartitioning(event_id") == 1
+    assert "Exchange" not in plan_of(located)
 
 
 def test_audits_read_only_the_pick_fields_that_they_use(table, plan_of):

@@ -25,7 +25,7 @@ def score_methods(events: DataFrame, stations: DataFrame, min_picks: int = 4) ->
 
     All locators are scored on the same events: those searched with ``min_picks`` usable picks.
     """
-    events = checkpointed(events.select("event_id", *ORIGIN, "observations"))
+    events = _parsed_once(events)
     pooled = pool_picks(events, stations).where(
         (F.col("status") == "searched") & (F.col("n_usable") >= min_picks)
     )
@@ -64,7 +64,7 @@ def score_methods(events: DataFrame, stations: DataFrame, min_picks: int = 4) ->
 
 def report_grid_edges(events: DataFrame, stations: DataFrame) -> DataFrame:
     """Per batch: how many searches had no basis, hit the edge, or hinge on the origin shift."""
-    pooled = pool_picks(events, stations).select("event_id", "status", "picks")
+    pooled = pool_picks(_parsed_once(events), stations).select("event_id", "status", "picks")
     searched = F.col("status") == "searched"
 
     def on_edge(shift: OriginShift) -> Column:
@@ -88,9 +88,8 @@ def report_grid_edges(events: DataFrame, stations: DataFrame) -> DataFrame:
 
 def measure_ensemble_scatter(events: DataFrame, stations: DataFrame) -> DataFrame:
     """Per source event: the mean relocation of its perturbed copies, and how far they scatter."""
-    copies = locate_on_grid(
-        events.where(F.col("event_id") >= 0), stations, shift=OriginShift.MEAN, searched_only=True
-    )
+    events = _parsed_once(events.where(F.col("event_id") >= 0))
+    copies = locate_on_grid(events, stations, shift=OriginShift.MEAN, searched_only=True)
     # Copies mostly agree on a few nodes, so counting them per position shrinks a hot source.
     spots = checkpointed(
         copies.groupBy(
@@ -170,6 +169,10 @@ def summarise_method_shifts(locations: DataFrame) -> DataFrame:
     )
 
 
+def _parsed_once(events: DataFrame) -> DataFrame:
+    return checkpointed(events.select("event_id", *ORIGIN, "observations"))
+
+
 def _with_rms(positions: DataFrame) -> DataFrame:
     """Add the standard deviation of the residuals of pooled ``picks`` at the point ``(x, y)``."""
 

@@ -1,14 +1,18 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tremorline.runtime import checkpointed
 
 # Rows of a narrow table that may be copied to every executor: some tens of megabytes.
 BROADCAST_ROW_LIMIT = 500_000
+# Rows of a narrow table that may become part of a plan: about a megabyte.
+INLINE_ROW_LIMIT = 20_000
 # The most rows of one key that a task of a shuffled join should get.
 PIECE_ROWS = 100_000
 _SALTS = 32
@@ -47,6 +51,28 @@ def join_lookup(
     return join_splitting_hot_keys(rows, lookup, on, how, spread_by=spread_by)
 
 
+def inline_lookup(lookup: DataFrame, key: str) -> Callable[[Column], Column] | None:
+    """A function from a key to the array of its rows in ``lookup``; none if there are too many.
+
+    Unlike a join, it can be applied to the elements of an array, which then need not be unnested
+    and shuffled back together. The rows travel in the plan as a hash table.
+    """
+    keyed = lookup.where(F.col(key).isNotNull()).select(F.hash(key), F.struct("*"))
+    rows = keyed.take(INLINE_ROW_LIMIT + 1)
+    if len(rows) > INLINE_ROW_LIMIT:
+        return None
+    buckets = [[] for _ in range(2 * len(rows) + 1)]
+    for code, row in rows:
+        buckets[code % len(buckets)].append(row.asDict())
+    table = F.from_json(F.lit(json.dumps(buckets)), ArrayType(ArrayType(lookup.schema)))
+
+    def rows_of(value: Column) -> Column:
+        bucket = table[F.pmod(F.hash(value), F.lit(len(buckets)))]
+        return F.filter(bucket, lambda row: row[key] == value)
+
+    return rows_of
+
+
 def join_splitting_hot_keys(
     rows: DataFrame,
     partners: DataFrame,

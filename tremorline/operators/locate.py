@@ -69,13 +69,15 @@ def locate_on_grid(
     shift: OriginShift = OriginShift.SUM,
     model: SearchModel = SearchModel(),
     searched_only: bool = False,
+    each_row: bool = False,
 ) -> DataFrame:
     """Method 2: the node about the catalog epicentre that explains the P arrivals best.
 
-    Rows that share an id, and any ``within`` columns, are located together. Events with too few
-    or incomplete picks land on the grid's south-west corner, unless ``searched_only`` drops them.
+    Rows that share an id, and any ``within`` columns, are located together, unless ``each_row`` is
+    to stand alone. Events with too few or incomplete picks land on the grid's south-west corner,
+    unless ``searched_only`` drops them.
     """
-    pooled = pool_picks(events, stations, *within)
+    pooled = pool_picks(events, stations, *within, each_row=each_row)
     if searched_only:
         pooled = pooled.where(F.col("status") == "searched")
     needed = pooled.select(*within, "event_id", "longitude", "latitude", "picks")

@@ -1,14 +1,15 @@
 """From nested events to flat picks with station coordinates, and back to one row per event."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions import geo
-from tremorline.functions.columns import all_present
+from tremorline.functions.columns import all_present, evaluate_once
 from tremorline.functions.numbers import finite
-from tremorline.operators.joins import fits_broadcast, join_lookup
+from tremorline.operators.joins import fits_broadcast, inline_lookup, join_lookup
+from tremorline.runtime import checkpointed
 from tremorline.schemas import STATION_POSITION
 
 ORIGIN = ("ref_time", "latitude", "longitude")
@@ -75,10 +76,43 @@ def attach_station_rows(picks: DataFrame, stations: DataFrame, how: str = "inner
     repeated picks.
     """
     stations, small = _sized(stations)
-    listed = stations.groupBy(F.col("sta").alias("station"), *STATION_POSITION).agg(
-        F.count("*").alias("n_rows")
+    return join_lookup(picks, station_rows(stations), "station", how, small=small)
+
+
+def station_rows(stations: DataFrame) -> DataFrame:
+    """Every position listed for a ``station`` code, and the ``n_rows`` that list it."""
+    listed = stations.groupBy(F.col("sta").alias("station"), *STATION_POSITION)
+    return listed.agg(F.count("*").alias("n_rows"))
+
+
+def pair_in_place(events: DataFrame, sites: DataFrame, *fields: str) -> DataFrame:
+    """Replace ``observations`` by ``pairs`` of a ``pick`` and each ``site`` of its ``station``.
+
+    Picks keep the named fields. Sites are looked up inside each row, without a shuffle; only a list
+    too long for that is joined to the unnested picks, which then have to be nested again.
+    """
+    narrow = only_pick_fields(events, *fields)
+    header = narrow.drop("observations").columns
+    if sites_of := inline_lookup(sites, "station"):
+
+        def pairs_of(pick: Column) -> Column:
+            return F.transform(
+                sites_of(pick.station), lambda site: F.struct(
+                    pick.alias("pick"), site.alias("site")
+                )
+            )
+
+        pairs = F.flatten(F.transform(F.coalesce("observations", F.array()), pairs_of))
+        return evaluate_once(narrow, pairs=pairs).drop("observations")
+    # The checkpoint pins the row numbers, which a recomputed task might deal out differently.
+    numbered = checkpointed(narrow.withColumn("_row", F.monotonically_increasing_id()))
+    picks = numbered.select("_row", *header, F.explode_outer("observations").alias("pick"))
+    packed = sites.select("station", F.struct("*").alias("site"))
+    flat = join_lookup(
+        picks.select("*", "pick.station"), packed, "station", "left", spread_by="_row"
     )
-    return join_lookup(picks, listed, "station", how, small=small)
+    pairs = F.collect_list(F.when(F.col("site").isNotNull(), F.struct("pick", "site")))
+    return flat.groupBy("_row", *header).agg(pairs.alias("pairs")).drop("_row")
 
 
 def station_positions(stations: DataFrame) -> DataFrame:
@@ -126,17 +160,40 @@ def catalog_residual() -> Column:
     return F.col("travel_time") - F.col("distance_km") / geo.wave_speed(F.col("phase"))
 
 
-def gather_picks(picks: DataFrame, min_stations: int, *fields: str) -> DataFrame:
-    """Nest :func:`timed_picks` into one row per quake recorded at enough distinct stations.
+def gather_picks(
+    quakes: DataFrame,
+    positions: DataFrame,
+    min_stations: int,
+    phases: Sequence[str] = ("P",),
+    fields: Sequence[str] = (),
+    **derived: Callable[[Column], Column],
+) -> DataFrame:
+    """The :func:`timed_picks` of each quake recorded at enough distinct stations, still nested.
 
-    ``picks`` holds ``x``, ``y``, ``travel_time`` and any further ``fields``. Catalog ids are
-    unique, so a group is never larger than the single row that it was unnested from.
+    ``positions`` are :func:`station_positions`, perhaps with further columns. ``picks`` holds
+    ``x``, ``y``, ``travel_time`` and what each ``derived`` function makes of a pair of ``pick`` and
+    ``site``; any further ``fields`` that these read of a pick must be named.
     """
-    events = picks.groupBy("event_id", "longitude", "latitude").agg(
-        F.size(F.collect_set("station")).alias("n_stations"),
-        F.collect_list(F.struct("x", "y", "travel_time", *fields)).alias("picks"),
+
+    def is_timed(pair: Column) -> Column:
+        return pair.pick.phase.isin(*phases) & finite(pair.pick.arrival_time).isNotNull()
+
+    def described(pair: Column) -> Column:
+        x, y = geo.offset_km(*(pair.site[axis] for axis in STATION_POSITION))
+        values = {"x": x, "y": y, "travel_time": pair.pick.arrival_time - F.col("ref_time")}
+        values |= {name: derive(pair) for name, derive in derived.items()}
+        return F.struct(*(value.alias(name) for name, value in values.items()))
+
+    located = quakes.where(all_present(*ORIGIN)).select("event_id", *ORIGIN, "observations")
+    paired = pair_in_place(located, positions, *LOCATOR_PICKS, *fields)
+    events = evaluate_once(
+        paired.withColumn("pairs", F.filter("pairs", is_timed)),
+        n_stations=F.size(F.array_distinct("pairs.pick.station")),
+        picks=F.transform("pairs", described),
+    )
+    return events.where(F.col("n_stations") >= min_stations).select(
+        "event_id", "longitude", "latitude", "n_stations", "picks", F.size("picks").alias("n_picks")
     )
-    return events.where(F.col("n_stations") >= min_stations).withColumn("n_picks", F.size("picks"))
 
 
 def _sized(stations: DataFrame) -> tuple[DataFrame, bool]:

@@ -1,20 +1,21 @@
 """Alternative locators for the reviewed catalog, each mending a weakness of the plain search.
 
-All take ``quakes`` and ``stations``, shuffle the picks once by event and return one row per quake
-that has picks at four or more placed stations.
+All take ``quakes`` and ``stations``, need no shuffle and return one row per quake that has
+picks at four or more placed stations.
 """
 
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions import geo, misfit
 from tremorline.functions.descent import descend
 from tremorline.functions.misfit import Grid
+from tremorline.functions.numbers import finite
 from tremorline.operators.pickfiles import UNREADABLE_UNCERTAINTY
-from tremorline.operators.picks import gather_picks, timed_picks
+from tremorline.operators.picks import gather_picks, station_positions
 from tremorline.operators.solving import solve_events
 
 MIN_STATIONS = 4
@@ -34,7 +35,7 @@ def locate_robust(quakes: DataFrame, stations: DataFrame, grid: Grid = Grid()) -
         node = misfit.first_minimum(np.einsum("enp,p->en", by_node, side))
         return *grid.offsets(node), np.median(misfit.value_at(by_node, node), axis=1)
 
-    events = gather_picks(timed_picks(quakes, stations), MIN_STATIONS)
+    events = gather_picks(quakes, station_positions(stations), MIN_STATIONS)
     located = solve_events(events, best_node, "x double, y double, origin_shift double", grid.size)
     return located.select("event_id", "n_picks", *geo.moved_epicentre("x", "y"), "origin_shift")
 
@@ -65,12 +66,19 @@ def locate_weighted_3d(
         km = np.sqrt(level[np.arange(len(x)), :, node] + depths[layer, None] ** 2)
         return *grid.offsets(node), depths[layer], (share * (travel_time - km / speed)).sum(axis=1)
 
-    stated = F.coalesce("uncertainty", F.lit(UNREADABLE_UNCERTAINTY))
-    deviation = F.greatest(stated, F.lit(LEAST_UNCERTAINTY_S))
-    picks = timed_picks(quakes, stations, ("P", "S"), "uncertainty").withColumns(
-        {"speed": geo.wave_speed(F.col("phase")), "weight": 1 / (deviation * deviation)}
+    def weight(pair: Column) -> Column:
+        stated = F.coalesce(finite(pair.pick.uncertainty), F.lit(UNREADABLE_UNCERTAINTY))
+        return 1 / geo.squared_length(F.greatest(stated, F.lit(LEAST_UNCERTAINTY_S)))
+
+    events = gather_picks(
+        quakes,
+        station_positions(stations),
+        MIN_STATIONS,
+        phases=("P", "S"),
+        fields=["uncertainty"],
+        speed=lambda pair: geo.wave_speed(pair.pick.phase),
+        weight=weight,
     )
-    events = gather_picks(picks, MIN_STATIONS, "speed", "weight")
     schema = "x double, y double, depth double, origin_shift double"
     located = solve_events(events, best_node, schema, grid.size)
     return located.select("event_id", *geo.moved_epicentre("x", "y"), "depth", "origin_shift")
@@ -98,7 +106,7 @@ def locate_refined(
             next_scale = np.where(grid.on_edge(node), scale, scale / zoom)
         return east[:, 0], north[:, 0], scale[:, 0] * grid.step_km
 
-    events = gather_picks(timed_picks(quakes, stations), MIN_STATIONS)
+    events = gather_picks(quakes, station_positions(stations), MIN_STATIONS)
     located = solve_events(events, walk, "x double, y double, step_km double", grid.size)
     return located.select("event_id", *geo.moved_epicentre("x", "y"), "step_km")
 
@@ -120,6 +128,6 @@ def locate_least_squares(
         point, cost = descend(start, np.stack([x, y], axis=2), travel_time, geo.P_SPEED, damping)
         return point[:, 0], point[:, 1], cost
 
-    events = gather_picks(timed_picks(quakes, stations), MIN_STATIONS)
+    events = gather_picks(quakes, station_positions(stations), MIN_STATIONS)
     located = solve_events(events, fit, "x double, y double, cost double", values_per_pick=32)
     return located.select("event_id", "n_picks", *geo.moved_epicentre("x", "y"), "cost")

@@ -1,14 +1,19 @@
 """Travel times and their residuals: what they reveal about picks, clocks and wave speeds."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions import geo, misfit
 from tremorline.functions.columns import all_present
 from tremorline.functions.misfit import Grid
 from tremorline.functions.times import utc_date
-from tremorline.operators.joins import join_lookup
-from tremorline.operators.picks import catalog_residual, gather_picks, timed_picks, unnest_picks
+from tremorline.operators.picks import (
+    catalog_residual,
+    gather_picks,
+    station_positions,
+    timed_picks,
+    unnest_picks,
+)
 from tremorline.operators.quantiles import summarise_with_quantiles
 from tremorline.operators.solving import solve_events
 from tremorline.runtime import checkpointed
@@ -151,19 +156,21 @@ def fit_station_corrections(
         node = misfit.first_minimum(surface)
         return *grid.offsets(node), misfit.value_at(shifts, node)
 
-    picks = corrected = timed_picks(quakes, stations).select(
-        "event_id", "longitude", "latitude", "station", "x", "y", "travel_time"
-    )
+    def corrected_time(pair: Column) -> Column:
+        return pair.pick.arrival_time - F.col("ref_time") - pair.site.correction
+
+    positions = station_positions(stations)
+    sites = positions.withColumn("correction", F.lit(0.0))
     distance = geo.length(F.col("x") - F.col("node_x"), F.col("y") - F.col("node_y"))
     left = F.col("travel_time") - distance / geo.P_SPEED - F.col("origin_shift")
     schema = "node_x double, node_y double, origin_shift double"
     corrections = None
     for _ in range(iterations):
         if corrections is not None:
-            corrected = join_lookup(picks, corrections, "station").withColumn(
-                "travel_time", F.col("travel_time") - F.col("correction")
-            )
-        events = gather_picks(corrected, 4, "station")
+            sites = positions.join(corrections.drop("n_picks"), "station")
+        events = gather_picks(
+            quakes, sites, 4, station=lambda pair: pair.pick.station, travel_time=corrected_time
+        )
         located = checkpointed(solve_events(events, relocate, schema, grid.size, keep_picks=True))
         errors = located.select("node_x", "node_y", "origin_shift", F.inline("picks"))
         steps = summarise_with_quantiles(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions import geo, misfit
 from tremorline.functions.misfit import Grid
-from tremorline.operators.picks import gather_picks, timed_picks
+from tremorline.operators.picks import gather_picks, station_positions, timed_picks
 from tremorline.operators.quantiles import summarise_with_quantiles
 from tremorline.operators.solving import solve_events
 from tremorline.runtime import checkpointed
@@ -43,7 +43,7 @@ def worst_fitting_surfaces(quakes: DataFrame, stations: DataFrame, count: int =
         surface, _ = misfit.least_squares(grid.residuals(x, y, travel_time, geo.P_SPEED))
         return (surface.min(axis=1) / x.shape[1],)
 
-    events = gather_picks(timed_picks(quakes, stations), min_stations=4)
+    events = gather_picks(quakes, station_positions(stations), min_stations=4)
     scored = solve_events(events, least_misfit, "misfit_per_pick double", keep_picks=True)
     return misfit_surfaces(scored.orderBy(F.desc("misfit_per_pick"), "event_id").limit(count))
 
@@ -72,7 +72,7 @@ def estimate_uncertainty(
         return *mean, *sigma, region.sum(axis=1), region[:, on_edge].any(axis=1)
 
     spread = "sigma_x_km double, sigma_y_km double, region_nodes int, open_region boolean"
-    events = gather_picks(timed_picks(quakes, stations), min_stations=3)
+    events = gather_picks(quakes, station_positions(stations), min_stations=3)
     return solve_events(events, moments, f"x double, y double, {spread}", grid.size).select(
         "event_id",
         *geo.moved_epicentre("x", "y"),
@@ -148,7 +148,7 @@ def sweep_speeds(
         rms = (time[..., None] - at_best * slowness[:, 0]).std(axis=1)
         return rms, misfit.first_minimum(rms, _RMS_TOLERANCE)
 
-    events = gather_picks(timed_picks(quakes, stations), min_stations=4)
+    events = gather_picks(quakes, station_positions(stations), min_stations=4)
     fits = (
         solve_events(events, rms_by_speed, "by_speed array<double>, best int", grid.size)
         .select("best", F.posexplode("by_speed").alias("index", "rms"))
