@@ -4,15 +4,11 @@ import json
 
 from pyspark.sql import functions as F
 
-from tests.builders import by_key, document, frame, observation, quake, rows_of
+from tests.builders import by_key, document, frame, quake, rows_of
 from tremorline import schemas
 from tremorline.functions.numbers import read_integer, read_number, write_number
-from tremorline.operators.documents import (
-    fill_templates,
-    parse_documents,
-    to_documents,
-    to_templates,
-)
+from tremorline.operators.documents import parse_documents, to_documents
+from tremorline.operators.templates import fill_templates, to_templates
 from tremorline.sources.documents import read_documents, write_documents
 
 
@@ -46,7 +42,7 @@ def test_one_bad_value_leaves_the_others_intact(spark):
     assert found == [("AAA", None), ("BBB", 12.0), (None, 15.0)]
 
 
-def test_events_survive_a_round_trip_with_quoted_times(spark, tmp_path):
+def test_events_survive_a_round_trip_with_only_the_origin_time_quoted(spark, tmp_path):
     rows = [quake(1), quake(2, []), quake(3, observations=None), {"event_id": 4}]
     events = frame(spark, rows, schemas.EVENT)
     write_documents(to_documents(events), str(tmp_path))
@@ -56,7 +52,7 @@ def test_events_survive_a_round_trip_with_quoted_times(spark, tmp_path):
         (json.loads(row.json_text) for row in written.collect()), key=lambda d: d["Event_id"]
     )
     assert first["RefTime"] == "327511920"
-    assert first["Observations"][0]["Arrival_time"] == "327511926.47"
+    assert first["Observations"][0]["Arrival_time"] == 327511926.47
 
 
 def test_written_numbers_read_back_exactly(spark):
@@ -66,12 +62,29 @@ def test_written_numbers_read_back_exactly(spark):
     assert values.where(~read_number(write_number(F.col("x"))).eqNullSafe(F.col("x"))).isEmpty()
 
 
-def test_templates_fill_to_the_same_events(spark):
-    odd_picks = [observation('"},', None, None), observation("é", "P", 1e-7)]
-    rows = [quake(1), quake(2, []), quake(3, observations=odd_picks), {"event_id": 4}]
-    events = frame(spark, rows, schemas.EVENT)
-    parsed = parse_documents(fill_templates(to_templates(events)))
-    assert rows_of(parsed.select(*events.columns)) == rows_of(events)
+def test_templates_fill_to_the_same_documents(spark):
+    odd_picks = [('"},\\', None, None), ("é]", "P", "1e-7")]
+    texts = [
+        document(1),
+        document(2, []),
+        document(3, odd_picks, Extra={"Event_id": [8, {"Observations": []}]}),
+        json.dumps(json.loads(document(4, Observations=[None, {}])), indent="\t"),
+        document(5, Observations="lost"),
+        ' {"Event_id" : 6 } ',
+    ]
+    templates = to_templates(frame(spark, [(text,) for text in texts], "json_text string"))
+    filled = [json.loads(row.json_line) for row in fill_templates(templates).collect()]
+    assert sorted(map(repr, filled)) == sorted(repr(json.loads(text)) for text in texts)
+    assert templates.where("reason IS NOT NULL").isEmpty()
+
+
+def test_documents_that_cannot_be_cut_open_are_turned_away(spark):
+    texts = [
+        r'{"Event\u005fid": 1}',
+        '{"Event_id": 2, "Deep": ' + "[" * 70 + "1, 2" + "]" * 70 + "}",
+    ]
+    templates = to_templates(frame(spark, [(text,) for text in texts], "json_text string"))
+    assert rows_of(templates.select("reason")) == [("unusual_json",)] * 2
 
 
 def test_readable_numbers(spark):

@@ -60,6 +60,50 @@ def test_archive_build_adds_only_missing_months(spark, tmp_path):
     assert reasons(spark, paths[2]) == ["bad_id", "id_out_of_range", "not_a_document"]
 
 
+def test_copies_differ_only_in_id_dropped_pick_and_noised_times(spark, tmp_path):
+    picks = [
+        {"Station": "A", "Type": "Phase", "Arrival_time": 946684800.0, "Picker": {"v": [1, 2.0]}},
+        {"Arrival_time": "946684801.25", "Station": "B", "Type": "Phase", "Residual": "_"},
+        {"Station": "C", "Type": "Coda", "Arrival_time": 946684801.5},
+        {"Station": "D", "Type": "Phase", "Arrival_time": "*****", "Channel": None},
+    ]
+    header = {"RefTime": "946684800.0", "Depth": "*****", "Latitude": 46.0, "Note": "a, b]"}
+    sources = {n: {**header, "Observations": picks, "Event_id": n} for n in range(1, 13)}
+    sources[0] = {"Event_id": 0}
+    texts = {f"{n}.json": json.dumps(source, indent=n % 2 or None) for n, source in sources.items()}
+    docs, bad = write_files(tmp_path / "docs", texts), f"{tmp_path}/bad"
+    augment.augment_batch(spark, docs, f"{tmp_path}/batch", bad, 19800101)
+    augment.build_monthly_archive(spark, docs, f"{tmp_path}/archive", bad, 0, 1, copies=1)
+
+    lines = sorted(row.json_text for row in read_documents(spark, f"{tmp_path}/batch").collect())
+    assert lines == sorted(
+        r.json_line for r in read_archive(spark, f"{tmp_path}/archive").collect()
+    )
+    assert len(lines) == len(sources)
+    for copy in map(json.loads, lines):
+        expected = sources[copy["Event_id"] - ID] | {"Event_id": copy["Event_id"]}
+        if "Observations" in expected:
+            kept = {pick["Station"]: pick for pick in copy["Observations"]}
+            expected["Observations"] = [pick for pick in picks if pick["Station"] in kept]
+            assert len(kept) == len(picks) - 1
+            for source in picks[:2]:
+                if noised := kept.get(source["Station"]):
+                    change = float(noised["Arrival_time"]) - float(source["Arrival_time"])
+                    assert isinstance(noised["Arrival_time"], str) and 0 < abs(change) < 2
+                    noised["Arrival_time"] = source["Arrival_time"]
+        assert repr(copy) == repr(expected)
+
+
+def test_one_run_stores_locations_and_the_usage_of_all_events(spark, station_csv, tmp_path):
+    lines = f"{document(1)}\n{document(2, RefTime=None)}\njunk"
+    archive = write_files(tmp_path / "archive", {"19800101/all.json": lines})
+    database, bad = FolderDatabase(spark, f"{tmp_path}/db"), f"{tmp_path}/bad"
+    relocate.relocate(spark, archive, station_csv, database, "grid", 2, bad, usage_table="usage")
+    assert database.read_table("grid").count() == 1
+    usage = rows_of(database.read_table("usage").select("sta", "n_events"))
+    assert usage == [(code, 2) for code in ("AAA", "BBB", "CCC", "DDD")]
+
+
 def test_relocation_refuses_bad_requests_before_writing(spark, archive, station_csv, tmp_path):
     database, quarantine = FolderDatabase(spark, f"{tmp_path}/db"), f"{tmp_path}/bad"
     relocate.relocate(spark, archive, station_csv, database, "first", 1, quarantine, [19800101])

@@ -32,7 +32,8 @@ OBSERVATION_KEYS: _Fields = {
     "uncertainty": ("Uncertainty", read_number),
     "residual": ("Residual", read_number),
 }
-_WRITTEN_IN_QUOTES = ("ref_time", "arrival_time")
+# Times are written without an exponent: the origin's in quotes, an arrival's as a bare number.
+_WRITERS = {"ref_time": write_number, "arrival_time": lambda t: F.try_parse_json(write_number(t))}
 _PARSER_OPTIONS = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "doubtful"}
 
 
@@ -99,7 +100,7 @@ def archive_events(
 
 
 def to_documents(events: DataFrame) -> DataFrame:
-    """Events under their document keys, with times as quoted numbers, ready for ``write.json``."""
+    """Events under their document keys, ready for ``write.json``."""
     observations = F.transform(
         "observations", lambda pick: F.struct(*_keyed(pick.getField, OBSERVATION_KEYS))
     )
@@ -110,49 +111,6 @@ def to_documents(events: DataFrame) -> DataFrame:
     )
 
 
-def to_templates(events: DataFrame) -> DataFrame:
-    """Events with everything but their id and arrival times already rendered as JSON.
-
-    Copies of an event differ in nothing else, so a job that writes many renders the rest once.
-    Templates can be perturbed like events, and :func:`fill_templates` completes them.
-    """
-
-    def rest_of(value_of: Callable[[str], Column], fields: _Fields) -> Column:
-        text = F.to_json(F.struct(*_keyed(value_of, fields)), {"ignoreNullFields": "false"})
-        return F.substr(text, F.lit(2)).alias("rest")
-
-    fixed = {name: key for name, key in OBSERVATION_KEYS.items() if name != "arrival_time"}
-    observations = F.transform(
-        "observations",
-        lambda pick: F.struct(
-            pick.obs_type.alias("obs_type"),
-            pick.arrival_time.alias("arrival_time"),
-            rest_of(pick.getField, fixed),
-        ),
-    )
-    return events.select(
-        "event_id", rest_of(F.col, HEADER_KEYS), observations.alias("observations")
-    )
-
-
-def fill_templates(templates: DataFrame) -> DataFrame:
-    """The ``json_line`` of each row of :func:`to_templates`."""
-
-    def member(opening: str, value: Column, closing: str) -> Column:
-        return F.coalesce(F.concat(F.lit(opening), value.cast("string"), F.lit(closing)), F.lit(""))
-
-    def rendered(pick: Column) -> Column:
-        time = member('"Arrival_time":"', write_number(pick.arrival_time), '",')
-        return F.concat(F.lit("{"), time, pick.rest)
-
-    line = F.concat(
-        member('{"Event_id":', F.col("event_id"), ","),
-        member('"Observations":[', F.array_join(F.transform("observations", rendered), ","), "],"),
-        "rest",
-    )
-    return templates.select(line.alias("json_line"))
-
-
 def _as_text(fields: _Fields) -> list[str]:
     return [f"{key} string" for key, _ in fields.values()]
 
@@ -166,6 +124,6 @@ def _typed(record: Column, fields: _Fields) -> list[Column]:
 
 def _keyed(value_of: Callable[[str], Column], fields: _Fields) -> list[Column]:
     return [
-        (write_number(value_of(name)) if name in _WRITTEN_IN_QUOTES else value_of(name)).alias(key)
+        (_WRITERS[name](value_of(name)) if name in _WRITERS else value_of(name)).alias(key)
         for name, (key, _) in fields.items()
     ]

@@ -6,16 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tremorline.functions import batches
 from tremorline.operators.augment import Perturbation, copy_into_batches, trace_perturbation
-from tremorline.operators.documents import (
-    fill_templates,
-    parse_documents,
-    to_documents,
-    to_templates,
-)
+from tremorline.operators.documents import parse_documents
+from tremorline.operators.templates import fill_templates
 from tremorline.plans.screening import screen_source_documents
 from tremorline.runtime import checkpointed, run_side_by_side
 from tremorline.sources import archive
-from tremorline.sources.documents import read_documents, write_documents
+from tremorline.sources.documents import read_documents, write_document_lines
 from tremorline.sources.folders import Folder
 
 
@@ -32,7 +28,7 @@ def augment_batch(
     Returns a lazy account of what became of each source observation in the written copy.
     """
     sources = checkpointed(screen_source_documents(spark, documents, quarantine))
-    write_documents(to_documents(copy_into_batches(sources, [batch], perturbation)), output)
+    write_document_lines(fill_templates(copy_into_batches(sources, [batch], perturbation)), output)
     written = parse_documents(read_documents(spark, output), "json_text", (), ["arrival_time"])
     return trace_perturbation(sources, written, batch, perturbation)
 
@@ -59,7 +55,7 @@ def build_monthly_archive(
     missing = sorted(set(calendar).difference(archive.list_months(spark, output)))
     if not missing:
         return []
-    sources = checkpointed(to_templates(screen_source_documents(spark, documents, quarantine)))
+    sources = checkpointed(screen_source_documents(spark, documents, quarantine))
 
     def write(month: int) -> None:
         lines = fill_templates(copy_into_batches(sources, calendar[month], perturbation))

@@ -16,6 +16,11 @@ def write_documents(documents: DataFrame, path: str) -> None:
     VersionedTable(documents.sparkSession, path, file_format="json").replace(documents)
 
 
+def write_document_lines(lines: DataFrame, path: str) -> None:
+    """:func:`write_documents` for documents that are already rendered as ``json_line``."""
+    VersionedTable(lines.sparkSession, path, file_format="text").replace(lines.select("json_line"))
+
+
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """``file_path`` and ``json_text`` of each document of a collection.
 
