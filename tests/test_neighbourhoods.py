@@ -10,7 +10,7 @@ from tests.builders import by_key, degrees_at, distance_matrix, frame, quake, ro
 from tremorline import schemas
 from tremorline.operators.aftershocks import decluster, trace_families
 from tremorline.operators.clusters import cluster_epicentres
-from tremorline.operators.event_pairs import find_duplicates
+from tremorline.operators.event_pairs import duplicate_candidates, find_duplicates
 from tremorline.operators.graphs import connected_components, follow_to_roots
 from tremorline.operators.proximity import nearest_neighbours
 
@@ -71,6 +71,17 @@ def test_duplicates_match_brute_force_in_one_hot_block(spark):
     assert sorted(rows_of(find_duplicates(frame(spark, rows, schemas.QUAKE)))) == expected
 
 
+def test_coincident_quakes_without_a_telling_common_station_are_never_paired(spark):
+    entries = spark.range(5000).selectExpr(
+        "id AS event_id",
+        "0d AS ref_time",
+        *(f"1d AS {axis}" for axis in ("px", "py", "pz")),
+        "array('EVERYWHERE', 'A' || greatest(id, 1), 'B' || id) AS codes",
+    )
+    pairs = duplicate_candidates(entries, within_s=2.0, within_km=15.0)
+    assert rows_of(pairs.select("probe.event_id", "target.event_id")) == [(0, 1)]
+
+
 def test_clusters_match_brute_force_when_boxes_must_be_halved(spark):
     random = np.random.default_rng(4)
     along = np.linspace(0, 3, 120)
