@@ -4,6 +4,9 @@ import os
 import re
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import closing, contextmanager
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +17,10 @@ from tremorline.sources.folders import Folder
 ADDRESS_VARIABLE = "TREMORLINE_DB_URL"
 USER_VARIABLE = "TREMORLINE_DB_USER"
 PASSWORD_VARIABLE = "TREMORLINE_DB_PASSWORD"
+CLASS_VARIABLE = "TREMORLINE_DB_CLASS"
 
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
+_ID_LIMITS = (-(2**63), 2**63 - 1)
 
 
 class TableExistsError(Exception):
@@ -70,7 +75,8 @@ class JdbcDatabase(Database):
     """A relational database whose JDBC library is on Spark's class path.
 
     Credentials that are not given come from the environment. At most ``connections`` tasks talk
-    to one table at a time.
+    to one table at a time. ``jdbc_class`` names the library's class where the URL does not tell it,
+    and ``options`` are further JDBC options of Spark or properties of the connection.
     """
 
     def __init__(
@@ -80,25 +86,27 @@ class JdbcDatabase(Database):
         user: str | None = None,
         password: str | None = None,
         connections: int = 8,
+        jdbc_class: str | None = None,
+        options: Mapping[str, str] | None = None,
     ):
         self.spark = spark
+        self.url = url
         self.connections = connections
         login = {
-            "url": url,
             "user": user or os.environ.get(USER_VARIABLE),
             "password": password or os.environ.get(PASSWORD_VARIABLE),
+            "driver": jdbc_class or os.environ.get(CLASS_VARIABLE),
         }
-        self._login = {key: value for key, value in login.items() if value is not None}
+        given = {key: value for key, value in login.items() if value is not None}
+        self._options = {"batchsize": "10000", "fetchsize": "10000", **given, **(options or {})}
         self._catalog = f"database_{uuid.uuid4().hex}"
-        spark.conf.set(f"spark.sql.catalog.{self._catalog}", _JDBC_CATALOG)
-        for key, value in {**self._login, "batchsize": "10000", "fetchsize": "10000"}.items():
-            spark.conf.set(f"spark.sql.catalog.{self._catalog}.{key}", value)
+        self._load_catalog()
 
     def has_table(self, name: str) -> bool:
         return self.spark.catalog.tableExists(self._qualified(name))
 
     def create_table(self, name: str, rows: DataFrame) -> None:
-        """Load a staging table, count it, and only then give it its name.
+        """Load a staging table, count it, index any ``event_id``, and only then give it its name.
 
         Each task commits on its own, so a failed job would otherwise leave part of a table, and a
         task repeated after its commit would double rows.
@@ -116,6 +124,11 @@ class JdbcDatabase(Database):
             rows.coalesce(self.connections).writeTo(self._qualified(staging)).append()
             if self._read(staging).count() != rows.count():
                 raise OSError(f"a repeated task doubled rows of {name}; run the job again")
+            if "event_id" in rows.columns:
+                with self._connection(staging) as (connection, table, event_id):
+                    connection.createStatement().execute(
+                        f"CREATE INDEX ids_{uuid.uuid4().hex[:24]} ON {table} ({event_id})"
+                    )
             self.spark.sql(f"ALTER TABLE {self._qualified(staging)} RENAME TO `{name}`")
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(staging)}")
@@ -123,10 +136,7 @@ class JdbcDatabase(Database):
     def read_table(self, name: str) -> DataFrame:
         """A whole table, fetched in parallel id ranges if it has an ``event_id``."""
         table = self._read(name)
-        if "event_id" not in table.columns or self.connections == 1:
-            return table
-        first_id, last_id = table.agg(F.min("event_id"), F.max("event_id")).first()
-        return table if first_id is None else self._read_in_ranges(name, first_id, last_id)
+        return self._read_in_ranges(name, *_ID_LIMITS) if "event_id" in table.columns else table
 
     def read_id_range(self, name: str, first_id: int, last_id: int) -> DataFrame:
         rows = self._read_in_ranges(name, first_id, last_id)
@@ -134,30 +144,98 @@ class JdbcDatabase(Database):
 
     def read_query(self, sql: str) -> DataFrame:
         """The result of a query in the database's own SQL."""
-        return self.spark.read.load(format="jdbc", query=sql, **self._login)
+        return self.spark.read.load(format="jdbc", url=self.url, query=sql, **self._options)
+
+    def _load_catalog(self) -> None:
+        """A loaded catalog keeps its options, so the login need not stay in the session."""
+        prefix = f"spark.sql.catalog.{self._catalog}"
+        options = {"url": self.url, **self._options}
+        settings = {prefix: _JDBC_CATALOG} | {f"{prefix}.{key}": v for key, v in options.items()}
+        try:
+            for key, value in settings.items():
+                self.spark.conf.set(key, value)
+            self.has_table("any_table")
+        finally:
+            for key in settings:
+                self.spark.conf.unset(key)
+
+    @contextmanager
+    def _connection(self, name: str) -> Iterator[tuple]:
+        """A plain connection, with a table's name and its id column quoted for this database."""
+        properties = self.spark._jvm.java.util.Properties()
+        properties.putAll(self._options)
+        manager = self.spark._jvm.java.sql.DriverManager
+        with closing(manager.getConnection(self.url, properties)) as connection:
+            mark = connection.getMetaData().getIdentifierQuoteString()
+            yield connection, f"{mark}{self._stored_name(name)}{mark}", f"{mark}event_id{mark}"
 
     def _read_in_ranges(self, name: str, first_id: int, last_id: int) -> DataFrame:
-        bounds = {"lowerBound": first_id, "upperBound": last_id}
-        return self._read(
-            name, partitionColumn="event_id", numPartitions=self.connections, **bounds
+        """The table in ranges that each hold about equally many of the rows between two ids."""
+        with self._connection(name) as (connection, table, event_id):
+            summary = connection.prepareStatement(
+                f"SELECT MIN({event_id}), MAX({event_id}), COUNT(*) FROM {table} "
+                f"WHERE {event_id} BETWEEN ? AND ?"
+            )
+
+            def occupied(low: int, high: int) -> tuple[int, ...]:
+                summary.setLong(1, low)
+                summary.setLong(2, high)
+                result = summary.executeQuery()
+                result.next()
+                return tuple(result.getLong(column) for column in (1, 2, 3))
+
+            cuts = balanced_cuts(occupied, first_id, last_id, self.connections)
+        ranges = [f"{event_id} >= {low} AND {event_id} < {high}" for low, high in pairwise(cuts)]
+        if cuts:
+            ranges += [f"{event_id} < {cuts[0]} OR {event_id} IS NULL", f"{event_id} >= {cuts[-1]}"]
+        return self.spark.read.jdbc(
+            self.url, table, predicates=ranges or None, properties=self._options
         )
 
-    def _read(self, name: str, **options: object) -> DataFrame:
-        return self.spark.read.options(**options).table(self._qualified(name))
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.table(self._qualified(name))
 
     def _qualified(self, name: str) -> str:
+        return f"{self._catalog}.`{self._stored_name(name)}`"
+
+    def _stored_name(self, name: str) -> str:
         # Derby turns the name of a renamed table into upper case.
-        in_derby = self._login["url"].startswith("jdbc:derby:")
-        return f"{self._catalog}.`{_checked(name.upper() if in_derby else name)}`"
+        return _checked(name.upper() if self.url.startswith("jdbc:derby:") else name)
 
 
-def open_database(spark: SparkSession, address: str | None = None) -> Database:
-    """The database at a ``jdbc:`` URL or a folder path, by default the one in the environment."""
+def balanced_cuts(
+    occupied: Callable[[int, int], tuple[int, ...]], first_id: int, last_id: int, parts: int
+) -> list[int]:
+    """Ids that cut a range into at most ``parts`` of about equally many rows, however ids clump.
+
+    ``occupied`` tells the least id, greatest id and row count of a range. Only ranges that a cut
+    would fall into are halved, and only until they hold a small share of a part.
+    """
+    pending = [occupied(first_id, last_id)]
+    share, passed, cuts = pending[0][2] / parts, 0, []
+    while pending and len(cuts) < parts - 1:
+        low, high, count = pending.pop()
+        goal = share * (len(cuts) + 1)
+        if passed + count > goal and count > share / 4 and low < high:
+            middle = (low + high) // 2
+            pending += [occupied(middle + 1, high), occupied(low, middle)]
+            continue
+        if passed and passed + count / 2 > goal:
+            cuts.append(low)
+        passed += count
+    return cuts
+
+
+def open_database(spark: SparkSession, address: str | None = None, **jdbc: object) -> Database:
+    """The database at a ``jdbc:`` URL or a folder path, by default the one in the environment.
+
+    Further arguments go to :class:`JdbcDatabase`.
+    """
     address = address or os.environ.get(ADDRESS_VARIABLE)
     if not address:
         raise ValueError(f"name a database or set {ADDRESS_VARIABLE}")
     if address.startswith("jdbc:"):
-        return JdbcDatabase(spark, address)
+        return JdbcDatabase(spark, address, **jdbc)
     return FolderDatabase(spark, address)
 
 
@@ -170,7 +248,7 @@ def embedded_database(spark: SparkSession) -> JdbcDatabase:
         raise RuntimeError(f"executors cannot share an embedded database: set {ADDRESS_VARIABLE}")
     home = Folder(spark, new_work_folder(spark, "embedded-database")).absolute
     spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
-    return JdbcDatabase(spark, f"jdbc:derby:{home}/tables;create=true", connections=1)
+    return JdbcDatabase(spark, f"jdbc:derby:{home}/tables;create=true", connections=4)
 
 
 def _checked(name: str) -> str:
