@@ -1,6 +1,12 @@
-"""The monthly archive: JSON Lines files of event documents in ``<root>/<yyyyMM01>/``."""
+"""The monthly archive: JSON Lines files of event documents in ``<root>/<yyyyMM01>/``.
+
+On a file system a month appears by a rename. An object store can rename only by copying, so there a
+month is written in place: a note says that it is begun, each attempt fills a subfolder of its own,
+and a second note names the one that is complete. A month that is only begun does not count.
+"""
 
 import re
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +15,12 @@ from pyspark.sql import functions as F
 from tremorline import schemas
 from tremorline.sources.folders import Folder
 
+_BEGUN, _COMMITTED = "_BEGUN", "_COMMITTED"
+
 
 def list_months(spark: SparkSession, root: str) -> list[int]:
-    """The months that the archive holds, ascending."""
-    folder = Folder(spark, root)
-    if not folder.exists():
-        raise FileNotFoundError(f"no archive at {root}")
-    return sorted(int(name) for name in folder.names() if re.fullmatch(r"-?[0-9]+", name))
+    """The complete months that the archive holds, ascending."""
+    return sorted(_month_folders(Folder(spark, root), None))
 
 
 def read_archive(spark: SparkSession, root: str, months: Iterable[int] | None = None) -> DataFrame:
@@ -23,33 +28,58 @@ def read_archive(spark: SparkSession, root: str, months: Iterable[int] | None =
 
     Other months' folders are not even listed, and a month that is absent adds nothing.
     """
-    present = list_months(spark, root)
-    chosen = present if months is None else sorted(set(months).intersection(present))
-    if not chosen:
+    folders = _month_folders(Folder(spark, root), months)
+    if not folders:
         return spark.createDataFrame([], schemas.ARCHIVE_LINE)
-    return label_months(spark.read.text([f"{root}/{month}" for month in chosen], lineSep="\n"))
+    return label_months(spark.read.text(list(folders.values()), lineSep="\n"))
 
 
 def label_months(lines: DataFrame) -> DataFrame:
     """Give the rows of a text scan of the archive, batch or streaming, their folder's month."""
-    month = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    return lines.select(
-        month.try_cast("int").alias("archive_month"), F.col("value").alias("json_line")
-    )
+    above = (F.substring_index("_metadata.file_path", "/", -levels) for levels in (2, 3))
+    month = F.coalesce(*(F.substring_index(path, "/", 1).try_cast("int") for path in above))
+    return lines.select(month.alias("archive_month"), F.col("value").alias("json_line"))
 
 
 def write_month(lines: DataFrame, root: str, month: int, compression: str = "none") -> None:
     """Add one month of ``json_line`` rows to the archive, completely or not at all."""
-    with (Folder(lines.sparkSession, root) / month).publishing() as staging:
-        lines.select("json_line").write.text(staging.path, compression=compression)
+    folder, writer = Folder(lines.sparkSession, root) / month, lines.select("json_line").write
+    if folder.in_object_store:
+        if _complete_folder(folder):
+            raise FileExistsError(folder.path)
+        if not folder.exists():
+            folder.write_note(_BEGUN, "")
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        writer.text((folder / attempt).path, compression=compression)
+        folder.write_note(_COMMITTED, attempt)
+        return
+    with folder.publishing() as staging:
+        writer.text(staging.path, compression=compression)
         for name in staging.names():
             (staging / name).move_to(staging / name.replace(".txt", ".json"))
 
 
 def write_archive(lines: DataFrame, root: str) -> None:
     """Unpack a table of ``(archive_month, json_line)`` into a new archive, line for line."""
+    # A line feed would end the line. To JSON a carriage return means just the same, wherever it is.
+    one_line = F.replace("json_line", F.lit("\n"), F.lit("\r")).alias("json_line")
     with Folder(lines.sparkSession, root).publishing() as staging:
-        by_month = lines.select("archive_month", "json_line").write.partitionBy("archive_month")
+        by_month = lines.select("archive_month", one_line).write.partitionBy("archive_month")
         by_month.text(staging.path)
         for name in staging.names():
             (staging / name).move_to(staging / name.removeprefix("archive_month="))
+
+
+def _month_folders(root: Folder, months: Iterable[int] | None) -> dict[int, str]:
+    if not root.exists():
+        raise FileNotFoundError(f"no archive at {root.path}")
+    present = {int(name) for name in root.names() if re.fullmatch(r"-?[0-9]+", name)}
+    chosen = sorted(present if months is None else present.intersection(months))
+    return {month: path for month in chosen if (path := _complete_folder(root / month))}
+
+
+def _complete_folder(month: Folder) -> str | None:
+    """Where a month's files lie, if it is complete."""
+    if not (month / _BEGUN).exists():
+        return month.path if month.exists() else None
+    return (month / month.read_note(_COMMITTED)).path if (month / _COMMITTED).exists() else None

@@ -13,6 +13,9 @@ from functools import cached_property
 
 from pyspark.sql import SparkSession
 
+# Hadoop's names for the stores that rename a folder by copying all that it holds.
+OBJECT_STORES = ("s3", "s3a", "gs", "wasb", "wasbs", "oss")
+
 
 class Folder:
     """A path on a Hadoop-compatible file system. It need not exist yet."""
@@ -42,6 +45,11 @@ class Folder:
         """The absolute path within its file system, such as ``/data``."""
         return self._files.makeQualified(self._location).toUri().getPath()
 
+    @property
+    def in_object_store(self) -> bool:
+        """Whether renaming here is neither cheap nor atomic."""
+        return self.qualified.partition(":")[0] in OBJECT_STORES
+
     def exists(self) -> bool:
         """Whether anything lies at this path."""
         return self._files.exists(self._location)

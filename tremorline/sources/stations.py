@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tremorline.functions.columns import evaluate_once
 from tremorline.functions.numbers import read_number
 from tremorline.schemas import STATION_COLUMNS
+from tremorline.sources.folders import Folder
 from tremorline.sources.text_files import read_text_files
 
 # Fields are read as text, so that one unreadable number spoils nothing else on its line.
@@ -15,16 +16,23 @@ _CSV_DIALECT = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# In a list typed by hand, a stray quote must not swallow the next lines. Only in a folder with this
+# note may a quoted code hold line breaks, or be empty without being null.
+_EXACT_NOTE = "_EXACT_QUOTING"
+_EXACT_DIALECT = {"multiLine": "true", "lineSep": "\n", "nullValue": "\0"}
 
 
 def read_station_list(spark: SparkSession, path: str) -> DataFrame:
     """The typed rows of a station CSV file, or of a folder of them."""
-    return spark.read.schema(_CSV_SCHEMA).options(**_CSV_DIALECT).csv(path).select(*_typed())
+    exact = _EXACT_DIALECT if (Folder(spark, path) / _EXACT_NOTE).exists() else {}
+    reader = spark.read.schema(_CSV_SCHEMA).options(**_CSV_DIALECT, **exact)
+    return reader.csv(path).select(*_typed())
 
 
 def write_station_list(stations: DataFrame, path: str) -> None:
-    """Write stations to a new folder in the form that :func:`read_station_list` reads."""
+    """Write stations to a new folder, from which :func:`read_station_list` gets them exactly."""
     stations.select(*STATION_COLUMNS).write.options(**_CSV_DIALECT).csv(path)
+    Folder(stations.sparkSession, path).write_note(_EXACT_NOTE, "Quoted fields may span lines.\n")
 
 
 def read_station_lines(spark: SparkSession, path: str) -> DataFrame:
