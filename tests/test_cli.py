@@ -42,6 +42,14 @@ def test_from_an_own_locator_to_a_published_table(spark, run, archive, station_c
     assert spark.read.parquet(f"{tmp_path}/live/locations_centroid").count() == 3
 
 
+def test_a_locator_gets_its_parameters(spark, run, archive, station_csv, tmp_path):
+    locator = {"locator": "tremorline.operators.custom:earliest_stations", "parameters": '{"k": 1}'}
+    table = {"database": tmp_path / "trial", "table": "own"}
+    run("relocate-with", archive=archive, stations=station_csv, **locator, **table)
+    located = spark.read.parquet(f"{tmp_path}/trial/own").collect()
+    assert {(row.longitude, row.latitude) for row in located} == {(-121.75, 45.75)}
+
+
 def test_a_heartbeat_releases_what_a_quiet_feed_holds_back(spark, run, tmp_path):
     feed = {"inbox": tmp_path / "feed", "heartbeats": tmp_path / "beats"}
     picks = [message(n, event_id, "AAA", 0.0) for n, event_id in enumerate([1, 2])]

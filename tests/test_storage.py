@@ -1,15 +1,21 @@
 """Folders, files, versioned tables and databases. All contents are made up for the tests."""
 
+import json
+import shutil
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import STATIONS, frame, rows_of, write_files
 from tremorline import runtime, schemas
 from tremorline.plans import publish
-from tremorline.sources import archive, stations
+from tremorline.sources import archive, folders, stations
+from tremorline.sources.changelog import ChangeLog
 from tremorline.sources.database import (
     ADDRESS_VARIABLE,
     FolderDatabase,
+    JdbcDatabase,
     TableExistsError,
     embedded_database,
     open_database,
@@ -35,6 +41,36 @@ def test_unpacked_paths_cannot_escape_and_come_back_unchanged(spark, tmp_path):
     assert rows_of(restored) == rows_of(files)
 
 
+def test_many_files_are_spread_over_folders_and_read_without_a_file_index(spark, tmp_path):
+    files = spark.range(1200).selectExpr("string(id) AS file_path", "'text' AS file_text")
+    write_text_files(files, "file_text", f"{tmp_path}/files")
+    assert len(list((tmp_path / "files").glob("[0-9]*"))) == 3
+    restored = read_text_files(spark, f"{tmp_path}/files")
+    assert restored.inputFiles() == [] and restored.distinct().count() == 1200
+
+
+def test_line_breaks_and_empty_codes_survive_being_laid_out(spark, tmp_path):
+    listed = frame(spark, [(code, 1.0, 2.0, None) for code in ("", None, 'a\n"b')], schemas.STATION)
+    stations.write_station_list(listed, f"{tmp_path}/list")
+    assert rows_of(stations.read_station_list(spark, f"{tmp_path}/list")) == rows_of(listed)
+    lines = frame(spark, [(19800101, '{"Event_id":\n7}')], schemas.ARCHIVE_LINE)
+    archive.write_archive(lines, f"{tmp_path}/archive")
+    [line] = archive.read_archive(spark, f"{tmp_path}/archive").collect()
+    assert json.loads(line.json_line) == {"Event_id": 7}
+
+
+def test_in_an_object_store_a_month_is_committed_by_a_note(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(folders, "OBJECT_STORES", ("file",))
+    monkeypatch.delattr(Folder, "move_to")
+    root = write_files(tmp_path, {"19800101/_BEGUN": "", "19800101/attempt-0/part-0": "cut off"})
+    assert archive.list_months(spark, root) == []
+    lines = frame(spark, [(19800101, "a"), (19800101, "b")], schemas.ARCHIVE_LINE)
+    archive.write_month(lines, root, 19800101)
+    assert rows_of(archive.read_archive(spark, root)) == rows_of(lines)
+    with pytest.raises(FileExistsError):
+        archive.write_month(lines, root, 19800101)
+
+
 def test_archive_scan_touches_only_the_chosen_months(spark, tmp_path):
     root = write_files(
         tmp_path, {"19800101/19800101.json": "a\nb\n", "19800201/19800201.json": "c"}
@@ -83,6 +119,23 @@ def test_merge_rewrites_only_touched_partitions_and_survives_failure(spark, tmp_
 
     table.replace_partitions(change)
     assert rows_of(table.read()) == [(1, "a"), (2, "c"), (3, "d")]
+    assert table.superseded_folders() == [f"{tmp_path}/version=2"]
+
+
+def test_change_log_keeps_winners_through_merges_and_expiry(spark, tmp_path):
+    log = ChangeLog(spark, f"{tmp_path}/log", ["key"])
+    for batch in range(10):
+        rows = frame(spark, [(-1, batch), (batch * 10**6, batch)], "key bigint, value int")
+        log.append(rows, batch, frame(spark, [(0,)], "key bigint") if batch == 8 else None)
+    log.append(rows.withColumn("value", F.lit(99)), 9)
+    expected = [(-1, 9), *((batch * 10**6, batch) for batch in range(1, 10))]
+    assert rows_of(log.read()) == expected
+    wanted = frame(spark, [(-1,), (0,), (5,), (3 * 10**6,), (-1,)], "key bigint")
+    assert rows_of(log.rows_matching(wanted)) == [(-1, 9), (3 * 10**6, 3)]
+
+    expired = [Path(folder).name for folder in log.superseded_folders()]
+    shutil.copytree(tmp_path / "log", tmp_path / "rest", ignore=shutil.ignore_patterns(*expired))
+    assert len(expired) == 8 and rows_of(ChangeLog(spark, f"{tmp_path}/rest").read()) == expected
 
 
 @pytest.fixture(params=["folder", "jdbc"])
@@ -118,6 +171,32 @@ def test_database_answers_sql_and_pushed_down_text_filters(spark):
     assert database.read_query("SELECT count(*) AS n FROM sites").first()[0] == len(STATIONS)
 
 
+def test_clumped_ids_are_indexed_and_read_in_balanced_ranges(spark):
+    database, first = embedded_database(spark), 1980010100000000
+    ids = spark.range(4000).selectExpr(f"{first} + if(id < 3000, id, id * 100000000) AS event_id")
+    database.create_table("ids", ids.union(frame(spark, [(None,)], "event_id bigint")))
+    indexes = "SELECT count(*) AS n FROM sys.sysconglomerates WHERE conglomeratename LIKE 'IDS_%'"
+    assert database.read_query(indexes).first()[0] == 1
+    period = database.read_id_range("ids", first, first + 10**8)
+    for rows, total in ((database.read_table("ids"), 4001), (period, 3000)):
+        sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == total and len(sizes) == database.connections > 1
+        assert max(sizes) < 1.3 * total / len(sizes)
+
+
+def test_class_and_options_reach_the_database_and_the_login_stays_out_of_the_session(spark):
+    url = embedded_database(spark).url.replace("tables;create=true", "other")
+    # The password is made up for the test.
+    settings = {"password": "made-up-password", "options": {"create": "true"}}
+    with pytest.raises(Exception, match="no.such.Class"):
+        JdbcDatabase(spark, url, jdbc_class="no.such.Class", **settings)
+    derby = "org.apache.derby.iapi.jdbc.AutoloadedDriver"
+    database = JdbcDatabase(spark, url, jdbc_class=derby, **settings)
+    database.create_table("ids", spark.range(3).toDF("event_id"))
+    assert database.read_table("ids").count() == 3
+    assert "made-up-password" not in spark.conf.getAll.values()
+
+
 def test_database_address_comes_from_the_environment(spark, tmp_path, monkeypatch):
     monkeypatch.delenv(ADDRESS_VARIABLE, raising=False)
     with pytest.raises(ValueError):

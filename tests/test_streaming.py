@@ -2,7 +2,9 @@
 
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -20,8 +22,8 @@ from tests.builders import (
 from tests.comparing import assert_same_rows, run_sql
 from tremorline import schemas
 from tremorline.queries import streams_sql
+from tremorline.sources.changelog import ChangeLog
 from tremorline.sources.tables import load_table
-from tremorline.sources.versioned import VersionedTable
 from tremorline.streaming import files, inboxes, picks, sinks, swarms
 from tremorline.streaming.replay import Replay
 from tremorline.streaming.sinks import StreamTarget, read_appended
@@ -64,8 +66,9 @@ def crashing(monkeypatch):
     assert crashed
 
 
-# Each job's inputs, and whether it appends to its table instead of keeping versions.
+# Each job's inputs, and whether it appends to its table instead of keeping a change log.
 JOBS = {
+    "pickfile_ingest": (files.ingest_pickfiles, ["files"], False),
     "archive_relocation": (files.relocate_lines, ["lines", "stations"], True),
     "pick_upsert": (picks.keep_current_picks, ["shuffled feed"], False),
     "station_activity": (picks.track_station_activity, ["feed"], False),
@@ -81,6 +84,7 @@ def test_other_cuts_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, tar
     replay = Replay(spark, f"{tmp_path}/replay", deliveries=3)
     load = partial(load_table, spark, awkward_dir)
     sources = {
+        "files": lambda: replay.stream(load("pickfiles")),
         "lines": lambda: replay.stream(load("archive_lines")),
         "shuffled feed": lambda: replay.stream(load("pick_feed")),
         "feed": lambda: replay.stream(load("pick_feed"), "received_at"),
@@ -93,7 +97,7 @@ def test_other_cuts_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, tar
     replay.run(crashing(lambda: start_job(*arguments, target)))
 
     table = target.table
-    stored = read_appended(spark, table) if appends else VersionedTable(spark, table).read()
+    stored = read_appended(spark, table) if appends else ChangeLog(spark, table).read()
     expected = run_sql(getattr(streams_sql, f"STREAM_{job.upper()}"), awkward_dir)
     assert_same_rows(stored.select(*expected.column_names).toArrow(), expected)
 
@@ -104,7 +108,7 @@ def test_a_late_quake_joins_two_swarms_into_one(spark, tmp_path, target):
         frame(spark, rows, schemas.QUAKE).write.mode("append").parquet(f"{tmp_path}/inbox")
         landing = inboxes.watch_table(spark, f"{tmp_path}/inbox", schemas.QUAKE)
         swarms.track_swarms(landing, target).awaitTermination()
-        return sorted(row.n_events for row in VersionedTable(spark, target.table).read().collect())
+        return sorted(row.n_events for row in ChangeLog(spark, target.table).read().collect())
 
     assert load([0.0, 0.25, 0.5, 1.0, 1.5, 3.0, 3.25, 3.5, 3.75, 4.0]) == [5, 5]
     assert load([2.25]) == [11]
@@ -117,7 +121,7 @@ def test_an_earlier_pick_delivered_later_moves_the_alert(spark, tmp_path, target
         frame(spark, rows, schemas.FEED_PICK).write.mode("append").parquet(f"{tmp_path}/inbox")
         feed = inboxes.watch_table(spark, f"{tmp_path}/inbox", schemas.FEED_PICK)
         picks.announce_events(feed, stations, target).awaitTermination()
-        alerts = VersionedTable(spark, target.table).read().toArrow().to_pylist()
+        alerts = ChangeLog(spark, target.table).read().toArrow().to_pylist()
         return [(row["alert_at"] - START, row["n_picks"]) for row in alerts]
 
     first = [message(n, 1, code, n) for n, code in enumerate(["AAA", "AAA", "BBB", "CCC"], start=1)]
@@ -126,13 +130,120 @@ def test_an_earlier_pick_delivered_later_moves_the_alert(spark, tmp_path, target
     assert deliver(message(0, 1, "EEE", 0)) == [(timedelta(seconds=6), 6)]
 
 
+@pytest.fixture
+def delivered(spark, tmp_path):
+    """A stream with one micro-batch per list of rows."""
+
+    def stream(deliveries, schema):
+        inbox = f"{tmp_path}/inbox-{len(list(tmp_path.glob('inbox-*')))}"
+        for rows in deliveries:
+            frame(spark, rows, schema).coalesce(1).write.mode("append").parquet(inbox)
+        return inboxes.watch_table(spark, inbox, schema, max_files=1)
+
+    return stream
+
+
+@pytest.mark.parametrize("job", ["pick_upsert", "event_centroid", "pickfile_ingest", "swarms"])
+def test_twenty_deliveries_write_little_more_than_they_hold(spark, delivered, target, job):
+    codes = ["AAA", "BBB", "CCC", "DDD"]
+
+    def rows_of_event(n):
+        if job == "swarms":
+            return [quake(5 * n + k, ref_time=3.0 * DAY * n + k) for k in range(5)]
+        if job == "pickfile_ingest":
+            return [(str(n), pickfile(n), START)]
+        return [message(4 * n + k, n, code, n) for k, code in enumerate(codes)]
+
+    schema = {
+        "swarms": schemas.QUAKE,
+        "pickfile_ingest": schemas.PICKFILE,
+    }.get(job, schemas.FEED_PICK)
+    start_job, inputs, _ = JOBS[job]
+    stations = [frame(spark, STATIONS, schemas.STATION)] * ("stations" in inputs)
+    start_job(
+        delivered(map(rows_of_event, range(20)), schema), *stations, target
+    ).awaitTermination()
+
+    assert ChangeLog(spark, target.table).read().count() == (80 if job == "pick_upsert" else 20)
+    for log in {folder.parent for folder in Path(target.folder).glob("*/changes-*")}:
+        written = sum(pq.read_metadata(file).num_rows for file in log.glob("*/*.parquet"))
+        assert written <= 2 * ChangeLog(spark, str(log)).read().count()
+
+
+@pytest.mark.parametrize("job", ["station_activity", "pick_origin_join", "network_triggers"])
+def test_a_feed_from_1961_counts_and_a_pick_a_week_late_is_quarantined(
+    spark, delivered, tmp_path, target, job
+):
+    then = -40 * 365 * DAY
+    first = [message(n, 1, code, then + 11 + n) for n, code in enumerate(["AAA", "BBB", "CCC"])]
+    first += [message(3, None, "DDD", then + 20, 60.0), message(4, 2, "DDD", then + 12, 61.0)]
+    deliveries = [
+        [*first, first[0]],
+        [message(5, 2, "EEE", then + 7 * DAY)],
+        [message(6, None, None, then + 7 * DAY)],
+        [message(7, 1, "EEE", then + 15)],
+    ]
+    began = START + timedelta(seconds=then)
+    origin = quake(1, ref_time=began.timestamp(), loaded_at=began + timedelta(hours=24, seconds=14))
+    sources = {
+        "feed": lambda: delivered(deliveries, schemas.FEED_PICK),
+        "quakes": lambda: delivered(
+            [[origin, quake(3, loaded_at=began + timedelta(7))]], schemas.QUAKE
+        ),
+        "stations": lambda: frame(spark, [(s[0], -121.5, 46.5) for s in STATIONS], schemas.STATION),
+        "heartbeats": lambda: inboxes.watch_heartbeats(spark, f"{tmp_path}/beats"),
+    }
+    start_job, inputs, appends = JOBS[job]
+    start_job(*(sources[name]() for name in inputs), target).awaitTermination()
+
+    day, week_later = began.date(), began.date() + timedelta(7)
+    expected = {
+        "station_activity": [
+            *((code, day, 1, 0, 0, 2.0) for code in ("AAA", "BBB", "CCC")),
+            ("DDD", day, 2, 1, 1, 61.0),
+            ("EEE", week_later, 1, 0, 0, 2.0),
+        ],
+        "pick_origin_join": [
+            (0, 1, "AAA", False, None, None),
+            (1, 1, "BBB", True, 1.5, 12_000),
+            (2, 1, "CCC", True, 1.5, 13_000),
+            (4, 2, "DDD", False, None, None),
+        ],
+        "network_triggers": [(-122, 46, began + timedelta(0, 10), 4, began + timedelta(0, 11))],
+    }
+    stored = read_appended(
+        spark, target.table
+    ) if appends else ChangeLog(spark, target.table).read()
+    assert sorted(tuple(row.values()) for row in stored.toArrow().to_pylist()) == expected[job]
+    late = read_appended(spark, target.quarantine)
+    assert rows_of(late.select("pick.pick_id", "reason")) == [(7, "late")]
+
+
+def test_the_last_received_pick_wins_whenever_it_is_delivered(spark, delivered, target):
+    newest, tied, older = (
+        message(n, 1, "AAA", 0, delay) for n, delay in ((5, 9.0), (4, 9.0), (6, 1.0))
+    )
+    others = [
+        message(7, 1, "AAA ", 0),
+        message(8, 1, "AAA", 0, phase=None),
+        message(9, None, "AAA", 0),
+    ]
+    feed = delivered([[newest, *others], [tied, older, newest]], schemas.FEED_PICK)
+    picks.keep_current_picks(feed, target).awaitTermination()
+    assert rows_of(ChangeLog(spark, target.table).read().select("pick_id")) == [(5,), (7,)]
+
+
 def test_real_folders_are_watched(spark, tmp_path):
-    raw = write_files(tmp_path / "raw", {"desk/1": pickfile(1), "desk/2": pickfile("pending")})
     target = StreamTarget(f"{tmp_path}/events")
-    files.ingest_pickfiles(inboxes.watch_pickfiles(spark, raw), target).awaitTermination()
-    assert rows_of(VersionedTable(spark, target.table).read().select("file_path")) == [("desk/1",)]
-    broken = read_appended(spark, target.quarantine)
-    assert rows_of(broken.select("file_path", "reason")) == [("desk/2", "bad_id")]
+    for landing in (
+        {"desk/1": pickfile(1), "desk/2": pickfile("pending"), "0": ""}, {}, {"desk/3": ""}
+    ):
+        files.ingest_folder(
+            spark, write_files(tmp_path / "raw", landing), target
+        ).awaitTermination()
+    assert rows_of(ChangeLog(spark, target.table).read().select("file_path")) == [("desk/1",)]
+    broken = rows_of(read_appended(spark, target.quarantine).select("file_path", "reason"))
+    assert broken == [("0", "no_header"), ("desk/2", "bad_id"), ("desk/3", "no_header")]
 
     months = {
         "19800201/a.json": f"{document(1)}\n{document(1)}\njunk",

@@ -3,6 +3,7 @@
 import argparse
 import importlib
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
@@ -46,6 +47,7 @@ _OPTIONS = {
     **{name: {"help": text, "metavar": "PATH"} for name, text in _PATHS.items()},
     "database": {"help": f"JDBC URL or folder (default: ${ADDRESS_VARIABLE})"},
     "table": {"help": "name of a table in the database"},
+    "usage_table": {"help": "also store the stations' usage, under this name"},
     "method": {"type": int, "choices": [int(m) for m in Method], "help": "catalog, centroid, grid"},
     "shift": {"type": OriginShift, "choices": list(OriginShift), "help": "origin-time correction"},
     "months": {"type": int, "nargs": "+", "metavar": "yyyyMM01", "help": "default: all"},
@@ -62,6 +64,7 @@ _OPTIONS = {
     "hemispheres": {"action": "store_true", "help": "honour the headers' N/S and E/W letters"},
     "include_unused": {"action": "store_true", "help": "list stations without events too"},
     "locator": {"metavar": "MODULE:FUNCTION", "help": "must be importable on the executors"},
+    "parameters": {"type": json.loads, "metavar": "JSON", "help": 'such as {"k": 3}'},
     "interval": {"help": "such as '1 minute' (default: catch up and stop)"},
     "until": {"type": datetime.fromisoformat, "help": "ISO time, in UTC unless it says otherwise"},
     "name": {"help": "see the command 'queries'"},
@@ -101,14 +104,27 @@ def _build_archive(
 
 
 def _relocate(
-    spark, archive, stations, table, method, quarantine, database=None, months=None, shift="sum"
+    spark,
+    archive,
+    stations,
+    table,
+    method,
+    quarantine,
+    database=None,
+    months=None,
+    shift="sum",
+    usage_table=None,
 ):
     """Locate the archive's events and store them as a new table."""
     store = open_database(spark, database)
-    relocate.relocate(spark, archive, stations, store, table, method, quarantine, months, shift)
+    relocate.relocate(
+        spark, archive, stations, store, table, method, quarantine, months, shift, usage_table
+    )
 
 
-def _relocate_with(spark, archive, stations, table, locator, database=None, months=None):
+def _relocate_with(
+    spark, archive, stations, table, locator, database=None, months=None, parameters=None
+):
     """Locate the archive's events with your own pandas function."""
     module, _, function = locator.partition(":")
     relocate.relocate_with(
@@ -117,6 +133,7 @@ def _relocate_with(spark, archive, stations, table, locator, database=None, mont
         open_database(spark, database),
         table,
         getattr(importlib.import_module(module), function),
+        parameters=parameters,
     )
 
 
@@ -185,8 +202,7 @@ def _map(spark, period, output, database=None, seed=0):
 
 def _watch_pickfiles(spark, pickfiles, output, interval=None):
     """Stream: keep each event's newest pick file."""
-    landing = inboxes.watch_pickfiles(spark, pickfiles)
-    files.ingest_pickfiles(landing, StreamTarget(output, interval)).awaitTermination()
+    files.ingest_folder(spark, pickfiles, StreamTarget(output, interval)).awaitTermination()
 
 
 def _watch_archive(spark, archive, stations, output, interval=None):

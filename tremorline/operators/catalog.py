@@ -11,6 +11,8 @@ from tremorline.operators.picks import ORIGIN
 from tremorline.schemas import EVENT_COLUMNS
 
 QUARRY_BLAST = "X"
+# Of an event's pick files, the greatest in this order is its newest version.
+VERSION_ORDER = ("modified_at", "file_path")
 
 
 def natural_epicentres(quakes: DataFrame) -> DataFrame:
@@ -52,7 +54,7 @@ def audit_catalog(quakes: DataFrame) -> DataFrame:
 
 def newest_versions(decoded_events: DataFrame) -> DataFrame:
     """Each event's most recently landed pick file; the greater path breaks ties."""
-    return latest_per_key(decoded_events, ["event_id"], ["modified_at", "file_path"])
+    return latest_per_key(decoded_events, ["event_id"], VERSION_ORDER)
 
 
 def as_catalog_rows(decoded_events: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tremorline.functions.columns import length_or_zero
 from tremorline.operators.feed import SLOT
 from tremorline.runtime import new_work_folder, scratch_folder
+from tremorline.sources.changelog import ChangeLog
 from tremorline.sources.tables import load_table
-from tremorline.sources.versioned import VersionedTable
 from tremorline.streaming import files, picks, swarms
 from tremorline.streaming.replay import Replay
 from tremorline.streaming.sinks import StreamTarget, read_appended
@@ -25,7 +25,7 @@ def stream_pickfile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         landing = replay.stream(load_table(spark, data_dir, "pickfiles", spread=True))
         replay.run(lambda: files.ingest_pickfiles(landing, target))
     n_picks = length_or_zero("observations.phase").alias("n_picks")
-    events = VersionedTable(spark, target.table).read()
+    events = ChangeLog(spark, target.table).read()
     return events.select(
         "event_id", "file_path", "modified_at", "latitude", "longitude", "magnitude", n_picks
     )
@@ -46,7 +46,7 @@ def stream_pick_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     with _replay(spark) as (replay, target):
         feed = replay.stream(load_table(spark, data_dir, "pick_feed").select(*kept))
         replay.run(lambda: picks.keep_current_picks(feed, target))
-    return VersionedTable(spark, target.table).read().select(*kept)
+    return ChangeLog(spark, target.table).read().select(*kept)
 
 
 def stream_station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +54,7 @@ def stream_station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     with _replay(spark) as (replay, target):
         feed = _feed_in_order(replay, data_dir)
         replay.run(lambda: picks.track_station_activity(feed, target))
-    return VersionedTable(spark, target.table).read().drop("year")
+    return ChangeLog(spark, target.table).read()
 
 
 def stream_event_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def stream_event_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
     with _replay(spark) as (replay, target):
         feed = _feed_in_order(replay, data_dir)
         replay.run(lambda: picks.announce_events(feed, stations, target))
-    return VersionedTable(spark, target.table).read().drop("id_block")
+    return ChangeLog(spark, target.table).read()
 
 
 def stream_pick_origin_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +91,7 @@ def stream_swarms(spark: SparkSession, data_dir: str) -> DataFrame:
         quakes = load_table(spark, data_dir, "quakes").drop("observations")
         loading = replay.stream(quakes, "loaded_at")
         replay.run(lambda: swarms.track_swarms(loading, target))
-    return VersionedTable(spark, target.table).read()
+    return ChangeLog(spark, target.table).read()
 
 
 @contextmanager

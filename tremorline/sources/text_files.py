@@ -1,8 +1,15 @@
-"""Folders of small text files, such as pick files or one-event JSON documents."""
+"""Folders of small text files, such as pick files or one-event JSON documents.
 
+Tasks list and read them. Spark's file sources would keep one entry per file on a single machine,
+and would pass over empty files in silence.
+"""
+
+import math
 import re
 import zlib
 from collections.abc import Iterator
+from functools import partial, reduce
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -10,14 +17,18 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tremorline import schemas
+from tremorline.runtime import checkpointed, task_count
 from tremorline.sources.folders import Folder
 
 # A folder with this note was written by `write_text_files` and has percent-encoded file names.
 _ESCAPED_NOTE = "_ESCAPED_NAMES"
-_SHARDS = 16
+_FILES_PER_FOLDER = 500
 _LONGEST_NAME = 200
 
+# What one task reads. Opening a file is reckoned as much work as reading 16 kB of it.
+_TASK_BYTES, _OPENING_BYTES = 2**27, 2**14
+_FILES_PER_BATCH = 1000
+
 
 def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     """One row ``(file_path, file_text, modified_at)`` per file below a folder, empty ones too.
@@ -25,27 +36,44 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     ``file_path`` is relative to the folder. Names that start with ``_`` or ``.`` are hidden.
     """
     folder = Folder(spark, path)
-    filled = spark.read.load(folder.path, format="binaryFile", recursiveFileLookup=True)
-    # Spark reckons with megabytes per file and would start a task for every few dozen of them.
-    tasks = max(spark.sparkContext.defaultParallelism, filled.rdd.getNumPartitions() // 64)
-    files = describe_files(filled, folder).coalesce(tasks).unionByName(_empty_files(folder))
-    if (folder / _ESCAPED_NOTE).exists():
-        name = F.regexp_replace("file_path", r"^\d+/file-|/|\.txt$", "")
-        return files.withColumn("file_path", F.url_decode(name))
-    return files
+    return read_listed_files(list_files(folder), folder)
 
 
-def describe_files(files: DataFrame, folder: Folder) -> DataFrame:
-    """Turn a ``binaryFile`` scan, batch or streaming, into relative paths and UTF-8 text.
+def list_files(folder: Folder) -> DataFrame:
+    """``file_path, size, modified_at`` of the visible files below a folder.
 
-    That source opens a small file several times faster than the text source does.
+    The tree is walked level by level, and every folder is listed once, by whichever task gets it.
     """
-    path = F.regexp_replace("path", r"^[^:/]+:(//[^/]*)?", "")
-    return files.select(
-        F.substr(path, F.lit(len(folder.absolute.rstrip("/")) + 2)).alias("file_path"),
-        F.make_valid_utf8(F.col("content").cast("string")).alias("file_text"),
-        F.col("modificationTime").alias("modified_at"),
+    if not folder.exists():
+        raise FileNotFoundError(folder.path)
+    pending = folder.spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"))
+    look, levels = partial(_list_folders, address=folder.qualified), []
+    while True:
+        entries = pending.mapInArrow(look, "file_path string, size bigint, modified_at timestamp")
+        levels.append(checkpointed(entries))
+        folders = levels[-1].where(F.col("size").isNull()).select("file_path")
+        if folders.isEmpty():
+            return reduce(DataFrame.union, levels).where(F.col("size").isNotNull())
+        pending = folders.repartition(task_count(folder.spark), "file_path")
+
+
+def read_listed_files(listed: DataFrame, folder: Folder) -> DataFrame:
+    """``file_path, file_text, modified_at`` for rows of :func:`list_files`, read as UTF-8."""
+    work = listed.agg(F.sum(F.col("size") + _OPENING_BYTES)).first()[0] or 0
+    tasks = max(folder.spark.sparkContext.defaultParallelism, math.ceil(work / _TASK_BYTES))
+    files = (
+        listed.select("file_path", "modified_at")
+        .repartition(tasks, "file_path")
+        .mapInArrow(
+            partial(_read_files, address=folder.qualified),
+            "file_path string, modified_at timestamp, content binary",
+        )
     )
+    name = F.col("file_path")
+    if (folder / _ESCAPED_NOTE).exists():
+        name = F.url_decode(F.regexp_replace(name, r"^\d+/file-|/|\.txt$", ""))
+    text = F.make_valid_utf8(F.col("content").cast("string"))
+    return files.select(name.alias("file_path"), text.alias("file_text"), "modified_at")
 
 
 def write_text_files(files: DataFrame, text_column: str, path: str) -> None:
@@ -54,6 +82,7 @@ def write_text_files(files: DataFrame, text_column: str, path: str) -> None:
     Executors write the files. Paths come from data, so they are escaped: none can leave the
     folder, hide itself or collide with another. :func:`read_text_files` restores them.
     """
+    folders = files.count() // _FILES_PER_FOLDER + 1
     with Folder(files.sparkSession, path).publishing() as staging:
         staging.write_note(_ESCAPED_NOTE, "File names in this folder are percent-encoded.\n")
         address = staging.qualified
@@ -63,7 +92,7 @@ def write_text_files(files: DataFrame, text_column: str, path: str) -> None:
             made = set()
             for batch in batches:
                 for file_path, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
-                    target = f"{root}/{_escaped(file_path)}"
+                    target = f"{root}/{_escaped(file_path, folders)}"
                     parent = target.rpartition("/")[0]
                     if parent not in made:
                         file_system.create_dir(parent)
@@ -76,10 +105,10 @@ def write_text_files(files: DataFrame, text_column: str, path: str) -> None:
         content.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
 
 
-def _escaped(file_path: str) -> str:
+def _escaped(file_path: str, folders: int) -> str:
     name = "file-" + quote(file_path, safe="").replace(".", "%2E").replace("_", "%5F")
     pieces = [name[at : at + _LONGEST_NAME] for at in range(0, len(name), _LONGEST_NAME)]
-    return "/".join([str(zlib.crc32(name.encode()) % _SHARDS), *pieces]) + ".txt"
+    return "/".join([str(zlib.crc32(name.encode()) % folders), *pieces]) + ".txt"
 
 
 def _open_file_system(address: str) -> tuple[arrow_fs.FileSystem, str]:
@@ -88,29 +117,36 @@ def _open_file_system(address: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{scheme}://{host}{quote(path)}")
 
 
-def _empty_files(folder: Folder) -> DataFrame:
-    """The zero-length files, which Spark's scans pass over in silence.
+def _list_folders(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
+    """The visible entries of each folder. A subfolder's path ends in a slash; it has no size."""
+    file_system, root = _open_file_system(address)
+    entries = (
+        {
+            "file_path": parent + entry.base_name + ("" if entry.is_file else "/"),
+            "size": entry.size if entry.is_file else None,
+            "modified_at": entry.mtime,
+        }
+        for batch in batches
+        for parent in batch["file_path"].to_pylist()
+        for entry in file_system.get_file_info(arrow_fs.FileSelector(f"{root}/{parent}"))
+        if not entry.base_name.startswith(("_", "."))
+    )
+    schema = pa.schema(
+        {"file_path": pa.string(), "size": pa.int64(), "modified_at": pa.timestamp("us", "UTC")}
+    )
+    for rows in batched(entries, _FILES_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
 
-    Only names are listed, and each task takes a share of the top-level entries.
-    """
-    address = folder.qualified
-    shares = min(folder.spark.sparkContext.defaultParallelism, _SHARDS)
-
-    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, root = _open_file_system(address)
-        mine = {share for batch in batches for share in batch[0].to_pylist()}
-        for top in file_system.get_file_info(arrow_fs.FileSelector(root)):
-            if zlib.crc32(top.base_name.encode()) % shares not in mine:
-                continue
-            below = arrow_fs.FileSelector(top.path, recursive=True)
-            entries = [top] if top.is_file else file_system.get_file_info(below)
-            rows = [
-                {"file_path": e.path[len(root) + 1 :], "file_text": "", "modified_at": e.mtime}
-                for e in entries
-                if e.is_file and e.size == 0
-            ]
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    found = folder.spark.range(shares, numPartitions=shares).mapInArrow(find, schemas.PICKFILE)
-    return found.where(~F.col("file_path").rlike("(^|/)[_.]"))
+def _read_files(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
+    file_system, root = _open_file_system(address)
+
+    def read(file_path: str) -> bytes:
+        with file_system.open_input_file(f"{root}/{file_path}") as stream:
+            return stream.read()
+
+    for batch in batches:
+        for first in range(0, len(batch), _FILES_PER_BATCH):
+            files = batch.slice(first, _FILES_PER_BATCH)
+            contents = [read(file_path) for file_path in files["file_path"].to_pylist()]
+            yield files.append_column("content", pa.array(contents, pa.binary()))

@@ -62,6 +62,12 @@ class VersionedTable:
         """The folders that hold the table's rows. Data in any other folder is superseded."""
         return self._folders(self._manifest())
 
+    def superseded_folders(self) -> list[str]:
+        """The versions that hold none of the table's rows. They may expire once unread."""
+        live = {self.version(), *self._manifest()["partitions"].values()}
+        stored = {int(name.removeprefix("version=")) for name in self.root.names()}
+        return [f"{self.root.path}/version={version}" for version in sorted(stored - live)]
+
     def read(self) -> DataFrame:
         """The table as of now. Later commits do not disturb the returned frame."""
         return self._read(self._manifest())

@@ -1,43 +1,67 @@
 """Decode pick files and relocate archive lines as they land."""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorline.operators.catalog import newest_versions
+from tremorline.operators.catalog import VERSION_ORDER
 from tremorline.operators.documents import accepted, rejected
 from tremorline.operators.grid_search import GRID_HEADER, GRID_PICKS
 from tremorline.operators.locate import locate_on_grid
 from tremorline.operators.pickfiles import HeaderRules, broken_files, decode_pickfiles, sound_files
 from tremorline.plans.screening import parse_lines_once
 from tremorline.runtime import checkpointed
-from tremorline.sources.versioned import VersionedTable, with_id_block
-from tremorline.streaming.sinks import StreamTarget, append_batch, reduce_batch, start_stream
+from tremorline.sources.changelog import ChangeLog
+from tremorline.sources.folders import Folder
+from tremorline.sources.text_files import list_files, read_listed_files
+from tremorline.streaming.sinks import StreamTarget, append_batch, start_stream
 
 
 def ingest_pickfiles(
     files: DataFrame, target: StreamTarget, rules: HeaderRules = HeaderRules()
 ) -> StreamingQuery:
-    """Keep a versioned table of each event's newest pick file, in whatever order files come."""
+    """Keep a :class:`ChangeLog` of each event's newest pick file, in whatever order files come."""
+    return start_stream(files, target, lambda batch, number: _ingest(batch, number, target, rules))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = checkpointed(decode_pickfiles(batch, rules))
-        append_batch(broken_files(decoded), target.quarantine, batch_id)
-        table = VersionedTable(batch.sparkSession, target.table, ["id_block"])
-        reduce_batch(with_id_block(sound_files(decoded)), table, newest_versions)
 
-    return start_stream(files, target, on_batch)
+def ingest_folder(
+    spark: SparkSession, inbox: str, target: StreamTarget, rules: HeaderRules = HeaderRules()
+) -> StreamingQuery:
+    """:func:`ingest_pickfiles` for raw files as they land in a folder, or change there.
+
+    Spark's own file streams list a folder on one machine and pass over empty files. Here the stream
+    only sets the pace: tasks list the folder, and a log of the files taken tells which are new.
+    """
+
+    def on_tick(tick: DataFrame, batch_id: int) -> None:
+        folder = Folder(tick.sparkSession, inbox)
+        new = list_files(folder)
+        taken = ChangeLog(tick.sparkSession, f"{target.folder}/files", new.columns)
+        if taken.last_batch() >= 0:
+            new = checkpointed(new.join(taken.read(), new.columns, "left_anti"))
+            if taken.last_batch() < batch_id and new.isEmpty():
+                return
+        # The log is written first, so that a repeated micro-batch reads the same files again.
+        taken.append(new, batch_id)
+        _ingest(read_listed_files(taken.rows_of_batch(batch_id), folder), batch_id, target, rules)
+
+    ticks = spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    return start_stream(ticks, target, on_tick)
 
 
 def relocate_lines(lines: DataFrame, stations: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Append the grid-search location of every archive line. Lines are never pooled."""
+    """Append the grid-search location of every archive line. Lines are never pooled or shuffled."""
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        # The checkpoint pins the line numbers, which a recomputed task might deal out differently.
-        numbered = batch.withColumn("line_no", F.monotonically_increasing_id())
-        parsed = parse_lines_once(numbered, GRID_HEADER, GRID_PICKS, needs_origin=True)
+        parsed = parse_lines_once(batch, GRID_HEADER, GRID_PICKS, needs_origin=True)
         append_batch(rejected(parsed, *batch.columns), target.quarantine, batch_id)
-        located = locate_on_grid(accepted(parsed), stations, "line_no", "archive_month")
-        append_batch(located.drop("line_no"), target.table, batch_id)
+        located = locate_on_grid(accepted(parsed), stations, "archive_month", each_row=True)
+        append_batch(located, target.table, batch_id)
 
     return start_stream(lines, target, on_batch)
+
+
+def _ingest(files: DataFrame, batch_id: int, target: StreamTarget, rules: HeaderRules) -> None:
+    decoded = checkpointed(decode_pickfiles(files, rules))
+    append_batch(broken_files(decoded), target.quarantine, batch_id)
+    events = ChangeLog(files.sparkSession, target.table, ["event_id"], VERSION_ORDER)
+    events.append(sound_files(decoded), batch_id)

@@ -1,16 +1,13 @@
 """Streaming sources: folders into which files are delivered, and the heartbeat of a feed."""
 
 import uuid
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorline.sources.archive import label_months
 from tremorline.sources.folders import Folder
-from tremorline.sources.text_files import describe_files
-
-_END_OF_TIME = datetime(9999, 1, 1, tzinfo=UTC)
 
 
 def watch_table(
@@ -21,16 +18,6 @@ def watch_table(
     return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(inbox)
 
 
-def watch_pickfiles(spark: SparkSession, inbox: str) -> DataFrame:
-    """Raw pick files as they land, as ``file_path, file_text, modified_at``.
-
-    Spark's file streams pass over empty files, so only the batch job can quarantine those.
-    """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    files = spark.readStream.load(inbox, "binaryFile", schema, recursiveFileLookup=True)
-    return describe_files(files, Folder(spark, inbox))
-
-
 def watch_archive(spark: SparkSession, root: str) -> DataFrame:
     """The monthly archive's lines as their files land, as ``archive_month, json_line``."""
     return label_months(spark.readStream.text(f"{root}/[0-9]*", lineSep="\n"))
@@ -42,10 +29,8 @@ def watch_heartbeats(spark: SparkSession, inbox: str) -> DataFrame:
     return watch_table(spark, inbox, "complete_until timestamp")
 
 
-def send_heartbeat(
-    spark: SparkSession, inbox: str, complete_until: datetime = _END_OF_TIME
-) -> None:
-    """Announce that everything up to a time has been delivered; by default, that the feed is over.
+def send_heartbeat(spark: SparkSession, inbox: str, complete_until: datetime) -> None:
+    """Announce that everything up to a time has been delivered. Earlier rows are late from then on.
 
     Event time advances only with data, so a job holds back its last windows and unmatched rows
     for as long as its feed is quiet. A heartbeat releases them.

@@ -8,61 +8,66 @@ from tremorline.functions import geo
 from tremorline.functions.columns import all_present
 from tremorline.functions.numbers import finite
 from tremorline.functions.times import epoch_seconds, utc_date, whole_millis
-from tremorline.operators.feed import assigned_picks, current_picks
+from tremorline.operators.feed import SLOT, assigned_picks
 from tremorline.operators.joins import join_lookup
 from tremorline.operators.picks import attach_positions
-from tremorline.runtime import checkpointed
-from tremorline.sources.versioned import VersionedTable, with_id_block
+from tremorline.runtime import checkpointed, task_count
+from tremorline.sources.changelog import ChangeLog
+from tremorline.streaming.event_time import (
+    from_clock,
+    set_late_rows_aside,
+    watermarked,
+    with_input,
+)
 from tremorline.streaming.inboxes import with_heartbeats
 from tremorline.streaming.sinks import (
     StreamTarget,
     append_batch,
-    reduce_batch,
+    fixed_at_first_start,
     start_stream,
-    upsert_batch,
 )
 
-# How far out of `received_at` order the log may hand over messages. State is kept for this long.
-ALLOWED_DISORDER = "1 day"
 # A pick that takes longer than this from the station to the log is late.
 PROMPT_SECONDS = 60
+# Trigger windows begin this many seconds apart and last twice as long.
+_TRIGGER_STEP_S = 10
 
 
 def keep_current_picks(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep a versioned table of the current pick of every event, station and phase.
+    """Keep a :class:`ChangeLog` of the current pick of every event, station and phase.
 
     The table itself is the state, so no message is ever too late or too often repeated.
     """
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        table = VersionedTable(batch.sparkSession, target.table, ["id_block"])
-        reduce_batch(with_id_block(assigned_picks(batch)), table, current_picks)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table = ChangeLog(batch.sparkSession, target.table, SLOT, ["received_at", "pick_id"])
+        table.append(assigned_picks(batch).where(all_present("phase")), batch_id)
 
     return start_stream(feed, target, on_batch)
 
 
 def track_station_activity(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
-    """Keep a versioned table of each station's daily picks, false triggers and delays."""
-    messages = (
-        feed.where(all_present("station"))
-        .withWatermark("received_at", ALLOWED_DISORDER)
-        .dropDuplicates(["pick_id", "received_at"])
-    )
-    days = messages.groupBy("station", F.window("received_at", "1 day")).agg(
+    """Keep a :class:`ChangeLog` of each station's daily picks, false triggers and delays.
+
+    A message that comes too far out of order to be counted is quarantined.
+    """
+    named = feed.where(all_present("station"))
+    messages = watermarked(named, "received_at").dropDuplicates(["pick_id", "clock"])
+    days = messages.groupBy("station", F.window("clock", "1 day")).agg(
         F.count("*").alias("n_picks"),
         F.count_if(F.col("event_id").isNull()).alias("n_unassigned"),
         F.count_if(_delay_seconds() > PROMPT_SECONDS).alias("n_late"),
         F.max(_delay_seconds()).alias("max_delay_s"),
     )
-    received_on = utc_date(epoch_seconds("window.start")).alias("received_on")
+    received_on = utc_date(epoch_seconds(from_clock("window.start"))).alias("received_on")
     figures = days.select("station", received_on, *days.columns[2:])
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        table = VersionedTable(batch.sparkSession, target.table, ["year"])
-        by_year = batch.withColumn("year", F.year("received_on"))
-        upsert_batch(by_year, table, ["station", "received_on"])
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table = ChangeLog(batch.sparkSession, target.table, ["received_on", "station"])
+        table.append(set_late_rows_aside(batch, batch_id, target), batch_id)
 
-    return start_stream(figures, target, on_batch, output_mode="update")
+    watched = with_input(figures, pick=(named, "received_at"))
+    return start_stream(watched, target, on_batch, output_mode="update")
 
 
 def detect_network_triggers(
@@ -74,65 +79,73 @@ def detect_network_triggers(
 ) -> StreamingQuery:
     """Append each one-degree cell and sliding 20 s window with prompt P picks at enough stations.
 
-    A window's state is the set of its cell's stations, however many picks they send.
+    A window's state is the set of its cell's stations, however many picks they send. A pick that
+    comes after one of its windows has been closed is quarantined.
     """
     prompt = feed.where((F.col("phase") == "P") & _delay_seconds().between(0, PROMPT_SECONDS))
     placed = attach_positions(prompt, stations, spread_by="pick_id").select(
         *geo.map_cell(1, "station_longitude", "station_latitude"), "station", "arrived_at"
     )
+    window = F.window("clock", f"{2 * _TRIGGER_STEP_S} seconds", f"{_TRIGGER_STEP_S} seconds")
     triggers = (
-        with_heartbeats(placed, heartbeats, "arrived_at")
-        .withWatermark("arrived_at", ALLOWED_DISORDER)
-        .groupBy("cell_x", "cell_y", F.window("arrived_at", "20 seconds", "10 seconds"))
+        watermarked(with_heartbeats(placed, heartbeats, "arrived_at"), "arrived_at")
+        .groupBy("cell_x", "cell_y", window)
         .agg(
             F.size(F.collect_set("station")).alias("n_stations"),
             F.min("arrived_at").alias("first_arrival"),
         )
         .where(F.col("n_stations") >= min_stations)
-        .withColumn("window", F.col("window.start"))
+        .withColumn("window", from_clock("window.start"))
         .withColumnRenamed("window", "window_start")
     )
-    return start_stream(triggers, target, lambda batch, n: append_batch(batch, target.table, n))
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        append_batch(set_late_rows_aside(batch, batch_id, target), target.table, batch_id)
+
+    step = F.floor(F.unix_seconds("arrived_at") / _TRIGGER_STEP_S)
+    first_window_end = F.timestamp_seconds((step + 1) * _TRIGGER_STEP_S)
+    return start_stream(with_input(triggers, pick=(prompt, first_window_end)), target, on_batch)
 
 
 def join_picks_to_origins(
-    feed: DataFrame, quakes: DataFrame, heartbeats: DataFrame, target: StreamTarget, salts: int = 8
+    feed: DataFrame, quakes: DataFrame, heartbeats: DataFrame, target: StreamTarget
 ) -> StreamingQuery:
     """Append every assigned pick once: with its reviewed origin, or unmatched after a day.
 
     An origin matches if it is loaded from an hour before to a day after the pick is received.
-    That range and the watermarks bound the state of both sides. One event's picks are spread over
-    ``salts`` state partitions, each with a copy of the origin; a checkpoint fixes their number.
+    That range and the watermarks bound the state of both sides; a pick or origin that comes too far
+    out of order is quarantined. One event's picks are spread over a third of the state partitions,
+    each with a copy of the origin.
     """
-    assigned = feed.where(all_present("event_id")).select(
-        "pick_id", "event_id", "station", "arrived_at", "received_at"
-    )
+    spark = feed.sparkSession
+    salts = fixed_at_first_start(spark, target, "salts", max(task_count(spark) // 3, 2))
+    assigned = feed.where(all_present("event_id"))
+    needed = assigned.select("pick_id", "event_id", "station", "arrived_at", "received_at")
     # Heartbeats need a key, or the join's own null filter would drop them ahead of the watermark.
-    picks = (
-        with_heartbeats(assigned, heartbeats, "received_at", pick_id=0, event_id=0)
-        .withWatermark("received_at", ALLOWED_DISORDER)
-        .dropDuplicates(["pick_id", "received_at", "is_heartbeat"])
-    )
+    picks = watermarked(
+        with_heartbeats(needed, heartbeats, "received_at", pick_id=0, event_id=0), "received_at"
+    ).dropDuplicates(["pick_id", "clock", "is_heartbeat"])
     headers = quakes.select(
         F.col("event_id").alias("origin_id"),
         "loaded_at",
         *(finite(name).alias(name) for name in ("ref_time", "magnitude")),
-        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
     )
-    origins = (
-        with_heartbeats(headers, heartbeats, "loaded_at", origin_id=0, salt=-1)
-        .drop("is_heartbeat")
-        .withWatermark("loaded_at", ALLOWED_DISORDER)
+    copies = headers.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    origins = watermarked(
+        with_heartbeats(copies, heartbeats, "loaded_at", origin_id=0, salt=-1).drop("is_heartbeat"),
+        "loaded_at",
+        "origin_clock",
     )
     matches = (
         (F.col("event_id") == F.col("origin_id"))
         & (F.pmod(F.hash("pick_id"), F.lit(salts)) == F.col("salt"))
-        & (F.col("loaded_at") >= F.col("received_at") - F.expr("INTERVAL 1 HOUR"))
-        & (F.col("loaded_at") <= F.col("received_at") + F.expr("INTERVAL 24 HOURS"))
+        & (F.col("origin_clock") >= F.col("clock") - F.expr("INTERVAL 1 HOUR"))
+        & (F.col("origin_clock") <= F.col("clock") + F.expr("INTERVAL 24 HOURS"))
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.where(~F.col("is_heartbeat")).select(
+        joined = set_late_rows_aside(batch, batch_id, target)
+        rows = joined.where(~F.col("is_heartbeat")).select(
             "pick_id",
             "event_id",
             "station",
@@ -142,28 +155,29 @@ def join_picks_to_origins(
         )
         append_batch(rows, target.table, batch_id)
 
-    return start_stream(picks.join(origins, matches, "left"), target, on_batch)
+    joined = picks.join(origins, matches, "left").drop("clock", "origin_clock")
+    watched = with_input(joined, pick=(assigned, "received_at"), origin=(headers, "loaded_at"))
+    return start_stream(watched, target, on_batch)
 
 
 def announce_events(
     feed: DataFrame, stations: DataFrame, target: StreamTarget, min_stations: int = 4
 ) -> StreamingQuery:
-    """Keep a versioned table of the events that enough stations have reported, with centroids.
+    """Keep a :class:`ChangeLog` of the events that enough stations have reported, with centroids.
 
-    A pick may come at any time and even move the alert, so the picks are kept in a table of their
-    own, partitioned like the result. A micro-batch revises only the blocks of ids that it names.
+    A pick may come at any time and even move the alert, so the picks are kept in a log of their
+    own. A micro-batch revises only the events that it names.
     """
+    fields = ("event_id", "pick_id", "station", "received_at")
 
-    def on_batch(batch: DataFrame, _: int) -> None:
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        picks = batch.where(all_present("event_id", "station")).select(
-            "event_id", "station", "received_at", "pick_id"
-        )
-        history = VersionedTable(spark, f"{target.folder}/picks", ["id_block"])
-        known = reduce_batch(with_id_block(picks), history, DataFrame.distinct)
-        placed = attach_positions(known, stations, spread_by="pick_id")
-        events = with_id_block(summarise_alerts(placed, min_stations))
-        VersionedTable(spark, target.table, ["id_block"]).replace_partitions(events)
+        history = ChangeLog(spark, f"{target.folder}/picks", fields)
+        history.append(batch.where(all_present("event_id", "station")).select(*fields), batch_id)
+        known = history.rows_matching(history.rows_of_batch(batch_id).select("event_id"))
+        placed = checkpointed(attach_positions(known, stations, spread_by="pick_id"))
+        events = ChangeLog(spark, target.table, ["event_id"])
+        events.append(summarise_alerts(placed, min_stations), batch_id)
 
     return start_stream(feed, target, on_batch)
 

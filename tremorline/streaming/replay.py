@@ -1,6 +1,7 @@
 """Replay stored tables through a streaming job, to backfill its results or to rehearse it."""
 
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tremorline.sources.folders import Folder
 from tremorline.streaming.inboxes import send_heartbeat, watch_heartbeats, watch_table
 
+# Nothing follows the last delivery of a replay.
+_END_OF_REPLAY = datetime(9999, 1, 1, tzinfo=UTC)
+
 
 class Replay:
     """Cuts tables into deliveries and lands these in inbox folders, one after the other.
@@ -53,5 +57,5 @@ class Replay:
                 with (inbox / f"delivery-{number}").publishing() as staging:
                     rows.where(delivery == number).write.parquet(staging.path)
             if number == self.deliveries - 1 and (self.folder / "heartbeats").exists():
-                send_heartbeat(self.spark, (self.folder / "heartbeats").path)
+                send_heartbeat(self.spark, (self.folder / "heartbeats").path, _END_OF_REPLAY)
             start_job().awaitTermination()

@@ -1,20 +1,19 @@
 """Starting a stream, and sinks that make a repeated micro-batch harmless.
 
-After a failure Spark delivers the unfinished micro-batch again under the same number. Appends skip
-a number that they already hold, and upserts arrive at the same rows a second time.
+After a failure Spark delivers the unfinished micro-batch again under the same number. Every sink
+skips a number that it already holds.
 """
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tremorline.runtime import checkpointed, runs_in_one_process, task_count
+from tremorline.runtime import runs_in_one_process, task_count
 from tremorline.sources.folders import Folder
-from tremorline.sources.versioned import VersionedTable
 
 _SETTINGS_LOCK = threading.Lock()
 
@@ -42,6 +41,11 @@ class StreamTarget:
         """The path of the rejected input."""
         return f"{self.folder}/quarantine"
 
+    @property
+    def checkpoint(self) -> str:
+        """The path of the stream's own progress and state."""
+        return f"{self.folder}/checkpoint"
+
 
 def start_stream(
     rows: DataFrame,
@@ -55,7 +59,7 @@ def start_stream(
     writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
     # A stream keeps the settings that were in force when it was started.
     with _settings(spark, _one_machine_settings(spark)):
-        return writer.start(checkpointLocation=f"{target.folder}/checkpoint")
+        return writer.start(checkpointLocation=target.checkpoint)
 
 
 def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -74,22 +78,13 @@ def read_appended(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop("micro_batch")
 
 
-def upsert_batch(rows: DataFrame, table: VersionedTable, keys: Sequence[str]) -> None:
-    """Make ``rows``, which are distinct by ``keys``, the stored rows of their keys."""
-    table.merge(
-        checkpointed(rows),
-        lambda stored, fresh: fresh.unionByName(stored.join(fresh, list(keys), "left_anti")),
-    )
-
-
-def reduce_batch(
-    rows: DataFrame, table: VersionedTable, reduce: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Merge ``rows`` into a table by a reduction that repeats do not affect, like "newest wins".
-
-    Returns what the partitions of ``rows`` hold afterwards.
-    """
-    return table.merge(rows, lambda stored, fresh: reduce(stored.unionByName(fresh))).rewritten
+def fixed_at_first_start(spark: SparkSession, target: StreamTarget, name: str, value: int) -> int:
+    """A number that a job's state depends on: ``value`` at first, and the same ever after."""
+    note = Folder(spark, target.folder) / "settings" / name
+    if not note.exists():
+        with note.publishing() as staging:
+            staging.write_note("value", str(value))
+    return int(note.read_note("value"))
 
 
 def _one_machine_settings(spark: SparkSession) -> dict[str, str]:

@@ -1,7 +1,7 @@
 """Track earthquake swarms while the catalog grows out of order.
 
 A quake loaded months late may still join two runs into one, so no watermark could ever close a
-session window. Instead the stream keeps one small summary per map cell and day. The quakes of one
+session window. Instead the job stores one small summary per map cell and day. The quakes of one
 day always belong to one run, so runs follow from these summaries, whose number is bounded by the
 map and the calendar however many quakes there are.
 """
@@ -16,36 +16,55 @@ from tremorline.functions.numbers import finite, known
 from tremorline.functions.times import SECONDS_PER_DAY, whole_millis
 from tremorline.operators.catalog import natural_epicentres
 from tremorline.operators.seismicity import CELL
-from tremorline.sources.versioned import VersionedTable
-from tremorline.streaming.sinks import StreamTarget, start_stream, upsert_batch
+from tremorline.runtime import checkpointed
+from tremorline.sources.changelog import ChangeLog
+from tremorline.streaming.sinks import StreamTarget, start_stream
 
 _QUIET_MS = SECONDS_PER_DAY * 1000
 
 
 def track_swarms(quakes: DataFrame, target: StreamTarget, min_events: int = 5) -> StreamingQuery:
-    """Keep a versioned table of the runs of quakes in one fifth-degree cell without a quiet day."""
+    """Keep a :class:`ChangeLog` of the runs of quakes in one fifth-degree cell without a quiet day.
+
+    A micro-batch writes the days that it names, and the runs that have changed in their cells.
+    """
     numbers = {name: finite(name) for name in ("ref_time", "longitude", "latitude", "magnitude")}
-    days = (
-        natural_epicentres(quakes.withColumns(numbers))
-        .withColumn("ms", whole_millis(F.col("ref_time")))
-        .where(all_present("ms"))
-        .groupBy(*geo.map_cell(5), F.floor(F.col("ms") / _QUIET_MS).alias("day"))
-        .agg(
-            F.min("ms").alias("first_ms"),
-            F.max("ms").alias("last_ms"),
-            F.count("*").alias("n_events"),
-            F.max(known("magnitude")).alias("max_magnitude"),
-        )
+    ms = whole_millis(F.col("ref_time"))
+    single_quakes = natural_epicentres(quakes.withColumns(numbers)).select(
+        *geo.map_cell(5),
+        F.floor(ms / _QUIET_MS).alias("day"),
+        ms.alias("first_ms"),
+        ms.alias("last_ms"),
+        F.lit(1).cast("bigint").alias("n_events"),
+        known("magnitude").alias("max_magnitude"),
     )
 
-    def on_batch(changed_days: DataFrame, _: int) -> None:
-        spark = changed_days.sparkSession
-        all_days = VersionedTable(spark, f"{target.folder}/days")
-        upsert_batch(changed_days, all_days, [*CELL, "day"])
-        swarms = join_days_into_runs(all_days.read()).where(F.col("n_events") >= min_events)
-        VersionedTable(spark, target.table).replace(swarms)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        days = ChangeLog(batch.sparkSession, f"{target.folder}/days", [*CELL, "day"])
+        parts = checkpointed(_summed_per_day(batch))
+        cells = parts.select(*CELL)
+        if days.last_batch() >= 0:
+            parts = parts.unionByName(days.rows_matching(parts.select(*days.keys)))
+        days.append(_summed_per_day(parts), batch_id)
+
+        runs = join_days_into_runs(days.rows_matching(cells))
+        now = checkpointed(runs.where(F.col("n_events") >= min_events))
+        swarms = ChangeLog(batch.sparkSession, target.table, [*CELL, "started_at"])
+        before = now.limit(0)
+        if swarms.last_batch() >= 0:
+            before = checkpointed(swarms.rows_matching(cells))
+        swarms.append(now.subtract(before), batch_id, before.join(now, swarms.keys, "left_anti"))
 
-    return start_stream(days, target, on_batch, output_mode="update")
+    return start_stream(single_quakes.where(all_present(*CELL, "day")), target, on_batch)
+
+
+def _summed_per_day(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*CELL, "day").agg(
+        F.min("first_ms").alias("first_ms"),
+        F.max("last_ms").alias("last_ms"),
+        F.sum("n_events").alias("n_events"),
+        F.max("max_magnitude").alias("max_magnitude"),
+    )
 
 
 def join_days_into_runs(days: DataFrame) -> DataFrame:
