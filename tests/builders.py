@@ -35,11 +35,16 @@ STATIONS = [
 BASE_PICKS = [("AAA", "P", 6.47), ("BBB", "P", 5.95), ("CCC", "P", 4.80), ("DDD", "P", 5.43)]
 
 
-def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    """A DataFrame of tuples or dicts; absent keys are null."""
+def arrow_table(rows: list, schema: str) -> pa.Table:
+    """A table of tuples or dicts; absent keys are null."""
     struct = StructType.fromDDL(schema)
     records = [row if isinstance(row, dict) else dict(zip(struct.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def frame(spark: SparkSession, rows: list, schema: str) -> DataFrame:
+    """A DataFrame of an :func:`arrow_table`."""
+    return spark.createDataFrame(arrow_table(rows, schema), StructType.fromDDL(schema))
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
