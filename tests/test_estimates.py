@@ -1,6 +1,7 @@
 """Results without one exact answer: checked by brute force, planted truth or their error bounds."""
 
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -84,7 +85,9 @@ def test_tomography_gives_the_same_with_its_matrix_left_on_the_cluster(spark, aw
     assert_same_rows(invert_for_speed(few, stations, local_limit=0).toArrow(), in_memory)
 
 
-def test_double_differences_sharpen_a_cloud_into_its_fault(spark):
+@pytest.fixture(scope="module")
+def fault(spark):
+    """Made-up quakes on a straight fault, their blurred catalog places, and their relocation."""
     random = np.random.default_rng(8)
     stations, offsets = ring_of_stations(spark)
     truth = np.c_[np.linspace(-8, 8, 150), np.zeros(150)]
@@ -99,7 +102,19 @@ def test_double_differences_sharpen_a_cloud_into_its_fault(spark):
         for n, (east, north) in enumerate(zip(*degrees_at(*catalog.T)))
     ]
     rows += [quake(200, [], depth=None), quake(201, latitude=None)]
-    result = relocate_by_double_difference(frame(spark, rows, schemas.QUAKE), stations)
+    relocate = partial(relocate_by_double_difference, frame(spark, rows, schemas.QUAKE), stations)
+    return catalog, relocate, relocate()
+
+
+def test_double_differences_do_not_depend_on_the_patches(fault):
+    _, relocate, in_one_patch = fault
+    whole, cut = (r.sort("event_id").toPandas() for r in (in_one_patch, relocate(patch_size=30)))
+    km_apart = 111.1 * np.hypot(whole.longitude - cut.longitude, whole.latitude - cut.latitude)
+    assert km_apart.max() < 0.01 < whole.moved_km.median()
+
+
+def test_double_differences_sharpen_a_cloud_into_its_fault(fault):
+    catalog, _, result = fault
     *_, lone = found = result.sort("event_id").collect()
 
     assert (lone.event_id, lone.longitude, lone.moved_km, lone.n_differences) == (200, -122, 0, 0)
@@ -111,6 +126,7 @@ def test_double_differences_sharpen_a_cloud_into_its_fault(spark):
 def test_association_separates_overlapping_quakes_from_noise(spark):
     stations, offsets = ring_of_stations(spark)
     sources = {100: ((10, 5), 0.0), 200: ((-20, -12), 14.0), 300: ((0, 25), 4000.0)}
+    sources |= {400: ((3, 2), 8001.0), 500: ((4, 3), 8005.5)}
     rows = [
         message(first + 2 * s + (phase == "S"), None, f"S{s}", start + km / speed, phase=phase)
         for first, (place, start) in sources.items()
@@ -132,20 +148,54 @@ def test_association_separates_overlapping_quakes_from_noise(spark):
     start = START.timestamp()
     catalog = [quake(1, ref_time=start - 10), quake(2, ref_time=start + 4000, longitude=-110.0)]
     missed = uncatalogued_quakes(associated, frame(spark, catalog, schemas.QUAKE))
-    assert rows_of(missed.select("group_id", "n_picks")) == [(200, 20), (300, 20)]
+    assert rows_of(missed.select("group_id", "n_picks")) == [(n, 20) for n in (200, 300, 400, 500)]
 
 
-def test_association_recovers_the_feeds_own_events(spark, medium_dir):
-    labels = run_sql("SELECT DISTINCT pick_id, event_id FROM pick_feed", medium_dir).to_pandas()
-    picks = feed.associate_picks(spark, medium_dir).toArrow().to_pandas().merge(labels)
-    assert len(picks) == len(labels)
+def assert_recovers_events(picks: pd.DataFrame, least_purity: float) -> None:
     labelled = picks.dropna(subset="event_id")
     shared = labelled.groupby(["event_id", "group_id"]).size()
-    assert shared.groupby("group_id").max().sum() / shared.sum() > 0.97
+    assert shared.groupby("group_id").max().sum() / shared.sum() > least_purity
     assert shared.groupby("event_id").max().sum() / len(labelled) > 0.85
     assert picks.group_id.nunique() < 1.05 * labelled.event_id.nunique()
 
 
+def test_association_recovers_the_feeds_own_events_and_the_uncatalogued_ones(spark, medium_dir):
+    labels = run_sql("SELECT DISTINCT pick_id, event_id FROM pick_feed", medium_dir).to_pandas()
+    associated, quakes = feed.associate_picks(spark, medium_dir), load_table(
+        spark, medium_dir, "quakes"
+    )
+    picks = associated.toArrow().to_pandas().merge(labels)
+    assert len(picks) == len(labels)
+    assert_recovers_events(picks, least_purity=0.97)
+
+    listed = picks[picks.group_id.isin(uncatalogued_quakes(associated, quakes).toPandas().group_id)]
+    reported = set(listed.groupby("group_id").event_id.agg(lambda ids: ids.mode().min()))
+    never_catalogued = picks[~picks.event_id.isin(quakes.select("event_id").toPandas().event_id)]
+    n_stations = never_catalogued.groupby("event_id").station.nunique()
+    well_recorded = set(n_stations.index[n_stations >= 5])
+    assert len(reported & well_recorded) > 0.8 * len(well_recorded) > 10
+    assert len(reported.intersection(n_stations.index)) > 0.8 * len(reported)
+
+
+def test_association_keeps_up_when_events_follow_within_a_minute_or_so(spark, medium_dir):
+    # The three years are squeezed into a day; the picks about each event keep their spacing.
+    crowded = run_sql(
+        """WITH picks AS (SELECT DISTINCT pick_id, event_id, station, phase,
+                                 epoch_us(arrived_at) AS t FROM pick_feed),
+                events AS (SELECT median(t)::BIGINT - 60e6::BIGINT AS start FROM picks
+                           WHERE event_id IS NOT NULL GROUP BY event_id)
+           SELECT pick_id, event_id, station, phase,
+                  make_timestamptz(if(t - start < 180e6, t - start + start // 1000, t // 1000))
+                      AS arrived_at
+           FROM picks ASOF LEFT JOIN events ON t >= start""",
+        medium_dir,
+    )
+    messages, stations = spark.createDataFrame(crowded), load_table(spark, medium_dir, "stations")
+    picks = associate_picks(messages, stations).select("pick_id", "group_id").toPandas()
+    # One event in seven now has another within a second, mostly its own aftershock.
+    assert_recovers_events(picks.merge(crowded.to_pandas()), least_purity=0.89)
+
+
 def test_sketched_usage_is_close_to_the_exact_count(spark, awkward_dir):
     exact = run_sql(
         """SELECT station, period, count(DISTINCT event_id) AS exact

@@ -1,14 +1,20 @@
 """Group automatic picks into earthquakes from their times and stations alone.
 
+Each pass works on the picks that no earthquake has claimed yet, until one finds nothing new.
+
 1. Picks are thinned to one *onset* per station, wave and second, which bounds any time window.
-2. The first P onset of each map cell and short time slot is a *seed*, perhaps a quake's first
-   arrival, if P onsets at nearby stations follow it.
+2. A P onset that others follow at nearby stations may be a quake's first arrival. The earliest such
+   onset of each map cell and short time slot that has not been tried before is a *seed*.
 3. The onsets that could stem from the same source as a seed are gathered, and a grid search about
    the seed's station finds the origin that explains most of them.
-4. Every pick joins the best-supported origin that explains it. Origins that lose most of their
-   picks to better ones are echoes of these, and are dropped.
+4. Origins claim all picks that fit them. One that loses most of its picks to a better supported or
+   earlier found origin is an echo of that, and is dropped.
+
+In the end every pick goes to the earthquake whose claim on it is the likeliest.
 """
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +33,8 @@ from tremorline.schemas import STATION_POSITION
 _SEED_SLOT_S = 10
 # A seed needs this many P onsets, its own included, within this distance.
 _NEARBY_ONSETS, _NEARBY_KM = 3, 100.0
-_GATHER_S = 45
 # How much later than the seed a P or S wave may reach the seed's own station.
 _P_SLACK_S, _S_SLACK_S = 1.5, 10.0
-_LONGEST_TRAVEL_S = 120
 # The grid step in km and the tolerated P residual in seconds of each search, coarse to fine.
 _SEARCHES = ((10.0, 2.2), (2.0, 1.0))
 _GRID_REACH = 7
@@ -42,13 +46,19 @@ _SEED = ("seed_time", "longitude", "latitude")
 _QUAKE = ("group_id", "origin_at", "longitude", "latitude", "n_stations")
 
 
-def associate_picks(feed: DataFrame, stations: DataFrame, min_stations: int = 4) -> DataFrame:
+def associate_picks(
+    feed: DataFrame, stations: DataFrame, min_stations: int = 4, locate_km: float = 150.0
+) -> DataFrame:
     """One row per distinct pick, with the earthquake that it was found to belong to, if any.
 
     ``group_id`` names the earthquake by its least ``pick_id``. ``origin_at``, ``longitude``,
     ``latitude`` and ``n_stations`` describe it, and ``residual`` is the pick's misfit in seconds.
     All are null for false triggers and for picks that cannot be placed. The feed's own event ids
     are never read.
+
+    An origin is located from the stations within ``locate_km`` of its first arrival, and then
+    claims picks from the whole network. All time windows follow from these distances and the wave
+    speeds.
     """
     picks = checkpointed(feed.select("pick_id", "station", "phase", "arrived_at").distinct())
     timed = picks.select(
@@ -57,9 +67,20 @@ def associate_picks(feed: DataFrame, stations: DataFrame, min_stations: int = 4)
         epoch_seconds("arrived_at").alias("time"),
         geo.wave_speed(F.upper(F.substring("phase", 1, 1))).alias("speed"),
     ).where(all_present("time", "speed"))
-    placed = attach_positions(timed, stations, spread_by="pick_id")
-    origins = _propose_origins(placed, min_stations)
-    return picks.join(_assign(placed, origins, min_stations), "pick_id", "left")
+    placed = checkpointed(attach_positions(timed, stations, spread_by="pick_id"))
+    longest_travel_s = _network_span_km(placed) / geo.S_SPEED
+
+    free, tried, passes = placed, [], []
+    while True:
+        onsets = checkpointed(_thinned(free))
+        tried.append(checkpointed(_find_seeds(onsets, tried)))
+        origins = checkpointed(_propose_origins(tried[-1], onsets, min_stations, locate_km))
+        claims = checkpointed(_claims(placed, origins, longest_travel_s))
+        passes.append(checkpointed(_without_echoes(claims, free, min_stations)))
+        if passes[-1].isEmpty():
+            break
+        free = checkpointed(free.join(passes[-1], "pick_id", "left_anti"))
+    return picks.join(_assign(reduce(DataFrame.union, passes), min_stations), "pick_id", "left")
 
 
 def uncatalogued_quakes(
@@ -89,62 +110,69 @@ def uncatalogued_quakes(
     return found.join(known.select("group_id").distinct(), "group_id", "left_anti").drop("earliest")
 
 
-def _slots_from(time: str, seconds: int) -> Column:
+def _slots_from(time: str, seconds: float) -> Column:
     """The two slots of ``seconds`` each that the stretch of that length from ``time`` touches."""
     first = F.floor(F.col(time) / seconds)
     return F.explode(F.array(first, first + 1))
 
 
-def _propose_origins(placed: DataFrame, min_stations: int) -> DataFrame:
-    onsets = checkpointed(
-        placed.groupBy(*_PLACED, F.floor("time"))
-        .agg(F.min("time").alias("time"))
-        .select(*_PLACED, "time")
-    )
+def _network_span_km(placed: DataFrame) -> float:
+    """A bound on the distance between a station with picks and any origin that can be proposed."""
+    sides = (F.max(axis) - F.min(axis) for axis in STATION_POSITION)
+    degrees = placed.agg(geo.length(*sides)).first()[0] or 0.0
+    search_km = 2 * _GRID_REACH * sum(step_km for step_km, _ in _SEARCHES)
+    return min(degrees, 180.0) * geo.KM_PER_DEGREE + search_km
+
+
+def _thinned(picks: DataFrame) -> DataFrame:
+    seconds = picks.groupBy(*_PLACED, F.floor("time")).agg(F.min("time").alias("time"))
+    return seconds.select(*_PLACED, "time")
+
+
+def _propose_origins(
+    seeds: DataFrame, onsets: DataFrame, min_stations: int, locate_km: float
+) -> DataFrame:
     onset = F.struct("delay", "x", "y", "speed")
     gathered = (
-        _followers(_find_seeds(onsets), onsets)
+        _followers(seeds, onsets, locate_km, locate_km / geo.S_SPEED + _S_SLACK_S)
         .groupBy(*_SEED)
         .agg(F.sort_array(F.collect_list(onset)).alias("picks"))
         .where(F.size(F.array_distinct(F.arrays_zip("picks.x", "picks.y"))) >= min_stations)
     )
     schema = "x double, y double, lead_s double, support double"
     solved = solve_events(gathered, _back_project, schema, Grid(_GRID_REACH).size)
-    return checkpointed(
-        solved.where(F.col("support") >= min_stations - 1).select(
-            F.xxhash64(*_SEED).alias("origin_id"),
-            (F.col("seed_time") - F.col("lead_s")).alias("origin_time"),
-            *geo.moved_epicentre("x", "y"),
-            "support",
-        )
+    return solved.where(F.col("support") >= min_stations - 1).select(
+        F.xxhash64(*_SEED).alias("origin_id"),
+        (F.col("seed_time") - F.col("lead_s")).alias("origin_time"),
+        *geo.moved_epicentre("x", "y"),
+        "support",
     )
 
 
-def _find_seeds(onsets: DataFrame) -> DataFrame:
+def _find_seeds(onsets: DataFrame, tried: list[DataFrame]) -> DataFrame:
     """First P onsets that nearby stations confirm, which false triggers almost never are."""
     p_onsets = onsets.where(F.col("speed") == geo.P_SPEED)
-    firsts = (
-        p_onsets.groupBy(*geo.map_cell(1, *STATION_POSITION), F.floor(F.col("time") / _SEED_SLOT_S))
-        .agg(F.min(F.struct("time", *STATION_POSITION)).alias("seed"))
-        .select("seed.*")
-        .toDF(*_SEED)
-    )
-    nearby = _followers(firsts, p_onsets).where(F.col("distance_km") <= _NEARBY_KM)
-    return nearby.groupBy(*_SEED).count().where(F.col("count") >= _NEARBY_ONSETS).drop("count")
-
-
-def _followers(seeds: DataFrame, onsets: DataFrame) -> DataFrame:
-    """Each seed with the onsets, its own included, that could come from the same source."""
-    pairs = seeds.withColumn("slot", _slots_from("seed_time", _GATHER_S)).join(
-        onsets.withColumn("slot", F.floor(F.col("time") / _GATHER_S)).hint("merge"), "slot"
+    starts = p_onsets.select("time", *STATION_POSITION).toDF(*_SEED)
+    nearby = _followers(starts, p_onsets, _NEARBY_KM, _NEARBY_KM / geo.P_SPEED + _P_SLACK_S)
+    confirmed = nearby.groupBy(*_SEED).count().where(F.col("count") >= _NEARBY_ONSETS)
+    if tried:
+        confirmed = confirmed.join(reduce(DataFrame.union, tried), list(_SEED), "left_anti")
+    slots = confirmed.groupBy(*geo.map_cell(1), F.floor(F.col("seed_time") / _SEED_SLOT_S))
+    return slots.agg(F.min(F.struct(*_SEED)).alias("seed")).select("seed.*")
+
+
+def _followers(seeds: DataFrame, onsets: DataFrame, within_km: float, within_s: float) -> DataFrame:
+    """Each seed with the onsets about it, its own too, that could come from the same source."""
+    pairs = seeds.withColumn("slot", _slots_from("seed_time", within_s)).join(
+        onsets.withColumn("slot", F.floor(F.col("time") / within_s)).hint("merge"), "slot"
     )
     # A wave trails its own arrival at the seed's station by at most the time between the two.
     slack = F.when(F.col("speed") == geo.P_SPEED, _P_SLACK_S).otherwise(_S_SLACK_S)
-    longest_delay = F.least(F.col("distance_km") / F.col("speed") + slack, F.lit(_GATHER_S))
     return (
         with_station_offsets(pairs)
         .withColumn("delay", F.col("time") - F.col("seed_time"))
-        .where(F.col("delay").between(0, longest_delay))
+        .where(F.col("distance_km") <= within_km)
+        .where(F.col("delay").between(0, F.col("distance_km") / F.col("speed") + slack))
     )
 
 
@@ -166,33 +194,51 @@ def _back_project(x, y, delay, speed):
     return east[:, 0], north[:, 0], misfit.value_at(lead[:, 0], node) - late_by, support
 
 
-def _assign(placed: DataFrame, origins: DataFrame, min_stations: int) -> DataFrame:
+def _claims(placed: DataFrame, origins: DataFrame, longest_travel_s: float) -> DataFrame:
+    """Each origin with every pick that fits it, and the share ``off`` of the slack needed."""
     candidates = join_splitting_hot_keys(
-        placed.withColumn("slot", F.floor(F.col("time") / _LONGEST_TRAVEL_S)),
-        origins.withColumn("slot", _slots_from("origin_time", _LONGEST_TRAVEL_S)),
+        placed.withColumn("slot", F.floor(F.col("time") / longest_travel_s)),
+        origins.withColumn("slot", _slots_from("origin_time", longest_travel_s)),
         "slot",
         spread_by="pick_id",
     )
     distance, travel_time = F.col("distance_km"), F.col("time") - F.col("origin_time")
     residual = travel_time - F.hypot(distance, F.lit(geo.TYPICAL_DEPTH_KM)) / F.col("speed")
-    fitting = checkpointed(
-        with_station_offsets(candidates)
-        .where(travel_time.between(0, _LONGEST_TRAVEL_S))
-        .where(F.abs(residual) * F.col("speed") <= _SLACK_KM + _SLACK_PER_KM * distance)
-        .select("pick_id", "station", "origin_id", "support", residual.alias("residual"))
-    )
-    won = checkpointed(latest_per_key(fitting, ["pick_id"], ["support", "origin_id"]))
-    kept = won.groupBy("origin_id").agg(
-        F.min("pick_id").alias("group_id"),
-        F.count("*").alias("n_won"),
-        F.count_distinct("station").cast("int").alias("n_stations"),
+    off = F.abs(residual) * F.col("speed") / (_SLACK_KM + _SLACK_PER_KM * distance)
+    return (
+        with_station_offsets(candidates.where(travel_time >= 0))
+        .withColumns({"residual": residual, "off": off})
+        .where(F.col("off") <= 1)
+        .select(*origins.columns, "pick_id", "station", "distance_km", "residual", "off")
     )
-    origin_at = F.timestamp_millis(F.round(F.col("origin_time") * 1000).cast("bigint"))
-    quakes = checkpointed(
-        kept.join(fitting.groupBy("origin_id").count(), "origin_id")
+
+
+def _without_echoes(claims: DataFrame, free: DataFrame, min_stations: int) -> DataFrame:
+    """The claims of the origins that win most of their picks, at enough stations."""
+    open_claims = claims.join(free, "pick_id", "left_semi")
+    won = latest_per_key(open_claims, ["pick_id"], ["support", "origin_id"]).groupBy("origin_id")
+    winners = checkpointed(
+        won.agg(F.count("*").alias("n_won"), F.size(F.collect_set("station")).alias("n_stations"))
+        .join(claims.groupBy("origin_id").count(), "origin_id")
         .where((F.col("n_stations") >= min_stations) & (2 * F.col("n_won") > F.col("count")))
-        .join(origins.withColumn("origin_at", origin_at), "origin_id")
-        .select("origin_id", *_QUAKE)
+        .select("origin_id")
+    )
+    return join_lookup(claims, winners, "origin_id", spread_by="pick_id")
+
+
+def _assign(claims: DataFrame, min_stations: int) -> DataFrame:
+    """A claim is likely if it fits well, from an origin with many picks at about that distance."""
+    typical = claims.groupBy("origin_id").agg(F.percentile_approx("distance_km", 0.5).alias("km"))
+    remoteness = F.col("distance_km") / F.greatest("km", F.lit(_SLACK_KM))
+    odds = F.log("support") - remoteness - geo.squared_length(2 * F.col("off"))
+    rated = join_lookup(claims, checkpointed(typical), "origin_id", spread_by="pick_id")
+    members = checkpointed(
+        latest_per_key(rated.withColumn("odds", odds), ["pick_id"], ["odds", "origin_id"])
+    )
+    quakes = members.groupBy("origin_id").agg(
+        F.min("pick_id").alias("group_id"), F.size(F.collect_set("station")).alias("n_stations")
     )
-    members = join_lookup(won, quakes, "origin_id", spread_by="pick_id")
-    return members.select("pick_id", *_QUAKE, "residual")
+    quakes = checkpointed(quakes.where(F.col("n_stations") >= min_stations))
+    origin_at = F.timestamp_millis(F.round(F.col("origin_time") * 1000).cast("bigint"))
+    assigned = join_lookup(members, quakes, "origin_id", spread_by="pick_id")
+    return assigned.withColumn("origin_at", origin_at).select("pick_id", *_QUAKE, "residual")
