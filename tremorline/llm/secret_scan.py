@@ -177,7 +177,9 @@ def _secrets(text: Column, rules: Rules, measure: _Measure) -> Column:
     return F.transform(
         _without_repeats(F.sort_array(F.concat(*found))),
         lambda each: F.struct(
-            kinds[each["kind"]].alias("kind"), each["start"].alias("start"), each["end"].alias("end")
+            kinds[each["kind"]].alias("kind"),
+            each["start"].alias("start"),
+            each["end"].alias("end"),
         ),
     )
 
