@@ -71,10 +71,19 @@ def test_counts_ids_and_decodings_of_odd_texts(spark, file):
 def test_any_text(file, pieces):
     text, vocabulary = "".join(pieces), codec(file).vocabulary
     assert codec(file).encode(pa.array([text])).to_pylist() == [ids_of(file, text)]
-    counts = (1 if isinstance(w, int) else count_word(w, vocabulary) for w in vocabulary.words(text))
+    counts = (
+        1 if isinstance(w, int) else count_word(w, vocabulary) for w in vocabulary.words(text)
+    )
     assert sum(counts) == len(ids_of(file, text))
 
 
+def test_forgetting_chunks_changes_no_id(monkeypatch):
+    monkeypatch.setattr("tremorline.llm.vocabulary._REMEMBERED", 40)
+    for seed in range(12):
+        text = f"{prose(seed % 3, 20)}, {prose(seed, 30)}."
+        assert codec(FILES[0]).encode(pa.array([text])).to_pylist() == [ids_of(FILES[0], text)]
+
+
 def test_byte_level_ids_decode_to_the_text_itself(spark):
     path = tokenizer_file(queries.COUNTING_TOKENIZER)
     decoded = bpe.decode_ids(bpe.encode_texts(documents(spark, DOCS[:99] + ODD_DOCS), path), path)
@@ -96,7 +105,11 @@ def test_empty_table(spark):
 
 @pytest.mark.parametrize(
     ("part", "change"),
-    [("model", {"dropout": 0.1}), ("model", {"type": "Unigram"}), ("pre_tokenizer", {"use_regex": False})],
+    [
+        ("model", {"dropout": 0.1}),
+        ("model", {"type": "Unigram"}),
+        ("pre_tokenizer", {"use_regex": False}),
+    ],
 )
 def test_a_file_that_cannot_be_matched_is_refused(tmp_path, part, change):
     definition = json.loads(Path(tokenizer_file(FILES[0])).read_text(encoding="utf-8"))
@@ -113,7 +126,9 @@ def test_reports_on_the_corpus_need_no_shuffle(spark, medium_dir):
         contents = struct.pack(f"<{len(ids)}I", *ids), text_of(FILES[1], ids).encode()
         counts.append((doc_id, len(text.encode()), count, count > 1024))
         encodings.append((doc_id, len(ids), *(hashlib.sha256(c).hexdigest() for c in contents)))
-    for query, expected in ((queries.token_count_report, counts), (queries.encoding_report, encodings)):
+    for query, expected in (
+        (queries.token_count_report, counts), (queries.encoding_report, encodings)
+    ):
         report = query(spark, medium_dir)
         assert sorted(report.collect()) == expected
         assert "Exchange" not in plan_of(report) and plan_of(report).count("ArrowEvalPython") == 1

@@ -28,7 +28,10 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def map_texts(
-    text: Column | str, kernel: Callable[[pa.Array], pa.Array], returns: str, size: int = SLICE_BYTES
+    text: Column | str, kernel: Callable[
+        [pa.Array],
+        pa.Array,
+    ], returns: str, size: int = SLICE_BYTES
 ) -> Column:
     """A column that ``kernel`` computes from slices of texts, one value per text."""
 
@@ -36,13 +39,15 @@ def map_texts(
         for texts in batches:
             for rows in slices(texts, size):
                 yield kernel(texts[rows])
+            # Workers live on between tasks and stages, so they should not hoard freed memory.
+            pa.default_memory_pool().release_unused()
 
     # Kernels are deterministic; the mark only keeps Catalyst from copying the call into filters.
     return F.arrow_udf(run, returns).asNondeterministic()(text)
 
 
 def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
-    """Broadcast a recipe of bounded size, and build it once per Python worker instead of per task."""
+    """Broadcast a recipe of bounded size, and build it once per Python worker, not per task."""
     shared = spark.sparkContext.broadcast({"recipe": cloudpickle.dumps(build)})
 
     def built() -> T:

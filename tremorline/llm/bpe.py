@@ -1,17 +1,17 @@
 """Encode and decode byte-level BPE by dynamic programming over prefixes.
 
-A sequence of tokens is the BPE encoding of its text exactly if each two neighbours are *compatible*:
-the encoding of their joint text is those two (van Antwerpen, Neubeck 2024). So every prefix of a
-word has one possible last token: the one that ends there and is compatible with the last token of
-the prefix before it. An Aho-Corasick automaton lists the tokens that are suffixes of each prefix,
-and the ids are read off backwards from the end. No merge is ever carried out.
+A sequence of tokens is the BPE encoding of its text exactly if each two neighbours are
+*compatible*: the encoding of their joint text is those two (van Antwerpen, Neubeck 2024). So every
+prefix of a word has one possible last token: the one that ends there and is compatible with the
+last token of the prefix before it. An Aho-Corasick automaton lists the tokens that are suffixes of
+each prefix, and the ids are read off backwards from the end. No merge is ever carried out.
 """
 
+import struct
 from collections.abc import Callable
 from functools import lru_cache, partial
 
 import ahocorasick
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -19,11 +19,12 @@ from pyspark.sql import functions as F
 from tokenizers import decoders
 
 from tremorline.llm.batches import lists, map_texts, offsets_of, per_worker, structs, utf8
-from tremorline.llm.vocabulary import BATCH_BYTES, CACHE_ENTRIES, Vocabulary
+from tremorline.llm.vocabulary import BATCH_BYTES, ChunkMemo, Vocabulary
 
 # Where word ends are marked, a word's last byte is spelled this far up from the byte alphabet.
 _WORD_END_SHIFT = 0x1000
 _ID_BYTES = 4
+_REMEMBERED_PAIRS = 2**16
 
 
 def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -52,7 +53,7 @@ def decode_ids(rows: DataFrame, tokenizer_path: str) -> DataFrame:
 
 
 def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
-    """:func:`encode_texts` and :func:`decode_ids` in one pass, which shows what a model gets to see.
+    """:func:`encode_texts` and :func:`decode_ids` in one pass, to show what a model gets to see.
 
     Besides ``ids`` and ``decoded`` this adds ``packed_ids``: the ids as little-endian unsigned
     32-bit integers, as training loaders map them into memory.
@@ -78,15 +79,13 @@ class Codec:
         self.made_by: dict[int, tuple[int, int, int]] = {}
         self.automaton = self._automaton()
         self.spellings, self.separator = _decoding_table(vocabulary)
-        self.compatible = lru_cache(CACHE_ENTRIES)(self._compatible)
-        self.of_word = lru_cache(CACHE_ENTRIES)(self._of_word)
-        self.of_chunk = lru_cache(CACHE_ENTRIES)(self._of_chunk)
+        self.compatible = lru_cache(_REMEMBERED_PAIRS)(self._compatible)
+        self.packed_ids = ChunkMemo(self._pack, pa.large_binary())
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         chunks, offsets = self.vocabulary.chunks(texts)
-        packed = pa.array([*map(self.of_chunk, chunks.dictionary.to_numpy(False))], pa.large_binary())
-        data, bounds = utf8(packed.take(chunks.indices))
+        data, bounds = utf8(self.packed_ids(chunks))
         return lists(bounds[offsets] // _ID_BYTES, data.view("<i4"))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
@@ -97,7 +96,9 @@ class Codec:
         if not known.all():
             flat, offsets = flat[known], offsets_of(known)[offsets]
         joined = pc.binary_join(lists(offsets, self.spellings.take(flat)), self.separator)
-        return pa.array([text.decode(errors="replace") for text in joined.to_numpy(False)], pa.string())
+        return pa.array(
+            [text.decode(errors="replace") for text in joined.to_numpy(False)], pa.string()
+        )
 
     def encode_word(self, word: str) -> list[int]:
         """The ids of one word in the byte-level alphabet."""
@@ -114,17 +115,17 @@ class Codec:
             end -= length
         return ids[::-1]
 
-    def _of_word(self, word: str | int) -> bytes:
-        return np.array([word] if isinstance(word, int) else self.encode_word(word), "<i4").tobytes()
-
-    def _of_chunk(self, chunk: bytes) -> bytes:
-        return b"".join(map(self.of_word, self.vocabulary.words(chunk.decode(errors="replace"))))
+    def _pack(self, chunk: str) -> bytes:
+        ids = []
+        for word in self.vocabulary.words(chunk):
+            ids += [word] if isinstance(word, int) else self.encode_word(word)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _as_last(self, symbol: str) -> str:
         return chr(ord(symbol) + _WORD_END_SHIFT) if self.vocabulary.word_end else symbol
 
     def _automaton(self) -> ahocorasick.Automaton:
-        """Match ``id, length`` of the tokens that merging can really make, and note their merges."""
+        """Match ``id, length`` of the tokens that merging can make, and note their merges."""
         ids, spelled = self.vocabulary.ids, {}
         for symbol in _byte_alphabet():
             spelled[ids[symbol]] = symbol
@@ -167,7 +168,8 @@ class Codec:
 def _shared_codec(rows: DataFrame, tokenizer_path: str) -> Callable[[], Codec]:
     vocabulary = Vocabulary.read(tokenizer_path)
     made_at = {token: rank for rank, token in enumerate(vocabulary.merged)}
-    if any(made_at.get(part, -1) > rank for pair, rank in vocabulary.ranks.items() for part in pair):
+    used_at = ((part, rank) for pair, rank in vocabulary.ranks.items() for part in pair)
+    if any(made_at.get(part, -1) > rank for part, rank in used_at):
         raise ValueError(f"{tokenizer_path} uses tokens in merges before it makes them")
     if not isinstance(vocabulary.splitter.decoder, decoders.ByteLevel | None):
         raise ValueError(f"{tokenizer_path} has a decoder other than the byte-level one")

@@ -38,7 +38,9 @@ _LEAST_CALIBRATION_TEXTS = 20
 _BINS_PER_BIT = 20
 _SLICE_BYTES = 2**21
 
-_VERDICT = "lang string, score double, accepted boolean, bits double, bits_by_language array<double>"
+_VERDICT = (
+    "lang string, score double, accepted boolean, bits double, bits_by_language array<double>"
+)
 
 
 @dataclass(frozen=True)
@@ -56,9 +58,9 @@ def train_identifier(
     """Learn from ``text`` and ``lang`` of all rows that have both. Repeated rows count each time.
 
     ``max_grams`` bounds the models that every executor holds: each language keeps an equal part of
-    it for its most frequent n-grams. At most the share ``false_rejections`` of the calibration texts
-    lies above a limit. A language with too few of those takes the highest limit of the others, and
-    nothing is rejected for its cost if no language has enough.
+    it for its most frequent n-grams. At most the share ``false_rejections`` of the calibration
+    texts lies above a limit. A language with too few of those takes the highest limit of the
+    others, and nothing is rejected for its cost if no language has enough.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
         F.col("lang").cast("string"),
@@ -67,9 +69,8 @@ def train_identifier(
         "text",
     )
     symbols = symbol_table()
-    counts = _most_frequent(_count_grams(labelled, symbols), max_grams).toArrow().to_pandas(
-        strings_to_categorical=True
-    )
+    frequent = _most_frequent(_count_grams(labelled, symbols), max_grams)
+    counts = frequent.toArrow().to_pandas(strings_to_categorical=True)
     trial = LanguageIdentifier(symbols, _models(counts, "n_learned"))
     limits = _calibrate(labelled.where("held"), trial, false_rejections)
     return replace(trial, models=_models(counts, "n"), limits=limits)
@@ -84,7 +85,12 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     too, but has no grounds to reject those with letters.
     """
     judged = docs.withColumn("lang_pred", _verdict(docs.sparkSession, identifier))
-    fields = {"lang_pred": "lang", "score": "score", "accepted": "accepted", "bits_per_char": "bits"}
+    fields = {
+        "lang_pred": "lang",
+        "score": "score",
+        "accepted": "accepted",
+        "bits_per_char": "bits",
+    }
     return judged.withColumns({name: F.col("lang_pred")[own] for name, own in fields.items()})
 
 
@@ -99,7 +105,9 @@ def _count_grams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
         partial(_count_in_task, table=table), "lang string, held boolean, gram bigint, n bigint"
     )
     return partial_counts.groupBy("lang", "gram").agg(
-        F.sum("n").alias("n"), F.sum(F.when(F.col("held"), 0).otherwise(F.col("n"))).alias("n_learned")
+        F.sum("n").alias("n"), F.sum(
+            F.when(F.col("held"), 0).otherwise(F.col("n"))
+        ).alias("n_learned")
     )
 
 
@@ -129,7 +137,9 @@ def _models(counts: pd.DataFrame, column: str) -> dict[str, list[Level]]:
     return dict(sorted(models.items()))
 
 
-def _calibrate(held: DataFrame, trial: LanguageIdentifier, false_rejections: float) -> dict[str, float]:
+def _calibrate(
+    held: DataFrame, trial: LanguageIdentifier, false_rejections: float
+) -> dict[str, float]:
     def binned(bits: Column) -> Column:
         return F.ceil(bits * _BINS_PER_BIT) / _BINS_PER_BIT
 
@@ -159,8 +169,10 @@ def _count_in_task(
         for side in pa.table(batch).group_by(["lang", "held"]).aggregate([]).to_pylist():
             own = pc.and_(*(pc.equal(batch[name], value) for name, value in side.items()))
             texts = batch["text"].filter(own)
-            for rows in slices(texts, 2 * _SLICE_BYTES):
-                grams, counts = np.unique(character_grams(texts[rows], table())[0], return_counts=True)
+            for rows in slices(texts, _SLICE_BYTES):
+                grams, counts = np.unique(
+                    character_grams(texts[rows], table())[0], return_counts=True
+                )
                 labels = {name: pa.repeat(value, len(grams)) for name, value in side.items()}
                 yield pa.record_batch({**labels, "gram": grams.view(np.int64), "n": counts})
 

@@ -1,11 +1,11 @@
 """Count BPE tokens without producing them.
 
-The symbols of a word form a linked list, and its mergeable pairs wait in a heap by rank. Every merge
-takes one symbol away, so the count is the number of symbols minus the number of merges.
+The symbols of a word form a linked list, and its mergeable pairs wait in a heap by rank. Every
+merge takes one symbol away, so the count is the number of symbols minus the number of merges.
 """
 
 from collections.abc import Callable
-from functools import lru_cache, partial
+from functools import partial
 from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tremorline.llm.batches import map_texts, offsets_of, per_worker
-from tremorline.llm.vocabulary import BATCH_BYTES, CACHE_ENTRIES, Vocabulary
+from tremorline.llm.vocabulary import BATCH_BYTES, ChunkMemo, Vocabulary
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -53,17 +53,14 @@ def count_word(word: str, vocabulary: Vocabulary) -> int:
 
 
 def _counter(vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
-    @lru_cache(CACHE_ENTRIES)
-    def of_word(word: str | int) -> int:
-        return 1 if isinstance(word, int) else count_word(word, vocabulary)
+    def of_chunk(chunk: str) -> int:
+        words = vocabulary.words(chunk)
+        return sum(1 if isinstance(word, int) else count_word(word, vocabulary) for word in words)
 
-    @lru_cache(CACHE_ENTRIES)
-    def of_chunk(chunk: bytes) -> int:
-        return sum(map(of_word, vocabulary.words(chunk.decode(errors="replace"))))
+    counts = ChunkMemo(of_chunk, pa.int32())
 
     def of_texts(texts: pa.Array) -> pa.Array:
         chunks, offsets = vocabulary.chunks(texts)
-        counts = np.fromiter(map(of_chunk, chunks.dictionary.to_numpy(False)), np.int64)
-        return pa.array(np.diff(offsets_of(counts[chunks.indices.to_numpy()])[offsets]))
+        return pa.array(np.diff(offsets_of(counts(chunks).to_numpy())[offsets]))
 
     return of_texts

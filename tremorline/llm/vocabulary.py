@@ -1,18 +1,20 @@
 """Byte-level BPE vocabularies, and the cutting of texts into the words that get merged.
 
-The file's own normaliser and pre-tokeniser find the words. They only see each distinct *chunk* of a
-batch, which is a piece of text between two spaces, so nearly all the work of a corpus is lookups.
+The file's own normaliser and pre-tokeniser find the words. They only see each distinct *chunk*, a
+piece of text between spaces or punctuation, so nearly all the work of a corpus is lookups.
 """
 
 import json
 import os
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -20,13 +22,16 @@ from tremorline.llm.batches import utf8
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# Results that a Python worker remembers, per kind, and the bytes of text that it takes at a time.
-CACHE_ENTRIES = 2**18
+# The bytes of text that a Python worker takes at a time, and the chunks that it remembers.
 BATCH_BYTES = 2**22
+_REMEMBERED = 2**19
+
+_UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "ignore_merges")
+_UNSUPPORTED_IN_SPECIALS = ("single_word", "lstrip", "rstrip", "normalized")
 
 # First bytes of the UTF-8 characters among which are all white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_PROBE = "It's  a\n\nb .\nc, 12 'd \t é ́f   É\n x "
+_PROBE = "It's  a\n\nb .\nc, d.-e 12 'd \t é \u0301f \u2003 É\n x "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -48,13 +53,13 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str) -> "Vocabulary":
-        """Load a ``tokenizers`` JSON file. One whose ids could not be matched exactly is refused."""
+        """Load a ``tokenizers`` JSON file. One whose ids cannot be matched is refused."""
         definition = json.loads(Path(path).read_text(encoding="utf-8"))
         model, added = definition["model"], definition["added_tokens"]
         if model.get("type") != "BPE":
             raise ValueError(f"{path} holds no BPE model")
-        options = [model.get(name) for name in ("dropout", "continuing_subword_prefix", "ignore_merges")]
-        options += [t[name] for t in added for name in ("single_word", "lstrip", "rstrip", "normalized")]
+        options = [model.get(name) for name in _UNSUPPORTED_IN_MODEL]
+        options += [token[name] for token in added for name in _UNSUPPORTED_IN_SPECIALS]
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
         specials = {token["content"]: token["id"] for token in added}
@@ -92,13 +97,15 @@ class Vocabulary:
         """All chunks of the texts, and the offsets between which each text's chunks lie.
 
         A chunk begins with the space or line feed just before a character that is certain to be
-        neither white space nor the start of a special string.
+        neither white space nor the start of a special string, and with punctuation after a letter.
         """
         data, offsets = utf8(texts)
         opens_word = np.arange(256) > ord(" ")
         opens_word[_WIDE_SPACE_LEADS + [special.encode()[0] for special in self.specials]] = False
-        blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
+        blanks = np.flatnonzero(_is_one_of(data[:-1], " \n"))
+        marks = set(string.punctuation).difference("'", *self.specials)
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = _is_one_of(data[:-1], string.ascii_letters) & _is_one_of(data[1:], marks)
         is_cut[blanks[opens_word[data[blanks + 1]]]] = is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
@@ -108,4 +115,41 @@ class Vocabulary:
     def _splits_at_chunks(self) -> bool:
         probe = _PROBE + "  ".join(self.specials)
         chunks = self.chunks(pa.array([probe]))[0].to_pylist()
-        return [word for chunk in chunks for word in self.words(chunk.decode())] == [*self.words(probe)]
+        by_chunk = [word for chunk in chunks for word in self.words(chunk.decode())]
+        return by_chunk == list(self.words(probe))
+
+
+class ChunkMemo:
+    """A function of chunks that remembers its results, in Arrow arrays of some 20 MB at most.
+
+    When they are full, the half that was needed least often is forgotten.
+    """
+
+    def __init__(self, function: Callable[[str], object], returns: pa.DataType):
+        self.function = function
+        self.chunks, self.results = pa.array([], pa.large_binary()), pa.array([], returns)
+        self.uses = np.zeros(0, np.int32)
+
+    def __call__(self, chunks: pa.DictionaryArray) -> pa.Array:
+        if len(self.uses) > _REMEMBERED:
+            kept = np.argpartition(-self.uses, _REMEMBERED // 2)[: _REMEMBERED // 2]
+            self.chunks, self.results = self.chunks.take(kept), self.results.take(kept)
+            self.uses = self.uses[kept] // 2
+        wanted_as = pc.index_in(self.chunks, chunks.dictionary).fill_null(-1).to_numpy()
+        known = np.flatnonzero(wanted_as >= 0)
+        slots = np.full(len(chunks.dictionary), -1, np.int32)
+        slots[wanted_as[known]] = known
+        self.uses[known] += 1
+
+        new = chunks.dictionary.filter(slots < 0)
+        slots[slots < 0] = len(self.uses) + np.arange(len(new))
+        results = [self.function(chunk.decode(errors="replace")) for chunk in new.to_numpy(False)]
+        self.chunks = pa.concat_arrays([self.chunks, new])
+        self.results = pa.concat_arrays([self.results, pa.array(results, self.results.type)])
+        self.uses = np.pad(self.uses, (0, len(new)))
+        return self.results.take(slots[chunks.indices.to_numpy()])
+
+
+def _is_one_of(data: np.ndarray, characters: Container[str]) -> np.ndarray:
+    table = bytes(chr(byte) in characters for byte in range(256))
+    return np.frombuffer(data.tobytes().translate(table), bool)
