@@ -161,9 +161,8 @@ def assert_recovers_events(picks: pd.DataFrame, least_purity: float) -> None:
 
 def test_association_recovers_the_feeds_own_events_and_the_uncatalogued_ones(spark, medium_dir):
     labels = run_sql("SELECT DISTINCT pick_id, event_id FROM pick_feed", medium_dir).to_pandas()
-    associated, quakes = feed.associate_picks(spark, medium_dir), load_table(
-        spark, medium_dir, "quakes"
-    )
+    associated = feed.associate_picks(spark, medium_dir)
+    quakes = load_table(spark, medium_dir, "quakes")
     picks = associated.toArrow().to_pandas().merge(labels)
     assert len(picks) == len(labels)
     assert_recovers_events(picks, least_purity=0.97)

@@ -2,7 +2,6 @@
 
 from datetime import timedelta
 from functools import partial
-from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -21,6 +20,7 @@ from tests.builders import (
 )
 from tests.comparing import assert_same_rows, run_sql
 from tremorline import schemas
+from tremorline.functions.columns import length_or_zero
 from tremorline.queries import streams_sql
 from tremorline.sources.changelog import ChangeLog
 from tremorline.sources.tables import load_table
@@ -79,6 +79,10 @@ JOBS = {
 }
 
 
+def stored_by(spark, target, appends):
+    return read_appended(spark, target.table) if appends else ChangeLog(spark, target.table).read()
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_other_cuts_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, target, crashing, job):
     replay = Replay(spark, f"{tmp_path}/replay", deliveries=3)
@@ -96,8 +100,9 @@ def test_other_cuts_and_a_crash_change_nothing(spark, awkward_dir, tmp_path, tar
     arguments = [sources[name]() for name in inputs]
     replay.run(crashing(lambda: start_job(*arguments, target)))
 
-    table = target.table
-    stored = read_appended(spark, table) if appends else ChangeLog(spark, table).read()
+    stored = stored_by(spark, target, appends)
+    if "observations" in stored.columns:
+        stored = stored.withColumn("n_picks", length_or_zero("observations"))
     expected = run_sql(getattr(streams_sql, f"STREAM_{job.upper()}"), awkward_dir)
     assert_same_rows(stored.select(*expected.column_names).toArrow(), expected)
 
@@ -143,31 +148,27 @@ def delivered(spark, tmp_path):
     return stream
 
 
-@pytest.mark.parametrize("job", ["pick_upsert", "event_centroid", "pickfile_ingest", "swarms"])
-def test_twenty_deliveries_write_little_more_than_they_hold(spark, delivered, target, job):
-    codes = ["AAA", "BBB", "CCC", "DDD"]
-
-    def rows_of_event(n):
-        if job == "swarms":
-            return [quake(5 * n + k, ref_time=3.0 * DAY * n + k) for k in range(5)]
-        if job == "pickfile_ingest":
-            return [(str(n), pickfile(n), START)]
-        return [message(4 * n + k, n, code, n) for k, code in enumerate(codes)]
-
-    schema = {
-        "swarms": schemas.QUAKE,
-        "pickfile_ingest": schemas.PICKFILE,
-    }.get(job, schemas.FEED_PICK)
-    start_job, inputs, _ = JOBS[job]
-    stations = [frame(spark, STATIONS, schemas.STATION)] * ("stations" in inputs)
-    start_job(
-        delivered(map(rows_of_event, range(20)), schema), *stations, target
-    ).awaitTermination()
-
-    assert ChangeLog(spark, target.table).read().count() == (80 if job == "pick_upsert" else 20)
-    for log in {folder.parent for folder in Path(target.folder).glob("*/changes-*")}:
-        written = sum(pq.read_metadata(file).num_rows for file in log.glob("*/*.parquet"))
-        assert written <= 2 * ChangeLog(spark, str(log)).read().count()
+def test_twenty_deliveries_write_little_more_than_they_hold(spark, delivered, tmp_path):
+    codes, events = ["AAA", "BBB", "CCC", "DDD"], range(20)
+    messages = ([message(4 * n + k, n, code, n) for k, code in enumerate(codes)] for n in events)
+    runs = ([quake(5 * n + k, ref_time=3.0 * DAY * n + k) for k in range(5)] for n in events)
+    feed, quakes = delivered(messages, schemas.FEED_PICK), delivered(runs, schemas.QUAKE)
+    landing = delivered(([(str(n), pickfile(n), START)] for n in events), schemas.PICKFILE)
+    stations = frame(spark, STATIONS, schemas.STATION)
+    for query in [
+        picks.keep_current_picks(feed, StreamTarget(f"{tmp_path}/upsert")),
+        picks.announce_events(feed, stations, StreamTarget(f"{tmp_path}/alerts")),
+        files.ingest_pickfiles(landing, StreamTarget(f"{tmp_path}/ingest")),
+        swarms.track_swarms(quakes, StreamTarget(f"{tmp_path}/swarms")),
+    ]:
+        query.awaitTermination()
+
+    live = dict.fromkeys(["upsert/table", "alerts/picks"], 80)
+    live |= dict.fromkeys(["alerts/table", "ingest/table", "swarms/table", "swarms/days"], 20)
+    for log, n_rows in live.items():
+        assert ChangeLog(spark, f"{tmp_path}/{log}").read().count() == n_rows
+        written = (pq.read_metadata(file).num_rows for file in tmp_path.glob(f"{log}/*/*.parquet"))
+        assert sum(written) <= 2 * n_rows
 
 
 @pytest.mark.parametrize("job", ["station_activity", "pick_origin_join", "network_triggers"])
@@ -211,9 +212,7 @@ def test_a_feed_from_1961_counts_and_a_pick_a_week_late_is_quarantined(
         ],
         "network_triggers": [(-122, 46, began + timedelta(0, 10), 4, began + timedelta(0, 11))],
     }
-    stored = read_appended(
-        spark, target.table
-    ) if appends else ChangeLog(spark, target.table).read()
+    stored = stored_by(spark, target, appends)
     assert sorted(tuple(row.values()) for row in stored.toArrow().to_pylist()) == expected[job]
     late = read_appended(spark, target.quarantine)
     assert rows_of(late.select("pick.pick_id", "reason")) == [(7, "late")]
@@ -235,12 +234,10 @@ def test_the_last_received_pick_wins_whenever_it_is_delivered(spark, delivered,
 
 def test_real_folders_are_watched(spark, tmp_path):
     target = StreamTarget(f"{tmp_path}/events")
-    for landing in (
-        {"desk/1": pickfile(1), "desk/2": pickfile("pending"), "0": ""}, {}, {"desk/3": ""}
-    ):
-        files.ingest_folder(
-            spark, write_files(tmp_path / "raw", landing), target
-        ).awaitTermination()
+    first = {"desk/1": pickfile(1), "desk/2": pickfile("pending"), "0": ""}
+    for landing in (first, {}, {"desk/3": ""}):
+        raw = write_files(tmp_path / "raw", landing)
+        files.ingest_folder(spark, raw, target).awaitTermination()
     assert rows_of(ChangeLog(spark, target.table).read().select("file_path")) == [("desk/1",)]
     broken = rows_of(read_appended(spark, target.quarantine).select("file_path", "reason"))
     assert broken == [("0", "no_header"), ("desk/2", "bad_id"), ("desk/3", "no_header")]
