@@ -47,9 +47,8 @@ def blank_out_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, with checksums of them and of their decoding. Null text has no ids."""
-    return bpe.round_trip(
-        docs, tokenizer_file(ENCODING_TOKENIZER)
-    ).select(*encoding_digests(), "ids")
+    encoded = bpe.round_trip(docs, tokenizer_file(ENCODING_TOKENIZER))
+    return encoded.select(*encoding_digests(), "ids")
 
 
 STAGES = [
