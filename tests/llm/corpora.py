@@ -21,7 +21,7 @@ ODD_DOCS: list[Doc] = [
     (9004, "the very same row twice"),
     (9005, "one id"),
     (9005, "with two texts"),
-    (-9006, "Ünï cödé   漢字 😀😀 é \x00 İ ΣΑΣ"),
+    (-9006, "Ünï cödé \u00a0 漢字 😀😀 e\u0301 \x00 İ ΣΑΣ"),
 ]
 
 # Names that the operators use for their own intermediate and result columns.

@@ -45,7 +45,7 @@ def test_probabilities_follow_the_recursive_definition():
         own = max(counts[len(gram)][gram] - 0.75, 0)
         return (own + 0.75 * len(after) * chance(gram[1:])) / sum(after)
 
-    texts = pa.array(["The cat, and the hat -- that sat at a 2 mat.", "¡THAT  zébra chats"])
+    texts = pa.array(["The cat, and the hat -- that sat at a 2 mat.", "¡THAT  ze\u0301bra chats"])
     grams, lengths = character_models.character_grams(texts, character_models.symbol_table())
     model = character_models.smooth(*np.unique(grams[: lengths[0]], return_counts=True))
     expected = [-math.log2(chance(gram)) for gram in grams_of("that zebra chats")]
@@ -93,16 +93,14 @@ def test_the_model_keeps_within_its_bound(spark, small_dir, sample_of):
     small = train_identifier(load(spark, small_dir, "documents"), max_grams=2000)
     assert 1000 < sum(len(levels[-1].grams) for levels in small.models.values()) <= 2000
     docs = documents(spark, enumerate(map(sample_of, small.models)))
-    assert [
-        r.lang_pred for r in sorted(identify_languages(docs, small).collect())
-    ] == [*small.models]
+    rows = sorted(identify_languages(docs, small).collect())
+    assert [row.lang_pred for row in rows] == list(small.models)
 
 
 def test_equal_models_tie_towards_the_first_name(spark):
     docs = documents(spark, [(1, "same words")]).withColumn("lang", F.explode(F.lit(["b", "a"])))
-    assert {
-        r.lang_pred for r in identify_languages(docs, train_identifier(docs)).collect()
-    } == {"a"}
+    rows = identify_languages(docs, train_identifier(docs)).collect()
+    assert {row.lang_pred for row in rows} == {"a"}
 
 
 @pytest.mark.parametrize("docs", [[], ODD_DOCS])

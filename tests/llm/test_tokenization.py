@@ -21,7 +21,7 @@ from tremorline.llm.vocabulary import Vocabulary, tokenizer_file
 FILES = [queries.COUNTING_TOKENIZER, queries.ENCODING_TOKENIZER]
 
 PIECES = [
-    *" \n\t\r\x1c\x85\xa0 　̸́<|>'.!0aAsßİΣé漢😀",
+    *" \n\t\r\x1c\x85\xa0\u2003\u3000\u0301\u0338<|>'.!0aAsßİΣé漢😀",
     *("  ", "'s", "'LL", "the", "ing", "aaa", "</w>", "<|endoftext|>", "<|startoftext|>"),
 ]
 _CHANCE = random.Random(3)
@@ -95,7 +95,7 @@ def test_odd_ids_are_skipped_or_replaced(spark):
     half_a_character = ids_of(file, "😀")[:1]
     rows = [(None,), ([],), ([64, None, -5, 10**6, 65],), (half_a_character,)]
     decoded = bpe.decode_ids(spark.createDataFrame(rows, "ids array<int>"), tokenizer_file(file))
-    assert [row.decoded for row in decoded.collect()] == ["", "", "ab", "�"]
+    assert [row.decoded for row in decoded.collect()] == ["", "", "ab", "\ufffd"]
 
 
 def test_empty_table(spark):

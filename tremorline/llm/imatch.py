@@ -118,13 +118,11 @@ def _terms(text: Column) -> Column:
 
 
 def _signature(terms: Column, subset: int, share: float) -> Column:
+    def signed(members: Column) -> Column:
+        return F.when(F.size(members) > 0, _as_hex(F.xxhash64(members))).otherwise(_NO_TERMS)
+
     greatest_draw = round(share * 2**64) - 2**63 - 1
-    members = F.filter(terms, lambda term: F.xxhash64(term, F.lit(subset)) <= greatest_draw)
-    return let(
-        members, lambda kept: F.when(
-            F.size(kept) > 0, _as_hex(F.xxhash64(kept))
-        ).otherwise(_NO_TERMS)
-    )
+    return let(F.filter(terms, lambda t: F.xxhash64(t, F.lit(subset)) <= greatest_draw), signed)
 
 
 def _as_hex(number: Column) -> Column:
