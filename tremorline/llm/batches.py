@@ -1,5 +1,6 @@
 """Feed Arrow batches to array code in pieces of bounded size."""
 
+import gc
 from collections.abc import Callable, Iterator
 from itertools import pairwise
 
@@ -20,27 +21,23 @@ def utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
-    """Ranges of rows that hold about ``size`` bytes each. A text is never cut."""
+def slices(texts: pa.Array) -> Iterator[slice]:
+    """Ranges of rows that hold about :data:`SLICE_BYTES` each. A text is never cut."""
     _, offsets = utf8(texts)
-    firsts = np.flatnonzero(np.diff(offsets[:-1] // size, prepend=-1))
-    return (slice(*ends) for ends in pairwise([*firsts.tolist(), len(texts)]))
+    firsts = np.flatnonzero(np.diff(offsets[:-1] // SLICE_BYTES, prepend=-1))
+    for ends in pairwise([*firsts.tolist(), len(texts)]):
+        yield slice(*ends)
+        # Workers live on between tasks and stages, so they should not hoard freed memory.
+        pa.default_memory_pool().release_unused()
 
 
-def map_texts(
-    text: Column | str, kernel: Callable[
-        [pa.Array],
-        pa.Array,
-    ], returns: str, size: int = SLICE_BYTES
-) -> Column:
+def map_texts(text: Column | str, kernel: Callable[[pa.Array], pa.Array], returns: str) -> Column:
     """A column that ``kernel`` computes from slices of texts, one value per text."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for rows in slices(texts, size):
+            for rows in slices(texts):
                 yield kernel(texts[rows])
-            # Workers live on between tasks and stages, so they should not hoard freed memory.
-            pa.default_memory_pool().release_unused()
 
     # Kernels are deterministic; the mark only keeps Catalyst from copying the call into filters.
     return F.arrow_udf(run, returns).asNondeterministic()(text)
@@ -53,6 +50,8 @@ def per_worker[T](spark: SparkSession, build: Callable[[], T]) -> Callable[[], T
     def built() -> T:
         held = shared.value
         if "built" not in held:
+            # What an earlier job built here may be garbage that only a full collection frees.
+            gc.collect()
             held["built"] = cloudpickle.loads(held["recipe"])()
         return held["built"]
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tokenizers import decoders
 
 from tremorline.llm.batches import lists, map_texts, offsets_of, per_worker, structs, utf8
-from tremorline.llm.vocabulary import BATCH_BYTES, ChunkMemo, Vocabulary
+from tremorline.llm.vocabulary import ChunkMemo, Vocabulary
 
 # Where word ends are marked, a word's last byte is spelled this far up from the byte alphabet.
 _WORD_END_SHIFT = 0x1000
@@ -34,7 +34,7 @@ def encode_texts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Every row is encoded on its own, repeated or not, and nothing is shuffled.
     """
     codec = _shared_codec(docs, tokenizer_path)
-    ids = map_texts("text", lambda texts: codec().encode(texts), "array<int>", BATCH_BYTES)
+    ids = map_texts("text", lambda texts: codec().encode(texts), "array<int>")
     return docs.withColumn("ids", ids)
 
 
@@ -67,7 +67,7 @@ def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
         return structs(ids=ids, packed_ids=packed, decoded=codec().decode(ids))
 
     returns = "ids array<int>, packed_ids binary, decoded string"
-    both = docs.withColumn("ids", map_texts("text", there_and_back, returns, BATCH_BYTES))
+    both = docs.withColumn("ids", map_texts("text", there_and_back, returns))
     return both.withColumns({name: F.col("ids")[name] for name in ("ids", "packed_ids", "decoded")})
 
 

@@ -36,7 +36,6 @@ _CALIBRATION_FOLDS = 10
 _LEAST_CALIBRATION_TEXTS = 20
 # Costs are calibrated on a histogram with this many bins per bit.
 _BINS_PER_BIT = 20
-_SLICE_BYTES = 2**21
 
 _VERDICT = (
     "lang string, score double, accepted boolean, bits double, bits_by_language array<double>"
@@ -105,9 +104,8 @@ def _count_grams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
         partial(_count_in_task, table=table), "lang string, held boolean, gram bigint, n bigint"
     )
     return partial_counts.groupBy("lang", "gram").agg(
-        F.sum("n").alias("n"), F.sum(
-            F.when(F.col("held"), 0).otherwise(F.col("n"))
-        ).alias("n_learned")
+        F.sum("n").alias("n"),
+        F.sum(F.when(F.col("held"), 0).otherwise(F.col("n"))).alias("n_learned"),
     )
 
 
@@ -159,7 +157,7 @@ def _calibrate(
 
 def _verdict(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
     shared = per_worker(spark, lambda: identifier)
-    return map_texts("text", lambda texts: _judge(texts, shared()), _VERDICT, _SLICE_BYTES)
+    return map_texts("text", lambda texts: _judge(texts, shared()), _VERDICT)
 
 
 def _count_in_task(
@@ -169,7 +167,7 @@ def _count_in_task(
         for side in pa.table(batch).group_by(["lang", "held"]).aggregate([]).to_pylist():
             own = pc.and_(*(pc.equal(batch[name], value) for name, value in side.items()))
             texts = batch["text"].filter(own)
-            for rows in slices(texts, _SLICE_BYTES):
+            for rows in slices(texts):
                 grams, counts = np.unique(
                     character_grams(texts[rows], table())[0], return_counts=True
                 )

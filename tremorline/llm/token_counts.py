@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tremorline.llm.batches import map_texts, offsets_of, per_worker
-from tremorline.llm.vocabulary import BATCH_BYTES, ChunkMemo, Vocabulary
+from tremorline.llm.vocabulary import ChunkMemo, Vocabulary
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -24,7 +24,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     is counted on its own, repeated or not, and nothing is shuffled.
     """
     counter = per_worker(docs.sparkSession, partial(_counter, Vocabulary.read(tokenizer_path)))
-    counts = map_texts("text", lambda texts: counter()(texts), "bigint", BATCH_BYTES)
+    counts = map_texts("text", lambda texts: counter()(texts), "bigint")
     return docs.withColumn("n_tokens", counts)
 
 

@@ -22,8 +22,7 @@ from tremorline.llm.batches import utf8
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The bytes of text that a Python worker takes at a time, and the chunks that it remembers.
-BATCH_BYTES = 2**22
+# The chunks that a Python worker remembers.
 _REMEMBERED = 2**19
 
 _UNSUPPORTED_IN_MODEL = ("dropout", "continuing_subword_prefix", "ignore_merges")
