@@ -4,6 +4,7 @@ import math
 import random
 import re
 from collections import Counter
+from itertools import batched
 
 import pytest
 from pyspark.sql import functions as F
@@ -71,6 +72,17 @@ def test_likeness_falls_with_the_size_of_the_edit(spark, lexicon):
     assert 1 == same > slight > some > half > unrelated and unrelated < 0.02
 
 
+def test_nearly_every_half_copy_is_more_alike_than_an_unrelated_text(spark, lexicon):
+    def variants(seed):
+        own, other = article(seed).split(), article(seed + 100).split()
+        return map(" ".join, (own, own[:102] + other[102:], other))
+
+    prints = fingerprints(spark, lexicon, [text for seed in range(100) for text in variants(seed)])
+    frame = spark.createDataFrame(list(batched(prints, 3)), "own string, half string, other string")
+    told_apart = likeness(F.col("own"), F.col("half")) > likeness(F.col("own"), F.col("other"))
+    assert frame.where(told_apart).count() >= 95
+
+
 def test_odd_rows(spark, lexicon):
     rows = fingerprint_texts(documents(spark, ODD_DOCS), lexicon).collect()
     assert sum(row.n_copies for row in rows) == len(ODD_DOCS) == len(rows) + 1

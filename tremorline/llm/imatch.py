@@ -3,7 +3,8 @@
 Very common terms say nothing about a document, and very rare ones are mostly noise. A signature is
 the hash of a text's sorted distinct terms from the band in between. One changed term changes it, so
 further signatures are taken over random subsets of the lexicon: an edit leaves alone those whose
-subset it misses. Everything is done with built-in functions.
+subset it misses. Heavy edits touch every wide subset, so the last signatures are those of narrow,
+disjoint *slices* of the lexicon. Everything is done with built-in functions.
 """
 
 import math
@@ -16,12 +17,13 @@ from tremorline.llm.expressions import let
 from tremorline.operators.joins import join_lookup
 from tremorline.runtime import checkpointed
 
-# The share of the lexicon behind each signature. Large subsets tell close copies from equal ones;
-# small ones survive heavy edits, which makes the likeness of two fingerprints fall gradually.
-SHARES = (1.0, 0.67, 0.67, 0.67, 0.25, 0.25, 0.06, 0.06, 0.015, 0.015, 0.005, 0.005)
+# The share of the lexicon behind each wide signature. These tell close copies from equal ones.
+SHARES = (1.0, 0.67, 0.67, 0.67, 0.25, 0.25, 0.06, 0.06)
+# How many slices are signed. A slice is the 256th of the lexicon whose hashes end in one byte.
+SLICES = 32
 
 _TERM = r"[\p{L}\p{M}\p{N}]+"
-_NO_TERMS = "0" * 16
+_NO_TERMS = ""
 
 
 def build_lexicon(
@@ -47,14 +49,18 @@ def fingerprint_texts(
     keys: Sequence[str] = ("doc_id",),
     shares: Sequence[float] = SHARES,
     min_terms: int = 5,
+    slices: int = SLICES,
 ) -> DataFrame:
     """``keys, n_copies, n_chars, text_sha256, n_terms, fingerprint`` for every distinct document.
 
-    The fingerprint joins one signature per entry of ``shares`` with dashes. Equal texts have equal
-    fingerprints. A text with fewer than ``min_terms`` lexicon terms is signed by all its terms
+    The fingerprint joins, with dashes, one signature per entry of ``shares`` and per slice; that of
+    a subset without any of the text's terms is blank. Equal texts have equal fingerprints. With
+    fewer than ``min_terms`` lexicon terms, the wide signatures are made of all of a text's terms
     instead, so that unrelated scraps do not match; with an empty lexicon that holds for all texts.
     A null text counts as empty. Rows equal in ``keys`` and text give one row, with their number.
     """
+    if not 1 <= slices <= 256:
+        raise ValueError("slices must lie between 1 and 256")
     text = F.coalesce("text", F.lit(""))
     slots = [f"key_{number}" for number in range(len(keys))]
     split = docs.select(
@@ -90,6 +96,7 @@ def fingerprint_texts(
         )
         for subset, share in enumerate(shares)
     ]
+    signatures.append(_slice_signatures(F.col("terms"), slices))
     return gathered.select(
         *(F.col(slot).alias(key) for key, slot in zip(keys, slots)),
         "n_copies",
@@ -118,11 +125,22 @@ def _terms(text: Column) -> Column:
 
 
 def _signature(terms: Column, subset: int, share: float) -> Column:
-    def signed(members: Column) -> Column:
-        return F.when(F.size(members) > 0, _as_hex(F.xxhash64(members))).otherwise(_NO_TERMS)
-
     greatest_draw = round(share * 2**64) - 2**63 - 1
-    return let(F.filter(terms, lambda t: F.xxhash64(t, F.lit(subset)) <= greatest_draw), signed)
+    return let(F.filter(terms, lambda t: F.xxhash64(t, F.lit(subset)) <= greatest_draw), _signed)
+
+
+def _slice_signatures(terms: Column, slices: int) -> Column:
+    def each_slice(chosen: Column) -> Column:
+        return F.transform(
+            F.sequence(F.lit(0), F.lit(slices - 1)),
+            lambda byte: let(F.filter(chosen, lambda t: t.bitwiseAND(255) == byte), _signed),
+        )
+
+    return let(F.filter(terms, lambda t: t.bitwiseAND(255) < slices), each_slice)
+
+
+def _signed(members: Column) -> Column:
+    return F.when(F.size(members) > 0, _as_hex(F.xxhash64(members))).otherwise(_NO_TERMS)
 
 
 def _as_hex(number: Column) -> Column:
