@@ -1,8 +1,10 @@
 """Decide on full sets which members of a neighbourhood are connected by Jaccard similarity.
 
 A neighbourhood is mostly one text and its near copies, so all members are first compared with its
-most central one. Those that match are connected and need not meet each other. Only the others are
-compared with every member, in tiles of bounded size.
+most central one. Those that match are connected and need not meet each other. In a large
+neighbourhood, such as the pages of one template, counting the shingles then rules out the members
+with too many of their own to match anyone. Only what is still open after that is compared with
+every member, in tiles of bounded size. No step loses a link.
 """
 
 from collections.abc import Iterator
@@ -25,6 +27,8 @@ BLOCK_SHINGLES = 2**18
 _BLOCK_SETS = 512
 # Shingles that are multiplied out at a time.
 _COLUMNS = 4096
+# Up to this many tiles, comparing a neighbourhood costs less than counting its shingles.
+_FEW_TILES = 16
 
 
 def confirmed_links(
@@ -50,8 +54,15 @@ def confirmed_links(
             _is_link(shared, sizes, threshold).alias("settled"),
         )
     )
+    contenders, blocks = judged, stage(_count_blocks(judged, block_shingles))
+    large = blocks.where(F.col("n_open") * (F.col("n_open") + F.col("n_settled")) > _FEW_TILES)
+    if not large.isEmpty():
+        in_large = join_lookup(judged, large.select("group"), "group", spread_by="set_id")
+        ruled_out = stage(unmatchable(in_large, threshold, stage))
+        contenders = join_lookup(judged, ruled_out, "set_id", "left_anti", spread_by="set_id")
+        blocks = stage(_count_blocks(contenders, block_shingles))
     others = (
-        _tiles(judged, block_shingles, stage)
+        _tiles(contenders, blocks)
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_compare_tiles, threshold=threshold), "a bigint, b bigint")
@@ -59,27 +70,59 @@ def confirmed_links(
     return others.union(judged.where("settled").select("set_id", "centre_id"))
 
 
+def unmatchable(members: DataFrame, threshold: Fraction, stage: Stage) -> DataFrame:
+    """The ``set_id`` of members that cannot have a link in their group, in linear work.
+
+    A set can share only the shingles that some other member has too. Its best conceivable partner
+    has all of those, and is no larger than the smallest member that may have a link at all.
+    """
+    private = (
+        members.select("group", "set_id", F.explode("shingles").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
+        .where(F.col("holders") == 1)
+        .groupBy("set_id")
+        .agg(F.count("*").alias("private"))
+    )
+    sized = members.select("group", "set_id", F.size("shingles").cast("bigint").alias("size"))
+    sized = stage(sized.join(private.hint("merge"), "set_id", "left"))
+    size = F.col("size")
+    shareable = size - F.coalesce("private", F.lit(0))
+    hopeful_size = F.when(_is_link(shareable, size + shareable, threshold), size)
+    smallest = stage(sized.groupBy("group").agg(F.min(hopeful_size).alias("smallest")))
+    return (
+        join_lookup(sized, smallest, "group", spread_by="set_id")
+        .where(~_is_link(shareable, size + F.greatest(shareable, "smallest"), threshold))
+        .select("set_id")
+    )
+
+
 def _is_link(shared, sizes, threshold: Fraction):
     """Whether ``shared / (sizes - shared)`` reaches the threshold, for columns or arrays alike."""
     return shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
 
 
-def _tiles(judged: DataFrame, block_shingles: int, stage: Stage) -> DataFrame:
-    """Deal open and settled members into blocks, and pair each open block with every block."""
+def _count_blocks(judged: DataFrame, block_shingles: int) -> DataFrame:
+    """The blocks that the open and the settled members fill, for each group that is undecided."""
     weight = F.greatest(F.size("shingles") / block_shingles, F.lit(1 / _BLOCK_SETS))
-    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
+    weight, settled = F.least(weight, F.lit(1.0)), F.col("settled")
     counts = judged.groupBy("group").agg(
-        F.ceil(F.sum(F.when(~settled, F.least(weight, F.lit(1.0))))).alias("n_open"),
-        F.ceil(F.sum(F.when(settled, F.least(weight, F.lit(1.0))))).alias("n_settled"),
-        F.count("*").alias("n_sets"),
+        F.ceil(F.sum(F.when(~settled, weight).otherwise(0))).alias("n_open"),
+        F.ceil(F.sum(F.when(settled, weight).otherwise(0))).alias("n_settled"),
+        F.count_if(F.col("set_id") != F.col("centre_id")).alias("n_others"),
     )
-    # With two members, the comparison with the centre was the only one to make.
-    undecided = stage(counts.where((n_open > 0) & (F.col("n_sets") > 2)))
+    # With one member beside the centre, their comparison was the only one to make.
+    return counts.where((F.col("n_open") > 0) & (F.col("n_others") > 1))
+
+
+def _tiles(judged: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Deal open and settled members into blocks, and pair each open block with every block."""
+    settled, n_open, n_settled = F.col("settled"), F.col("n_open"), F.col("n_settled")
     draw, block, partner = F.xxhash64("set_id"), F.col("block"), F.col("partner")
     own_block = F.when(settled, n_open + F.pmod(draw, n_settled)).otherwise(F.pmod(draw, n_open))
     n_partners = F.when(settled, n_open).otherwise(n_open + n_settled)
     return (
-        join_lookup(judged, undecided, "group", spread_by="set_id")
+        join_lookup(judged, blocks, "group", spread_by="set_id")
         .withColumn("block", own_block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .select(
