@@ -11,6 +11,7 @@ marker.
 """
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from itertools import groupby
@@ -25,10 +26,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
-from tremorline.llm.batches import SLICE_BYTES, offsets_of, per_worker
+from tremorline.llm.batches import SLICE_BYTES, per_worker
 from tremorline.llm.expressions import cut
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
+SECTION_TURNS = 1024
 
 _EXAMPLE_FIELDS = (
     "section bigint, part int, formatted string, input_ids array<int>, loss_mask array<boolean>, "
@@ -51,7 +53,7 @@ def format_conversations(
     turns: DataFrame,
     tokenizer_path: str,
     trained_role: str = "assistant",
-    section_turns: int = 1024,
+    section_turns: int = SECTION_TURNS,
     part_chars: int = 2**19,
 ) -> DataFrame:
     """``conv_id, section, part, formatted, input_ids, loss_mask, loss_spans`` per conversation.
@@ -62,6 +64,7 @@ def format_conversations(
     An outsize conversation goes on in further rows, and nothing of it is lost: every
     ``section_turns`` turn numbers form a section, which any task may take, and a new part begins
     with the first turn after ``part_chars``. The markers make the ids the same as without the cuts.
+    The parts of a section come out in order, one after the other, in one partition.
 
     A null role or text is empty. A null turn number comes before turn 0, ties are ordered by role
     and text, and a repeated row is a repeated turn. Rows with a null ``conv_id`` are one
@@ -150,17 +153,18 @@ def _filled(rows: Iterable[dict], text: str, limit: int) -> Iterator[list[dict]]
 def _encode(turns: list[dict], tokenizer: Tokenizer) -> dict:
     formatted = "".join(turn["rendered"] for turn in turns)
     encoding = tokenizer.encode(formatted, add_special_tokens=False)
-    token_starts, token_ends = np.array(encoding.offsets, np.int32).T.copy()
-    bounds = offsets_of([len(turn["rendered"]) for turn in turns])
-    mask, spans = np.zeros(len(encoding), bool), []
-    for turn, start, end in zip(turns, bounds, bounds[1:]):
+    # Only the offsets that a search visits are fetched from the tokenizer.
+    tokens, span_of = range(len(encoding)), encoding.token_to_chars
+    mask, spans, end = np.zeros(len(tokens), bool), [], 0
+    for turn in turns:
+        start, end = end, end + len(turn["rendered"])
         if turn["loss_from"] is None:
             continue
-        first = np.searchsorted(token_ends, start + turn["loss_from"], "right")
-        last = np.searchsorted(token_starts, end - len(END), "left")
+        first = bisect_right(tokens, start + turn["loss_from"], key=lambda token: span_of(token)[1])
+        last = bisect_left(tokens, end - len(END), first, key=lambda token: span_of(token)[0])
         if first < last:
             mask[first:last] = True
-            spans.append({"start": token_starts[first], "end": token_ends[last - 1]})
+            spans.append({"start": span_of(first)[0], "end": span_of(last - 1)[1]})
     return {
         "formatted": formatted,
         "input_ids": encoding.ids,
