@@ -15,21 +15,25 @@ from tremorline.operators.picks import attach_positions, station_positions, with
 from tremorline.runtime import checkpointed
 
 
-def azimuthal_gaps(quakes: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each quake's widest angle without a recording station, and its nearest one."""
+def station_azimuths(quakes: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each epicentre with its recording stations' sorted ``azimuths``, and the ``nearest``."""
     recorded = quakes.where(all_present("longitude", "latitude")).select(
         "event_id", "longitude", "latitude", F.explode(recording_codes()).alias("station")
     )
     placed = with_station_offsets(attach_positions(recorded, stations))
-    events = placed.groupBy("event_id").agg(
+    return placed.groupBy("event_id", "longitude", "latitude").agg(
         F.sort_array(F.collect_list(F.degrees(F.atan2("x", "y")))).alias("azimuths"),
         F.min(F.struct("distance_km", "station")).alias("nearest"),
     )
 
+
+def azimuthal_gaps(quakes: DataFrame, stations: DataFrame) -> DataFrame:
+    """Each quake's widest angle without a recording station, and its nearest one."""
+
     def to_next(azimuth: Column, index: Column) -> Column:
         return F.coalesce(F.get("azimuths", index + 1), F.get("azimuths", 0) + 360) - azimuth
 
-    return events.select(
+    return station_azimuths(quakes, stations).select(
         "event_id",
         F.size("azimuths").alias("n_stations"),
         F.array_max(F.transform("azimuths", to_next)).alias("gap_degrees"),

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorline.operators import coverage, network
+from tremorline.operators import coverage, network, siting
 from tremorline.operators.documents import archive_events
 from tremorline.plans import relocate, upkeep
 from tremorline.plans.publish import USAGE_TABLE
@@ -66,3 +66,8 @@ def station_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def azimuthal_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the recording stations surround each quake."""
     return coverage.azimuthal_gaps(*load_catalog(spark, data_dir))
+
+
+def plan_new_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten sites for new stations that would surround the most poorly covered quakes."""
+    return siting.choose_sites(*load_catalog(spark, data_dir, spread=True))
