@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.batches import batch_of
 from tremorline.functions.numbers import quotient
-from tremorline.operators import catalog, network
+from tremorline.operators import catalog, duplicates, network
 from tremorline.operators.archive import one_version_per_event
 from tremorline.operators.documents import parse_documents, rejected
 from tremorline.operators.keyed import replace_by_key
 from tremorline.plans.ingest import decode_and_quarantine
 from tremorline.runtime import checkpointed, run_side_by_side
+from tremorline.sources.folders import Folder
 from tremorline.sources.quarantine import set_aside
 from tremorline.sources.stations import parse_station_lines
 from tremorline.sources.versioned import MergeResult, VersionedTable, with_id_block
@@ -36,6 +37,22 @@ def merge_pickfiles(files: DataFrame, path: str, quarantine: str) -> DataFrame:
     return _with_actions(merged).drop("id_block")
 
 
+def merge_duplicates(quakes: DataFrame, output: str) -> tuple[DataFrame, DataFrame]:
+    """Write an ``id_map`` from every id to its ``kept_id``, and a ``catalog`` without duplicates.
+
+    The two tables appear together or not at all, in a new folder, and are returned as read back.
+    """
+    spark, survivors = quakes.sparkSession, duplicates.choose_survivors(quakes)
+    tables = {
+        "id_map": duplicates.map_ids(quakes, survivors),
+        "catalog": duplicates.merge_entries(quakes, survivors),
+    }
+    with Folder(spark, output).publishing() as staging:
+        for name, rows in tables.items():
+            rows.write.parquet((staging / name).path)
+    return tuple(spark.read.parquet(f"{output}/{name}") for name in tables)
+
+
 def store_locations(locations: DataFrame, path: str) -> None:
     """Store locations in the layout that :func:`merge_locations` updates."""
     _location_table(locations.sparkSession, path).replace(_with_batch_year(locations))

@@ -2,7 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tremorline.operators import aftershocks, catalog, clusters, event_pairs, seismicity
+from tremorline.operators import aftershocks, catalog, clusters, event_pairs, hazard, seismicity
+from tremorline.operators.duplicates import describe_merged
+from tremorline.plans.upkeep import merge_duplicates
+from tremorline.runtime import new_work_folder
 from tremorline.sources.tables import load_table
 
 
@@ -16,6 +19,12 @@ def duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return event_pairs.find_duplicates(load_table(spark, data_dir, "quakes"))
 
 
+def merge_duplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a catalog that holds each earthquake once; one row per former id, with its event."""
+    output = f"{new_work_folder(spark, 'merged')}/output"
+    return describe_merged(*merge_duplicates(load_table(spark, data_dir, "quakes"), output))
+
+
 def seismicity_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Earthquake count and released moment per map cell, at three zoom levels."""
     return seismicity.map_activity(_epicentres(spark, data_dir))
@@ -61,5 +70,10 @@ def aftershock_families(spark: SparkSession, data_dir: str) -> DataFrame:
     return aftershocks.trace_families(load_table(spark, data_dir, "quakes"))
 
 
+def shaking_hazard_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per map site, the shaking exceeded once in 475 years and the quake that adds most to it."""
+    return hazard.map_hazard(load_table(spark, data_dir, "quakes"))
+
+
 def _epicentres(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.natural_epicentres(load_table(spark, data_dir, "quakes"))
