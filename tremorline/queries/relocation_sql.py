@@ -109,3 +109,13 @@ FROM chosen s JOIN chosen m USING (event_id, status)
 WHERE s.shift = 'sum' AND m.shift = 'mean'
 GROUP BY batch
 """
+
+RELOCATE_TO_DATABASE = f"""
+WITH {_SEARCHED}
+SELECT 'location' AS kind, event_id, method, NULL::VARCHAR AS sta, longitude, latitude,
+       NULL::DOUBLE AS station_depth, NULL::BIGINT AS n_events
+FROM located WHERE shift = 'sum'
+UNION ALL
+SELECT 'usage', NULL, NULL, sta, station_longitude, station_latitude, station_depth, n_events
+FROM station_counts
+"""

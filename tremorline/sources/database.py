@@ -1,5 +1,6 @@
 """Databases of named result tables: a folder of Parquet tables, or any JDBC database."""
 
+import json
 import os
 import re
 import uuid
@@ -18,6 +19,7 @@ ADDRESS_VARIABLE = "TREMORLINE_DB_URL"
 USER_VARIABLE = "TREMORLINE_DB_USER"
 PASSWORD_VARIABLE = "TREMORLINE_DB_PASSWORD"
 CLASS_VARIABLE = "TREMORLINE_DB_CLASS"
+OPTIONS_VARIABLE = "TREMORLINE_DB_OPTIONS"
 
 _JDBC_CATALOG = "org.apache.spark.sql.execution.datasources.v2.jdbc.JDBCTableCatalog"
 _ID_LIMITS = (-(2**63), 2**63 - 1)
@@ -76,7 +78,8 @@ class JdbcDatabase(Database):
 
     Credentials that are not given come from the environment. At most ``connections`` tasks talk
     to one table at a time. ``jdbc_class`` names the library's class where the URL does not tell it,
-    and ``options`` are further JDBC options of Spark or properties of the connection.
+    and ``options`` are further JDBC options of Spark or properties of the connection. These two
+    may come from the environment as well, the options as a JSON object.
     """
 
     def __init__(
@@ -98,7 +101,9 @@ class JdbcDatabase(Database):
             "driver": jdbc_class or os.environ.get(CLASS_VARIABLE),
         }
         given = {key: value for key, value in login.items() if value is not None}
-        self._options = {"batchsize": "10000", "fetchsize": "10000", **given, **(options or {})}
+        given |= json.loads(os.environ.get(OPTIONS_VARIABLE) or "{}") | dict(options or {})
+        self._options = {"batchsize": "10000", "fetchsize": "10000"}
+        self._options |= {k: v if isinstance(v, str) else json.dumps(v) for k, v in given.items()}
         self._catalog = f"database_{uuid.uuid4().hex}"
         self._load_catalog()
 
@@ -239,6 +244,12 @@ def open_database(spark: SparkSession, address: str | None = None, **jdbc: objec
     return FolderDatabase(spark, address)
 
 
+def relational_database(spark: SparkSession, url: str | None = None) -> JdbcDatabase:
+    """The database at a JDBC URL, by default the environment's; without either, an embedded one."""
+    url = url or os.environ.get(ADDRESS_VARIABLE)
+    return JdbcDatabase(spark, url) if url else embedded_database(spark)
+
+
 def embedded_database(spark: SparkSession) -> JdbcDatabase:
     """A new Derby database inside the Spark process, for trials without a server.
 
