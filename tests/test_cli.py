@@ -5,6 +5,7 @@ import pytest
 from tests.builders import START, frame, message, quake
 from tremorline import cli, schemas
 from tremorline.plans import publish
+from tremorline.sources.database import JdbcDatabase, TableExistsError
 from tremorline.streaming.sinks import read_appended
 
 
@@ -74,3 +75,26 @@ def test_unknown_method_is_refused_before_spark_starts():
 def test_queries_are_listed(capsys):
     cli.main(["queries"])
     assert "relocate_grid" in capsys.readouterr().out
+
+
+def test_an_own_locator_is_scored_with_its_parameters(spark, run, small_dir, tmp_path):
+    own = {"locator": "tremorline.operators.custom:earliest_stations", "parameters": '{"k": 2}'}
+    run("score-locator", data_dir=small_dir, output=tmp_path / "scores", **own)
+    scores = spark.read.parquet(f"{tmp_path}/scores")
+    errors = dict(scores.groupBy("locator").avg("error_km").collect())
+    assert errors["grid_demeaned"] < min(errors["centroid"], errors["custom"])
+
+
+def test_connection_options_reach_the_database(spark, run, archive, station_csv, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", f"{tmp_path}/derby.log")
+    url = f"jdbc:derby:{tmp_path}/tables"
+    job = {"archive": archive, "stations": station_csv, "quarantine": tmp_path / "bad", "method": 2}
+    job |= {"database": url, "jdbc_options": '{"create": true}'}
+    with pytest.raises(ValueError, match="cannot share"):
+        run("relocate", **job, table="grid", usage_table="GRID")
+    run("relocate", **job, table="grid", usage_table="used")
+    with pytest.raises(TableExistsError):
+        run("relocate", **job, table="again", usage_table="used")
+    database = JdbcDatabase(spark, url)
+    assert [database.read_table(name).count() for name in ("grid", "used")] == [3, 4]
+    assert not database.has_table("again")

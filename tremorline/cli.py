@@ -8,20 +8,23 @@ from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorline import schemas
 from tremorline.functions import batches
-from tremorline.operators import network, periods
+from tremorline.operators import network, periods, recovery
 from tremorline.operators.augment import Perturbation
+from tremorline.operators.custom import Locator
 from tremorline.operators.grid_search import OriginShift
 from tremorline.operators.locate import Method
 from tremorline.operators.pickfiles import HeaderRules
-from tremorline.plans import augment, chain, ingest, publish, relocate, upkeep
+from tremorline.plans import augment, chain, ingest, publish, relocate, sync, upkeep
 from tremorline.queries.index import all_queries
 from tremorline.runtime import build_session
 from tremorline.sources.archive import read_archive
 from tremorline.sources.database import ADDRESS_VARIABLE, open_database
 from tremorline.sources.stations import read_station_lines, read_station_list
+from tremorline.sources.tables import load_catalog, load_table
 from tremorline.sources.text_files import read_text_files
 from tremorline.sources.versioned import VersionedTable
 from tremorline.streaming import files, inboxes, picks, swarms
@@ -31,6 +34,7 @@ _PATHS = {
     "pickfiles": "folder of raw pick files",
     "documents": "folder of event documents",
     "archive": "root of the monthly archive",
+    "store": "address of the archive's copy, such as s3a://bucket/archive",
     "stations": "headerless station CSV",
     "lists": "folder of later station lists",
     "inbox": "folder in which the stream's files land",
@@ -46,6 +50,8 @@ _PATHS = {
 _OPTIONS = {
     **{name: {"help": text, "metavar": "PATH"} for name, text in _PATHS.items()},
     "database": {"help": f"JDBC URL or folder (default: ${ADDRESS_VARIABLE})"},
+    "jdbc_class": {"help": "class of the JDBC library, if the URL does not tell it"},
+    "jdbc_options": {"type": json.loads, "metavar": "JSON", "help": "of the connection"},
     "table": {"help": "name of a table in the database"},
     "usage_table": {"help": "also store the stations' usage, under this name"},
     "method": {"type": int, "choices": [int(m) for m in Method], "help": "catalog, centroid, grid"},
@@ -103,6 +109,12 @@ def _build_archive(
     print("months added:", *added)
 
 
+def _sync_archive(spark, archive, store, months=None):
+    """Send the archive's new and changed months to an object store; run again to resume."""
+    for month, action in sync.sync_archive(read_archive(spark, archive, months), store).items():
+        print(month, action)
+
+
 def _relocate(
     spark,
     archive,
@@ -114,9 +126,11 @@ def _relocate(
     months=None,
     shift="sum",
     usage_table=None,
+    jdbc_class=None,
+    jdbc_options=None,
 ):
     """Locate the archive's events and store them as a new table."""
-    store = open_database(spark, database)
+    store = open_database(spark, database, jdbc_class=jdbc_class, options=jdbc_options)
     relocate.relocate(
         spark, archive, stations, store, table, method, quarantine, months, shift, usage_table
     )
@@ -126,17 +140,25 @@ def _relocate_with(
     spark, archive, stations, table, locator, database=None, months=None, parameters=None
 ):
     """Locate the archive's events with your own pandas function."""
-    module, _, function = locator.partition(":")
     relocate.relocate_with(
         read_archive(spark, archive, months),
         read_station_list(spark, stations),
         open_database(spark, database),
         table,
-        getattr(importlib.import_module(module), function),
+        _imported(locator),
         parameters=parameters,
     )
 
 
+def _score_locator(spark, data_dir, locator, output, parameters=None):
+    """Measure how far your own function and the standard methods miss planted sources."""
+    errors = recovery.score_recovery(*load_catalog(spark, data_dir), _imported(locator), parameters)
+    errors.write.parquet(output)
+    median = F.percentile_approx("error_km", 0.5).alias("median_error_km")
+    by_locator = spark.read.parquet(output).groupBy("locator")
+    by_locator.agg(F.count("error_km").alias("n_located"), median).show()
+
+
 def _backfill(spark, archive, stations, output, quarantine, method=2, max_months=None):
     """Locate the months that are not finished yet, one by one."""
     done = relocate.relocate_by_month(
@@ -174,6 +196,11 @@ def _merge_pickfiles(spark, pickfiles, output, quarantine):
     _count_actions(upkeep.merge_pickfiles(read_text_files(spark, pickfiles), output, quarantine))
 
 
+def _merge_duplicates(spark, data_dir, output):
+    """Write a catalog that holds each earthquake once, and a map from old ids to kept ones."""
+    upkeep.merge_duplicates(load_table(spark, data_dir, "quakes"), output)
+
+
 def _merge_locations(spark, table, output, database=None):
     """Upsert a table of locations into a location store."""
     _count_actions(upkeep.merge_locations(open_database(spark, database).read_table(table), output))
@@ -278,6 +305,11 @@ def _queries():
         print(f"{name:32}{query.__doc__.splitlines()[0]}")
 
 
+def _imported(locator: str) -> Locator:
+    module, _, function = locator.partition(":")
+    return getattr(importlib.import_module(module), function)
+
+
 def _count_actions(merged: DataFrame) -> None:
     merged.groupBy("action").count().show()
 
@@ -286,13 +318,16 @@ COMMANDS: dict[str, Callable[..., None]] = {
     "ingest": _ingest,
     "augment": _augment,
     "build-archive": _build_archive,
+    "sync-archive": _sync_archive,
     "relocate": _relocate,
     "relocate-with": _relocate_with,
+    "score-locator": _score_locator,
     "backfill": _backfill,
     "station-usage": _station_usage,
     "run-all": _run_all,
     "compact": _compact,
     "merge-pickfiles": _merge_pickfiles,
+    "merge-duplicates": _merge_duplicates,
     "merge-locations": _merge_locations,
     "merge-stations": _merge_stations,
     "publish": _publish,

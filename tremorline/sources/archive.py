@@ -3,6 +3,7 @@
 On a file system a month appears by a rename. An object store can rename only by copying, so there a
 month is written in place: a note says that it is begun, each attempt fills a subfolder of its own,
 and a second note names the one that is complete. A month that is only begun does not count.
+A month that was synced to a store is what its newest manifest lists; see :mod:`.manifests`.
 """
 
 import re
@@ -14,13 +15,14 @@ from pyspark.sql import functions as F
 
 from tremorline import schemas
 from tremorline.sources.folders import Folder
+from tremorline.sources.manifests import current_manifest
 
 _BEGUN, _COMMITTED = "_BEGUN", "_COMMITTED"
 
 
 def list_months(spark: SparkSession, root: str) -> list[int]:
     """The complete months that the archive holds, ascending."""
-    return sorted(_month_folders(Folder(spark, root), None))
+    return sorted(_month_paths(Folder(spark, root), None))
 
 
 def read_archive(spark: SparkSession, root: str, months: Iterable[int] | None = None) -> DataFrame:
@@ -28,10 +30,10 @@ def read_archive(spark: SparkSession, root: str, months: Iterable[int] | None =
 
     Other months' folders are not even listed, and a month that is absent adds nothing.
     """
-    folders = _month_folders(Folder(spark, root), months)
-    if not folders:
+    paths = [path for own in _month_paths(Folder(spark, root), months).values() for path in own]
+    if not paths:
         return spark.createDataFrame([], schemas.ARCHIVE_LINE)
-    return label_months(spark.read.text(list(folders.values()), lineSep="\n"))
+    return label_months(spark.read.text(paths, lineSep="\n"))
 
 
 def label_months(lines: DataFrame) -> DataFrame:
@@ -41,14 +43,19 @@ def label_months(lines: DataFrame) -> DataFrame:
     return lines.select(month.alias("archive_month"), F.col("value").alias("json_line"))
 
 
+def begin_month(month: Folder) -> None:
+    """Hide a new month from readers until it is committed. An existing one stays as it is."""
+    if not month.names() and not (month / _BEGUN).exists():
+        month.write_note(_BEGUN, "")
+
+
 def write_month(lines: DataFrame, root: str, month: int, compression: str = "none") -> None:
     """Add one month of ``json_line`` rows to the archive, completely or not at all."""
     folder, writer = Folder(lines.sparkSession, root) / month, lines.select("json_line").write
     if folder.in_object_store:
-        if _complete_folder(folder):
+        if _complete_paths(folder):
             raise FileExistsError(folder.path)
-        if not folder.exists():
-            folder.write_note(_BEGUN, "")
+        begin_month(folder)
         attempt = f"attempt-{uuid.uuid4().hex}"
         writer.text((folder / attempt).path, compression=compression)
         folder.write_note(_COMMITTED, attempt)
@@ -70,16 +77,18 @@ def write_archive(lines: DataFrame, root: str) -> None:
             (staging / name).move_to(staging / name.removeprefix("archive_month="))
 
 
-def _month_folders(root: Folder, months: Iterable[int] | None) -> dict[int, str]:
+def _month_paths(root: Folder, months: Iterable[int] | None) -> dict[int, list[str]]:
     if not root.exists():
         raise FileNotFoundError(f"no archive at {root.path}")
     present = {int(name) for name in root.names() if re.fullmatch(r"-?[0-9]+", name)}
     chosen = sorted(present if months is None else present.intersection(months))
-    return {month: path for month in chosen if (path := _complete_folder(root / month))}
+    return {month: paths for month in chosen if (paths := _complete_paths(root / month))}
 
 
-def _complete_folder(month: Folder) -> str | None:
-    """Where a month's files lie, if it is complete."""
+def _complete_paths(month: Folder) -> list[str]:
+    """The files or the folder that hold a month; none unless it is complete."""
+    if manifest := current_manifest(month):
+        return [(month / name).path for name in manifest.objects]
     if not (month / _BEGUN).exists():
-        return month.path if month.exists() else None
-    return (month / month.read_note(_COMMITTED)).path if (month / _COMMITTED).exists() else None
+        return [month.path] if month.exists() else []
+    return [(month / month.read_note(_COMMITTED)).path] if (month / _COMMITTED).exists() else []

@@ -60,10 +60,16 @@ class Folder:
 
     def names(self) -> list[str]:
         """The sorted names of the visible entries; none if the folder is missing."""
+        return [name for name in self._entries() if not name.startswith(("_", "."))]
+
+    def notes(self, prefix: str) -> list[str]:
+        """The sorted names, hidden or not, that start with ``prefix``."""
+        return [name for name in self._entries() if name.startswith(prefix)]
+
+    def _entries(self) -> list[str]:
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._files.listStatus(self._location))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
     def size(self) -> int:
         """The bytes stored at or below this path."""

@@ -88,7 +88,7 @@ def write_text_files(files: DataFrame, text_column: str, path: str) -> None:
         address = staging.qualified
 
         def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            file_system, root = _open_file_system(address)
+            file_system, root = open_file_system(address)
             made = set()
             for batch in batches:
                 for file_path, text in zip(batch[0].to_pylist(), batch[1].to_pylist()):
@@ -105,21 +105,22 @@ def write_text_files(files: DataFrame, text_column: str, path: str) -> None:
         content.mapInArrow(write, "file_path string").write.format("noop").mode("append").save()
 
 
+def open_file_system(address: str) -> tuple[arrow_fs.FileSystem, str]:
+    """PyArrow's file system and path for a qualified address, for use inside tasks."""
+    scheme, host, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", address).groups("")
+    scheme = "s3" if scheme == "s3a" else scheme
+    return arrow_fs.FileSystem.from_uri(f"{scheme}://{host}{quote(path)}")
+
+
 def _escaped(file_path: str, folders: int) -> str:
     name = "file-" + quote(file_path, safe="").replace(".", "%2E").replace("_", "%5F")
     pieces = [name[at : at + _LONGEST_NAME] for at in range(0, len(name), _LONGEST_NAME)]
     return "/".join([str(zlib.crc32(name.encode()) % folders), *pieces]) + ".txt"
 
 
-def _open_file_system(address: str) -> tuple[arrow_fs.FileSystem, str]:
-    scheme, host, path = re.fullmatch(r"([^:]+):(?://([^/]*))?(.*)", address).groups("")
-    scheme = "s3" if scheme == "s3a" else scheme
-    return arrow_fs.FileSystem.from_uri(f"{scheme}://{host}{quote(path)}")
-
-
 def _list_folders(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
     """The visible entries of each folder. A subfolder's path ends in a slash; it has no size."""
-    file_system, root = _open_file_system(address)
+    file_system, root = open_file_system(address)
     entries = (
         {
             "file_path": parent + entry.base_name + ("" if entry.is_file else "/"),
@@ -139,7 +140,7 @@ def _list_folders(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[p
 
 
 def _read_files(batches: Iterator[pa.RecordBatch], address: str) -> Iterator[pa.RecordBatch]:
-    file_system, root = _open_file_system(address)
+    file_system, root = open_file_system(address)
 
     def read(file_path: str) -> bytes:
         with file_system.open_input_file(f"{root}/{file_path}") as stream:
