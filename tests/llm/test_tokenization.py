@@ -65,6 +65,15 @@ def test_counts_ids_and_decodings_of_odd_texts(spark, file):
         assert row["packed_ids"] == struct.pack(f"<{len(ids)}I", *ids)
 
 
+@pytest.mark.parametrize("file", FILES)
+def test_white_space_at_the_end_does_not_depend_on_the_next_row(spark, file):
+    texts = ["", "end\n\n", "next", "\n\n", "", "after an empty one", "\xa0 ", "x", "last\n\n"]
+    docs = spark.createDataFrame(pa.table({"text": texts})).repartition(1)
+    rows = count_tokens(bpe.round_trip(docs, tokenizer_file(file)), tokenizer_file(file)).collect()
+    expected = [(len(ids_of(file, text)), ids_of(file, text)) for text in texts]
+    assert [(row.n_tokens, row.ids) for row in rows] == expected
+
+
 @pytest.mark.parametrize("file", FILES)
 @settings(max_examples=300, deadline=None, database=None)
 @given(pieces=st.lists(st.sampled_from(PIECES) | st.text(max_size=4), max_size=30))

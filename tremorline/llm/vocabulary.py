@@ -101,7 +101,10 @@ class Vocabulary:
         data, offsets = utf8(texts)
         opens_word = np.arange(256) > ord(" ")
         opens_word[_WIDE_SPACE_LEADS + [special.encode()[0] for special in self.specials]] = False
-        blanks = np.flatnonzero(_is_one_of(data[:-1], " \n"))
+        is_blank = _is_one_of(data, " \n").copy()
+        # What follows the last byte of a text is another text, which must have no say in it.
+        is_blank[offsets[offsets > 0] - 1] = False
+        blanks = np.flatnonzero(is_blank)
         marks = set(string.punctuation).difference("'", *self.specials)
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = _is_one_of(data[:-1], string.ascii_letters) & _is_one_of(data[1:], marks)
