@@ -4,8 +4,12 @@ import random
 from fractions import Fraction
 from itertools import combinations
 
+import numpy as np
+
+from tremorline.llm import set_links
 from tremorline.llm.set_links import confirmed_links, unmatchable
 from tremorline.llm.tables import staging
+from tremorline.operators.graphs import spanning_stars
 
 THRESHOLD = Fraction(4, 5)
 TEMPLATE = set(range(100))
@@ -56,3 +60,36 @@ def test_the_only_pair_is_found_although_the_centre_is_ruled_out(spark):
     with staging(spark) as stage:
         links = confirmed_links(members(spark, [pages]), THRESHOLD, stage, block_shingles=500)
         assert {frozenset(link) for link in links.where("a != b").collect()} == {frozenset((7, 60))}
+
+
+def test_copies_of_related_texts_stay_out_of_the_tiles_and_lose_no_link(spark, monkeypatch):
+    def copy(number, shift, n_own=2):
+        return {shingle + shift for shingle in page(number, n_own)}
+
+    def classes(links):
+        return spanning_stars(np.array([link for link in links if link[0] != link[1]]).T).tolist()
+
+    # Texts whose shifts differ by 18 are about 0.67 alike, and one at 9 is a bridge between them.
+    chance = random.Random(2)
+    groups = [
+        [copy(n, 18 * (n % 3)) for n in range(240)],
+        [copy(n, 18 * (n % 3)) for n in range(239)] + [copy(239, 27)],
+        [copy(n, 16 * (n % 30) + chance.randrange(8), chance.randrange(6)) for n in range(120)],
+    ]
+    expected = [
+        (1000 * group + a, 1000 * group + b)
+        for group, sets in enumerate(groups)
+        for (a, one), (b, other) in combinations(enumerate(sets), 2)
+        if len(one & other) >= THRESHOLD * len(one | other)
+    ]
+    tiled, cut_into_tiles = [], set_links._tiles
+
+    def recorded_tiles(*tables):
+        tiled.append(cut_into_tiles(*tables))
+        return tiled[-1]
+
+    monkeypatch.setattr(set_links, "_tiles", recorded_tiles)
+    with staging(spark) as stage:
+        links = confirmed_links(members(spark, groups), THRESHOLD, stage, block_shingles=300)
+        assert classes(links.collect()) == classes(expected)
+        assert tiled[0].where("set_id < 1000").isEmpty()

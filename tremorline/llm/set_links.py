@@ -3,14 +3,16 @@
 A neighbourhood is mostly one text and its near copies, so all members are first compared with its
 most central one. Those that match are connected and need not meet each other. In a large
 neighbourhood, such as the pages of one template, counting the shingles then rules out the members
-with too many of their own to match anyone. Only what is still open after that is compared with
-every member, in tiles of bounded size. No step loses a link.
+with too many of their own to match anyone. If many are still open, the neighbourhood may hold
+several texts with copies of their own. Further centres then gather those into families, and the
+same count rules out the members that can match nobody outside theirs. Only what is open after all
+that is compared with every member, in tiles of bounded size. No step loses a link.
 """
 
 from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tremorline.llm.batches import enumerate_lists, run_starts, whole_groups
 from tremorline.llm.tables import Stage
-from tremorline.operators.graphs import spanning_stars
+from tremorline.operators.graphs import connected_components, spanning_stars
 from tremorline.operators.joins import join_lookup, join_splitting_hot_keys
 
 # A block holds about this many shingles, and at most about this many sets.
@@ -29,6 +31,10 @@ _BLOCK_SETS = 512
 _COLUMNS = 4096
 # Up to this many tiles, comparing a neighbourhood costs less than counting its shingles.
 _FEW_TILES = 16
+# Centres drawn per pass. Each costs about as much as one open block, so fewer blocks get none.
+_FURTHER_CENTRES = 16
+# A neighbourhood gets another pass if the last one rid it of this share of its open blocks.
+_LEAST_GAIN = 0.1
 
 
 def confirmed_links(
@@ -40,50 +46,56 @@ def confirmed_links(
     """
     centre = F.max_by(F.struct("set_id", "shingles"), F.struct("centrality", "set_id"))
     centres = stage(members.groupBy("group").agg(centre.alias("centre")))
-    beside = join_splitting_hot_keys(
-        members, centres, "group", spread_by="set_id", piece_rows=_BLOCK_SETS
-    )
-    shared = F.size(F.array_intersect("shingles", "centre.shingles")).cast("bigint")
-    sizes = F.size("shingles").cast("bigint") + F.size("centre.shingles")
-    judged = stage(
-        beside.select(
-            "group",
-            "set_id",
-            "shingles",
-            F.col("centre.set_id").alias("centre_id"),
-            _is_link(shared, sizes, threshold).alias("settled"),
-        )
-    )
-    contenders, blocks = judged, stage(_count_blocks(judged, block_shingles))
-    large = blocks.where(F.col("n_open") * (F.col("n_open") + F.col("n_settled")) > _FEW_TILES)
+    contenders = stage(_beside_centres(members, centres, threshold))
+    links = contenders.where("settled").select("set_id", "centre_id").toDF("a", "b")
+
+    n_open, blocks = F.col("n_open"), stage(_count_blocks(contenders, block_shingles))
+    large = blocks.where(n_open * (n_open + F.col("n_settled")) > _FEW_TILES)
     if not large.isEmpty():
-        in_large = join_lookup(judged, large.select("group"), "group", spread_by="set_id")
-        ruled_out = stage(unmatchable(in_large, threshold, stage))
-        contenders = join_lookup(judged, ruled_out, "set_id", "left_anti", spread_by="set_id")
+        ruled_out = stage(unmatchable(_in_groups(contenders, large), threshold, stage))
+        contenders = _without(contenders, ruled_out)
+        blocks = stage(_count_blocks(contenders, block_shingles))
+
+    crowded, seeds = blocks.where(n_open > _FURTHER_CENTRES), count()
+    while not crowded.isEmpty():
+        crowd, rest = (_in_groups(contenders, crowded, how) for how in ("inner", "left_anti"))
+        links = stage(links.union(_further_links(crowd, threshold, stage, next(seeds))))
+        contenders = stage(rest.unionByName(_thinned(crowd, links, threshold, stage)))
+        before = crowded.select("group", n_open.alias("before"))
         blocks = stage(_count_blocks(contenders, block_shingles))
+        shrinking = n_open.between(_FURTHER_CENTRES + 1, F.col("before") * (1 - _LEAST_GAIN))
+        crowded = stage(blocks.join(before, "group").where(shrinking))
+
     others = (
         _tiles(contenders, blocks)
         .repartition("tile")
         .sortWithinPartitions("tile")
         .mapInArrow(partial(_compare_tiles, threshold=threshold), "a bigint, b bigint")
     )
-    return others.union(judged.where("settled").select("set_id", "centre_id"))
+    return others.union(links)
 
 
-def unmatchable(members: DataFrame, threshold: Fraction, stage: Stage) -> DataFrame:
+def unmatchable(
+    members: DataFrame, threshold: Fraction, stage: Stage, also_private: DataFrame | None = None
+) -> DataFrame:
     """The ``set_id`` of members that cannot have a link in their group, in linear work.
 
     A set can share only the shingles that some other member has too. Its best conceivable partner
     has all of those, and is no larger than the smallest member that may have a link at all.
+
+    ``also_private`` has a ``set_id`` for each shingle that a set shares only with members that it
+    is connected to already. With it, those members are found that can have no *new* link.
     """
     private = (
         members.select("group", "set_id", F.explode("shingles").alias("shingle"))
         .groupBy("group", "shingle")
         .agg(F.count("*").alias("holders"), F.min("set_id").alias("set_id"))
         .where(F.col("holders") == 1)
-        .groupBy("set_id")
-        .agg(F.count("*").alias("private"))
+        .select("set_id")
     )
+    if also_private is not None:
+        private = private.union(also_private)
+    private = private.groupBy("set_id").agg(F.count("*").alias("private"))
     sized = members.select("group", "set_id", F.size("shingles").cast("bigint").alias("size"))
     sized = stage(sized.join(private.hint("merge"), "set_id", "left"))
     size = F.col("size")
@@ -97,6 +109,63 @@ def unmatchable(members: DataFrame, threshold: Fraction, stage: Stage) -> DataFr
     )
 
 
+def _in_groups(members: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
+    return join_lookup(members, groups.select("group"), "group", how, spread_by="set_id")
+
+
+def _without(members: DataFrame, set_ids: DataFrame) -> DataFrame:
+    return join_lookup(members, set_ids, "set_id", "left_anti", spread_by="set_id")
+
+
+def _beside_centres(members: DataFrame, centres: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each member with each ``centre_id`` of its group, and whether a link has ``settled`` it."""
+    beside = join_splitting_hot_keys(
+        members, centres, "group", spread_by="set_id", piece_rows=_BLOCK_SETS
+    )
+    shared = F.size(F.array_intersect("shingles", "centre.shingles")).cast("bigint")
+    sizes = F.size("shingles").cast("bigint") + F.size("centre.shingles")
+    return beside.select(
+        "group",
+        "set_id",
+        "shingles",
+        F.col("centre.set_id").alias("centre_id"),
+        _is_link(shared, sizes, threshold).alias("settled"),
+    )
+
+
+def _further_links(crowd: DataFrame, threshold: Fraction, stage: Stage, seed: int) -> DataFrame:
+    """All links to some open members, drawn at random so that each large family has one."""
+    draw = F.xxhash64("set_id", F.lit(seed))
+    lots = crowd.where(~F.col("settled")).groupBy("group", F.pmod(draw, F.lit(_FURTHER_CENTRES)))
+    centres = lots.agg(F.min_by(F.struct("set_id", "shingles"), draw).alias("centre"))
+    compared = _beside_centres(crowd, stage(centres.select("group", "centre")), threshold)
+    return compared.where("settled").select("set_id", "centre_id")
+
+
+def _thinned(crowd: DataFrame, links: DataFrame, threshold: Fraction, stage: Stage) -> DataFrame:
+    """The members that may have a link outside their family, which is what ``links`` connect.
+
+    The whole family of a group's first centre counts as ``settled`` from now on.
+    """
+    roots, families = stage(connected_components(links)), crowd
+    for node, name in (("set_id", "family"), ("centre_id", "first_family")):
+        named = roots.select(F.col("node").alias(node), F.col("root").alias(name))
+        families = join_lookup(families, named, node, "left", spread_by="set_id")
+        families = families.withColumn(name, F.coalesce(name, node))
+    families = stage(families.withColumn("settled", F.col("family") == F.col("first_family")))
+    ruled_out = stage(unmatchable(families, threshold, stage, _kept_in_family(families, stage)))
+    return _without(families, ruled_out).select(*crowd.columns)
+
+
+def _kept_in_family(families: DataFrame, stage: Stage) -> DataFrame:
+    """A ``set_id`` for each shingle that a set shares with others, but only within its family."""
+    postings = families.select("group", "set_id", "family", F.explode("shingles").alias("shingle"))
+    key, in_one_family = ["group", "shingle"], F.min("family") == F.max("family")
+    judged = postings.groupBy(key).agg(((F.count("*") > 1) & in_one_family).alias("kept"))
+    kept = stage(judged.where("kept").select(key))
+    return join_lookup(postings, kept, key, spread_by="set_id").select("set_id")
+
+
 def _is_link(shared, sizes, threshold: Fraction):
     """Whether ``shared / (sizes - shared)`` reaches the threshold, for columns or arrays alike."""
     return shared * (threshold.numerator + threshold.denominator) >= sizes * threshold.numerator
