@@ -1,5 +1,6 @@
 """Formatted conversations can be read back exactly, and only the assistant's words are masked."""
 
+import random
 from itertools import groupby
 from pathlib import Path
 
@@ -73,5 +74,25 @@ def test_an_outsize_conversation_is_cut_without_changing_ids_or_mask(spark, path
     assert [flag for part in parts for flag in part.loss_mask] == whole.loss_mask
 
 
+@pytest.mark.parametrize("file", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_ids_and_masks_are_those_of_the_whole_text(spark, file):
+    # Made-up turns of the characters at which tokenizers are most likely to differ.
+    pieces = [*" \n\t\xa0\u0301<|>\\'.1asİé漢😀", "\n\n", "the", "<|endoftext|>", chat.END]
+    draw, roles = random.Random(7), ["user", "assistant", None]
+    turns = [
+        (n // 4, n % 4, draw.choice(roles), "".join(draw.choices(pieces, k=draw.randint(0, 12))))
+        for n in range(2000)
+    ]
+    tokenizer = chat.chat_tokenizer(Path(tokenizer_file(file)).read_text(encoding="utf-8"))
+    for example in formatted(spark, tokenizer_file(file), turns):
+        whole = tokenizer.encode(example.formatted, add_special_tokens=False)
+        mask, trained = [], False
+        for token, (start, _) in zip(whole.tokens, whole.offsets):
+            trained &= token != chat.END
+            mask.append(trained)
+            trained |= token == chat.SEPARATOR and example.formatted[:start].endswith("assistant")
+        assert (example.input_ids, example.loss_mask) == (whole.ids, mask)
+
+
 def test_empty_table(spark, path):
     assert formatted(spark, path, []) == []

@@ -11,8 +11,7 @@ marker.
 """
 
 import re
-from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
@@ -20,14 +19,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 from tokenizers import AddedToken, Tokenizer
 
-from tremorline.llm.batches import SLICE_BYTES, per_worker
+from tremorline.llm.batches import SLICE_BYTES, lists, offsets_of, per_worker, structs, utf8
 from tremorline.llm.expressions import cut
+from tremorline.llm.vocabulary import ChunkMemo, Vocabulary, cut_into_chunks
 
 START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 SECTION_TURNS = 1024
@@ -49,6 +50,34 @@ def chat_tokenizer(definition: str) -> Tokenizer:
     return tokenizer
 
 
+class OffsetEncoder:
+    """Gives the ids and offsets that :func:`chat_tokenizer` would, for many conversations at once.
+
+    No token reaches across a marker or from one chunk into the next. So the tokenizer is asked only
+    about each distinct chunk, and its offsets are moved to where the chunk stands.
+    """
+
+    def __init__(self, definition: str, specials: Collection[str]):
+        self.tokenizer = chat_tokenizer(definition)
+        self.specials = (*specials, START, SEPARATOR, END)
+        self.tokens_of = ChunkMemo(self._pack, pa.binary())
+
+    def encode(self, formatted: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The id, start and end of every token, in code points of all the texts end to end."""
+        chunks, _ = cut_into_chunks(_cut_at_markers(formatted), self.specials)
+        packed, offsets = utf8(self.tokens_of(chunks))
+        ids, starts, ends = packed.view(np.int32).reshape(-1, 3).T
+        n_tokens = np.diff(offsets) // (3 * ids.itemsize)
+        lengths = pc.utf8_length(chunks.dictionary.view(pa.large_string())).take(chunks.indices)
+        origins = np.repeat(offsets_of(lengths.to_numpy())[:-1], n_tokens)
+        return ids.copy(), origins + starts, origins + ends
+
+    def _pack(self, chunk: str) -> bytes:
+        found = self.tokenizer.encode(chunk, add_special_tokens=False)
+        tokens = [(token, *span) for token, span in zip(found.ids, found.offsets)]
+        return np.array(tokens, np.int32).tobytes()
+
+
 def format_conversations(
     turns: DataFrame,
     tokenizer_path: str,
@@ -85,11 +114,10 @@ def format_conversations(
         )
     )
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    tokenizer = per_worker(turns.sparkSession, partial(chat_tokenizer, definition))
+    specials = Vocabulary.read(tokenizer_path).specials
+    encoder = per_worker(turns.sparkSession, partial(OffsetEncoder, definition, specials))
     schema = StructType([turns.schema["conv_id"], *StructType.fromDDL(_EXAMPLE_FIELDS)])
-    kernel = partial(
-        _examples, tokenizer=tokenizer, limit=part_chars, schema=to_arrow_schema(schema)
-    )
+    kernel = partial(_examples, encoder=encoder, limit=part_chars, schema=to_arrow_schema(schema))
     return rendered.mapInArrow(kernel, schema)
 
 
@@ -121,20 +149,33 @@ def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
     )
 
 
+def _cut_at_markers(formatted: pa.Array) -> pa.Array:
+    """The markers, and the texts between them. After escaping, nothing else holds ``<|``."""
+    data, _ = utf8(formatted)
+    starts = np.flatnonzero((data[:-1] == ord("<")) & (data[1:] == ord("|")))
+    closings = np.flatnonzero(data == ord(">"))
+    cuts = np.column_stack([starts, closings[np.searchsorted(closings, starts)] + 1]).ravel()
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+
+
 def _examples(
     batches: Iterator[pa.RecordBatch],
-    tokenizer: Callable[[], Tokenizer],
+    encoder: Callable[[], OffsetEncoder],
     limit: int,
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
     turns = (turn for batch in batches for turn in batch.to_pylist())
-    examples = (
-        {"conv_id": conv_id, "section": section, "part": number, **_encode(part, tokenizer())}
+    parts = (
+        {"conv_id": conv_id, "section": section, "part": number, **_joined(part)}
         for (conv_id, section), own in groupby(turns, itemgetter("conv_id", "section"))
         for number, part in enumerate(_filled(own, "rendered", limit))
     )
-    for chunk in _filled(examples, "formatted", SLICE_BYTES):
-        yield pa.RecordBatch.from_pylist(chunk, schema)
+    described = pa.schema(map(schema.field, ("conv_id", "section", "part", "formatted")))
+    for rows in _filled(parts, "formatted", SLICE_BYTES):
+        head = pa.RecordBatch.from_pylist(rows, described)
+        masked = _masked(rows, *encoder().encode(head["formatted"]))
+        yield pa.record_batch([*head.columns, *masked], schema=schema)
 
 
 def _filled(rows: Iterable[dict], text: str, limit: int) -> Iterator[list[dict]]:
@@ -150,24 +191,34 @@ def _filled(rows: Iterable[dict], text: str, limit: int) -> Iterator[list[dict]]
         yield held
 
 
-def _encode(turns: list[dict], tokenizer: Tokenizer) -> dict:
-    formatted = "".join(turn["rendered"] for turn in turns)
-    encoding = tokenizer.encode(formatted, add_special_tokens=False)
-    # Only the offsets that a search visits are fetched from the tokenizer.
-    tokens, span_of = range(len(encoding)), encoding.token_to_chars
-    mask, spans, end = np.zeros(len(tokens), bool), [], 0
+def _joined(turns: list[dict]) -> dict:
+    """The text of some turns, and the ranges of it that are to be ``trained`` on."""
+    trained, end = [], 0
     for turn in turns:
         start, end = end, end + len(turn["rendered"])
-        if turn["loss_from"] is None:
-            continue
-        first = bisect_right(tokens, start + turn["loss_from"], key=lambda token: span_of(token)[1])
-        last = bisect_left(tokens, end - len(END), first, key=lambda token: span_of(token)[0])
-        if first < last:
-            mask[first:last] = True
-            spans.append({"start": span_of(first)[0], "end": span_of(last - 1)[1]})
-    return {
-        "formatted": formatted,
-        "input_ids": encoding.ids,
-        "loss_mask": mask,
-        "loss_spans": spans,
-    }
+        if turn["loss_from"] is not None:
+            trained.append((start + turn["loss_from"], end - len(END)))
+    return {"formatted": "".join(turn["rendered"] for turn in turns), "trained": trained}
+
+
+def _masked(
+    rows: list[dict], ids: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> list[pa.ListArray]:
+    """``input_ids, loss_mask, loss_spans`` of rows whose tokens are given end to end."""
+    origins = offsets_of([len(row["formatted"]) for row in rows])
+    trained = [(number, *span) for number, row in enumerate(rows) for span in row["trained"]]
+    row, start, end = np.array(trained, np.int64).reshape(-1, 3).T
+    first = np.searchsorted(ends, origins[row] + start, "right")
+    last = np.searchsorted(starts, origins[row] + end)
+    row, first, last = (values[first < last] for values in (row, first, last))
+
+    flips = np.zeros(len(ids), bool)
+    flips[first] = flips[last] = True
+    covered = (np.stack([starts[first], ends[last - 1]]) - origins[row]).astype(np.int32)
+    token_offsets = np.searchsorted(starts, origins)
+    span_offsets = offsets_of(np.bincount(row, minlength=len(rows)))
+    return [
+        lists(token_offsets, ids),
+        lists(token_offsets, np.logical_xor.accumulate(flips)),
+        lists(span_offsets, structs(start=covered[0], end=covered[1])),
+    ]

@@ -8,7 +8,7 @@ import json
 import os
 import re
 import string
-from collections.abc import Callable, Container, Iterator
+from collections.abc import Callable, Collection, Container, Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -93,26 +93,8 @@ class Vocabulary:
                 yield word
 
     def chunks(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-        """All chunks of the texts, and the offsets between which each text's chunks lie.
-
-        A chunk begins with the space or line feed just before a character that is certain to be
-        neither white space nor the start of a special string, and with punctuation after a letter.
-        """
-        data, offsets = utf8(texts)
-        opens_word = np.arange(256) > ord(" ")
-        opens_word[_WIDE_SPACE_LEADS + [special.encode()[0] for special in self.specials]] = False
-        is_blank = _is_one_of(data, " \n").copy()
-        # What follows the last byte of a text is another text, which must have no say in it.
-        is_blank[offsets[offsets > 0] - 1] = False
-        blanks = np.flatnonzero(is_blank)
-        marks = set(string.punctuation).difference("'", *self.specials)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = _is_one_of(data[:-1], string.ascii_letters) & _is_one_of(data[1:], marks)
-        is_cut[blanks[opens_word[data[blanks + 1]]]] = is_cut[offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        return chunks.dictionary_encode(), np.searchsorted(cuts, offsets)
+        """:func:`cut_into_chunks`, never inside one of this vocabulary's special strings."""
+        return cut_into_chunks(texts, self.specials)
 
     def _splits_at_chunks(self) -> bool:
         probe = _PROBE + "  ".join(self.specials)
@@ -121,6 +103,31 @@ class Vocabulary:
         return by_chunk == list(self.words(probe))
 
 
+def cut_into_chunks(
+    texts: pa.Array, specials: Collection[str]
+) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All chunks of the texts, and the offsets between which each text's chunks lie.
+
+    A chunk begins with the space or line feed just before a character that is certain to be
+    neither white space nor the start of a special string, and with punctuation after a letter.
+    """
+    data, offsets = utf8(texts)
+    opens_word = np.arange(256) > ord(" ")
+    opens_word[_WIDE_SPACE_LEADS + [special.encode()[0] for special in specials]] = False
+    is_blank = _is_one_of(data, " \n").copy()
+    # What follows the last byte of a text is another text, which must have no say in it.
+    is_blank[offsets[offsets > 0] - 1] = False
+    blanks = np.flatnonzero(is_blank)
+    marks = set(string.punctuation).difference("'", *specials)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = _is_one_of(data[:-1], string.ascii_letters) & _is_one_of(data[1:], marks)
+    is_cut[blanks[opens_word[data[blanks + 1]]]] = is_cut[offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
+    chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    return chunks.dictionary_encode(), np.searchsorted(cuts, offsets)
+
+
 class ChunkMemo:
     """A function of chunks that remembers its results, in Arrow arrays of some 20 MB at most.
 
