@@ -83,6 +83,25 @@ def test_nearly_every_half_copy_is_more_alike_than_an_unrelated_text(spark, lexi
     assert frame.where(told_apart).count() >= 95
 
 
+def test_repeated_rows_leave_the_lexicon_as_it_is(spark, lexicon):
+    repeated = build_lexicon(documents(spark, CORPUS + CORPUS[:1] * 100), **BAND)
+    assert sorted(repeated.collect()) == sorted(lexicon.collect())
+
+
+@pytest.mark.parametrize("n_edits, least", [(1, 0.7), (8, 0.4)])
+def test_near_copies_that_hold_a_third_of_the_rows_stay_alike(spark, n_edits, least):
+    def near_copy(seed):
+        return " ".join(article(0).split()[:-n_edits] + article(seed).split()[-n_edits:])
+
+    texts = [text for _, text in CORPUS] + [near_copy(seed) for seed in range(1, 101)]
+    prints = fingerprints(spark, build_lexicon(documents(spark, enumerate(texts))), texts)
+    frame = spark.createDataFrame(list(enumerate(prints)), "n int, other string")
+    rows = frame.select("n", likeness(F.lit(prints[0]), F.col("other"))).collect()
+    alike = [share for _, share in sorted(rows)]
+    assert sum(alike[200:]) / 100 > least
+    assert min(alike[200:]) > max(alike[1:200])
+
+
 def test_odd_rows(spark, lexicon):
     rows = fingerprint_texts(documents(spark, ODD_DOCS), lexicon).collect()
     assert sum(row.n_copies for row in rows) == len(ODD_DOCS) == len(rows) + 1

@@ -29,15 +29,20 @@ _NO_TERMS = ""
 def build_lexicon(
     docs: DataFrame, min_idf: float = math.log(10), max_idf: float = math.log(1000)
 ) -> DataFrame:
-    """``term, idf`` for the terms whose ``ln(rows / rows with the term)`` lies in the band.
+    """``term, idf`` for the terms whose ``ln(texts / texts with the term)`` lies in the band.
 
-    Terms are runs of letters and digits, in lower case, held as 64-bit hashes. Every row counts,
-    null texts and repeats included. The lexicon does not grow with the corpus: it has at most
-    ``exp(max_idf)`` times as many terms as an average document.
+    Terms are runs of letters and digits, in lower case, held as 64-bit hashes. Equal texts count
+    once, and null counts as empty. The lexicon does not grow with the corpus: it has at most
+    ``exp(max_idf)`` times as many terms as an average text.
     """
-    idf = F.log(F.lit(float(docs.count())) / F.col("count"))
-    terms = docs.select(F.explode(_terms(F.col("text"))).alias("term"))
-    counted = terms.groupBy(F.xxhash64("term").alias("term")).count()
+    text = F.coalesce("text", F.lit(""))
+    # As one string, a text's terms take less room in the shuffle than the text or an array.
+    texts = docs.select(
+        F.xxhash64(text).alias("text_hash"), F.array_join(_terms(text), " ").alias("terms")
+    )
+    idf = F.log(F.lit(float(texts.select("text_hash").distinct().count())) / F.col("count"))
+    terms = texts.distinct().select(F.explode(F.split("terms", " ")).alias("term"))
+    counted = terms.where(F.col("term") != "").groupBy(F.xxhash64("term").alias("term")).count()
     return checkpointed(
         counted.select("term", idf.alias("idf")).where(idf.between(min_idf, max_idf))
     )
@@ -50,13 +55,15 @@ def fingerprint_texts(
     shares: Sequence[float] = SHARES,
     min_terms: int = 5,
     slices: int = SLICES,
+    min_coverage: float = 0.15,
 ) -> DataFrame:
     """``keys, n_copies, n_chars, text_sha256, n_terms, fingerprint`` for every distinct document.
 
     The fingerprint joins, with dashes, one signature per entry of ``shares`` and per slice; that of
-    a subset without any of the text's terms is blank. Equal texts have equal fingerprints. With
-    fewer than ``min_terms`` lexicon terms, the wide signatures are made of all of a text's terms
-    instead, so that unrelated scraps do not match; with an empty lexicon that holds for all texts.
+    a subset without any of the text's terms is blank. Equal texts have equal fingerprints. Where the
+    lexicon has fewer than ``min_terms`` of a text's terms, or less than the share ``min_coverage``,
+    subsets and slices are taken of all its terms instead. That serves scraps, and texts with so
+    many near copies that their terms are too common and only those of the edits are in the lexicon.
     A null text counts as empty. Rows equal in ``keys`` and text give one row, with their number.
     """
     if not 1 <= slices <= 256:
@@ -69,41 +76,42 @@ def fingerprint_texts(
         F.length(text).cast("bigint").alias("n_chars"),
         F.sha2(text, 256).alias("text_sha256"),
         _terms(text).alias("terms"),
-    ).withColumn("all_terms", F.xxhash64(F.sort_array("terms")))
+    )
 
     # What is known of the whole text rides on its first term only, to keep the other rows narrow.
     is_first = F.coalesce("place", F.lit(0)) == 0
     postings = split.select("*", F.posexplode_outer("terms").alias("place", "term")).select(
         "text_hash",
         *slots,
-        F.xxhash64("term").alias("term"),
-        F.when(is_first, F.struct("n_chars", "text_sha256", "all_terms")).alias("whole"),
+        F.when(F.col("term").isNotNull(), F.xxhash64("term")).alias("term"),
+        F.when(is_first, F.struct("n_chars", "text_sha256")).alias("whole"),
     )
     in_band = F.col("idf").isNotNull()
     gathered = (
         join_lookup(postings, lexicon, "term", "left", spread_by=["text_hash", *slots])
-        .where(in_band | F.col("whole").isNotNull())
         .groupBy("text_hash", *slots)
         .agg(
-            F.sort_array(F.collect_set(F.when(in_band, F.col("term")))).alias("terms"),
+            F.collect_set(F.when(in_band, F.col("term"))).alias("terms"),
+            F.collect_set(F.when(~in_band, F.col("term"))).alias("other_terms"),
             F.first("whole", ignorenulls=True).alias("whole"),
             F.count("whole").alias("n_copies"),
         )
     )
-    signatures = [
-        F.when(F.size("terms") >= min_terms, _signature(F.col("terms"), subset, share)).otherwise(
-            _as_hex(F.xxhash64("whole.all_terms", F.lit(subset)))
-        )
-        for subset, share in enumerate(shares)
-    ]
-    signatures.append(_slice_signatures(F.col("terms"), slices))
+    all_terms = F.concat("terms", "other_terms")
+    is_covered = F.size("terms") >= F.greatest(F.lit(min_terms), min_coverage * F.size(all_terms))
+    signed = F.sort_array(F.when(is_covered, F.col("terms")).otherwise(all_terms))
+
+    def fingerprint(terms: Column) -> Column:
+        wide = (_signature(terms, subset, share) for subset, share in enumerate(shares))
+        return F.concat_ws("-", *wide, _slice_signatures(terms, slices))
+
     return gathered.select(
         *(F.col(slot).alias(key) for key, slot in zip(keys, slots)),
         "n_copies",
         "whole.n_chars",
         "whole.text_sha256",
         F.size("terms").alias("n_terms"),
-        F.concat_ws("-", *signatures).alias("fingerprint"),
+        let(signed, fingerprint).alias("fingerprint"),
     )
 
 
