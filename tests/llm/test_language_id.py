@@ -2,6 +2,7 @@
 
 import math
 import random
+import string
 import zlib
 from collections import Counter
 
@@ -27,6 +28,19 @@ def sample_of(medium_dir):
     return lambda lang: " ".join([text for label, text in rows if label == lang][:20])
 
 
+def gibberish(seed):
+    """Words of random letters, made up for the test."""
+    chance = random.Random(seed)
+    return " ".join(
+        "".join(chance.choices(string.ascii_lowercase, k=chance.randint(2, 9))) for _ in range(200)
+    )
+
+
+def kept_ids(spark, rows):
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    return {row.doc_id for row in keep_identified(docs, train_identifier(docs)).collect()}
+
+
 def test_probabilities_follow_the_recursive_definition():
     def grams_of(words):
         padded = f"   {words} "
@@ -77,6 +91,17 @@ def test_unknown_languages_and_noise_get_a_label_but_are_rejected(spark, identif
     assert kept.columns == docs.columns and [row.doc_id for row in kept.collect()] == [0]
 
 
+@pytest.mark.parametrize(
+    "n_junk, labels", [(10, ["en"]), (500, ["en"]), (500, ["es"]), (500, ["de", "en", "es", "fr"])]
+)
+def test_labelled_gibberish_goes_and_clean_documents_stay(spark, medium_dir, n_junk, labels):
+    clean = table_rows(medium_dir, "documents", "doc_id", "text", "lang")
+    junk = [(-1 - n, gibberish(n), labels[n % len(labels)]) for n in range(n_junk)]
+    kept = kept_ids(spark, clean + junk)
+    assert sum(doc_id < 0 for doc_id in kept) == 0
+    assert len(kept) > 0.99 * len(clean)
+
+
 def test_odd_rows_and_the_whole_of_a_long_text(spark, identifier, sample_of):
     docs = [(1, sample_of("en") + sample_of("fr") * 60), (2, "12 + 30 = 42"), *ODD_DOCS]
     rows = identify_languages(documents(spark, docs), identifier).collect()

@@ -5,7 +5,8 @@ fewest bits per character for it. The limit above which it is rejected is calibr
 the labelled texts, with models that have not seen them: their cost under their own language shows
 what fitting text is like, and their cost under the best other language stands in for a text in a
 language that was never learned. The limit lies halfway, or higher if it would otherwise reject too
-many fitting texts.
+many fitting texts. Labels may be dirty, so noise and outliers have no say in it, and labelled
+texts that it rejects are taken out of the final models.
 """
 
 from collections.abc import Callable, Iterator
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from tremorline.llm.batches import lists, map_texts, offsets_of, per_worker, slices, structs
 from tremorline.llm.character_models import (
+    ORDER,
+    SYMBOL_BITS,
     Level,
     character_grams,
     smooth,
@@ -36,6 +39,8 @@ _CALIBRATION_FOLDS = 10
 _LEAST_CALIBRATION_TEXTS = 20
 # Costs are calibrated on a histogram with this many bins per bit.
 _BINS_PER_BIT = 20
+# A text that costs more than this many times its language's median cannot raise the limit.
+_OUTLIER_RATIO = 1.5
 
 _VERDICT = (
     "lang string, score double, accepted boolean, bits double, bits_by_language array<double>"
@@ -57,9 +62,9 @@ def train_identifier(
     """Learn from ``text`` and ``lang`` of all rows that have both. Repeated rows count each time.
 
     ``max_grams`` bounds the models that every executor holds: each language keeps an equal part of
-    it for its most frequent n-grams. At most the share ``false_rejections`` of the calibration
-    texts lies above a limit. A language with too few of those takes the highest limit of the
-    others, and nothing is rejected for its cost if no language has enough.
+    it for its most frequent n-grams. At most the share ``false_rejections`` of the fitting
+    calibration texts lies above a limit. A language with too few of those takes the highest limit
+    of the others, and nothing is rejected for its cost if no language has enough.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
         F.col("lang").cast("string"),
@@ -68,11 +73,15 @@ def train_identifier(
         "text",
     )
     symbols = symbol_table()
-    frequent = _most_frequent(_count_grams(labelled, symbols), max_grams)
+    all_counts = checkpointed(_count_grams(labelled, symbols))
+    frequent = _most_frequent(all_counts, max_grams)
     counts = frequent.toArrow().to_pandas(strings_to_categorical=True)
     trial = LanguageIdentifier(symbols, _models(counts, "n_learned"))
-    limits = _calibrate(labelled.where("held"), trial, false_rejections)
-    return replace(trial, models=_models(counts, "n"), limits=limits)
+    limits = _limits(_held_out_costs(labelled.where("held"), trial, all_counts), false_rejections)
+    # A model knows rare noise by heart. With every n-gram seen once less, it no longer does.
+    screen = LanguageIdentifier(symbols, _models(counts.assign(n=counts["n"] - 1), "n"), limits)
+    clean = _most_frequent(_without_noise(all_counts, labelled, screen), max_grams).toArrow()
+    return replace(screen, models=_models(clean.to_pandas(strings_to_categorical=True), "n"))
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -111,7 +120,6 @@ def _count_grams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
 
 def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
     """Cut each language at a least count, found in the short table of how often counts occur."""
-    counts = checkpointed(counts)
     n_grams, n_languages = counts.agg(F.count("*"), F.count_distinct("lang")).first()
     if n_grams <= max_grams:
         return counts
@@ -135,24 +143,59 @@ def _models(counts: pd.DataFrame, column: str) -> dict[str, list[Level]]:
     return dict(sorted(models.items()))
 
 
-def _calibrate(
-    held: DataFrame, trial: LanguageIdentifier, false_rejections: float
-) -> dict[str, float]:
+def _without_noise(counts: DataFrame, labelled: DataFrame, screen: LanguageIdentifier) -> DataFrame:
+    """The counts less those of the texts that ``screen`` rejects, under labels with a limit."""
+    texts = labelled.where(F.col("lang").isin(list(screen.limits)))
+    noise = texts.where(~_verdict(texts.sparkSession, screen)["accepted"])
+    noise = checkpointed(noise.select("lang", F.lit(False).alias("held"), "text"))
+    taken_back = _count_grams(noise, screen.symbols).withColumn("n", -F.col("n"))
+    return checkpointed(counts.union(taken_back).groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+
+
+def _held_out_costs(held: DataFrame, trial: LanguageIdentifier, counts: DataFrame) -> pd.DataFrame:
+    """The histogram ``lang, own, foreign, count`` of the texts that read like their label.
+
+    In a language, context helps to predict a letter. A text that costs more than the language's
+    letters do without any context is noise, even if most texts under the label are like it.
+    """
+
     def binned(bits: Column) -> Column:
         return F.ceil(bits * _BINS_PER_BIT) / _BINS_PER_BIT
 
     recognised = held.select("lang", _verdict(held.sparkSession, trial).alias("verdict")).where(
         F.col("lang") == F.col("verdict.lang")
     )
-    own = binned(F.col("verdict.bits"))
-    foreign = binned(F.get(F.sort_array("verdict.bits_by_language"), 1))
+    own = binned(F.col("verdict.bits")).alias("own")
+    foreign = binned(F.get(F.sort_array("verdict.bits_by_language"), 1)).alias("foreign")
+    costs = recognised.groupBy("verdict.lang", own, foreign).count().toArrow().to_pandas()
+    return costs[costs["own"] <= costs["lang"].map(_letter_entropies(counts)).astype(float)]
+
+
+def _letter_entropies(counts: DataFrame) -> dict[str, float]:
+    letter, n = F.shiftrightunsigned("gram", SYMBOL_BITS * (ORDER - 1)), F.col("n")
+    letters = counts.groupBy("lang", letter).agg(F.sum(n).alias("n"))
+    entropy = F.log2(F.sum(n)) - F.sum(n * F.log2(n)) / F.sum(n)
+    return dict(letters.groupBy("lang").agg(entropy).collect())
+
+
+def _limits(costs: pd.DataFrame, false_rejections: float) -> dict[str, float]:
+    return {
+        lang: _limit(own, false_rejections)
+        for lang, own in costs.groupby("lang")
+        if own["count"].sum() >= _LEAST_CALIBRATION_TEXTS
+    }
+
+
+def _limit(costs: pd.DataFrame, false_rejections: float) -> float:
+    def quantile(rows: pd.DataFrame, name: str, share: float) -> float:
+        values, weights = rows[name].to_numpy(), rows["count"].to_numpy()
+        return float(np.quantile(values, share, weights=weights, method="inverted_cdf"))
+
+    own = quantile(costs, "own", 0.5)
     # With a single language there is no foreign cost to measure; twice its own stands in for it.
-    halfway = (F.median(own) + F.coalesce(F.median(foreign), 2 * F.median(own))) / 2
-    limits = recognised.groupBy("lang").agg(
-        F.greatest(halfway, F.percentile(own, 1 - false_rejections)).alias("limit"),
-        F.count(own).alias("n"),
-    )
-    return dict(limits.where(F.col("n") >= _LEAST_CALIBRATION_TEXTS).drop("n").collect())
+    foreign = quantile(costs.fillna({"foreign": 2 * own}), "foreign", 0.5)
+    fitting = costs[costs["own"] <= _OUTLIER_RATIO * own]
+    return max((own + foreign) / 2, quantile(fitting, "own", 1 - false_rejections))
 
 
 def _verdict(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
