@@ -122,6 +122,18 @@ def test_the_model_keeps_within_its_bound(spark, small_dir, sample_of):
     assert [row.lang_pred for row in rows] == list(small.models)
 
 
+def test_the_bound_on_the_model_changes_no_result(spark, medium_dir, identifier):
+    bounded = train_identifier(load(spark, medium_dir, "documents"), max_grams=2000)
+    docs = documents(spark, table_rows(medium_dir, "documents", "doc_id", "text")[:100] + ODD_DOCS)
+    whole, joined = (
+        identify_languages(docs, each).sort("doc_id", "text").toArrow().to_pydict()
+        for each in (identifier, bounded)
+    )
+    for name in ("bits_per_char", "score"):
+        assert joined.pop(name) == pytest.approx(whole.pop(name), abs=1e-5)
+    assert joined == whole and bounded.limits == pytest.approx(identifier.limits)
+
+
 def test_equal_models_tie_towards_the_first_name(spark):
     docs = documents(spark, [(1, "same words")]).withColumn("lang", F.explode(F.lit(["b", "a"])))
     rows = identify_languages(docs, train_identifier(docs)).collect()

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.llm.batches import lists, map_texts, offsets_of, per_worker, slices, structs
@@ -30,6 +30,7 @@ from tremorline.llm.character_models import (
     surprisal,
     symbol_table,
 )
+from tremorline.llm.joined_models import ModelTables, frequent_chances, smooth_tables, total_bits
 from tremorline.operators.joins import join_lookup
 from tremorline.runtime import checkpointed
 
@@ -49,11 +50,15 @@ _VERDICT = (
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """A model per language, and the bits per character up to which a text is accepted as that."""
+    """A model per language, and the bits per character up to which a text is accepted as that.
+
+    Models too large for one process lie in ``tables``; ``models`` then has the frequent n-grams.
+    """
 
     symbols: np.ndarray
     models: dict[str, list[Level]]
     limits: dict[str, float] = field(default_factory=dict)
+    tables: ModelTables | None = None
 
 
 def train_identifier(
@@ -61,8 +66,8 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of all rows that have both. Repeated rows count each time.
 
-    ``max_grams`` bounds the models that every executor holds: each language keeps an equal part of
-    it for its most frequent n-grams. At most the share ``false_rejections`` of the fitting
+    ``max_grams`` bounds the models that every executor holds: larger ones give the same costs, but
+    all further n-grams take a join. At most the share ``false_rejections`` of the fitting
     calibration texts lies above a limit. A language with too few of those takes the highest limit
     of the others, and nothing is rejected for its cost if no language has enough.
     """
@@ -73,15 +78,14 @@ def train_identifier(
         "text",
     )
     symbols = symbol_table()
-    all_counts = checkpointed(_count_grams(labelled, symbols))
-    frequent = _most_frequent(all_counts, max_grams)
-    counts = frequent.toArrow().to_pandas(strings_to_categorical=True)
-    trial = LanguageIdentifier(symbols, _models(counts, "n_learned"))
-    limits = _limits(_held_out_costs(labelled.where("held"), trial, all_counts), false_rejections)
+    counts = checkpointed(_count_grams(labelled, symbols))
+    trial = _learn(counts, "n_learned", symbols, max_grams)
+    limits = _limits(_held_out_costs(labelled.where("held"), trial, counts), false_rejections)
     # A model knows rare noise by heart. With every n-gram seen once less, it no longer does.
-    screen = LanguageIdentifier(symbols, _models(counts.assign(n=counts["n"] - 1), "n"), limits)
-    clean = _most_frequent(_without_noise(all_counts, labelled, screen), max_grams).toArrow()
-    return replace(screen, models=_models(clean.to_pandas(strings_to_categorical=True), "n"))
+    doubted = counts.withColumn("n", F.col("n") - 1)
+    screen = replace(_learn(doubted, "n", symbols, max_grams), limits=limits)
+    clean = _without_noise(counts, labelled, screen)
+    return replace(_learn(clean, "n", symbols, max_grams), limits=limits)
 
 
 def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
@@ -92,7 +96,8 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
     score 0 and is not accepted. An identifier that has learned no language calls every text ``und``
     too, but has no grounds to reject those with letters.
     """
-    judged = docs.withColumn("lang_pred", _verdict(docs.sparkSession, identifier))
+    row = F.col("row").withField("lang_pred", F.col("verdict"))
+    judged = _with_verdict(docs, identifier).select(row.alias("row")).select("row.*")
     fields = {
         "lang_pred": "lang",
         "score": "score",
@@ -104,7 +109,7 @@ def identify_languages(docs: DataFrame, identifier: LanguageIdentifier) -> DataF
 
 def keep_identified(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
     """The rows that :func:`identify_languages` accepts, unchanged."""
-    return docs.where(_verdict(docs.sparkSession, identifier)["accepted"])
+    return _with_verdict(docs, identifier).where("verdict.accepted").select("row.*")
 
 
 def _count_grams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
@@ -118,35 +123,25 @@ def _count_grams(labelled: DataFrame, symbols: np.ndarray) -> DataFrame:
     )
 
 
-def _most_frequent(counts: DataFrame, max_grams: int) -> DataFrame:
-    """Cut each language at a least count, found in the short table of how often counts occur."""
-    n_grams, n_languages = counts.agg(F.count("*"), F.count_distinct("lang")).first()
-    if n_grams <= max_grams:
-        return counts
-    from_the_top = Window.partitionBy("lang").orderBy(F.desc("n"))
-    least = (
-        counts.groupBy("lang", "n")
-        .count()
-        .withColumn("kept", F.sum("count").over(from_the_top))
-        .where(F.col("kept") <= max_grams // n_languages)
-        .groupBy("lang")
-        .agg(F.min("n").alias("least"))
-    )
-    return join_lookup(counts, least, "lang", spread_by="gram").where("n >= least").drop("least")
-
-
-def _models(counts: pd.DataFrame, column: str) -> dict[str, list[Level]]:
+def _learn(
+    counts: DataFrame, column: str, symbols: np.ndarray, max_grams: int
+) -> LanguageIdentifier:
+    counts = counts.select("lang", "gram", F.col(column).alias("n")).where("n > 0")
+    if counts.count() > max_grams:
+        tables = smooth_tables(counts)
+        return LanguageIdentifier(symbols, frequent_chances(tables, max_grams), tables=tables)
+    local = counts.toArrow().to_pandas(strings_to_categorical=True)
     models = {
-        lang: smooth(own["gram"].to_numpy().view(np.uint64), own[column].to_numpy())
-        for lang, own in counts[counts[column] > 0].groupby("lang", observed=True)
+        lang: smooth(own["gram"].to_numpy().view(np.uint64), own["n"].to_numpy())
+        for lang, own in local.groupby("lang", observed=True)
     }
-    return dict(sorted(models.items()))
+    return LanguageIdentifier(symbols, dict(sorted(models.items())))
 
 
 def _without_noise(counts: DataFrame, labelled: DataFrame, screen: LanguageIdentifier) -> DataFrame:
     """The counts less those of the texts that ``screen`` rejects, under labels with a limit."""
     texts = labelled.where(F.col("lang").isin(list(screen.limits)))
-    noise = texts.where(~_verdict(texts.sparkSession, screen)["accepted"])
+    noise = _with_verdict(texts, screen).where("NOT verdict.accepted").select("row.*")
     noise = checkpointed(noise.select("lang", F.lit(False).alias("held"), "text"))
     taken_back = _count_grams(noise, screen.symbols).withColumn("n", -F.col("n"))
     return checkpointed(counts.union(taken_back).groupBy("lang", "gram").agg(F.sum("n").alias("n")))
@@ -162,9 +157,7 @@ def _held_out_costs(held: DataFrame, trial: LanguageIdentifier, counts: DataFram
     def binned(bits: Column) -> Column:
         return F.ceil(bits * _BINS_PER_BIT) / _BINS_PER_BIT
 
-    recognised = held.select("lang", _verdict(held.sparkSession, trial).alias("verdict")).where(
-        F.col("lang") == F.col("verdict.lang")
-    )
+    recognised = _with_verdict(held, trial).where(F.col("row.lang") == F.col("verdict.lang"))
     own = binned(F.col("verdict.bits")).alias("own")
     foreign = binned(F.get(F.sort_array("verdict.bits_by_language"), 1)).alias("foreign")
     costs = recognised.groupBy("verdict.lang", own, foreign).count().toArrow().to_pandas()
@@ -198,9 +191,26 @@ def _limit(costs: pd.DataFrame, false_rejections: float) -> float:
     return max((own + foreign) / 2, quantile(fitting, "own", 1 - false_rejections))
 
 
-def _verdict(spark: SparkSession, identifier: LanguageIdentifier) -> Column:
-    shared = per_worker(spark, lambda: identifier)
-    return map_texts("text", lambda texts: _judge(texts, shared()), _VERDICT)
+def _with_verdict(docs: DataFrame, identifier: LanguageIdentifier) -> DataFrame:
+    """Each ``row`` as a struct, and the ``verdict`` on its text."""
+    portable = replace(identifier, tables=None)
+    shared, row = per_worker(docs.sparkSession, lambda: portable), F.struct("*").alias("row")
+    if identifier.tables is None:
+        verdict = map_texts("text", lambda texts: _judge(texts, shared()), _VERDICT)
+        return docs.select(row, verdict.alias("verdict"))
+
+    def decide(totals: pa.Array, counts: pa.Array) -> pa.Array:
+        lengths = counts.to_numpy()
+        bits = totals.flatten().to_numpy().reshape(-1, len(shared().models))
+        return _decide(bits / np.maximum(lengths, 1)[:, None], lengths, shared())
+
+    text = F.coalesce("text", F.lit(""))
+    text_hash = F.xxhash64(text).alias("text_hash")
+    texts = docs.select(text_hash, text.alias("text")).distinct()
+    totals = checkpointed(total_bits(texts, identifier.tables, portable.models, portable.symbols))
+    scored = join_lookup(docs.select(row, text_hash), totals, "text_hash", spread_by="row")
+    verdict = F.arrow_udf(decide, _VERDICT).asNondeterministic()("bits", "n")
+    return scored.select("row", verdict.alias("verdict"))
 
 
 def _count_in_task(
@@ -229,7 +239,11 @@ def _judge(texts: pa.Array, identifier: LanguageIdentifier) -> pa.Array:
     for number, levels in enumerate(identifier.models.values()):
         costs = surprisal(levels, distinct)[which]
         bits[has_letters, number] = np.add.reduceat(costs, firsts) / lengths[has_letters]
+    return _decide(bits, lengths, identifier)
 
+
+def _decide(bits: np.ndarray, lengths: np.ndarray, identifier: LanguageIdentifier) -> pa.Array:
+    has_letters, n_languages = lengths > 0, len(identifier.models)
     names = np.array([*identifier.models, UNDETERMINED], object)
     fallback = max(identifier.limits.values(), default=np.inf)
     is_judged = has_letters & (n_languages > 0)
