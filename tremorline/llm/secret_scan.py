@@ -49,16 +49,28 @@ PATTERNS = (
     Pattern("hex", "[0-9a-f]{32,}"),
 )
 
-# Random windows average 4.0 bits a character in Base64, and 3.5 in hexadecimal.
+# Random windows average 4.0 bits a character in Base64, 3.5 in hexadecimal, 3.8 in Base32 or in
+# one case with digits, and 3.7 in letters of one case. Base32 lies within capitals and digits.
 CLASSES = (
     CharacterClass(string.ascii_letters + string.digits + "+/_-", window=20, min_bits=3.75),
     CharacterClass(string.hexdigits, window=24, min_bits=3.0),
+    CharacterClass(string.ascii_uppercase + string.digits, window=20, min_bits=3.3),
+    CharacterClass(string.ascii_lowercase + string.digits, window=20, min_bits=3.4),
+    CharacterClass(string.ascii_lowercase, window=20, min_bits=3.3),
+)
+
+# A long compound word is as varied as random letters, so spelling tells them apart: an unbroken run
+# in one case is no word if it has a pair of letters that words avoid, or eight consonants in a row.
+_UNSPELLABLE = (
+    r"(?=(?:[a-z0-9]+|[A-Z0-9]+)$).*?"
+    r"(?i:q[a-km-tv-z]|[jv][bcfghjkmpqvwxz]|[bcfghjkmpvwz][qx]|[cfghmpwxyz]j|x[gkrz]"
+    r"|[^aeiouy0-9]{8})"
 )
 
 # Runs that are varied but harmless: words, names, paths and numbers (no letter follows a digit, no
 # two capitals follow a small letter); UUIDs; alphabets; and stand-ins from documentation.
 ALLOW_LIST = (
-    r"^(?!.*(?:[0-9][A-Za-z]|[a-z][A-Z]{2}))",
+    rf"^(?!.*(?:[0-9][A-Za-z]|[a-z][A-Z]{{2}}))(?!{_UNSPELLABLE})",
     r"^[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
     r"(?i:abcdefgh|01234567)",
     r"(?i:example|placeholder|changeme)",
