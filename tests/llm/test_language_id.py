@@ -102,6 +102,15 @@ def test_labelled_gibberish_goes_and_clean_documents_stay(spark, medium_dir, n_j
     assert len(kept) > 0.99 * len(clean)
 
 
+@pytest.mark.parametrize("n_docs", [60, 200])
+def test_a_small_corpus_still_rejects_noise_and_foreign_scripts(spark, small_dir, n_docs):
+    clean = table_rows(small_dir, "documents", "doc_id", "text", "lang")[:n_docs]
+    # The sentence is made up for the test.
+    strangers = [(-1, gibberish(1), None), (-2, "Это предложение придумано для проверки", None)]
+    kept = kept_ids(spark, clean + strangers)
+    assert min(kept) >= 0 and len(kept) > 0.98 * n_docs
+
+
 def test_odd_rows_and_the_whole_of_a_long_text(spark, identifier, sample_of):
     docs = [(1, sample_of("en") + sample_of("fr") * 60), (2, "12 + 30 = 42"), *ODD_DOCS]
     rows = identify_languages(documents(spark, docs), identifier).collect()

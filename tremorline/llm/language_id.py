@@ -69,18 +69,32 @@ def train_identifier(
     ``max_grams`` bounds the models that every executor holds: larger ones give the same costs, but
     all further n-grams take a join. At most the share ``false_rejections`` of the fitting
     calibration texts lies above a limit. A language with too few of those takes the highest limit
-    of the others, and nothing is rejected for its cost if no language has enough.
+    of the others. If none has enough, further tenths are held out in turn until all languages are
+    present and have enough together; they then share their highest limit. Only without a single
+    fitting calibration text is nothing rejected for its cost.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
         F.col("lang").cast("string"),
         # Copies of a text fall on the same side, so none is calibrated on after being learned.
-        (F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0).alias("held"),
+        F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)).alias("fold"),
         "text",
     )
     symbols = symbol_table()
-    counts = checkpointed(_count_grams(labelled, symbols))
-    trial = _learn(counts, "n_learned", symbols, max_grams)
-    limits = _limits(_held_out_costs(labelled.where("held"), trial, counts), false_rejections)
+
+    def hold_out(fold: int) -> tuple[DataFrame, pd.DataFrame]:
+        split = labelled.select("lang", (F.col("fold") == fold).alias("held"), "text")
+        counts = checkpointed(_count_grams(split, symbols))
+        trial = _learn(counts, "n_learned", symbols, max_grams)
+        return counts, _held_out_costs(split.where("held"), trial, counts)
+
+    counts, costs = hold_out(0)
+    if not any(_are_enough(own) for _, own in costs.groupby("lang")):
+        languages = {row.lang for row in counts.select("lang").distinct().collect()}
+        for [fold] in sorted(labelled.select("fold").where("fold > 0").distinct().collect()):
+            if _are_enough(costs) and set(costs["lang"]) == languages:
+                break
+            costs = pd.concat([costs, hold_out(fold)[1]], ignore_index=True)
+    limits = _limits(costs, false_rejections)
     # A model knows rare noise by heart. With every n-gram seen once less, it no longer does.
     doubted = counts.withColumn("n", F.col("n") - 1)
     screen = replace(_learn(doubted, "n", symbols, max_grams), limits=limits)
@@ -171,12 +185,14 @@ def _letter_entropies(counts: DataFrame) -> dict[str, float]:
     return dict(letters.groupBy("lang").agg(entropy).collect())
 
 
+def _are_enough(costs: pd.DataFrame) -> bool:
+    return costs["count"].sum() >= _LEAST_CALIBRATION_TEXTS
+
+
 def _limits(costs: pd.DataFrame, false_rejections: float) -> dict[str, float]:
-    return {
-        lang: _limit(own, false_rejections)
-        for lang, own in costs.groupby("lang")
-        if own["count"].sum() >= _LEAST_CALIBRATION_TEXTS
-    }
+    limits = {lang: _limit(own, false_rejections) for lang, own in costs.groupby("lang")}
+    sure = {lang: limits[lang] for lang, own in costs.groupby("lang") if _are_enough(own)}
+    return sure or dict.fromkeys(limits, max(limits.values(), default=np.inf))
 
 
 def _limit(costs: pd.DataFrame, false_rejections: float) -> float:
