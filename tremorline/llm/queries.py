@@ -34,7 +34,7 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, the count of each pattern, a digest of their spans, and all spans as text."""
+    """Per document, the count of each pattern, a digest of their matches, and all spans as text."""
     kinds = [pattern.kind for pattern in secret_scan.PATTERNS]
 
     def of_kinds(*wanted: str) -> Column:
@@ -44,7 +44,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         parts = F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
         return F.array_join(parts, ",")
 
-    return secret_scan.find_secrets(load(spark, data_dir, "documents")).select(
+    return secret_scan.find_secrets(load(spark, data_dir, "documents"), whole_matches=True).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

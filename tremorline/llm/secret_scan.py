@@ -96,14 +96,20 @@ class Rules:
 DEFAULT_RULES = Rules()
 
 
-def find_secrets(docs: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
+def find_secrets(
+    docs: DataFrame, rules: Rules = DEFAULT_RULES, whole_matches: bool = False
+) -> DataFrame:
     """Add ``secrets``, an array of ``kind, start, end`` in code points from 0, end exclusive.
 
     Each pattern is matched leftmost and without overlap, and short secrets are dropped afterwards.
     Spans of different kinds may overlap; they are ordered by start, then as the rules list them.
     A null or empty text has none. Every row is scanned on its own, repeated or not.
+
+    A span covers the secret alone. With ``whole_matches`` it covers all that its pattern matched,
+    such as the name that a value is assigned to.
     """
-    return docs.withColumn("secrets", _secrets(F.coalesce("text", F.lit("")), rules, F.length))
+    text = F.coalesce("text", F.lit(""))
+    return docs.withColumn("secrets", _secrets(text, rules, F.length, whole_matches))
 
 
 def redact_secrets(
@@ -168,14 +174,15 @@ def peak_entropy(run: Column, characters: CharacterClass) -> Column:
     return math.log2(window) - let(symbols, least_total) / float(window * _UNITS_PER_BIT)
 
 
-def _secrets(text: Column, rules: Rules, measure: _Measure) -> Column:
+def _secrets(text: Column, rules: Rules, measure: _Measure, whole_matches: bool = False) -> Column:
+    covered = "whole" if whole_matches else "value"
     kinds = F.lit([*(pattern.kind for pattern in rules.patterns), ENTROPY_KIND])
 
     def spans(matches: Column, kind: int) -> Column:
         return F.transform(
             matches,
             lambda match: F.struct(
-                (match["end"] - measure(match["value"])).alias("start"),
+                (match["end"] - measure(match[covered])).alias("start"),
                 F.lit(kind).alias("kind"),
                 match["end"].alias("end"),
             ),
@@ -219,15 +226,14 @@ def _by_entropy(
 
 
 def _matches(text: Column, regex: str, group: int, measure: _Measure) -> Column:
-    """``value, end`` of every match. Ends are running sums over the matches and their gaps."""
+    """``whole, value, end`` of every match. Ends are running sums over matches and their gaps."""
 
     def located(found: Column) -> Column:
         before = F.slice(F.split(text, regex), 1, F.size(found))
         steps = F.zip_with(before, found, lambda gap, match: measure(gap) + measure(match))
-        return F.zip_with(
-            F.regexp_extract_all(text, F.lit(regex), group) if group else found,
-            running(steps, operator.add),
-            lambda value, end: F.struct(value.alias("value"), end.alias("end")),
+        values = F.regexp_extract_all(text, F.lit(regex), group) if group else found
+        return F.arrays_zip(
+            found.alias("whole"), values.alias("value"), running(steps, operator.add).alias("end")
         )
 
     return let(

@@ -11,19 +11,23 @@ Each pass works on the picks that no earthquake has claimed yet, until one finds
    earlier found origin is an echo of that, and is dropped.
 
 In the end every pick goes to the earthquake whose claim on it is the likeliest.
+
+Pairs, whose number grows faster than the feed, are reduced in the time slot that made them and are
+not shuffled. A later pass looks for seeds only at the times where the one before changed something.
 """
 
-from functools import reduce
+import math
+from functools import partial, reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorline.functions import geo, misfit
 from tremorline.functions.columns import all_present
 from tremorline.functions.misfit import Grid
 from tremorline.functions.times import epoch_seconds
-from tremorline.operators.joins import join_lookup, join_splitting_hot_keys
+from tremorline.operators.joins import fits_broadcast, join_lookup, join_splitting_hot_keys
 from tremorline.operators.keyed import latest_per_key
 from tremorline.operators.picks import attach_positions, with_station_offsets
 from tremorline.operators.solving import solve_events
@@ -35,6 +39,11 @@ _SEED_SLOT_S = 10
 _NEARBY_ONSETS, _NEARBY_KM = 3, 100.0
 # How much later than the seed a P or S wave may reach the seed's own station.
 _P_SLACK_S, _S_SLACK_S = 1.5, 10.0
+_NEARBY_S = _NEARBY_KM / geo.P_SPEED + _P_SLACK_S
+# Changes are tracked by stretches of this many seed slots.
+_SLOTS_PER_STRETCH = 6
+# Seeds meet onsets in slots this many time windows long, so that few onsets are needed in two.
+_WINDOWS_PER_SLOT = 6
 # The grid step in km and the tolerated P residual in seconds of each search, coarse to fine.
 _SEARCHES = ((10.0, 2.2), (2.0, 1.0))
 _GRID_REACH = 7
@@ -69,18 +78,33 @@ def associate_picks(
     ).where(all_present("time", "speed"))
     placed = checkpointed(attach_positions(timed, stations, spread_by="pick_id"))
     longest_travel_s = _network_span_km(placed) / geo.S_SPEED
+    claims_on = partial(_claims, longest_travel_s=longest_travel_s)
+    # An id that names one pick has all its claims in one slot, where they can be compared in place.
+    ids_are_unique = placed.groupBy("pick_id").count().where(F.col("count") > 1).isEmpty()
+    pick_key = ["slot", "pick_id"] if ids_are_unique else ["pick_id"]
 
-    free, tried, passes = placed, [], []
+    free, changed, tried, passes = placed, None, [], []
     while True:
-        onsets = checkpointed(_thinned(free))
-        tried.append(checkpointed(_find_seeds(onsets, tried)))
+        needed = _during(free, "time", changed, max(_locate_s(locate_km), _NEARBY_S))
+        onsets = checkpointed(_thinned(needed))
+        tried.append(checkpointed(_find_seeds(onsets, tried, changed)))
         origins = checkpointed(_propose_origins(tried[-1], onsets, min_stations, locate_km))
-        claims = checkpointed(_claims(placed, origins, longest_travel_s))
-        passes.append(checkpointed(_without_echoes(claims, free, min_stations)))
-        if passes[-1].isEmpty():
+        open_claims = checkpointed(_contested(claims_on(free, origins), pick_key))
+        winners = checkpointed(_without_echoes(origins, open_claims, min_stations))
+        if passes and not winners.isEmpty():
+            winners = checkpointed(_recounted(winners, claims_on(placed, winners)))
+        passes.append(winners)
+        if winners.isEmpty():
             break
-        free = checkpointed(free.join(passes[-1], "pick_id", "left_anti"))
-    return picks.join(_assign(reduce(DataFrame.union, passes), min_stations), "pick_id", "left")
+        ids = winners.select("origin_id")
+        taken = join_lookup(open_claims, ids, "origin_id", "left_semi", spread_by="pick_id")
+        taken = checkpointed(taken.select("pick_id", "time"))
+        gone = taken.select("pick_id").hint("broadcast" if fits_broadcast(taken) else "merge")
+        free = checkpointed(free.join(gone, "pick_id", "left_anti"))
+        changed = _changed_stretches(tried[-1], taken)
+    found = reduce(DataFrame.unionByName, passes)
+    assigned = _assign(claims_on(placed, found), found, pick_key, min_stations)
+    return picks.join(assigned, "pick_id", "left")
 
 
 def uncatalogued_quakes(
@@ -124,6 +148,38 @@ def _network_span_km(placed: DataFrame) -> float:
     return min(degrees, 180.0) * geo.KM_PER_DEGREE + search_km
 
 
+def _locate_s(locate_km: float) -> float:
+    return locate_km / geo.S_SPEED + _S_SLACK_S
+
+
+def _stretch_of(time: Column) -> Column:
+    return F.floor(F.floor(time / _SEED_SLOT_S) / _SLOTS_PER_STRETCH).alias("stretch")
+
+
+def _changed_stretches(seeds: DataFrame, taken: DataFrame) -> DataFrame | None:
+    """The stretches in which the next pass can find a seed; none if they are too many to list.
+
+    A seed makes way for the next of its slot. A taken pick may uncover another of the same second,
+    which can be a seed or confirm an earlier onset.
+    """
+    ends = (_stretch_of(F.col("time") + seconds) for seconds in (-_NEARBY_S - 1, 1))
+    uncovered = taken.select(F.explode(F.sequence(*ends)))
+    used = seeds.select(_stretch_of(F.col("seed_time")))
+    stretches = checkpointed(used.union(uncovered).distinct())
+    return stretches if fits_broadcast(stretches) else None
+
+
+def _during(
+    rows: DataFrame, time: str, stretches: DataFrame | None, after_s: float = 0.0
+) -> DataFrame:
+    """The rows in the stretches or up to ``after_s`` later; without stretches, all."""
+    if stretches is None:
+        return rows
+    last = F.col("stretch") + math.ceil(after_s / (_SEED_SLOT_S * _SLOTS_PER_STRETCH))
+    wanted = stretches.select(F.explode(F.sequence("stretch", last)).alias("stretch"))
+    return rows.join(F.broadcast(wanted), _stretch_of(F.col(time)) == F.col("stretch"), "left_semi")
+
+
 def _thinned(picks: DataFrame) -> DataFrame:
     seconds = picks.groupBy(*_PLACED, F.floor("time")).agg(F.min("time").alias("time"))
     return seconds.select(*_PLACED, "time")
@@ -134,8 +190,8 @@ def _propose_origins(
 ) -> DataFrame:
     onset = F.struct("delay", "x", "y", "speed")
     gathered = (
-        _followers(seeds, onsets, locate_km, locate_km / geo.S_SPEED + _S_SLACK_S)
-        .groupBy(*_SEED)
+        _followers(seeds, onsets, locate_km, _locate_s(locate_km))
+        .groupBy("slot", *_SEED)
         .agg(F.sort_array(F.collect_list(onset)).alias("picks"))
         .where(F.size(F.array_distinct(F.arrays_zip("picks.x", "picks.y"))) >= min_stations)
     )
@@ -149,22 +205,28 @@ def _propose_origins(
     )
 
 
-def _find_seeds(onsets: DataFrame, tried: list[DataFrame]) -> DataFrame:
+def _find_seeds(onsets: DataFrame, tried: list[DataFrame], changed: DataFrame | None) -> DataFrame:
     """First P onsets that nearby stations confirm, which false triggers almost never are."""
     p_onsets = onsets.where(F.col("speed") == geo.P_SPEED)
-    starts = p_onsets.select("time", *STATION_POSITION).toDF(*_SEED)
-    nearby = _followers(starts, p_onsets, _NEARBY_KM, _NEARBY_KM / geo.P_SPEED + _P_SLACK_S)
-    confirmed = nearby.groupBy(*_SEED).count().where(F.col("count") >= _NEARBY_ONSETS)
+    starts = _during(p_onsets, "time", changed).select("time", *STATION_POSITION).toDF(*_SEED)
+    nearby = _followers(starts, p_onsets, _NEARBY_KM, _NEARBY_S)
+    confirmed = nearby.groupBy("slot", *_SEED).count().where(F.col("count") >= _NEARBY_ONSETS)
     if tried:
-        confirmed = confirmed.join(reduce(DataFrame.union, tried), list(_SEED), "left_anti")
+        earlier = _during(reduce(DataFrame.union, tried), "seed_time", changed)
+        confirmed = confirmed.join(earlier.hint("merge"), list(_SEED), "left_anti")
     slots = confirmed.groupBy(*geo.map_cell(1), F.floor(F.col("seed_time") / _SEED_SLOT_S))
     return slots.agg(F.min(F.struct(*_SEED)).alias("seed")).select("seed.*")
 
 
 def _followers(seeds: DataFrame, onsets: DataFrame, within_km: float, within_s: float) -> DataFrame:
     """Each seed with the onsets about it, its own too, that could come from the same source."""
-    pairs = seeds.withColumn("slot", _slots_from("seed_time", within_s)).join(
-        onsets.withColumn("slot", F.floor(F.col("time") / within_s)).hint("merge"), "slot"
+    reach_s = within_s + 0.001
+    slot_s = _WINDOWS_PER_SLOT * reach_s
+    slots = F.sequence(*(F.floor((F.col("time") - lag) / slot_s) for lag in (reach_s, 0)))
+    pairs = (
+        seeds.withColumn("slot", F.floor(F.col("seed_time") / slot_s))
+        .join(onsets.withColumn("slot", F.explode(slots)).hint("merge"), "slot")
+        .where((F.col("time") - F.col("seed_time")).between(0, reach_s))
     )
     # A wave trails its own arrival at the seed's station by at most the time between the two.
     slack = F.when(F.col("speed") == geo.P_SPEED, _P_SLACK_S).otherwise(_S_SLACK_S)
@@ -196,7 +258,7 @@ def _back_project(x, y, delay, speed):
 
 def _claims(placed: DataFrame, origins: DataFrame, longest_travel_s: float) -> DataFrame:
     """Each origin with every pick that fits it, and the share ``off`` of the slack needed."""
-    candidates = join_splitting_hot_keys(
+    candidates = join_lookup(
         placed.withColumn("slot", F.floor(F.col("time") / longest_travel_s)),
         origins.withColumn("slot", _slots_from("origin_time", longest_travel_s)),
         "slot",
@@ -209,36 +271,63 @@ def _claims(placed: DataFrame, origins: DataFrame, longest_travel_s: float) -> D
         with_station_offsets(candidates.where(travel_time >= 0))
         .withColumns({"residual": residual, "off": off})
         .where(F.col("off") <= 1)
-        .select(*origins.columns, "pick_id", "station", "distance_km", "residual", "off")
     )
 
 
-def _without_echoes(claims: DataFrame, free: DataFrame, min_stations: int) -> DataFrame:
-    """The claims of the origins that win most of their picks, at enough stations."""
-    open_claims = claims.join(free, "pick_id", "left_semi")
-    won = latest_per_key(open_claims, ["pick_id"], ["support", "origin_id"]).groupBy("origin_id")
-    winners = checkpointed(
-        won.agg(F.count("*").alias("n_won"), F.size(F.collect_set("station")).alias("n_stations"))
-        .join(claims.groupBy("origin_id").count(), "origin_id")
-        .where((F.col("n_stations") >= min_stations) & (2 * F.col("n_won") > F.col("count")))
-        .select("origin_id")
+def _contested(claims: DataFrame, pick_key: list[str]) -> DataFrame:
+    """The claims, with the station as ``won_at`` for the best supported claim on each pick."""
+    best_first = Window.partitionBy(*pick_key).orderBy(F.desc("support"), F.desc("origin_id"))
+    won_at = F.when(F.row_number().over(best_first) == 1, F.col("station"))
+    return claims.select("origin_id", "pick_id", "time", "distance_km", won_at.alias("won_at"))
+
+
+def _claim_figures() -> list[Column]:
+    return [F.count("*").alias("n_claims"), F.percentile_approx("distance_km", 0.5).alias("km")]
+
+
+def _without_echoes(origins: DataFrame, open_claims: DataFrame, min_stations: int) -> DataFrame:
+    """The origins that win most of their free picks, at enough stations.
+
+    Adds ``n_won``, ``n_claims`` and the typical distance ``km`` of the claims.
+    """
+    tallies = open_claims.groupBy("origin_id").agg(
+        F.count("won_at").alias("n_won"),
+        F.size(F.collect_set("won_at")).alias("n_stations"),
+        *_claim_figures(),
     )
-    return join_lookup(claims, winners, "origin_id", spread_by="pick_id")
+    widely_won = tallies.where(F.col("n_stations") >= min_stations).drop("n_stations")
+    return _with_majority(origins, widely_won)
 
 
-def _assign(claims: DataFrame, min_stations: int) -> DataFrame:
+def _recounted(winners: DataFrame, claims: DataFrame) -> DataFrame:
+    """The winners that hold up when their claims on earlier quakes' picks count as lost."""
+    tallies = claims.groupBy("origin_id").agg(*_claim_figures())
+    return _with_majority(winners.drop("n_claims", "km"), tallies)
+
+
+def _with_majority(origins: DataFrame, tallies: DataFrame) -> DataFrame:
+    counted = origins.join(tallies.hint("merge"), "origin_id")
+    return counted.where(2 * F.col("n_won") > F.col("n_claims"))
+
+
+def _assign(
+    claims: DataFrame, origins: DataFrame, pick_key: list[str], min_stations: int
+) -> DataFrame:
     """A claim is likely if it fits well, from an origin with many picks at about that distance."""
-    typical = claims.groupBy("origin_id").agg(F.percentile_approx("distance_km", 0.5).alias("km"))
     remoteness = F.col("distance_km") / F.greatest("km", F.lit(_SLACK_KM))
     odds = F.log("support") - remoteness - geo.squared_length(2 * F.col("off"))
-    rated = join_lookup(claims, checkpointed(typical), "origin_id", spread_by="pick_id")
+    rated = claims.select(*pick_key, "origin_id", "station", "residual", odds.alias("odds"))
     members = checkpointed(
-        latest_per_key(rated.withColumn("odds", odds), ["pick_id"], ["odds", "origin_id"])
+        latest_per_key(rated, pick_key, ["odds", "origin_id"]).drop("slot", "odds")
     )
-    quakes = members.groupBy("origin_id").agg(
+    groups = members.groupBy("origin_id").agg(
         F.min("pick_id").alias("group_id"), F.size(F.collect_set("station")).alias("n_stations")
     )
-    quakes = checkpointed(quakes.where(F.col("n_stations") >= min_stations))
     origin_at = F.timestamp_millis(F.round(F.col("origin_time") * 1000).cast("bigint"))
+    quakes = checkpointed(
+        groups.where(F.col("n_stations") >= min_stations)
+        .join(origins.withColumn("origin_at", origin_at).hint("merge"), "origin_id")
+        .select("origin_id", *_QUAKE)
+    )
     assigned = join_lookup(members, quakes, "origin_id", spread_by="pick_id")
-    return assigned.withColumn("origin_at", origin_at).select("pick_id", *_QUAKE, "residual")
+    return assigned.select("pick_id", *_QUAKE, "residual")

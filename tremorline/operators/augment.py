@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.batches import id_in_batch
+from tremorline.functions.columns import evaluate_once
 from tremorline.functions.randomness import DEFAULT_SEED, standard_normal, uniform
 
 
@@ -52,9 +53,12 @@ def trace_perturbation(
 ) -> DataFrame:
     """One row per source observation: whether a batch kept it, and the time it has there."""
     written = copies.select("event_id", F.col("observations.arrival_time").alias("_written"))
+    traced = (F.col(f"observations.{name}").alias(name) for name in ("station", "arrival_time"))
+    # Both sides grow with the catalog, so neither may be broadcast, whatever its estimated size.
     picks = (
         _rekeyed(sources, F.lit(batch), perturbation)
-        .join(written, "event_id")
+        .select("event_id", "_dropped", F.arrays_zip(*traced).alias("observations"))
+        .join(written.hint("merge"), "event_id")
         .select("event_id", "_dropped", "_written", F.posexplode("observations"))
     )
     index, dropped = F.col("pos"), F.col("_dropped")
@@ -74,8 +78,6 @@ def _rekeyed(events: DataFrame, batch: Column, perturbation: Perturbation) -> Da
     """Events under their batch ids, with the index of the observation that each one loses."""
     draw = uniform(perturbation.seed, "dropped pick", "event_id")
     dropped = F.when(F.lit(perturbation.drop_pick), F.floor(draw * F.array_size("observations")))
-    return (
-        events.withColumn("_batch", batch)
-        .withColumn("event_id", id_in_batch(F.col("event_id"), F.col("_batch")))
-        .withColumn("_dropped", dropped)
-    )
+    new_id = id_in_batch(F.col("event_id"), F.col("_batch"))
+    copies = events.withColumn("_batch", batch).withColumn("event_id", new_id)
+    return evaluate_once(copies, _dropped=dropped)

@@ -1,5 +1,7 @@
 """Batch work on the log of automatic picks."""
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,6 +17,8 @@ SLOT = ("event_id", "station", "phase")
 
 # 2^14 registers: at most 16 kB per sketch and a relative standard error of 0.8%.
 _SKETCH_BITS = 14
+# Nested picks take many times the memory of their shuffled bytes, by which Spark would size tasks.
+_PICKS_PER_TASK = 250_000
 
 
 def assigned_picks(feed: DataFrame) -> DataFrame:
@@ -33,8 +37,11 @@ def nest_feed_picks(feed: DataFrame, quakes: DataFrame) -> DataFrame:
 
     Station and pick counts are taken afresh. An event becomes one row, as its document needs;
     redeliveries and the picks of unassigned or uncatalogued events are dropped before that.
+    A longer feed is nested by more tasks, not by larger ones.
     """
-    picks = _join_catalog_ids(feed, quakes, "left_semi")
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * max(math.ceil(feed.count() / _PICKS_PER_TASK / cores), 1)
+    picks = _join_catalog_ids(feed, quakes, "left_semi").repartition(tasks, "event_id").distinct()
     observation = F.struct(
         "station",
         "channel",
@@ -54,13 +61,14 @@ def nest_feed_picks(feed: DataFrame, quakes: DataFrame) -> DataFrame:
         "n_sta": F.size(F.array_distinct("observations.station")),
         "n_phase": F.size("observations"),
     }
-    events = quakes.drop("observations").join(nested, "event_id")
+    headers = quakes.drop("observations").repartition(tasks, "event_id")
+    events = headers.hint("merge").join(nested, "event_id")
     return events.withColumns(counts).select(*EVENT_COLUMNS)
 
 
 def uncatalogued_picks(feed: DataFrame, quakes: DataFrame) -> DataFrame:
     """The picks, each once, of events that the catalog does not hold."""
-    return _join_catalog_ids(feed, quakes, "left_anti")
+    return _join_catalog_ids(feed, quakes, "left_anti").distinct()
 
 
 def compare_with_catalog(feed: DataFrame, quakes: DataFrame, close_ms: int = 250) -> DataFrame:
@@ -143,7 +151,7 @@ def estimate_station_usage(sketches: DataFrame) -> DataFrame:
 def _join_catalog_ids(feed: DataFrame, quakes: DataFrame, how: str) -> DataFrame:
     ids = quakes.select("event_id")
     picks = join_lookup(assigned_picks(feed), ids, "event_id", how, spread_by="pick_id")
-    return picks.select(*feed.columns).distinct()
+    return picks.select(*feed.columns)
 
 
 def _day_of(micros: Column) -> Column:

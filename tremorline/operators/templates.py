@@ -47,14 +47,15 @@ def to_templates(files: DataFrame, text_column: str = "json_text") -> DataFrame:
 
     def lacks_a_slot(pick: Column) -> Column:
         has_time = pick.source_time.isNotNull()
-        return pick.text.isNull() | (has_time & ~pick.frame.contains(_VALUE_SLOT))
+        return pick.text.isNull() | (has_time & (F.size(pick.pieces) == 1))
 
     unusual = (
         ~F.col("frame").contains(_VALUE_SLOT)
         | F.exists("observations", lacks_a_slot)
         | (F.length(_object_of(F.col("_members"))) != F.length(F.trim(one_line)))
     )
-    return reject_where(cut, unusual, "unusual_json").drop("_members")
+    pieces = F.transform(F.split("frame", _LIST_SLOT), lambda part: F.split(part, _VALUE_SLOT))
+    return reject_where(cut, unusual, "unusual_json").drop("_members").withColumn("frame", pieces)
 
 
 def fill_templates(templates: DataFrame) -> DataFrame:
@@ -62,12 +63,17 @@ def fill_templates(templates: DataFrame) -> DataFrame:
 
     def rendered(pick: Column) -> Column:
         quoted = F.concat(F.lit('"'), write_number(pick.arrival_time), F.lit('"'))
-        changed = F.replace(pick.frame, F.lit(_VALUE_SLOT), quoted)
+        changed = _joined(pick.pieces, quoted)
         return F.when(pick.arrival_time != pick.source_time, changed).otherwise(pick.text)
 
-    picks = F.coalesce(F.array_join(F.transform("observations", rendered), ","), F.lit(""))
-    with_id = F.replace("frame", F.lit(_VALUE_SLOT), F.col("event_id").cast("string"))
-    return templates.select(F.replace(with_id, F.lit(_LIST_SLOT), picks).alias("json_line"))
+    picks = F.concat_ws(",", F.transform("observations", rendered))
+    with_id = F.transform("frame", lambda part: _joined(part, F.col("event_id").cast("string")))
+    return templates.select(_joined(with_id, picks).alias("json_line"))
+
+
+def _joined(pieces: Column, value: Column) -> Column:
+    """Fill the slots between pieces. Unlike ``replace``, this copies once and searches nothing."""
+    return F.call_function("concat_ws", value, pieces)
 
 
 def _pick(typed: Column, text: Column) -> Column:
@@ -79,7 +85,7 @@ def _pick(typed: Column, text: Column) -> Column:
         *(typed[name].alias(name) for name in _PICK_FIELDS),
         typed.arrival_time.alias("source_time"),
         text.alias("text"),
-        _object_of(members).alias("frame"),
+        F.split(_object_of(members), _VALUE_SLOT).alias("pieces"),
     )
 
 

@@ -11,7 +11,7 @@ from tremorline.functions.times import epoch_seconds, utc_date, whole_millis
 from tremorline.operators.feed import SLOT, assigned_picks
 from tremorline.operators.joins import join_lookup
 from tremorline.operators.picks import attach_positions
-from tremorline.runtime import checkpointed, task_count
+from tremorline.runtime import checkpointed
 from tremorline.sources.changelog import ChangeLog
 from tremorline.streaming.event_time import (
     from_clock,
@@ -31,6 +31,8 @@ from tremorline.streaming.sinks import (
 PROMPT_SECONDS = 60
 # Trigger windows begin this many seconds apart and last twice as long.
 _TRIGGER_STEP_S = 10
+# State holds this many copies of every origin, so the number must not grow with the job.
+_ORIGIN_COPIES = 4
 
 
 def keep_current_picks(feed: DataFrame, target: StreamTarget) -> StreamingQuery:
@@ -114,11 +116,11 @@ def join_picks_to_origins(
 
     An origin matches if it is loaded from an hour before to a day after the pick is received.
     That range and the watermarks bound the state of both sides; a pick or origin that comes too far
-    out of order is quarantined. One event's picks are spread over a third of the state partitions,
-    each with a copy of the origin.
+    out of order is quarantined. One event's picks are spread over a few state partitions, each
+    with a copy of the origin.
     """
     spark = feed.sparkSession
-    salts = fixed_at_first_start(spark, target, "salts", max(task_count(spark) // 3, 2))
+    salts = fixed_at_first_start(spark, target, "salts", _ORIGIN_COPIES)
     assigned = feed.where(all_present("event_id"))
     needed = assigned.select("pick_id", "event_id", "station", "arrived_at", "received_at")
     # Heartbeats need a key, or the join's own null filter would drop them ahead of the watermark.
