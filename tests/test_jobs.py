@@ -94,6 +94,14 @@ def test_copies_differ_only_in_id_dropped_pick_and_noised_times(spark, tmp_path)
         assert repr(copy) == repr(expected)
 
 
+def test_a_batch_is_traced_without_broadcasting_the_catalog(spark, tmp_path, capsys):
+    docs = write_files(tmp_path / "docs", {f"{n}.json": document(n) for n in range(5)})
+    traced = augment.augment_batch(spark, docs, f"{tmp_path}/out", f"{tmp_path}/bad", 19800101)
+    assert sorted(row.kept for row in traced.collect()) == [False] * 5 + [True] * 15
+    traced.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_one_run_stores_locations_and_the_usage_of_all_events(spark, station_csv, tmp_path):
     lines = f"{document(1)}\n{document(2, RefTime=None)}\njunk"
     archive = write_files(tmp_path / "archive", {"19800101/all.json": lines})
