@@ -10,6 +10,7 @@ import pytest
 from tests.builders import START, degrees_at, frame, message, quake, rows_of
 from tests.comparing import assert_same_rows, run_sql
 from tremorline import schemas
+from tremorline.operators import association
 from tremorline.operators.association import associate_picks, uncatalogued_quakes
 from tremorline.operators.catalog import natural_epicentres
 from tremorline.operators.double_difference import relocate_by_double_difference
@@ -151,6 +152,24 @@ def test_association_separates_overlapping_quakes_from_noise(spark):
     assert rows_of(missed.select("group_id", "n_picks")) == [(n, 20) for n in (200, 300, 400, 500)]
 
 
+def test_the_search_for_missed_quakes_visits_quiet_times_only_once(spark, monkeypatch):
+    stations, offsets = ring_of_stations(spark)
+    distances = np.sqrt(np.square(offsets).sum(axis=1) + 36)
+    rows = [message(s, None, f"S{s}", km / 6) for s, km in enumerate(distances)]
+    rows += [message(100 + n, None, f"S{n % 10}", 1000.0 + 300 * n) for n in range(200)]
+    thin, looked_at = association._thinned, []
+
+    def counted(picks):
+        looked_at.append(picks.count())
+        return thin(picks)
+
+    monkeypatch.setattr(association, "_thinned", counted)
+    associated = associate_picks(frame(spark, rows, schemas.FEED_PICK), stations)
+    missed = uncatalogued_quakes(associated, frame(spark, [], schemas.QUAKE))
+    assert rows_of(missed.select("group_id", "n_picks")) == [(0, 10)]
+    assert looked_at == [210, 0]
+
+
 def assert_recovers_events(picks: pd.DataFrame, least_purity: float) -> None:
     labelled = picks.dropna(subset="event_id")
     shared = labelled.groupby(["event_id", "group_id"]).size()
