@@ -12,8 +12,9 @@ Each pass works on the picks that no earthquake has claimed yet, until one finds
 
 In the end every pick goes to the earthquake whose claim on it is the likeliest.
 
-Pairs, whose number grows faster than the feed, are reduced in the time slot that made them and are
-not shuffled. A later pass looks for seeds only at the times where the one before changed something.
+Pairs of seeds and onsets grow faster than the feed, so they are reduced in the time slot that made
+them and are not shuffled. The same holds for claims, once the origins are too many to broadcast.
+A later pass looks for seeds only at the times where the one before changed something.
 """
 
 import math
