@@ -252,3 +252,27 @@ def test_real_folders_are_watched(spark, tmp_path):
     assert [row[:2] for row in rows_of(read_appended(spark, target.table))] == [(19800201, 1)] * 2
     skipped = read_appended(spark, target.quarantine)
     assert rows_of(skipped) == [(19800201, "junk", "not_a_document")]
+
+
+def test_a_paced_replay_holds_a_small_share_of_a_long_feed_in_state(spark, tmp_path):
+    events, cores = 400, spark.sparkContext.defaultParallelism
+    messages = [message(n, n // 10, "AAA", n // 10 * DAY + n % 10) for n in range(10 * events)]
+    origins = [quake(n, [], loaded_at=START + timedelta(days=n, hours=5)) for n in range(events)]
+    replay = Replay(spark, f"{tmp_path}/replay", deliveries=1, rows_per_core=560 // cores)
+    streams = (
+        replay.stream(frame(spark, messages + messages[::9], schemas.FEED_PICK), "received_at"),
+        replay.stream(frame(spark, origins[::2], schemas.QUAKE), "loaded_at"),
+        replay.heartbeats(),
+    )
+    target, runs = StreamTarget(f"{tmp_path}/job", partitions=2), []
+
+    def start_job():
+        runs.append(picks.join_picks_to_origins(*streams, target))
+        return runs[-1]
+
+    replay.run(start_job)
+    stored = read_appended(spark, target.table).select("pick_id", "matched")
+    assert sorted(rows_of(stored)) == [(n, n // 10 % 2 == 0) for n in range(len(messages))]
+    states = [state for run in runs for step in run.recentProgress for state in step.stateOperators]
+    assert max(state.numRowsTotal for state in states) < len(messages) / 3
+    assert {state.numShufflePartitions for state in states} == {2}

@@ -18,6 +18,9 @@ from tremorline.streaming import files, picks, swarms
 from tremorline.streaming.replay import Replay
 from tremorline.streaming.sinks import StreamTarget, read_appended
 
+# The rows of one micro-batch that a core's state takes in: some hundred megabytes of heap.
+_STATE_ROWS_PER_CORE = 200_000
+
 
 def stream_pickfile_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decode pick files as they land, keeping each event's newest version."""
@@ -51,7 +54,7 @@ def stream_pick_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_station_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily health figures per station: picks sent, false triggers and delivery delay."""
-    with _replay(spark) as (replay, target):
+    with _paced_replay(spark) as (replay, target):
         feed = _feed_in_order(replay, data_dir)
         replay.run(lambda: picks.track_station_activity(feed, target))
     return ChangeLog(spark, target.table).read()
@@ -68,7 +71,7 @@ def stream_event_centroid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_pick_origin_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatic picks joined to reviewed origins as both arrive, or left unmatched after a day."""
-    with _replay(spark) as (replay, target):
+    with _paced_replay(spark) as (replay, target):
         feed, heartbeats = _feed_in_order(replay, data_dir), replay.heartbeats()
         quakes = load_table(spark, data_dir, "quakes").drop("observations")
         origins = replay.stream(quakes, "loaded_at")
@@ -79,7 +82,7 @@ def stream_pick_origin_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_network_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Possible earthquakes, detected from P picks that coincide at nearby stations."""
     stations = load_table(spark, data_dir, "stations")
-    with _replay(spark) as (replay, target):
+    with _paced_replay(spark) as (replay, target):
         feed, heartbeats = _feed_in_order(replay, data_dir), replay.heartbeats()
         replay.run(lambda: picks.detect_network_triggers(feed, heartbeats, stations, target))
     return read_appended(spark, target.table)
@@ -100,6 +103,15 @@ def _replay(spark: SparkSession) -> Iterator[tuple[Replay, StreamTarget]]:
         yield Replay(spark, inboxes), StreamTarget(new_work_folder(spark, "stream"))
 
 
+@contextmanager
+def _paced_replay(spark: SparkSession) -> Iterator[tuple[Replay, StreamTarget]]:
+    """For jobs with state in memory: a longer table makes more micro-batches, not more state."""
+    cores = spark.sparkContext.defaultParallelism
+    with scratch_folder(spark) as inboxes:
+        replay = Replay(spark, inboxes, rows_per_core=_STATE_ROWS_PER_CORE)
+        yield replay, StreamTarget(new_work_folder(spark, "stream"), partitions=cores)
+
+
 def _feed_in_order(replay: Replay, data_dir: str) -> DataFrame:
     feed = load_table(replay.spark, data_dir, "pick_feed")
     return replay.stream(feed.select("pick_id", *SLOT, "arrived_at", "received_at"), "received_at")

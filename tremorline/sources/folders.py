@@ -6,6 +6,7 @@ then renamed. Nothing here removes a path that it did not create itself.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -91,6 +92,12 @@ class Folder:
         finally:
             stream.close()
 
+    def date_in_name_order(self) -> None:
+        """Set the visible entries' modification times a second apart, the last name's to now."""
+        now_ms = int(time.time() * 1000)
+        for age_s, name in enumerate(reversed(self.names())):
+            self._files.setTimes((self / name)._location, now_ms - 1000 * age_s, -1)
+
     def move_to(self, target: Folder) -> None:
         """Rename this folder or file to a path that is still free."""
         if target.exists():

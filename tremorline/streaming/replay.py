@@ -1,5 +1,6 @@
 """Replay stored tables through a streaming job, to backfill its results or to rehearse it."""
 
+import math
 from collections.abc import Callable
 from datetime import UTC, datetime
 
@@ -19,13 +20,26 @@ class Replay:
 
     Rows are neither added nor changed. The job is stopped after each delivery and resumed from its
     checkpoint for the next, just as a scheduled job would be.
+
+    A delivery is one micro-batch, and Spark's stateful operators hold all of a micro-batch in
+    memory. With ``rows_per_core``, timed tables are instead read in order, in as many micro-batches
+    as give each core about that many rows at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, deliveries: int = 2):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        deliveries: int = 2,
+        rows_per_core: int | None = None,
+    ):
         self.spark = spark
         self.folder = Folder(spark, folder)
         self.deliveries = deliveries
-        self._tables: list[tuple[DataFrame, Column, Folder]] = []
+        # Files are read in the order of their dates, which an object store cannot be told.
+        self.rows_per_core = None if self.folder.in_object_store else rows_per_core
+        self._cores = spark.sparkContext.defaultParallelism
+        self._tables: list[tuple[DataFrame, Column, Folder, str | None]] = []
         self._time_span: tuple[int, int] | None = None
 
     def stream(self, rows: DataFrame, in_order_of: str | None = None) -> DataFrame:
@@ -43,8 +57,10 @@ class Replay:
             delivery = F.least(F.greatest(part, F.lit(0)), F.lit(self.deliveries - 1))
         inbox = self.folder / f"inbox-{len(self._tables)}"
         inbox.create()
-        self._tables.append((rows, delivery, inbox))
-        return watch_table(self.spark, inbox.path, rows.schema.toDDL())
+        paced_by = in_order_of if self.rows_per_core else None
+        self._tables.append((rows, delivery, inbox, paced_by))
+        max_files = self._cores if paced_by else None
+        return watch_table(self.spark, inbox.path, rows.schema.toDDL(), max_files)
 
     def heartbeats(self) -> DataFrame:
         """A stream on which the end of the replay is announced with its last delivery."""
@@ -53,9 +69,29 @@ class Replay:
     def run(self, start_job: Callable[[], StreamingQuery]) -> None:
         """Land each delivery and run the job, which must stop when it has caught up."""
         for number in range(self.deliveries):
-            for rows, delivery, inbox in self._tables:
-                with (inbox / f"delivery-{number}").publishing() as staging:
-                    rows.where(delivery == number).write.parquet(staging.path)
+            micro_batches = self._land(number)
             if number == self.deliveries - 1 and (self.folder / "heartbeats").exists():
+                if micro_batches > 1:
+                    # The heartbeat would be read with the first of them and make the others late.
+                    start_job().awaitTermination()
                 send_heartbeat(self.spark, (self.folder / "heartbeats").path, _END_OF_REPLAY)
             start_job().awaitTermination()
+
+    def _land(self, number: int) -> int:
+        """Put one delivery into every inbox, and tell how many micro-batches it makes at most."""
+        sizes = (
+            math.ceil(rows.where(delivery == number).count() / (self.rows_per_core * self._cores))
+            for rows, delivery, _, paced_by in self._tables
+            if paced_by
+        )
+        micro_batches = max([1, *sizes])
+        for rows, delivery, inbox, paced_by in self._tables:
+            due = rows.where(delivery == number)
+            with (inbox / f"delivery-{number}").publishing() as staging:
+                if paced_by:
+                    ranges = due.repartitionByRange(micro_batches * self._cores, paced_by)
+                    ranges.write.option("maxRecordsPerFile", 0).parquet(staging.path)
+                    staging.date_in_name_order()
+                else:
+                    due.write.parquet(staging.path)
+        return micro_batches

@@ -26,10 +26,13 @@ class StreamTarget:
         folder: Shared storage for the job's ``table``, ``quarantine`` and ``checkpoint``.
         interval: The time between micro-batches, such as ``"1 minute"``. Without one, the job
             takes what has arrived since its last run and stops.
+        partitions: How many partitions hold the job's state; by default, as many as the session
+            gives a shuffle. Each is saved in every micro-batch. The first start decides.
     """
 
     folder: str
     interval: str | None = None
+    partitions: int | None = None
 
     @property
     def table(self) -> str:
@@ -57,8 +60,9 @@ def start_stream(
     spark = rows.sparkSession
     trigger = {"processingTime": target.interval} if target.interval else {"availableNow": True}
     writer = rows.writeStream.foreachBatch(on_batch).outputMode(output_mode).trigger(**trigger)
+    chosen = {"spark.sql.shuffle.partitions": str(target.partitions)} if target.partitions else {}
     # A stream keeps the settings that were in force when it was started.
-    with _settings(spark, _one_machine_settings(spark)):
+    with _settings(spark, _one_machine_settings(spark) | chosen):
         return writer.start(checkpointLocation=target.checkpoint)
 
 
