@@ -4,12 +4,15 @@ import re
 
 import pytest
 
+from tests.builders import document, frame
 from tremorline.operators import coverage, network, periods, relocation
 from tremorline.operators.augment import copy_into_batches
 from tremorline.operators.catalog import audit_catalog
 from tremorline.operators.documents import archive_events
 from tremorline.operators.locate import FIELDS_READ, locate, locate_on_grid
 from tremorline.operators.pickfiles import decode_pickfiles, flatten_picks, sound_files
+from tremorline.operators.templates import fill_templates, to_templates
+from tremorline.runtime import checkpointed
 from tremorline.sources.tables import load_table
 
 
@@ -80,3 +83,11 @@ def test_period_lookup_is_pushed_down(table, plan_of):
 def test_rankings_are_cut_down_before_the_shuffle(table, plan_of):
     usage = network.station_usage(table("quakes"), table("stations"))
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(network.rank_stations(usage)))
+
+
+def test_copies_draw_the_dropped_pick_once_and_search_no_text(spark, plan_of):
+    templates = checkpointed(to_templates(frame(spark, [(document(1),)], "json_text string")))
+    plan = plan_of(fill_templates(copy_into_batches(templates, [19800101])))
+    [drawing] = [step for step in plan.splitlines() if "dropped pick" in step]
+    assert "lambda" not in drawing
+    assert "replace(" not in plan
