@@ -1,10 +1,12 @@
 """Nesting a long feed into events."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from tests.builders import frame, message, quake
 from tremorline import schemas
-from tremorline.operators import feed
+from tremorline.operators import feed, joins
 
 
 def test_a_longer_feed_is_nested_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
@@ -18,3 +20,20 @@ def test_a_longer_feed_is_nested_by_more_tasks_and_not_by_larger_ones(spark, mon
         per_task = dict(nested.groupBy(F.spark_partition_id()).sum("n_phase").collect())
         assert sum(per_task.values()) == len(picks)
         assert max(per_task.values()) < 300
+
+
+def test_a_large_catalog_screens_the_feed_in_bounded_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(feed, "_PICKS_PER_TASK", 200)
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 10)
+    rows = [message(n, n // 2, "AAA", float(n)) for n in range(4000)]
+    picks = frame(spark, rows + rows[-10:], schemas.FEED_PICK)
+    quakes = frame(spark, [quake(n, []) for n in range(500)], schemas.QUAKE)
+    set_aside = feed.uncatalogued_picks(picks, quakes)
+    per_task = dict(set_aside.groupBy(F.spark_partition_id()).count().collect())
+    assert sum(per_task.values()) == 3000
+    assert max(per_task.values()) < 300
+
+    nested = feed.nest_feed_picks(picks, quakes)
+    nested.explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput.*arrived_at", capsys.readouterr().out)) == 1
+    assert [row.n_phase for row in nested.collect()] == [2] * 500

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tremorline.functions.columns import all_present
 from tremorline.functions.times import MICROS_PER_DAY, epoch_seconds, utc_date, whole_millis
-from tremorline.operators.joins import join_lookup
+from tremorline.operators.joins import fits_broadcast, join_lookup
 from tremorline.operators.keyed import latest_per_key
 from tremorline.operators.picks import unnest_picks
 from tremorline.runtime import checkpointed
@@ -37,11 +37,10 @@ def nest_feed_picks(feed: DataFrame, quakes: DataFrame) -> DataFrame:
 
     Station and pick counts are taken afresh. An event becomes one row, as its document needs;
     redeliveries and the picks of unassigned or uncatalogued events are dropped before that.
-    A longer feed is nested by more tasks, not by larger ones.
+    A longer feed is screened and nested by more tasks, not by larger ones.
     """
-    cores = feed.sparkSession.sparkContext.defaultParallelism
-    tasks = cores * max(math.ceil(feed.count() / _PICKS_PER_TASK / cores), 1)
-    picks = _join_catalog_ids(feed, quakes, "left_semi").repartition(tasks, "event_id").distinct()
+    tasks = _tasks_for(feed)
+    picks = _screened(feed, quakes, tasks, known=True).repartition(tasks, "event_id").distinct()
     observation = F.struct(
         "station",
         "channel",
@@ -68,7 +67,7 @@ def nest_feed_picks(feed: DataFrame, quakes: DataFrame) -> DataFrame:
 
 def uncatalogued_picks(feed: DataFrame, quakes: DataFrame) -> DataFrame:
     """The picks, each once, of events that the catalog does not hold."""
-    return _join_catalog_ids(feed, quakes, "left_anti").distinct()
+    return _screened(feed, quakes, _tasks_for(feed), known=False).distinct()
 
 
 def compare_with_catalog(feed: DataFrame, quakes: DataFrame, close_ms: int = 250) -> DataFrame:
@@ -148,10 +147,18 @@ def estimate_station_usage(sketches: DataFrame) -> DataFrame:
     )
 
 
-def _join_catalog_ids(feed: DataFrame, quakes: DataFrame, how: str) -> DataFrame:
-    ids = quakes.select("event_id")
-    picks = join_lookup(assigned_picks(feed), ids, "event_id", how, spread_by="pick_id")
-    return picks.select(*feed.columns)
+def _tasks_for(feed: DataFrame) -> int:
+    cores = feed.sparkSession.sparkContext.defaultParallelism
+    return cores * max(math.ceil(feed.count() / _PICKS_PER_TASK / cores), 1)
+
+
+def _screened(feed: DataFrame, quakes: DataFrame, tasks: int, known: bool) -> DataFrame:
+    """The assigned picks of the events that are ``known`` to the catalog, or of all others."""
+    # Spark would move a semi or anti join ahead of the repartitioning that sizes its tasks.
+    ids = quakes.select("event_id").distinct().withColumn("_known", F.lit(True))
+    picks, few = assigned_picks(feed), fits_broadcast(quakes)
+    picks = join_lookup(picks, ids, "event_id", "left", spread_by="pick_id", small=few, tasks=tasks)
+    return picks.where(F.col("_known").isNotNull() == known).select(*feed.columns)
 
 
 def _day_of(micros: Column) -> Column:

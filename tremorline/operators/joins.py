@@ -38,17 +38,19 @@ def join_lookup(
     *,
     spread_by: _Names = "event_id",
     small: bool | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join a large table, whose keys may be hot, to a narrow lookup table with few rows per key.
 
     The lookup is broadcast if it :func:`fits_broadcast`, which is checked here unless the caller
-    knows already and passes ``small``. A larger one takes :func:`join_splitting_hot_keys`.
+    knows already and passes ``small``. A larger one takes :func:`join_splitting_hot_keys`, which
+    gets ``tasks``.
     """
     if fits_broadcast(lookup) if small is None else small:
         return rows.join(F.broadcast(lookup), _listed(on), how)
     if rows.isStreaming:
         return _join_salted(rows, lookup, on, how, spread_by)
-    return join_splitting_hot_keys(rows, lookup, on, how, spread_by=spread_by)
+    return join_splitting_hot_keys(rows, lookup, on, how, spread_by=spread_by, tasks=tasks)
 
 
 def inline_lookup(lookup: DataFrame, key: str) -> Callable[[Column], Column] | None:
@@ -81,18 +83,26 @@ def join_splitting_hot_keys(
     *,
     spread_by: _Names = "event_id",
     piece_rows: int = PIECE_ROWS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """An inner or left join of two large tables, with about ``piece_rows`` per key and task.
 
     A first pass counts the keys of ``rows``. Hot ones, null included, are cut into pieces by a hash
     of ``spread_by``, and only their partners are copied. Neither table is ever broadcast, because
-    Spark's size estimates know nothing of rows made by ``explode``.
+    Spark's size estimates know nothing of rows made by ``explode``. The join runs in ``tasks``
+    tasks if given, and otherwise in at most the session's number of shuffle partitions.
     """
+
+    def merged(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        if tasks:
+            left, right = left.repartition(tasks, *keys), right.repartition(tasks, *keys)
+        return left.hint("merge").join(right, keys, how)
+
     key = F.xxhash64(*_listed(on)).alias("_key")
     pieces = F.ceil(F.count("*") / piece_rows).alias("_pieces")
     hot = checkpointed(rows.groupBy(key).agg(pieces).where(F.col("_pieces") > 1))
     if hot.isEmpty():
-        return rows.hint("merge").join(partners, _listed(on), how)
+        return merged(rows, partners, _listed(on))
     few_are_hot = fits_broadcast(hot)
 
     def with_piece(side: DataFrame, salt_by: _Names, piece: Column) -> DataFrame:
@@ -105,7 +115,7 @@ def join_splitting_hot_keys(
     count = F.coalesce("_pieces", F.lit(1))
     cut = with_piece(rows, spread_by, _own_piece(spread_by, count))
     copied = with_piece(partners, on, _each_piece(count))
-    return cut.hint("merge").join(copied, [*_listed(on), "_piece"], how).drop("_piece")
+    return merged(cut, copied, [*_listed(on), "_piece"]).drop("_piece")
 
 
 def _join_salted(
