@@ -1,9 +1,11 @@
 """What association moves about, which decides how it fares with a long and busy feed."""
 
+import math
 import re
 
-from tests.builders import frame
-from tremorline.operators import association
+from tests.builders import frame, message
+from tremorline import schemas
+from tremorline.operators import association, joins
 from tremorline.runtime import checkpointed
 
 
@@ -20,3 +22,31 @@ def test_pairs_of_seeds_and_onsets_are_never_shuffled(spark, capsys):
     association._propose_origins(checkpointed(seeds), checkpointed(onsets), 4, 150.0).explain()
     keys = re.findall(r"Exchange hashpartitioning\((.*?)#\w+, \d+\)", capsys.readouterr().out)
     assert keys == ["slot", "slot"]
+
+
+def test_picks_stay_in_their_slots_unless_one_is_overfull(spark, monkeypatch, capsys):
+    ring = [(40 * math.cos(n), 40 * math.sin(n)) for n in range(6)]
+    sites = [(f"S{n}", x / 111.1, y / 111.1, 0.0) for n, (x, y) in enumerate(ring)]
+    stations = frame(spark, sites, schemas.STATION)
+    # Every quake's picks straddle a full minute, and so those of one straddle the end of a slot.
+    rows = [
+        message(10 * minute + n, None, f"S{n}", 60 * minute - 7 + math.hypot(x - 10, y, 6) / 6)
+        for minute in range(4)
+        for n, (x, y) in enumerate(ring)
+    ]
+    feed = frame(spark, [*rows, *rows, message(99, None, "S0", 900.0)], schemas.FEED_PICK)
+
+    def explained(step):
+        step.explain("formatted")
+        return checkpointed(step)
+
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", len(sites))
+    monkeypatch.setattr(association, "checkpointed", explained)
+    in_place = association.associate_picks(feed, stations).sort("pick_id").collect()
+    assert [row.group_id for row in in_place] == sorted([0, 10, 20, 30] * 6) + [None]
+    moved = re.findall(r"\) Exchange\nInput.*", capsys.readouterr().out)
+    assert moved and not [step for step in moved if "pick_id" in step and " time#" in step]
+    assert not spark.catalog.listTables(pattern="tremorline_scratch_*")
+
+    monkeypatch.setattr(association, "PIECE_ROWS", 1)
+    assert association.associate_picks(feed, stations).sort("pick_id").collect() == in_place

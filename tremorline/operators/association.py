@@ -12,8 +12,10 @@ Each pass works on the picks that no earthquake has claimed yet, until one finds
 
 In the end every pick goes to the earthquake whose claim on it is the likeliest.
 
-Pairs of seeds and onsets grow faster than the feed, so they are reduced in the time slot that made
-them and are not shuffled. The same holds for claims, once the origins are too many to broadcast.
+Picks are shuffled into time slots once and stay there through all passes; seeds and origins travel
+to them. Pairs of seeds and onsets, and claims, grow faster than the feed, so they are reduced in
+the slot that made them and are never stored. Only a feed with an overfull slot is shuffled by each
+step, which then splits that slot.
 A later pass looks for seeds only at the times where the one before changed something.
 """
 
@@ -28,12 +30,18 @@ from tremorline.functions import geo, misfit
 from tremorline.functions.columns import all_present
 from tremorline.functions.misfit import Grid
 from tremorline.functions.times import epoch_seconds
-from tremorline.operators.joins import fits_broadcast, join_lookup, join_splitting_hot_keys
+from tremorline.operators.joins import (
+    PIECE_ROWS,
+    fits_broadcast,
+    join_lookup,
+    join_splitting_hot_keys,
+)
 from tremorline.operators.keyed import latest_per_key
 from tremorline.operators.picks import attach_positions, with_station_offsets
 from tremorline.operators.solving import solve_events
 from tremorline.runtime import checkpointed
 from tremorline.schemas import STATION_POSITION
+from tremorline.sources.buckets import Buckets, buckets_for
 
 _SEED_SLOT_S = 10
 # A seed needs this many P onsets, its own included, within this distance.
@@ -43,8 +51,8 @@ _P_SLACK_S, _S_SLACK_S = 1.5, 10.0
 _NEARBY_S = _NEARBY_KM / geo.P_SPEED + _P_SLACK_S
 # Changes are tracked by stretches of this many seed slots.
 _SLOTS_PER_STRETCH = 6
-# Seeds meet onsets in slots this many time windows long, so that few onsets are needed in two.
-_WINDOWS_PER_SLOT = 6
+# Picks are kept in slots of this many seed slots, so that few onsets are needed in two.
+_SEED_SLOTS_PER_SLOT = 24
 # The grid step in km and the tolerated P residual in seconds of each search, coarse to fine.
 _SEARCHES = ((10.0, 2.2), (2.0, 1.0))
 _GRID_REACH = 7
@@ -70,42 +78,45 @@ def associate_picks(
     claims picks from the whole network. All time windows follow from these distances and the wave
     speeds.
     """
-    picks = checkpointed(feed.select("pick_id", "station", "phase", "arrived_at").distinct())
-    timed = picks.select(
-        "pick_id",
-        "station",
-        epoch_seconds("arrived_at").alias("time"),
-        geo.wave_speed(F.upper(F.substring("phase", 1, 1))).alias("speed"),
-    ).where(all_present("time", "speed"))
-    placed = checkpointed(attach_positions(timed, stations, spread_by="pick_id"))
-    longest_travel_s = _network_span_km(placed) / geo.S_SPEED
-    claims_on = partial(_claims, longest_travel_s=longest_travel_s)
-    # An id that names one pick has all its claims in one slot, where they can be compared in place.
-    ids_are_unique = placed.groupBy("pick_id").count().where(F.col("count") > 1).isEmpty()
-    pick_key = ["slot", "pick_id"] if ids_are_unique else ["pick_id"]
-
-    free, changed, tried, passes = placed, None, [], []
-    while True:
-        needed = _during(free, "time", changed, max(_locate_s(locate_km), _NEARBY_S))
-        onsets = checkpointed(_thinned(needed))
-        tried.append(checkpointed(_find_seeds(onsets, tried, changed)))
-        origins = checkpointed(_propose_origins(tried[-1], onsets, min_stations, locate_km))
-        open_claims = checkpointed(_contested(claims_on(free, origins), pick_key))
-        winners = checkpointed(_without_echoes(origins, open_claims, min_stations))
-        if passes and not winners.isEmpty():
-            winners = checkpointed(_recounted(winners, claims_on(placed, winners)))
-        passes.append(winners)
-        if winners.isEmpty():
-            break
-        ids = winners.select("origin_id")
-        taken = join_lookup(open_claims, ids, "origin_id", "left_semi", spread_by="pick_id")
-        taken = checkpointed(taken.select("pick_id", "time"))
-        gone = taken.select("pick_id").hint("broadcast" if fits_broadcast(taken) else "merge")
-        free = checkpointed(free.join(gone, "pick_id", "left_anti"))
-        changed = _changed_stretches(tried[-1], taken)
-    found = reduce(DataFrame.unionByName, passes)
-    assigned = _assign(claims_on(placed, found), found, pick_key, min_stations)
-    return picks.join(assigned, "pick_id", "left")
+    time = epoch_seconds("arrived_at")
+    # Picks without a time only need to meet their own copies.
+    slot = F.coalesce(_slot_of(time), F.xxhash64("pick_id")).alias("slot")
+    messages = feed.select("pick_id", "station", "phase", "arrived_at", slot)
+    with buckets_for(messages, "slot", PIECE_ROWS) as buckets:
+        picks = checkpointed(buckets.deal(messages).distinct())
+        timed = picks.select(
+            "slot",
+            "pick_id",
+            "station",
+            time.alias("time"),
+            geo.wave_speed(F.upper(F.substring("phase", 1, 1))).alias("speed"),
+        ).where(all_present("time", "speed"))
+        placed = buckets.store(attach_positions(timed, stations, spread_by="pick_id"))
+        claims_on = partial(_claims, longest_travel_s=_longest_travel_s(placed), buckets=buckets)
+        # An id that names one pick has all its claims in one slot, where they can be compared.
+        ids_are_unique = placed.groupBy("pick_id").count().where(F.col("count") > 1).isEmpty()
+        pick_key = ["slot", "pick_id"] if ids_are_unique else ["pick_id"]
+
+        reach_s = max(_locate_s(locate_km), _NEARBY_S)
+        free, changed, tried, passes = placed, None, [], []
+        while True:
+            needed = _during(free, "time", changed, reach_s)
+            onsets = _with_lookahead(_thinned(needed), reach_s, buckets)
+            tried.append(checkpointed(_find_seeds(onsets, tried, changed)))
+            origins = checkpointed(_propose_origins(tried[-1], onsets, min_stations, locate_km))
+            open_claims = _contested(claims_on(free, origins), pick_key)
+            winners = checkpointed(_without_echoes(origins, open_claims, min_stations))
+            if passes and not winners.isEmpty():
+                winners = checkpointed(_recounted(winners, claims_on(placed, winners)))
+            passes.append(winners)
+            if winners.isEmpty():
+                break
+            free = _unclaimed(free, claims_on(free, winners), buckets, ids_are_unique)
+            changed = _changed_stretches(tried[-1], winners)
+        found = reduce(DataFrame.unionByName, passes)
+        found = checkpointed(_with_typical_distance(found, claims_on(placed, found)))
+        assigned = _assign(claims_on(placed, found), found, pick_key, min_stations)
+    return picks.drop("slot").join(assigned, "pick_id", "left")
 
 
 def uncatalogued_quakes(
@@ -149,22 +160,37 @@ def _network_span_km(placed: DataFrame) -> float:
     return min(degrees, 180.0) * geo.KM_PER_DEGREE + search_km
 
 
+def _longest_travel_s(placed: DataFrame) -> float:
+    """A bound on how long after an origin a pick can still fit it."""
+    path_km = _network_span_km(placed) * (1 + _SLACK_PER_KM) + geo.TYPICAL_DEPTH_KM + _SLACK_KM
+    return path_km / geo.S_SPEED
+
+
 def _locate_s(locate_km: float) -> float:
     return locate_km / geo.S_SPEED + _S_SLACK_S
 
 
+def _slot_of(time: Column) -> Column:
+    return F.floor(F.floor(time / _SEED_SLOT_S) / _SEED_SLOTS_PER_SLOT)
+
+
+def _in_slots(rows: DataFrame, since: Column, until: Column) -> DataFrame:
+    """A copy of each row for every ``slot`` that its span of time touches."""
+    return rows.withColumn("slot", F.explode(F.sequence(_slot_of(since), _slot_of(until))))
+
+
 def _stretch_of(time: Column) -> Column:
     return F.floor(F.floor(time / _SEED_SLOT_S) / _SLOTS_PER_STRETCH).alias("stretch")
 
 
-def _changed_stretches(seeds: DataFrame, taken: DataFrame) -> DataFrame | None:
+def _changed_stretches(seeds: DataFrame, winners: DataFrame) -> DataFrame | None:
     """The stretches in which the next pass can find a seed; none if they are too many to list.
 
     A seed makes way for the next of its slot. A taken pick may uncover another of the same second,
     which can be a seed or confirm an earlier onset.
     """
-    ends = (_stretch_of(F.col("time") + seconds) for seconds in (-_NEARBY_S - 1, 1))
-    uncovered = taken.select(F.explode(F.sequence(*ends)))
+    ends = (F.col("origin_time") - _NEARBY_S - 1, F.col("last_claim") + 1)
+    uncovered = winners.select(F.explode(F.sequence(*map(_stretch_of, ends))))
     used = seeds.select(_stretch_of(F.col("seed_time")))
     stretches = checkpointed(used.union(uncovered).distinct())
     return stretches if fits_broadcast(stretches) else None
@@ -182,8 +208,19 @@ def _during(
 
 
 def _thinned(picks: DataFrame) -> DataFrame:
-    seconds = picks.groupBy(*_PLACED, F.floor("time")).agg(F.min("time").alias("time"))
-    return seconds.select(*_PLACED, "time")
+    seconds = picks.groupBy("slot", *_PLACED, F.floor("time")).agg(F.min("time").alias("time"))
+    return seconds.select("slot", *STATION_POSITION, "speed", "time")
+
+
+def _within_reach(onsets: DataFrame, reach_s: float) -> DataFrame:
+    """Each onset in every slot that can hold a seed up to ``reach_s`` before it."""
+    return _in_slots(onsets, F.col("time") - (reach_s + 1), F.col("time"))
+
+
+def _with_lookahead(onsets: DataFrame, reach_s: float, buckets: Buckets) -> DataFrame:
+    """Store each slot's onsets with those that follow within reach. Only the latter move."""
+    borrowed = _within_reach(onsets, reach_s).where(F.col("slot") != _slot_of(F.col("time")))
+    return buckets.store(onsets.unionByName(buckets.deal(borrowed)))
 
 
 def _propose_origins(
@@ -209,25 +246,28 @@ def _propose_origins(
 def _find_seeds(onsets: DataFrame, tried: list[DataFrame], changed: DataFrame | None) -> DataFrame:
     """First P onsets that nearby stations confirm, which false triggers almost never are."""
     p_onsets = onsets.where(F.col("speed") == geo.P_SPEED)
-    starts = _during(p_onsets, "time", changed).select("time", *STATION_POSITION).toDF(*_SEED)
+    own = _during(p_onsets.where(F.col("slot") == _slot_of(F.col("time"))), "time", changed)
+    starts = own.select("slot", "time", *STATION_POSITION).toDF("slot", *_SEED)
     nearby = _followers(starts, p_onsets, _NEARBY_KM, _NEARBY_S)
     confirmed = nearby.groupBy("slot", *_SEED).count().where(F.col("count") >= _NEARBY_ONSETS)
     if tried:
         earlier = _during(reduce(DataFrame.union, tried), "seed_time", changed)
         confirmed = confirmed.join(earlier.hint("merge"), list(_SEED), "left_anti")
-    slots = confirmed.groupBy(*geo.map_cell(1), F.floor(F.col("seed_time") / _SEED_SLOT_S))
+    slots = confirmed.groupBy("slot", *geo.map_cell(1), F.floor(F.col("seed_time") / _SEED_SLOT_S))
     return slots.agg(F.min(F.struct(*_SEED)).alias("seed")).select("seed.*")
 
 
 def _followers(seeds: DataFrame, onsets: DataFrame, within_km: float, within_s: float) -> DataFrame:
-    """Each seed with the onsets about it, its own too, that could come from the same source."""
-    reach_s = within_s + 0.001
-    slot_s = _WINDOWS_PER_SLOT * reach_s
-    slots = F.sequence(*(F.floor((F.col("time") - lag) / slot_s) for lag in (reach_s, 0)))
-    pairs = (
-        seeds.withColumn("slot", F.floor(F.col("seed_time") / slot_s))
-        .join(onsets.withColumn("slot", F.explode(slots)).hint("merge"), "slot")
-        .where((F.col("time") - F.col("seed_time")).between(0, reach_s))
+    """Each seed with the onsets about it, its own too, that could come from the same source.
+
+    A side that has a ``slot`` keeps it, and with it its partitioning.
+    """
+    if "slot" not in seeds.columns:
+        seeds = seeds.withColumn("slot", _slot_of(F.col("seed_time")))
+    if "slot" not in onsets.columns:
+        onsets = _within_reach(onsets, within_s)
+    pairs = seeds.join(onsets.hint("merge"), "slot").where(
+        (F.col("time") - F.col("seed_time")).between(0, within_s + 0.001)
     )
     # A wave trails its own arrival at the seed's station by at most the time between the two.
     slack = F.when(F.col("speed") == geo.P_SPEED, _P_SLACK_S).otherwise(_S_SLACK_S)
@@ -257,44 +297,73 @@ def _back_project(x, y, delay, speed):
     return east[:, 0], north[:, 0], misfit.value_at(lead[:, 0], node) - late_by, support
 
 
-def _claims(placed: DataFrame, origins: DataFrame, longest_travel_s: float) -> DataFrame:
+def _claims(
+    placed: DataFrame, origins: DataFrame, longest_travel_s: float, buckets: Buckets
+) -> DataFrame:
     """Each origin with every pick that fits it, and the share ``off`` of the slack needed."""
-    candidates = join_lookup(
-        placed.withColumn("slot", F.floor(F.col("time") / longest_travel_s)),
-        origins.withColumn("slot", _slots_from("origin_time", longest_travel_s)),
-        "slot",
-        spread_by="pick_id",
-    )
+    sent = _in_slots(origins, F.col("origin_time"), F.col("origin_time") + longest_travel_s)
+    if buckets.count:
+        candidates = placed.join(_hinted(sent), "slot")
+    else:
+        candidates = join_lookup(placed, sent, "slot", spread_by="pick_id")
     distance, travel_time = F.col("distance_km"), F.col("time") - F.col("origin_time")
     residual = travel_time - F.hypot(distance, F.lit(geo.TYPICAL_DEPTH_KM)) / F.col("speed")
     off = F.abs(residual) * F.col("speed") / (_SLACK_KM + _SLACK_PER_KM * distance)
     return (
-        with_station_offsets(candidates.where(travel_time >= 0))
+        with_station_offsets(candidates.where((travel_time >= 0) & _may_fit(travel_time)))
         .withColumns({"residual": residual, "off": off})
         .where(F.col("off") <= 1)
     )
 
 
+def _hinted(rows: DataFrame) -> DataFrame:
+    return rows.hint("broadcast" if fits_broadcast(rows) else "merge")
+
+
+def _may_fit(travel_time: Column) -> Column:
+    """A generous test of a claim that needs no trigonometry and spares most pairs the exact one."""
+    east, north = (
+        geo.KM_PER_DEGREE * F.abs(F.col(f"station_{axis}") - F.col(axis))
+        for axis in ("longitude", "latitude")
+    )
+    margin_km = _SLACK_KM + geo.TYPICAL_DEPTH_KM + 1
+    return (travel_time * F.col("speed")).between(
+        north * (1 - _SLACK_PER_KM) - margin_km,
+        geo.length(east, north) * (1 + _SLACK_PER_KM) + margin_km,
+    )
+
+
 def _contested(claims: DataFrame, pick_key: list[str]) -> DataFrame:
     """The claims, with the station as ``won_at`` for the best supported claim on each pick."""
     best_first = Window.partitionBy(*pick_key).orderBy(F.desc("support"), F.desc("origin_id"))
     won_at = F.when(F.row_number().over(best_first) == 1, F.col("station"))
-    return claims.select("origin_id", "pick_id", "time", "distance_km", won_at.alias("won_at"))
+    return claims.select("origin_id", "time", won_at.alias("won_at"))
 
 
-def _claim_figures() -> list[Column]:
-    return [F.count("*").alias("n_claims"), F.percentile_approx("distance_km", 0.5).alias("km")]
+def _unclaimed(
+    picks: DataFrame, claims: DataFrame, buckets: Buckets, ids_are_unique: bool
+) -> DataFrame:
+    """Store the picks whose id has no claim."""
+    if buckets.count and ids_are_unique:
+        # A join on the slot alone leaves the picks in their buckets; one on the id would not.
+        taken = claims.groupBy("slot").agg(F.collect_set("pick_id").alias("taken"))
+        is_taken = F.array_contains("taken", F.col("pick_id")).eqNullSafe(True)
+        left = picks.join(taken.hint("merge"), "slot", "left").where(~is_taken)
+        return buckets.store(left.drop("taken"))
+    gone = _hinted(checkpointed(claims.select("pick_id")))
+    return buckets.store(buckets.deal(picks.join(gone, "pick_id", "left_anti")))
 
 
 def _without_echoes(origins: DataFrame, open_claims: DataFrame, min_stations: int) -> DataFrame:
     """The origins that win most of their free picks, at enough stations.
 
-    Adds ``n_won``, ``n_claims`` and the typical distance ``km`` of the claims.
+    Adds ``n_won``, ``n_claims`` and the time ``last_claim`` of the latest pick claimed.
     """
     tallies = open_claims.groupBy("origin_id").agg(
         F.count("won_at").alias("n_won"),
         F.size(F.collect_set("won_at")).alias("n_stations"),
-        *_claim_figures(),
+        F.count("*").alias("n_claims"),
+        F.max("time").alias("last_claim"),
     )
     widely_won = tallies.where(F.col("n_stations") >= min_stations).drop("n_stations")
     return _with_majority(origins, widely_won)
@@ -302,8 +371,8 @@ def _without_echoes(origins: DataFrame, open_claims: DataFrame, min_stations: in
 
 def _recounted(winners: DataFrame, claims: DataFrame) -> DataFrame:
     """The winners that hold up when their claims on earlier quakes' picks count as lost."""
-    tallies = claims.groupBy("origin_id").agg(*_claim_figures())
-    return _with_majority(winners.drop("n_claims", "km"), tallies)
+    tallies = claims.groupBy("origin_id").agg(F.count("*").alias("n_claims"))
+    return _with_majority(winners.drop("n_claims"), tallies)
 
 
 def _with_majority(origins: DataFrame, tallies: DataFrame) -> DataFrame:
@@ -311,6 +380,15 @@ def _with_majority(origins: DataFrame, tallies: DataFrame) -> DataFrame:
     return counted.where(2 * F.col("n_won") > F.col("n_claims"))
 
 
+def _with_typical_distance(winners: DataFrame, claims: DataFrame) -> DataFrame:
+    """Add the median distance ``km`` of each winner's claims.
+
+    A median moves every value. Winners won most of their claims, so these are under two per pick.
+    """
+    medians = claims.groupBy("origin_id").agg(F.percentile_approx("distance_km", 0.5).alias("km"))
+    return winners.drop("n_won", "n_claims", "last_claim").join(medians.hint("merge"), "origin_id")
+
+
 def _assign(
     claims: DataFrame, origins: DataFrame, pick_key: list[str], min_stations: int
 ) -> DataFrame:
