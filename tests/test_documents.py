@@ -1,12 +1,19 @@
 """Reading and writing event documents. The JSON is made up, and much of it broken on purpose."""
 
 import json
+import math
 
 from pyspark.sql import functions as F
 
 from tests.builders import by_key, document, frame, quake, rows_of
 from tremorline import schemas
-from tremorline.functions.numbers import read_integer, read_number, write_number
+from tremorline.functions.numbers import (
+    read_integer,
+    read_number,
+    write_number,
+    write_number_padded,
+)
+from tremorline.operators.archive import count_batches
 from tremorline.operators.documents import parse_documents, to_documents
 from tremorline.operators.templates import fill_templates, to_templates
 from tremorline.sources.documents import read_documents, write_documents
@@ -108,3 +115,28 @@ def test_readable_numbers(spark):
     )
     assert {key: row.x for key, row in rows.items() if row.x is not None} == readable
     assert {key: row.n for key, row in rows.items() if row.n is not None} == {" +7 ": 7, "007": 7}
+
+
+def test_padded_times_have_eight_decimals_and_read_back_exactly(spark):
+    x = F.col("x")
+    edges = [math.nextafter(at, to) for at in (1e8, 1e9 - 1, 1e9, 1e10 - 1) for to in (0, 1e11)]
+    drawn = (F.rand(1) - 0.2) * F.pow(10, F.col("id") % 20)
+    values = spark.range(100_000).select(drawn.alias("x"))
+    values = values.union(frame(spark, [(v,) for v in (*edges, 1e8, 1e9, None)], "x double"))
+    assert values.where(~read_number(write_number_padded(x)).eqNullSafe(x)).isEmpty()
+    texts = spark.range(1).select(*(write_number_padded(F.lit(t)) for t in (9e8 + 0.25, 1e9, 1.5)))
+    assert tuple(texts.first()) == ("900000000.25000000", "1000000000.00000000", "1.5")
+
+
+def test_batches_are_counted_without_reading_a_field_of_any_pick(spark, capsys):
+    lists = ([], [None, {}], [{"Phase": [1]}, {"Other": {"Phase": "P"}}], [1, {}], "lost", {}, None)
+    texts = [document(n * 10**8, Observations=picks) for n, picks in enumerate(lists)]
+    texts += [document(9 * 10**8), document(10**9)[:-3], '{"Event_id": 1}']
+    lines = frame(spark, [(1, text) for text in texts], "archive_month int, json_line string")
+    events = parse_documents(lines).where("reason IS NULL").collect()
+    expected = {event.event_id // 10**8: len(event.observations or []) for event in events}
+    counts = count_batches(lines)
+    assert dict(counts.select("batch", "n_picks").collect()) == expected
+    assert expected[1] == expected[2] == 2
+    counts.explain()
+    assert "lambda" not in capsys.readouterr().out

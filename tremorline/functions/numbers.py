@@ -35,6 +35,21 @@ def write_number(value: Column) -> Column:
     return F.when(F.abs(value).between(1e8, 1e15), plain).otherwise(value.cast("string"))
 
 
+def write_number_padded(value: Column) -> Column:
+    """Like :func:`write_number`, but an epoch time always gets eight decimals.
+
+    That is enough to read it back exactly, and integers print much faster than doubles do.
+    """
+    # The point goes into the digits of a whole number of hundred-millionths.
+    whole = value.cast("bigint")
+    digits = (whole * 10**8 + ((value - whole) * 1e8 + 0.5).cast("bigint")).cast("string")
+    return (
+        F.when(value.between(1e9, 1e10 - 1), F.overlay(digits, F.lit("."), 11, 0))
+        .when(value.between(1e8, 1e9 - 1), F.overlay(digits, F.lit("."), 10, 0))
+        .otherwise(write_number(value))
+    )
+
+
 def known(name: str) -> Column:
     """A depth or magnitude, with the 0 that stands for "unreadable" turned into null."""
     return F.when(F.col(name) != 0, F.col(name))

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.batches import batch_of, month_of, source_id_of
-from tremorline.functions.columns import length_or_zero
-from tremorline.operators.documents import archive_events
+from tremorline.operators.documents import accepted, archive_events, parse_documents
 from tremorline.operators.keyed import latest_per_key
 from tremorline.runtime import checkpointed
 from tremorline.schemas import EVENT_COLUMNS
@@ -29,11 +28,11 @@ def describe_events(events: DataFrame) -> DataFrame:
 
 def count_batches(lines: DataFrame) -> DataFrame:
     """Events, picks and the id range of each batch in each month of the archive."""
-    events = archive_events(lines, header=(), picks=("phase",))
+    events = accepted(parse_documents(lines, header=(), picks=(), count_picks=True))
     batch = batch_of(F.col("event_id")).try_cast("int").alias("batch")
     return events.groupBy(batch, "archive_month").agg(
         F.count("*").alias("n_events"),
-        F.sum(length_or_zero("observations")).alias("n_picks"),
+        F.sum("n_picks").alias("n_picks"),
         F.min("event_id").alias("min_event_id"),
         F.max("event_id").alias("max_event_id"),
     )

@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorline.functions.columns import evaluate_once
+from tremorline.functions.columns import evaluate_once, length_or_zero
 from tremorline.functions.numbers import read_integer, read_number, write_number
 
 _Fields = Mapping[str, tuple[str, Callable[[Column], Column] | None]]
@@ -42,18 +42,20 @@ def parse_documents(
     text_column: str = "json_line",
     header: Iterable[str] = tuple(HEADER_KEYS),
     picks: Iterable[str] = tuple(OBSERVATION_KEYS),
+    count_picks: bool = False,
 ) -> DataFrame:
     """Add ``event_id``, the chosen event columns, and a ``reason`` where the text is no event.
 
     An event is exactly one JSON object with an unquoted integer ``Event_id``. Numbers may be
     quoted, and one that is unreadable becomes null and leaves the others intact. Parsing is the
     main cost of most archive jobs, so ask only for the ``header`` and ``picks`` fields you need;
-    without any ``picks`` there is no ``observations`` column.
+    without any ``picks`` there is no ``observations`` column. ``count_picks`` adds the length of
+    the list as ``n_picks``, for which no field of a pick has to be read.
     """
     header = {name: HEADER_KEYS[name] for name in header}
     picks = {name: OBSERVATION_KEYS[name] for name in picks}
     fields = ["Event_id bigint", *_as_text(header)]
-    if picks:
+    if picks or count_picks:
         fields.append(f"Observations array<struct<{', '.join(_as_text(picks))}>>")
 
     # Spark's parser ignores whatever follows the first value. Inside this envelope, it reaches
@@ -67,6 +69,8 @@ def parse_documents(
     if picks:
         typed = F.transform(document["Observations"], lambda pick: F.struct(*_typed(pick, picks)))
         columns.append(typed.alias("observations"))
+    if count_picks:
+        columns.append(length_or_zero(document["Observations"]).alias("n_picks"))
     # The parser carries on after a value of the wrong type, but also after some syntax errors.
     # The few texts that made it stumble are therefore checked again, for their syntax alone.
     malformed = doubtful.isNotNull() & F.json_object_keys(doubtful).isNull()

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorline.functions.columns import evaluate_once
-from tremorline.functions.numbers import write_number
+from tremorline.functions.numbers import write_number_padded
 from tremorline.operators.documents import parse_documents, reject_where
 
 TEMPLATE_COLUMNS = ("event_id", "frame", "observations")
@@ -62,8 +62,7 @@ def fill_templates(templates: DataFrame) -> DataFrame:
     """The ``json_line`` of each template. An arrival time that was changed is a quoted number."""
 
     def rendered(pick: Column) -> Column:
-        quoted = F.concat(F.lit('"'), write_number(pick.arrival_time), F.lit('"'))
-        changed = _joined(pick.pieces, quoted)
+        changed = _joined(pick.pieces, write_number_padded(pick.arrival_time))
         return F.when(pick.arrival_time != pick.source_time, changed).otherwise(pick.text)
 
     picks = F.concat_ws(",", F.transform("observations", rendered))
@@ -77,7 +76,7 @@ def _joined(pieces: Column, value: Column) -> Column:
 
 
 def _pick(typed: Column, text: Column) -> Column:
-    slot = f'"Arrival_time":{_VALUE_SLOT}'
+    slot = f'"Arrival_time":"{_VALUE_SLOT}"'
     members = F.transform(
         _parts(text), lambda m: F.when(_is_named(m, "Arrival_time"), slot).otherwise(m)
     )
