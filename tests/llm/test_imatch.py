@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_DOCS, documents, plan_of
+from tremorline.llm import imatch
 from tremorline.llm.imatch import build_lexicon, fingerprint_texts, likeness
+from tremorline.operators import joins
 
 TOPICAL = [f"topic{number}" for number in range(3000)]
 BAND = {"min_idf": math.log(4), "max_idf": math.log(70)}
@@ -110,6 +112,35 @@ def test_odd_rows(spark, lexicon):
     assert len({row.fingerprint for row in rows}) == 6
 
 
+def test_terms_of_the_lexicon_are_not_gathered_row_by_row(spark, lexicon, monkeypatch):
+    looked_up = []
+
+    def join_lookup(*arguments, **options):
+        looked_up.append(joins.join_lookup(*arguments, **options))
+        return looked_up[-1]
+
+    monkeypatch.setattr(imatch, "join_lookup", join_lookup)
+    signed = fingerprint_texts(documents(spark, CORPUS), lexicon).select("n_terms").collect()
+    others = sum(len(set(text.split())) for _, text in CORPUS) - sum(n for (n,) in signed)
+    assert [rows.count() for rows in looked_up] == [len(CORPUS) + others]
+
+
+def test_odd_rows_are_signed_alike_with_a_lexicon_too_large_to_broadcast(
+    spark, lexicon, monkeypatch
+):
+    rows = [(None, article(1)), (1, None), (1, ""), (2, "?!"), (3, "the of")]
+    docs = documents(spark, rows + [(4, article(1))] * 3 + [(4, "the of")])
+    signed = fingerprint_texts(docs, lexicon).collect()
+    [known] = fingerprint_texts(documents(spark, CORPUS[1:2]), lexicon).collect()
+    n = known.n_terms
+    counts = Counter((row.doc_id, row.n_copies, row.n_terms) for row in signed)
+    assert counts == Counter([(None, 1, n), (1, 2, 0), (2, 1, 0), (3, 1, 0), (4, 3, n), (4, 1, 0)])
+    assert {row.fingerprint for row in signed if row.n_terms} == {known.fingerprint}
+    assert {row.doc_id for row in signed if not row.fingerprint.strip("-")} == {1, 2}
+    monkeypatch.setattr(joins, "BROADCAST_ROW_LIMIT", 10)
+    assert Counter(fingerprint_texts(docs, lexicon).collect()) == Counter(signed)
+
+
 def test_empty_table_and_empty_lexicon(spark):
     nothing = build_lexicon(documents(spark, []))
     assert fingerprint_texts(documents(spark, []), nothing).collect() == []

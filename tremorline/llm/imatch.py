op5 fingerprints: gather only the terms outside the lexicon

Symptom: The op5 query spilled about five times its input to disk while fingerprint_texts put each text's terms back together.
Evidence: On 0.51 GB, 149 million rows, one per term and text, went into a collect_set that fell back to sorting in all 51 tasks and spilled 2,487 MB.
Fix: A text's hashed terms now ride on one row. An anti join passes on only the terms that the lexicon lacks, and those in the lexicon follow by array_except. Fingerprints are unchanged.
Effect: at 0.6 GB of input CPU 836 -> 830 s, shuffle 1.29 -> 1.29 GB, spill 3.29 -> 1.98 GB, read 2.41 -> 2.41 GB, longest task 49 -> 47 s, peak JVM execution memory of a task 141 -> 140 MB; at 6 GB of input CPU 6479 -> 6108 s, shuffle 12.85 -> 12.85 GB, spill 26.58 -> 0.52 GB, read 24.13 -> 24.13 GB, longest task 52 -> 51 s, peak JVM execution memory of a task 173 -> 173 MB; with hot keys, at 0.6 GB of input CPU 515 -> 471 s, shuffle 0.40 -> 0.40 GB, spill 1.36 -> 0.00 GB, read 0.71 -> 0.71 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 76 -> 76 MB.

@@ -75,27 +75,25 @@ def fingerprint_texts(
         *(F.col(key).alias(slot) for key, slot in zip(keys, slots)),
         F.length(text).cast("bigint").alias("n_chars"),
         F.sha2(text, 256).alias("text_sha256"),
-        _terms(text).alias("terms"),
+        F.transform(_terms(text), lambda term: F.xxhash64(term)).alias("terms"),
     )
 
-    # What is known of the whole text rides on its first term only, to keep the other rows narrow.
-    is_first = F.coalesce("place", F.lit(0)) == 0
-    postings = split.select("*", F.posexplode_outer("terms").alias("place", "term")).select(
-        "text_hash",
-        *slots,
-        F.when(F.col("term").isNotNull(), F.xxhash64("term")).alias("term"),
-        F.when(is_first, F.struct("n_chars", "text_sha256")).alias("whole"),
-    )
-    in_band = F.col("idf").isNotNull()
+    # A text's first row has no term and holds all that is known of it. The other rows stay narrow.
+    term = F.array_prepend("terms", F.lit(None).cast("bigint")).alias("term")
+    whole = F.array(F.struct("n_chars", "text_sha256", "terms")).alias("whole")
+    postings = split.select("text_hash", *slots, F.inline(F.arrays_zip(term, whole)))
+    # Gathering sorts every row that it gets, so it gets only the terms that the lexicon lacks.
     gathered = (
-        join_lookup(postings, lexicon, "term", "left", spread_by=["text_hash", *slots])
+        join_lookup(
+            postings, lexicon.select("term"), "term", "left_anti", spread_by=["text_hash", *slots]
+        )
         .groupBy("text_hash", *slots)
         .agg(
-            F.collect_set(F.when(in_band, F.col("term"))).alias("terms"),
-            F.collect_set(F.when(~in_band, F.col("term"))).alias("other_terms"),
+            F.collect_set("term").alias("other_terms"),
             F.first("whole", ignorenulls=True).alias("whole"),
             F.count("whole").alias("n_copies"),
         )
+        .withColumn("terms", F.array_except("whole.terms", "other_terms"))
     )
     all_terms = F.concat("terms", "other_terms")
     is_covered = F.size("terms") >= F.greatest(F.lit(min_terms), min_coverage * F.size(all_terms))
