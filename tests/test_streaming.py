@@ -218,6 +218,24 @@ def test_a_feed_from_1961_counts_and_a_pick_a_week_late_is_quarantined(
     assert rows_of(late.select("pick.pick_id", "reason")) == [(7, "late")]
 
 
+def test_micro_batches_without_late_rows_are_not_searched_for_them(spark, delivered, tmp_path):
+    repeated, unassigned = message(1, 1, "AAA", 5), message(2, None, "AAA", 6)
+    deliveries = [[repeated, repeated, unassigned], [repeated, message(3, 1, None, 7)]]
+    streams = (
+        delivered(deliveries, schemas.FEED_PICK),
+        delivered([[quake(1, loaded_at=START)]], schemas.QUAKE),
+        inboxes.watch_heartbeats(spark, f"{tmp_path}/beats"),
+    )
+    target = StreamTarget(f"{tmp_path}/job", partitions=2)
+    picks.join_picks_to_origins(*streams, target).awaitTermination()
+
+    stored = read_appended(spark, target.table).select("pick_id", "station", "matched")
+    assert sorted(map(tuple, stored.collect())) == [(1, "AAA", True), (3, None, True)]
+    late = read_appended(spark, target.quarantine)
+    assert late.columns == ["pick", "origin", "reason"] and late.isEmpty()
+    assert [path.name for path in tmp_path.glob("job/quarantine/micro*")] == ["micro_batch=0"]
+
+
 def test_the_last_received_pick_wins_whenever_it_is_delivered(spark, delivered, target):
     newest, tied, older = (
         message(n, 1, "AAA", 0, delay) for n, delay in ((5, 9.0), (4, 9.0), (6, 1.0))

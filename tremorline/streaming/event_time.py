@@ -7,7 +7,7 @@ the stateful operators, so that the sink can quarantine the rows which those tur
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tremorline.functions.times import MICROS_PER_DAY
@@ -52,9 +52,16 @@ def with_input(results: DataFrame, **inputs: tuple[DataFrame, Column | str]) ->
 def set_late_rows_aside(batch: DataFrame, batch_id: int, target: StreamTarget) -> DataFrame:
     """Quarantine the late input in a micro-batch of :func:`with_input`, and return its results."""
     is_late = F.col("deadline") <= F.timestamp_millis(F.lit(_watermark_ms(batch, batch_id, target)))
-    kept = checkpointed(batch.where(F.col("result").isNotNull() | is_late))
+    # Late rows are counted on the way, so that a micro-batch without any is not searched for them.
+    tally = Observation()
+    wanted = batch.where(F.col("result").isNotNull() | is_late)
+    kept = checkpointed(wanted.observe(tally, F.count_if(is_late).alias("n_late")))
     late = kept.where(is_late).drop("result", "deadline").withColumn("reason", F.lit("late"))
-    append_batch(late, target.quarantine, batch_id)
+    if tally.get["n_late"]:
+        append_batch(late, target.quarantine, batch_id)
+    elif batch_id == 0:
+        # The quarantine can be read from the start, even if nothing ever comes late.
+        append_batch(late.limit(0), target.quarantine, batch_id)
     return kept.where(F.col("result").isNotNull()).select("result.*")
 
 
